@@ -38,7 +38,8 @@ def four_decimals(score: str) -> Column:
         f"""
         CASE
             WHEN abs({value}) >= 1e11 THEN {value}
-            WHEN abs({scaled} - rint({scaled})) = 0.5 THEN rint({scaled} + sign({remainder}) / 4) / 1e4
+            WHEN abs({scaled} - rint({scaled})) = 0.5
+                THEN rint({scaled} + sign({remainder}) / 4) / 1e4
             ELSE rint({scaled}) / 1e4
         END"""
     )

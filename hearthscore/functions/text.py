@@ -17,7 +17,11 @@ def quoted(name: str) -> str:
 
 def clean_key(name: str) -> Column:
     """Delete all ASCII white space from a key. Null stays null, and an emptied key stays a key."""
-    return F.translate(quoted(name), WHITE_SPACE, "")
+    key = quoted(name)
+    # Replacing bytes six times is faster than decoding the text once for a pattern.
+    for character in WHITE_SPACE:
+        key = f"replace({key}, chr({ord(character)}))"
+    return F.expr(key)
 
 
 def is_blank(text: Column) -> Column:
@@ -33,13 +37,15 @@ def finite_sql(value: str) -> str:
 def number_sql(value: str) -> str:
     """SQL that reads ``value`` as :func:`to_number` does, for use inside larger expressions."""
     text = f"string({value})"
-    # Most answers are one character long, and those skip both the pattern and the parser.
+    # Most answers are one character long, and those skip both the pattern and the parser. The
+    # lambda parses once instead of twice. It also keeps the projection out of whole-stage code
+    # generation, where a dozen of these make a method too large for the JIT and five times slower.
     return f"""
         CASE
-            WHEN typeof({value}) = 'string' AND octet_length({text}) = 1
-                THEN double(if(ascii({text}) BETWEEN 48 AND 57, ascii({text}) - 48, NULL))
-            WHEN typeof({value}) <> 'string' OR {text} RLIKE r'{DECIMAL_PATTERN}'
-                THEN {finite_sql(f"double({value})")}
+            WHEN typeof({value}) <> 'string' THEN {finite_sql(f"double({value})")}
+            WHEN octet_length({text}) = 1 THEN double(nullif(instr('0123456789', {text}), 0) - 1)
+            WHEN {text} RLIKE r'{DECIMAL_PATTERN}'
+                THEN transform(array(double({text})), parsed -> {finite_sql("parsed")})[0]
         END"""
 
 

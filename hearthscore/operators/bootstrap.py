@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.ranking import AREA_SQL, Ranking, merge_runs
 from hearthscore.operators.splits import SEED
+from hearthscore.runtime import shuffle_partitions
 
 RESAMPLES = 200
 
@@ -36,7 +37,7 @@ def auc_interval(ranking: Ranking, resamples: int = RESAMPLES, seed: int = SEED)
         " resample int, negatives bigint, positives bigint, half_wins double"
     )
     runs = (
-        scores.repartition(*keys)
+        scores.repartition(shuffle_partitions(scores.sparkSession), *keys)
         .sortWithinPartitions(*keys, F.desc("score"))
         .mapInPandas(partial(_summarize_runs, keys=keys, resamples=resamples), schema)
         .withColumn("half_wins", F.expr("CAST(half_wins AS DECIMAL(38))"))

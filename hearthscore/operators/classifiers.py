@@ -34,6 +34,9 @@ WEIGHT = "weight"
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 _ROWS_PER_PIECE = 1_000
+# A bundle weighs at most this many average patterns. Trees take their candidate cuts from a sample
+# of the fed rows, which one very heavy row would distort.
+MAX_BUNDLE_PATTERNS = 4
 
 # Tells Spark ML that there are two classes, even when the training rows show only one.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -107,8 +110,9 @@ class Examples:
         cls, master: DataFrame, study: Study, shares: Mapping[str, float] = HOLDOUT
     ) -> "Examples":
         """Make a master numeric and split it at random."""
-        counted = split_tally(prepare_numeric(master, study), study.label, shares)
-        return cls.of(counted, feature_names(master, study))
+        # A master that came through CSV cannot tell an empty key from a null one.
+        rows = prepare_numeric(master, study).replace("", None)
+        return cls.of(split_tally(rows, study.label, shares), feature_names(master, study))
 
     @classmethod
     def whole(cls, master: DataFrame, study: Study) -> "Examples":
@@ -175,11 +179,9 @@ def training_rows(examples: Examples, plain_rows: int) -> DataFrame:
     """Lay out the oversampled rows evenly over tasks, in an order that depends only on content.
 
     Spark ML seeds its draws per partition, so a fixed layout makes the fitted model repeatable.
-    Bundles are no heavier than the average pattern, because trees choose their candidate cuts from
-    a sample of the fed rows, which one very heavy row would distort.
     """
     rows, patterns = examples.total.balanced.rows, sum(examples.distinct.values())
-    bundle = math.ceil(rows / max(plain_rows, patterns))
+    bundle = math.ceil(min(rows / plain_rows, MAX_BUNDLE_PATTERNS * rows / patterns))
     fed_rows = min(rows, patterns + rows // bundle)
     cores = examples.patterns.sparkSession.sparkContext.defaultParallelism
     tasks = max(

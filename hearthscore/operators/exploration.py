@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from hearthscore.functions.rules import Family
 from hearthscore.functions.text import quoted, to_number
 from hearthscore.operators.columns import clean_module, feature_names, prepare_numeric, stack
+from hearthscore.runtime import checkpoint, use_idle_cores
 from hearthscore.studies import (
     CASE_ID,
     FEW_VISITS,
     OUTSIDE_FACILITY,
+    PREGNANCY,
     REPORTED_VIOLENCE,
+    VIOLENCE,
     Study,
 )
 
 
 def family_counts(module: DataFrame, family: Family = REPORTED_VIOLENCE) -> DataFrame:
     """Count each interview's reported answers per prefix and in all, and the questions answered."""
-    module = clean_module(module)
+    module = clean_module(use_idle_cores(module))
     per_prefix = {
         f"{prefix.lower()}_count": Family((prefix,), family.codes).count(module.columns)
         for prefix in family.prefixes
@@ -43,9 +46,9 @@ def feature_histogram(master: DataFrame, study: Study, features: Sequence[str])
 
 def prevalence(master: DataFrame, study: Study) -> DataFrame:
     """Show how often each answer code occurs and how common the label is under it."""
-    values = feature_histogram(master, study, feature_names(master, study))
-    # One row per feature. Using both counts lets Spark reuse the histogram's shuffle for it.
-    totals = values.groupBy("feature").agg(F.expr("sum(greatest(row_count, positives)) AS all_rows"))
+    values = checkpoint(feature_histogram(master, study, feature_names(master, study)))
+    # The totals have one row per feature.
+    totals = values.groupBy("feature").agg(F.expr("sum(row_count) AS all_rows"))
     return values.join(F.broadcast(totals), "feature").selectExpr(
         "feature",
         "feature_value",
@@ -59,14 +62,13 @@ def prevalence(master: DataFrame, study: Study) -> DataFrame:
 def correlations(master: DataFrame, study: Study) -> DataFrame:
     """Give Pearson's coefficient for every two of label and features, null if one is constant."""
     names = [study.label, *feature_names(master, study)]
-    pairs = list(combinations(names, 2))
     coefficients = []
-    for a, b in pairs:
+    for a, b in combinations(names, 2):
         x, y = quoted(a), quoted(b)
         # corr() raises on a constant column in ANSI mode.
         value = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        coefficients.append(F.struct(F.lit(a), F.lit(b), F.expr(value)))
-    matrix = prepare_numeric(master, study).agg(F.array(*coefficients).alias("pairs"))
+        coefficients.append(f"struct('{a}', '{b}', {value})")
+    matrix = prepare_numeric(master, study).selectExpr(f"array({', '.join(coefficients)}) AS pairs")
     return matrix.selectExpr("inline(pairs) AS (column_a, column_b, correlation)")
 
 
@@ -99,12 +101,11 @@ def study_overlap(births: DataFrame, respondents: DataFrame, violence: DataFrame
     master if the woman is a respondent, so one aggregation by woman replaces all three joins.
     """
     births, respondents, violence = map(clean_module, (births, respondents, violence))
-    at_risk = FEW_VISITS.holds(births.columns) | OUTSIDE_FACILITY.holds(births.columns)
     evidence = stack(
         [
-            births.select(CASE_ID, at_risk.alias("at_risk")),
+            births.select(CASE_ID, PREGNANCY.flags(births.columns).alias("at_risk")),
             respondents.select(CASE_ID, F.lit(True).alias("responded")),
-            violence.select(CASE_ID, REPORTED_VIOLENCE.holds(violence.columns).alias("reported")),
+            violence.select(CASE_ID, VIOLENCE.flags(violence.columns).alias("reported")),
         ]
     )
     women = (
@@ -120,12 +121,14 @@ def study_overlap(births: DataFrame, respondents: DataFrame, violence: DataFrame
         .agg(F.expr("count(*) AS women"))
         .where("pregnancy IS NOT NULL OR violence IS NOT NULL")
     )
-    status = "CASE WHEN {0} THEN 'positive' WHEN NOT {0} THEN 'negative' ELSE 'absent' END AS {0}_status"
+    statuses = (
+        f"CASE {name} WHEN true THEN 'positive' WHEN false THEN 'negative' ELSE 'absent' END"
+        f" AS {name}_status"
+        for name in ("pregnancy", "violence")
+    )
     # There are at most eight cells.
     return (
         cells.selectExpr("sum(women) AS all_women", "collect_list(struct(*)) AS cells")
         .selectExpr("all_women", "inline(cells)")
-        .selectExpr(
-            status.format("pregnancy"), status.format("violence"), "women", "women / all_women AS share"
-        )
+        .selectExpr(*statuses, "women", "women / all_women AS share")
     )

@@ -101,11 +101,8 @@ def balanced_join(
 
 def _common_key_type(left: DataFrame, right: DataFrame, on: Sequence[str]) -> StructType:
     """Find the types in which the join compares its keys, such as double for int and double."""
-    widened = (
-        F.coalesce(*(F.lit(None).cast(side.schema[name].dataType) for side in (left, right))).alias(name)
-        for name in on
-    )
-    return left.select(*widened).schema
+    nulls = {n: [F.lit(None).cast(side.schema[n].dataType) for side in (left, right)] for n in on}
+    return left.select(*(F.coalesce(*pair).alias(name) for name, pair in nulls.items())).schema
 
 
 def _key_in(keys: Sequence[Sequence], key_type: StructType) -> Column:

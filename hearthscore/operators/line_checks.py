@@ -1,34 +1,42 @@
-"""Judging raw lines before a lenient reader pads, cuts or fails to link them."""
+"""Checking raw lines before a lenient reader pads, cuts or fails to link them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import is_blank
 from hearthscore.operators.joins import balanced_join
+from hearthscore.runtime import use_idle_cores
 from hearthscore.studies import CASE_ID
 
 GOOD, BLANK = "good", "blank"
 
 # A semicolon that is followed by an even number of quotes. Headers are short enough for this.
 _HEADER_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_NAME_PADDING = r'^[\s"]+|[\s"]+\z'
 # Quoted text. Replacing it by the group leaves nothing of a blank and one mark of anything else.
 _QUOTED = r'"\s*+"|(")[^"]*+"'
 
 
-def judge_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+def check_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Give every line of a known file its ``cells``, ``expected_cells`` and a ``verdict``.
 
     The verdict is the first that applies of blank, short, long, no_key and good. A line has no key
     if its case key is blank or its header has no such column.
     """
-    names = rf"transform(split(header_line, r'{_HEADER_SEPARATOR}'), name -> upper(regexp_replace(name, r'^[\s\x22]+|[\s\x22]+\z', '')))"
-    headers = catalog.selectExpr(
+    names = F.transform(
+        F.split("header_line", _HEADER_SEPARATOR),
+        lambda name: F.upper(F.regexp_replace(name, _NAME_PADDING, "")),
+    )
+    headers = catalog.select(
         "file_id",
-        f"size({names}) AS expected_cells",
-        f"int(array_position({names}, '{CASE_ID}')) - 1 AS key_place",
+        F.size(names).alias("expected_cells"),
+        (F.array_position(names, CASE_ID) - 1).cast("int").alias("key_place"),
+    )
+    parts = F.split(F.regexp_replace("line_text", _QUOTED, "$1"), ";")
+    # Coming from a generator, the parts are split once even if the verdict is filtered on.
+    split = balanced_join(use_idle_cores(lines), headers, ["file_id"]).withColumn(
+        "parts", F.explode(F.array(parts))
     )
-    parts = f"split(if(contains(line_text, '\"'), regexp_replace(line_text, r'{_QUOTED}', '$1'), line_text), ';')"
-    split = balanced_join(lines, headers, ["file_id"]).selectExpr("*", f"explode(array({parts})) AS parts")
     verdict = (
         F.when(is_blank(F.col("line_text")), BLANK)
         .when(F.expr("size(parts) < expected_cells"), "short")
@@ -41,9 +49,9 @@ def judge_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
+def bad_lines(checked: DataFrame) -> DataFrame:
     """Keep the lines that need repair, with their verdict as ``reason``."""
-    bad = judged.where(f"verdict NOT IN ('{GOOD}', '{BLANK}')")
+    bad = checked.where(f"verdict NOT IN ('{GOOD}', '{BLANK}')")
     return bad.withColumnRenamed("verdict", "reason")
 
 
@@ -58,7 +66,6 @@ def line_report(catalog: DataFrame, lines: DataFrame, bad: DataFrame) -> DataFra
         .join(totals, "file_id", "left")
         .join(bad.groupBy("file_id").agg(F.expr("count(*) AS bad_lines")), "file_id", "left")
         .fillna(0)
-        .selectExpr(
-            "file_id", "all_lines - bad_lines - blank_lines AS good_lines", "bad_lines", "blank_lines"
-        )
+        .withColumn("good_lines", F.expr("all_lines - bad_lines - blank_lines"))
+        .select("file_id", "good_lines", "bad_lines", "blank_lines")
     )

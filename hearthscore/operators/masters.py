@@ -2,8 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthscore.errors import AmbiguousColumnError, MissingInputError
 from hearthscore.operators.columns import normalize_keys, select_existing, standard_names
 from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
-from hearthscore.runtime import run_together
+from hearthscore.runtime import run_together, use_idle_cores
 from hearthscore.studies import Study
 
 Modules = Mapping[str, DataFrame]
@@ -54,9 +53,8 @@ def master_hot_keys(
 
 def used_columns(study: Study, columns: Sequence[str], carry: Sequence[str] = ()) -> list[str]:
     """Pick those of a module's ``columns`` that the study joins on, labels by or keeps."""
-    wanted = {*study.keys, *study.features, *carry}
+    wanted = {*study.keys, *study.features, *study.label_inputs(columns), *carry}
     wanted.update(name for link in study.links for name in link.on)
-    wanted.update(name for rule in study.rules for name in rule.inputs(columns))
     return [name for name in columns if name in wanted]
 
 
@@ -64,12 +62,13 @@ def check_complete(study: Study, headers: Mapping[str, Sequence[str]]) -> None:
     """Raise if a module, a join key or a column that the label needs is absent."""
     absent = [f"module {name}" for name in study.modules if name not in headers]
     if not absent:
-        keys = {(m, key) for link in study.links for m in (study.base, link.module) for key in link.on}
+        for link in study.links:
+            for module in (study.base, link.module):
+                absent += [f"{key} in {module}" for key in link.on if key not in headers[module]]
         present = {name for module in study.modules for name in headers[module]}
-        absent += [f"{key} in {module}" for module, key in sorted(keys) if key not in headers[module]]
         absent += [name for rule in study.rules for name in rule.required if name not in present]
     if absent:
-        raise MissingInputError(f"{study.name} lacks {', '.join(absent)}")
+        raise MissingInputError(f"{study.name} lacks {', '.join(dict.fromkeys(absent))}")
 
 
 def check_unambiguous(
@@ -95,15 +94,15 @@ def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> d
     headers = {name: module.columns for name, module in named.items()}
     check_complete(study, headers)
     check_unambiguous(study, headers, carry)
+    named[study.base] = use_idle_cores(named[study.base])
     return {name: _flagged(study, name, module, carry) for name, module in named.items()}
 
 
 def _flagged(study: Study, name: str, module: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Apply the rules before the join, so that one flag is shuffled instead of a question family."""
+    """Apply the rules before the join, to shuffle one flag instead of a question family."""
     used = used_columns(study, module.columns, carry)
     module = normalize_keys(select_existing(module, used))
-    tests = [rule.holds(used) for rule in study.rules if rule.inputs(used)]
-    return module.withColumn(_flag(name), reduce(or_, tests)) if tests else module
+    return module.withColumn(_flag(name), study.flags(used)) if study.label_inputs(used) else module
 
 
 def _flag(module: str) -> str:

@@ -1,6 +1,7 @@
 """Reports on the traffic of the scoring service, by caller and over time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from hearthscore.operators.columns import stack
 from hearthscore.operators.exploration import feature_histogram
 from hearthscore.operators.joins import balanced_join
-from hearthscore.operators.requests import BAD_BODY, request_fields
+from hearthscore.operators.requests import BAD_BODY, UNKNOWN_ROUTE, request_fields
 from hearthscore.runtime import run_together, shuffle_partitions, stage
-from hearthscore.studies import STUDIES, Study
+from hearthscore.studies import Study
+
+_MONTH_SQL = "trunc(date(sent_at), 'month')"
+_ROUTE_SQL = f"if(error = '{UNKNOWN_ROUTE}', 'other', route)"
 
 
 def first_rejections(validated: DataFrame) -> DataFrame:
@@ -63,13 +67,12 @@ def top_alerts(answers: DataFrame, places: int = 10) -> DataFrame:
     ).where(f"place <= {places}")
 
 
-def hourly_counts(validated: DataFrame, studies: Sequence[Study] = STUDIES) -> DataFrame:
+def hourly_counts(validated: DataFrame) -> DataFrame:
     """Count requests and rejections per clock hour and route. Unknown routes count as ``other``."""
-    routes = ", ".join(f"'{study.route}'" for study in studies)
     # Unlike date_trunc, a window leaves a zoneless time alone when the session has summer time.
     hours = validated.select(
         F.window("sent_at", "1 hour")["start"].alias("hour_start"),
-        F.expr(f"if(route IN ({routes}), route, 'other') AS route"),
+        F.expr(f"{_ROUTE_SQL} AS route"),
         "error",
     )
     return hours.groupBy("hour_start", "route").agg(
@@ -79,17 +82,41 @@ def hourly_counts(validated: DataFrame, studies: Sequence[Study] = STUDIES) -> D
     )
 
 
-def request_drift(validated: DataFrame, masters: Mapping[Study, DataFrame]) -> DataFrame:
-    """Compare each month's valid requests with the study's master, field by field.
+def rejection_reasons(validated: DataFrame) -> DataFrame:
+    """Count rejected requests and the callers behind them per month, route and single reason.
+
+    A request with several failing fields counts under each. Unknown routes count as ``other``.
+    """
+    return (
+        validated.selectExpr(
+            f"{_MONTH_SQL} AS month_start",
+            f"{_ROUTE_SQL} AS route",
+            "explode(split(error, ',')) AS reason",
+            "caller_id",
+        )
+        .groupBy("month_start", "route", "reason")
+        .agg(F.expr("count(*) AS requests"), F.expr("count(DISTINCT caller_id) AS callers"))
+    )
+
+
+def unseen_codes(validated: DataFrame, masters: Mapping[Study, DataFrame]) -> DataFrame:
+    """List the field values of valid requests that occur nowhere in the study's master.
 
-    ``distance`` is the total variation distance. Shares add up to 1 on both sides, so it equals the
-    summed excess of the request shares, and values seen only in the master need no row of their own.
+    Validation checks no ranges, so a model answers these although it has never seen their like.
     """
-    fields = request_fields(list(masters))
+    asked, learned = _value_counts(validated, masters)
+    return (
+        balanced_join(asked, learned, ["route", "field", "value"], "left_anti")
+        .groupBy("route", "field", F.col("value").alias("field_value"))
+        .agg(F.expr("sum(asked) AS requests"), F.expr("min(month_start) AS first_month"))
+    )
+
+
+def _value_counts(validated: DataFrame, masters: Mapping[Study, DataFrame]) -> list[DataFrame]:
+    """Store how often each field value was ``asked`` per month, and ``learned`` from a master."""
     asked = (
-        validated.where("error IS NULL AND sent_at IS NOT NULL")
-        .withColumn("month_start", F.expr("trunc(date(sent_at), 'month')"))
-        .unpivot(["route", "month_start"], fields, "field", "value")
+        validated.withColumn("month_start", F.expr(_MONTH_SQL))
+        .unpivot(["route", "month_start"], request_fields(list(masters)), "field", "value")
         .where("value IS NOT NULL")
         .groupBy("route", "month_start", "field", "value")
         .agg(F.expr("count(*) AS asked"))
@@ -103,10 +130,17 @@ def request_drift(validated: DataFrame, masters: Mapping[Study, DataFrame]) -> D
         )
         for study, master in masters.items()
     )
-    asked, learned = run_together(
-        validated.sparkSession,
-        [lambda: stage(asked, "request-values"), lambda: stage(learned, "master-values")],
-    )
+    jobs = [partial(stage, asked, "request-values"), partial(stage, learned, "master-values")]
+    return run_together(validated.sparkSession, jobs)
+
+
+def request_drift(validated: DataFrame, masters: Mapping[Study, DataFrame]) -> DataFrame:
+    """Compare each month's valid requests with the study's master, field by field.
+
+    ``distance`` is the total variation distance. Shares add up to 1 on both sides, so it equals
+    the summed excess of the request shares, and values seen only in the master need no row.
+    """
+    asked, learned = _value_counts(validated.where("sent_at IS NOT NULL"), masters)
     month, field = ["route", "month_start", "field"], ["route", "field"]
     month_totals = asked.groupBy(*month).agg(F.expr("sum(asked) AS requests"))
     master_totals = learned.groupBy(*field).agg(

@@ -48,5 +48,6 @@ def with_alert(scored: DataFrame) -> DataFrame:
 
 def format_alerts(predictions: DataFrame) -> DataFrame:
     """Turn the rows with a prediction of 0 or 1 into answers, whatever their label."""
-    decided = predictions.where("prediction IN (0, 1)").selectExpr("*", "int(prediction) AS predicted")
-    return with_alert(with_positive_score(decided)).drop("label", "prediction")
+    scored = with_positive_score(predictions.where("prediction IN (0, 1)"))
+    alerts = with_alert(scored.selectExpr("*", "int(prediction) AS predicted"))
+    return alerts.drop("label", "prediction")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.text import clean_key, is_blank, quoted, to_number
 from hearthscore.operators.columns import clean_module, stack, standard_names
-from hearthscore.runtime import summary_table
+from hearthscore.runtime import summary_table, use_idle_cores
 from hearthscore.studies import BIRTH_INDEX, CASE_ID, MODULE_KEYS, STUDIES, Study
 
 Modules = Mapping[str, DataFrame]
@@ -79,19 +79,25 @@ def _index_sql(keys: Sequence[str]) -> str:
     return BIRTH_INDEX if BIRTH_INDEX in keys else "0"
 
 
-def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
-    """Count for each link the left rows that match, match without cleaning, or would multiply."""
-    links = [(study.base, link) for study in studies for link in study.links]
-    keys = stack(
+def _link_sides(modules: Modules, studies: Sequence[Study]) -> DataFrame:
+    """Stack the uncleaned keys of both sides of every link."""
+    return stack(
         standard_names(modules[module]).selectExpr(
             f"'{link.name}' AS join_name",
             f"{CASE_ID} AS raw_key",
             f"{_index_sql(link.on)} AS idx",
             f"{on_left} AS on_left",
+            "loaded_at",
         )
-        for base, link in links
-        for module, on_left in ((base, True), (link.module, False))
+        for study in studies
+        for link in study.links
+        for module, on_left in ((study.base, True), (link.module, False))
     )
+
+
+def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
+    """Count for each link the left rows that match, match without cleaning, or would multiply."""
+    keys = _link_sides(modules, studies)
     per_key = (
         keys.groupBy("join_name", "raw_key", "idx")
         .agg(
@@ -113,7 +119,8 @@ def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataF
         "multiplied": "if(rights > 1, lefts, 0)",
         "matched_pairs": "lefts * rights",
     }
-    every_link = summary_table(keys.sparkSession, [[link.name] for _, link in links], "join_name string")
+    names = [[link.name] for study in studies for link in study.links]
+    every_link = summary_table(keys.sparkSession, names, "join_name string")
     return (
         stack([per_key, every_link])
         .groupBy("join_name")
@@ -121,6 +128,25 @@ def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataF
     )
 
 
+def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
+    """Count for each link the keys by how many weeks their match came after the base module's row.
+
+    First deliveries are compared. ``lag_weeks`` is 0 if the match was there by then, and null if it
+    has not come. This shows how stale a master gets between refreshes, and how long a stream must
+    keep its rows.
+    """
+    arrivals = _link_sides(modules, studies).withColumn("key", clean_key("raw_key"))
+    waited = "datediff(min(loaded_at) FILTER (WHERE NOT on_left), min(loaded_at))"
+    return (
+        arrivals.dropna(subset=["raw_key", "idx"])
+        .groupBy("join_name", "key", "idx")
+        .agg(F.expr(f"int(ceil({waited} / 7)) AS lag_weeks"), F.expr("bool_or(on_left) AS in_base"))
+        .where("in_base")
+        .groupBy("join_name", "lag_weeks")
+        .agg(F.expr("count(*) AS key_count"))
+    )
+
+
 def module_profile(modules: Modules) -> DataFrame:
     """Count null, blank, numeric and unreadable cells per answer column, and describe the numbers.
 
@@ -134,8 +160,8 @@ def module_profile(modules: Modules) -> DataFrame:
     parts, first_id = [], 0
     for name, columns in answers.items():
         texts = ", ".join(f"string({quoted(column)})" for column in columns)
-        cells = modules[name].selectExpr(f"posexplode(array({texts})) AS (place, cell)")
-        parts.append(cells.selectExpr(f"{first_id} + place AS column_id", "cell"))
+        cells = use_idle_cores(modules[name]).selectExpr(f"posexplode(array({texts}))")
+        parts.append(cells.selectExpr(f"{first_id} + pos AS column_id", "col AS cell"))
         first_id += len(columns)
     spellings = (
         stack(parts)
@@ -178,7 +204,8 @@ def distinct_respondents(modules: Modules) -> DataFrame:
         for name, module in modules.items()
     )
     woman = f"if({CASE_ID} IS NULL, NULL, xxhash64({CASE_ID}))"
-    so_far = "OVER (PARTITION BY module_name ORDER BY month_start)"
+    so_far = f"""theta_union_agg(sketch, {SKETCH_BITS})
+        OVER (PARTITION BY module_name ORDER BY month_start)"""
     return (
         deliveries.groupBy("module_name", "month_start")
         .agg(
@@ -190,6 +217,6 @@ def distinct_respondents(modules: Modules) -> DataFrame:
             "month_start",
             "row_count",
             "theta_sketch_estimate(sketch) AS women",
-            f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS}) {so_far}) AS women_so_far",
+            f"theta_sketch_estimate({so_far}) AS women_so_far",
         )
     )

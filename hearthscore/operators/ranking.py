@@ -90,7 +90,7 @@ class Ranking:
             .groupBy(*self.by, "cost_pct")
             .agg(F.expr("max(tpr) AS tpr"))
         )
-        best_within = "array_max(transform(steps, step -> if(step.cost_pct <= fpr_pct, step.tpr, 0D)))"
+        best_within = "array_max(transform(steps, s -> if(s.cost_pct <= fpr_pct, s.tpr, 0D)))"
         return (
             reached.groupBy(*self.by)
             .agg(F.expr("collect_list(struct(cost_pct, tpr)) AS steps"))

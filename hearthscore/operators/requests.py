@@ -21,6 +21,11 @@ ANSWER_COLUMNS = ("predicted", "probabilidad", "alerta", "error")
 # Values of ``error`` other than a list of failing fields.
 UNKNOWN_ROUTE, BAD_BODY, NO_MODEL = "route", "body", "model"
 
+# from_json ignores whatever follows the first value. So a body is parsed as the first of two array
+# items, and the second holds the body's hash: no body can both end the array early and supply that.
+_INTACT_SQL = """
+    json.damage IS NULL AND size(json.items) = 2 AND json.items[1]._seal = string(xxhash64(body))"""
+
 
 def request_fields(studies: Sequence[Study]) -> list[str]:
     """List the fields that any of the studies requires, each once."""
@@ -38,44 +43,38 @@ def parse_bodies(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     A field is a top-level member of exactly that name, and the last of a repeated name counts. It
     may hold a finite number, a boolean or a decimal in a string.
     """
-    kept = [quoted(name) for name in requests.columns if name != "body"]
+    kept = _passed_through(requests)
+    numbers = (
+        use_idle_cores(requests)
+        .selectExpr("*", f"{_sealed_json_sql(fields)} AS json")
+        .selectExpr(*kept, "body", f"if({_INTACT_SQL}, json.items[0], NULL) AS members")
+        .selectExpr(*kept, "members IS NOT NULL AS is_object", *map(_member_number_sql, fields))
+    )
+    # A filter on these columns would otherwise be pushed down with a copy of the parser for each.
+    barrier = f"inline(array(struct(is_object, {', '.join(map(quoted, fields))})))"
+    return numbers.selectExpr(*kept, barrier)
+
+
+def _passed_through(requests: DataFrame) -> list[str]:
+    return [quoted(name) for name in requests.columns if name != "body"]
+
+
+def _sealed_json_sql(fields: Sequence[str]) -> str:
     members = ", ".join(f"{quoted(name)}: STRING" for name in fields)
-    # from_json ignores whatever follows the first value. So the body is parsed as the first of two
-    # array items, and the second holds its hash: a body cannot both end early and supply that.
-    seal = "string(xxhash64(body))"
-    parsed = f"""
+    return f"""
         from_json(
-            concat('{{"items":[', body, ',{{"_seal":"', {seal}, '"}}]}}'),
+            concat('{{"items":[', body, ',{{"_seal":"', xxhash64(body), '"}}]}}'),
             'items ARRAY<STRUCT<{members}, _seal: STRING>>, damage STRING',
             map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                 'columnNameOfCorruptRecord', 'damage'))"""
-    whole = f"""json.damage IS NULL AND size(json.items) = 2
-        AND get(json.items, 0) IS NOT NULL AND get(json.items, 1)._seal = {seal}"""
-    texts = (
-        use_idle_cores(requests)
-        .selectExpr("*", f"{parsed} AS json")
-        .selectExpr(*kept, "body", _computed_once({"is_object": f"({whole}) IS TRUE", "text": "get(json.items, 0)"}))
-    )
-    numbers = {name: _member_number_sql(name) for name in fields}
-    return texts.selectExpr(*kept, "is_object", _computed_once(numbers))
 
 
 def _member_number_sql(name: str) -> str:
     """SQL for a member's number. Only a second, typed look can tell ``true`` from ``"true"``."""
-    text = f"text.{quoted(name)}"
-    boolean = f"from_json(body, '{quoted(name)} BOOLEAN').{quoted(name)}"
-    return f"""
-        CASE
-            WHEN NOT is_object THEN NULL
-            WHEN {text} IN ('true', 'false') THEN double({boolean})
-            ELSE {number_sql(text)}
-        END"""
-
-
-def _computed_once(columns: Mapping[str, str]) -> str:
-    """SQL that adds columns through a generator, which keeps filters from repeating their work."""
-    values = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
-    return f"inline(array(struct({values})))"
+    field = quoted(name)
+    text = f"members.{field}"
+    typed = f"try_cast(from_json(body, '{field} VARIANT').{field} AS DOUBLE)"
+    return f"if({text} IN ('true', 'false'), {typed}, {number_sql(text)}) AS {field}"
 
 
 def validate_requests(requests: DataFrame, studies: Sequence[Study] = STUDIES) -> DataFrame:
@@ -95,8 +94,7 @@ def validate_requests(requests: DataFrame, studies: Sequence[Study] = STUDIES) -
         routes = ", ".join(f"'{study.route}'" for study in studies if name in study.request_fields)
         value = f"if(error IS NULL AND route IN ({routes}), {quoted(name)}, NULL)"
         values.append(f"{value} AS {quoted(name)}")
-    kept = [quoted(name) for name in requests.columns if name != "body"]
-    return checked.selectExpr(*kept, "error", *values)
+    return checked.selectExpr(*_passed_through(requests), "error", *values)
 
 
 def _error_sql(study: Study) -> str:
@@ -123,4 +121,4 @@ def answer_requests(requests: DataFrame, models: Mapping[Study, PipelineModel |
             answered = answered.withColumn("score", F.expr(f"if({valid}, own_score, score)"))
             answered = answered.drop("own_score")
     answered = with_alert(answered.withColumn("predicted", predicted_class("score")))
-    return answered.select(*(quoted(n) for n in requests.columns if n != "body"), *ANSWER_COLUMNS)
+    return answered.select(*_passed_through(requests), *ANSWER_COLUMNS)

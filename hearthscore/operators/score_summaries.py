@@ -35,7 +35,9 @@ def threshold_sweep(counted: DataFrame, by: Sequence[str]) -> DataFrame:
         .selectExpr(
             "*", f"{alerting.format('positives')} AS tp", f"{alerting.format('negatives')} AS fp"
         )
-        .selectExpr(*by, "threshold_pct", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn")
+        .selectExpr(
+            *by, "threshold_pct", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn"
+        )
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in class_measures().items()))
         .selectExpr("*", f"row_number() OVER ({order}) = 1 AS best")
     )

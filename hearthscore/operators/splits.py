@@ -32,7 +32,12 @@ def split_tally(
     split. The label has no part in the draw.
     """
     columns = [name for name in rows.columns if name != label]
-    content = ", ".join(map(quoted, columns))
+    # Keys are hashed as a CSV file would hold them, so the hand-off to training moves no row.
+    content = ", ".join(
+        quoted(name) if kind == "double" else f"nullif(string({quoted(name)}), '')"
+        for name, kind in rows.dtypes
+        if name != label
+    )
     drawn = tally(rows, label, columns).selectExpr(
         "*",
         "negatives + positives AS _size",
@@ -52,7 +57,8 @@ def split_tally(
     parts = []
     for n, side in enumerate(shares):
         positives = f"(_positives_{n + 1} - _positives_{n})"
-        parts += [F.lit(side), F.expr(f"_rows_{n + 1} - _rows_{n} - {positives}"), F.expr(positives)]
+        negatives = f"_rows_{n + 1} - _rows_{n} - {positives}"
+        parts += [F.lit(side), F.expr(negatives), F.expr(positives)]
     sides = F.stack(F.lit(len(shares)), *parts).alias(SIDE, *COUNTS)
     return cuts.select(*map(quoted, columns), sides).where("negatives + positives > 0")
 

@@ -68,7 +68,8 @@ def replicate_rows(rows: DataFrame, most: int | None = None) -> DataFrame:
     if most is None or most > MAX_LOCAL_COPIES:
         large = F.expr(f"{COPIES} > {MAX_LOCAL_COPIES}")
         pieces = cut_copies(rows.where(large), MAX_LOCAL_COPIES)
-        dealt = pieces.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, pieces.columns))
+        tasks = shuffle_partitions(rows.sparkSession)
+        dealt = pieces.repartition(tasks, *map(quoted, pieces.columns))
         rows = rows.where(~large).unionByName(dealt.drop("piece"))
     each_copy = F.expr(f"explode(array_repeat(true, int({COPIES})))")
     return rows.withColumn(COPIES, each_copy).drop(COPIES)

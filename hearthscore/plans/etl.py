@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthscore.errors import MissingInputError
 from hearthscore.operators.columns import select_existing
-from hearthscore.operators.masters import build_master, check_complete, check_unambiguous, used_columns
+from hearthscore.operators.masters import (
+    build_master,
+    check_complete,
+    check_unambiguous,
+    used_columns,
+)
 from hearthscore.runtime import run_together, stage, summary_table
 from hearthscore.sources.delimited import infer_types
 from hearthscore.sources.master_csv import read_master, study_folder, write_master

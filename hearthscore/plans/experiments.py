@@ -41,9 +41,9 @@ def cross_validate(
     areas = [[result.areas[candidate.name] for result in results] for candidate in candidates]
     known = [[area for area in by_fold if area is not None] for by_fold in areas]
     means = [fmean(by_fold) if by_fold else None for by_fold in known]
-    best = winning_index(means)
+    best, total_rows = winning_index(means), examples.total.rows
     rows = [
-        (candidate.name, fold, examples.total.rows, result.test.total.rows, area, means[n], n == best)
+        (candidate.name, fold, total_rows, result.test.total.rows, area, means[n], n == best)
         for n, candidate in enumerate(candidates)
         for fold, (result, area) in enumerate(zip(results, areas[n]), start=1)
     ]
@@ -89,14 +89,15 @@ def measure_leakage(
 ) -> DataFrame:
     """Compare candidates with and without the features from which the label is worked out."""
     examples = Examples.split(master, study)
-    leaking = {name for rule in study.rules for name in rule.inputs(examples.features)}
+    leaking = study.label_inputs(examples.features)
     honest = [name for name in examples.features if name not in leaking]
     variants = {"all": examples, "no_leak": examples.using(honest)}
     jobs = [partial(Comparison.on_holdout, variant, candidates) for variant in variants.values()]
+    results = run_together(master.sparkSession, jobs)
     sizes = (examples.total.rows, examples.on(TEST).total.rows)
     rows = [
         (name, candidate, ",".join(variant.features), *sizes, area)
-        for (name, variant), result in zip(variants.items(), run_together(master.sparkSession, jobs))
+        for (name, variant), result in zip(variants.items(), results)
         for candidate, area in result.areas.items()
     ]
     return summary_table(
@@ -118,9 +119,8 @@ def measure_zero_fill(
     """
     spark, examples = master.sparkSession, Examples.split(master, study)
     train, test = examples.on(TRAIN), examples.on(TEST)
-    full, refitted = run_together(
-        spark, [partial(fit, candidate, rows) for rows in (train, train.using(study.request_fields))]
-    )
+    fits = [partial(fit, candidate, rows) for rows in (train, train.using(study.request_fields))]
+    full, refitted = run_together(spark, fits)
     baseline = predict(full, test.patterns).withColumn("baseline", F.col("predicted"))
     unasked = [name for name in examples.features if name not in study.request_fields]
     as_requests = baseline.drop("score", "predicted", *unasked)

@@ -1,5 +1,7 @@
 """Fitting a single model to look inside it: its predictions, its losses and what it relies on."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ from hearthscore.operators.classifiers import (
 from hearthscore.operators.columns import feature_names, prepare_numeric
 from hearthscore.operators.splits import SIDE, TEST, TRAIN, split_tally
 from hearthscore.operators.tallies import untally
-from hearthscore.runtime import stage, summary_table, use_idle_cores
+from hearthscore.runtime import run_together, stage, summary_table, use_idle_cores
 from hearthscore.sources.model_store import load_model, save_model
 from hearthscore.studies import Study
 
@@ -38,11 +40,23 @@ def fit_and_predict(master: DataFrame, study: Study, candidate: Candidate) -> Da
 def check_saved_model(
     master: DataFrame, study: Study, folder: str, candidate: Candidate = RANDOM_FOREST
 ) -> DataFrame:
-    """Fit on the whole master, save to ``folder``, and score every row before and after loading."""
+    """Fit on the whole master, save to ``folder``, and score every row before and after loading.
+
+    A one-split baseline with another feature list is saved there first, so the check also shows
+    that nothing of a replaced model survives.
+    """
     spark, master = master.sparkSession, stage(master, "master")
-    fitted = loaded = fit(candidate, Examples.whole(master, study))
+    examples = Examples.whole(master, study)
+
+    def save_baseline() -> None:
+        stump = RANDOM_FOREST.with_settings(numTrees=1, maxDepth=1)
+        if baseline := fit(stump, examples.using(study.request_fields)):
+            save_model(spark, baseline, folder, version=1)
+
+    fitted, _ = run_together(spark, [partial(fit, candidate, examples), save_baseline])
+    loaded = None
     if fitted:
-        save_model(spark, fitted, folder, candidate.name)
+        save_model(spark, fitted, folder, candidate.name, version=2)
         loaded = load_model(spark, folder).model
     rows = prepare_numeric(use_idle_cores(master), study)
     before = predict(fitted, rows).withColumnRenamed("score", "fitted_probability")

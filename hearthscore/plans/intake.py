@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import clean_key, to_number
-from hearthscore.operators.line_checks import bad_lines, judge_lines, line_report
+from hearthscore.operators.line_checks import bad_lines, check_lines, line_report
 from hearthscore.runtime import run_together, summary_table
 from hearthscore.sources.delimited import profile_columns, read_cells
 from hearthscore.sources.files import exists
@@ -34,7 +34,7 @@ def quarantine_bad_lines(catalog: DataFrame, lines: DataFrame, output_dir: str)
 
     Overwrites ``output_dir/quarantine`` and the per-file counts in ``output_dir/line_report``.
     """
-    bad = bad_lines(judge_lines(catalog, lines))
+    bad = bad_lines(check_lines(catalog, lines))
     bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     stored = bad.sparkSession.read.schema(bad.schema).parquet(f"{output_dir}/quarantine")
     line_report(catalog, lines, stored).write.mode("overwrite").parquet(f"{output_dir}/line_report")

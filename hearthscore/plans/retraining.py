@@ -56,7 +56,7 @@ def retrain_by_year(
         comparison.save_winner(study_folder(model_dir, study), version=year)
         winner = comparison.winner
         before = (examples.total.rows, examples.total.positives, carried.version, carried_auc)
-        after = (winner, comparison.areas[winner], year) if winner else (None, None, carried.version)
+        after = (winner, comparison.areas.get(winner), year if winner else carried.version)
         rows.append((year, *before, *after))
     return summary_table(
         spark,

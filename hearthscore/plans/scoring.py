@@ -10,7 +10,9 @@ from hearthscore.sources.master_csv import study_folder
 from hearthscore.sources.model_store import load_model, load_models
 from hearthscore.studies import STUDIES, Study
 
-REQUEST_SCHEMA = "request_id bigint, caller_id bigint, sent_at timestamp_ntz, route string, body string"
+REQUEST_SCHEMA = (
+    "request_id bigint, caller_id bigint, sent_at timestamp_ntz, route string, body string"
+)
 
 
 def score_study(requests: DataFrame, model_dir: str, study: Study) -> DataFrame:

@@ -175,7 +175,8 @@ def run_training(
     version: int | None = None,
 ) -> DataFrame:
     """Train every study from its CSV master, then store and return the leaderboard."""
-    masters = run_together(spark, [partial(read_study_master, spark, master_dir, s) for s in studies])
+    readers = [partial(read_study_master, spark, master_dir, study) for study in studies]
+    masters = run_together(spark, readers)
     jobs = [
         partial(train_study, master, study, model_dir, report_dir, candidates, version)
         for study, master in zip(studies, masters)

@@ -70,7 +70,8 @@ CLASSIFICATION_REPORT_SQL = f"""
             FROM {sql.cells(sql.DECIDED)}))
     SELECT model_id, entry, p AS "precision", r AS recall, f AS f1, n AS support FROM classes
     UNION ALL
-    SELECT model_id, 'accuracy', NULL, NULL, sum(hits) / sum(n), sum(n)::BIGINT FROM classes GROUP BY 1
+    SELECT model_id, 'accuracy', NULL, NULL, sum(hits) / sum(n), sum(n)::BIGINT
+    FROM classes GROUP BY 1
     UNION ALL
     SELECT model_id, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes GROUP BY 1
     UNION ALL
@@ -111,7 +112,7 @@ ROC_CURVE_BINNED_SQL = f"""
             count(*) FILTER (label = 0) OVER model AS negatives,
             sum(label) OVER down / nullif(sum(label) OVER model, 0) AS reached
         FROM {sql.SCORED}
-        WINDOW model AS (PARTITION BY model_id), down AS (PARTITION BY model_id ORDER BY score DESC))),
+        WINDOW model AS (PARTITION BY model_id), down AS (model ORDER BY score DESC))),
         LATERAL (SELECT if(100 * fp <= fpr_pct * negatives, reached, 0) AS tpr)
     WHERE negatives > 0 AND reached IS NOT NULL GROUP BY model_id, fpr_pct"""
 
@@ -156,8 +157,8 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SELECT_BEST_MODEL_SQL = f"""
     SELECT model_id, run_id, candidate, fit_order,
-        CASE WHEN positives * negatives > 0 THEN 'ok' WHEN positives + negatives > 0 THEN 'one_class'
-            ELSE 'failed' END AS status,
+        CASE WHEN positives * negatives > 0 THEN 'ok'
+            WHEN positives + negatives > 0 THEN 'one_class' ELSE 'failed' END AS status,
         auc, coalesce(auc, 0) > 0 AND 1 = row_number() OVER (
             PARTITION BY run_id ORDER BY auc DESC NULLS LAST, fit_order, model_id) AS winner
     FROM past_models LEFT JOIN {sql.areas(sql.SCORED)} USING (model_id)"""

@@ -29,20 +29,23 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_study(spark, data_dir, exploration.correlations)
 
 
-def _correlations_sql(study: str, master: str, columns: tuple[str, ...]) -> str:
-    pairs = ", ".join(
-        f"{{column_a: upper('{a}'), column_b: upper('{b}'), correlation: nullif(corr({a}, {b}), 'NaN')}}"
+def _pairs_sql(columns: tuple[str, ...]) -> str:
+    return ", ".join(
+        f"""{{column_a: upper('{a}'), column_b: upper('{b}'),
+            correlation: nullif(corr({a}, {b}), 'NaN')}}"""
         for a, b in combinations(columns, 2)
     )
-    return f"""
-        SELECT '{study}' AS study, unnest([{pairs}], recursive := true)
-        FROM (SELECT {sql.zero_filled(columns)} FROM {master})"""
 
 
-FEATURE_CORRELATIONS_SQL = f"""
-    {_correlations_sql('RIESGO_EMBARAZO', sql.MASTER_PREGNANCY, ('target_riesgo', *sql.PREGNANCY_FEATURES))}
-    UNION ALL
-    {_correlations_sql('VIOLENCIA_FAMILIAR', sql.MASTER_VIOLENCE, ('target_violencia', *sql.VIOLENCE_FEATURES))}"""
+FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{study}' AS study, unnest([{_pairs_sql(columns)}], recursive := true)
+    FROM (SELECT {sql.zero_filled(columns)} FROM {master})"""
+    for study, master, columns in (
+        ("RIESGO_EMBARAZO", sql.MASTER_PREGNANCY, ("target_riesgo", *sql.PREGNANCY_FEATURES)),
+        ("VIOLENCIA_FAMILIAR", sql.MASTER_VIOLENCE, ("target_violencia", *sql.VIOLENCE_FEATURES)),
+    )
+)
 
 
 def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,8 @@ RISK_REASONS_SQL = f"""
         count(*) FILTER (visits < 4 AND outside) AS both_reasons,
         count(*) FILTER (visits IS NULL AND label = 0) AS unknown_visits, avg(label) AS risk_rate
     FROM (
-        SELECT *, {sql.number('m14')} AS visits, m15 IN (11, 12, 96) AS outside, {sql.AT_RISK} AS label
+        SELECT *, {sql.number('m14')} AS visits, m15 IN (11, 12, 96) AS outside,
+            {sql.AT_RISK} AS label
         FROM {sql.cleaned('births')}) b
     LEFT JOIN {sql.cleaned('birth_extra')} e ON b.caseid = e.caseid AND midx = idx94
     LEFT JOIN {sql.cleaned('respondents')} r ON b.caseid = r.caseid

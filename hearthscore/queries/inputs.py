@@ -15,7 +15,9 @@ from hearthscore.sources.tables import read_tables
 from hearthscore.studies import STUDIES, Study
 
 
-def master_of(spark: SparkSession, data_dir: str, study: Study, carry: Sequence[str] = ()) -> DataFrame:
+def master_of(
+    spark: SparkSession, data_dir: str, study: Study, carry: Sequence[str] = ()
+) -> DataFrame:
     """Build a study's master from the module tables."""
     return build_master(study, read_tables(spark, data_dir, study.modules), carry)
 
@@ -52,6 +54,8 @@ def line_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def raw_files(spark: SparkSession, data_dir: str, module: str | None = None) -> str:
     """Restore the archived raw files, or those of one module, into a new folder and return it."""
     catalog, lines = line_archive(spark, data_dir)
+    if module:
+        catalog = catalog.where(F.col("module_name") == module)
     raw_dir = scratch_folder(spark, "raw")
-    restore_files(catalog.where(F.col("module_name") == module) if module else catalog, lines, raw_dir)
+    restore_files(catalog, lines, raw_dir)
     return raw_dir

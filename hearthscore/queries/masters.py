@@ -56,7 +56,8 @@ CSV_MASTER_ROUNDTRIP_SQL = f"""
 
 def births_with_supplement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the supplement's answers and remarks to each birth, and tell whether there was one."""
-    births, extra = map(clean_module, read_tables(spark, data_dir, ["births", "birth_extra"]).values())
+    modules = read_tables(spark, data_dir, ["births", "birth_extra"])
+    births, extra = map(clean_module, modules.values())
     keys = [CASE_ID, BIRTH_INDEX]
     linked = balanced_join(
         births.select(*keys, "M13", "M14", "M15"),
@@ -100,7 +101,8 @@ MASTER_PREGNANCY_REFRESH_SQL = f"""
         SELECT {sql.key('caseid')} AS caseid
         FROM (FROM births UNION ALL BY NAME FROM birth_extra UNION ALL BY NAME FROM respondents)
         WHERE loaded_at >= '2024-10-01' AND caseid IS NOT NULL)
-    SELECT *, caseid IN (FROM late) AS refreshed FROM {sql.MASTER_PREGNANCY} WHERE caseid IS NOT NULL
+    SELECT *, caseid IN (FROM late) AS refreshed
+    FROM {sql.MASTER_PREGNANCY} WHERE caseid IS NOT NULL
     UNION ALL
     SELECT caseid, coalesce(midx, 0), {sql.AT_RISK}, 0, 0, 0, NULL, m13, m14, coalesce(m15, 0), 0,
         loaded_at >= '2024-10-01'
@@ -118,5 +120,6 @@ def respondents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESPONDENTS_UPSERT_SQL = f"""
     SELECT * FROM {sql.cleaned('respondents')} WHERE caseid IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY caseid ORDER BY loaded_at DESC, v012 DESC, v025 DESC,
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY caseid ORDER BY loaded_at DESC, v012 DESC, v025 DESC,
         v190 DESC, v501 DESC, v701 DESC, v714 DESC, v743a DESC, v743b DESC)"""

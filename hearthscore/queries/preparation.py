@@ -55,7 +55,8 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return summary_table(
             spark,
             [(counts.rows, counts.negatives, counts.positives, counts.ratio, counts.balanced.rows)],
-            "row_count bigint, negatives bigint, positives bigint, ratio bigint, balanced_rows bigint",
+            "row_count bigint, negatives bigint, positives bigint, ratio bigint,"
+            " balanced_rows bigint",
         )
 
     return for_each_study(spark, data_dir, imbalance)
@@ -82,9 +83,10 @@ def oversample_positives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERSAMPLE_POSITIVES_SQL = f"""
     SELECT * EXCLUDE (ratio, copy) FROM (
-        SELECT *, unnest(range(if(target_riesgo = 1, greatest(ratio, 1), 1))) AS copy
+        SELECT *, unnest(range(if(target_riesgo = 1, greatest(ratio, 1)::BIGINT, 1))) AS copy
         FROM (
-            SELECT *, (sum(1 - target_riesgo) OVER () // nullif(sum(target_riesgo) OVER (), 0))::BIGINT AS ratio
+            SELECT *, sum(1 - target_riesgo) OVER () // nullif(sum(target_riesgo) OVER (), 0)
+                AS ratio
             FROM {sql.MASTER_PREGNANCY}))"""
 
 

@@ -49,19 +49,38 @@ JOIN_COVERAGE_SQL = " UNION ALL ".join(
     SELECT '{name}' AS join_name, count(*) AS left_rows,
         count(*) FILTER (caseid IS NULL OR idx IS NULL) AS null_key_rows,
         count(*) FILTER (raw_matches > 0) AS raw_matched, count(*) FILTER (matches > 0) AS matched,
-        count(*) FILTER (matches > 1) AS multiplied, coalesce(sum(matches), 0)::BIGINT AS matched_pairs
+        count(*) FILTER (matches > 1) AS multiplied,
+        coalesce(sum(matches), 0)::BIGINT AS matched_pairs
     FROM (
         SELECT *,
             (SELECT count(*) FROM {right} r WHERE r.caseid = l.caseid AND {right_index} = l.idx)
                 AS raw_matches,
-            (SELECT count(*) FROM {sql.cleaned(right)} r WHERE r.caseid = l.key AND {right_index} = l.idx)
-                AS matches
+            (SELECT count(*) FROM {sql.cleaned(right)} r
+                WHERE r.caseid = l.key AND {right_index} = l.idx) AS matches
         FROM (SELECT caseid, {sql.key('caseid')} AS key, {left_index} AS idx FROM {left}) l)"""
-    for name, left, left_index, right, right_index in (
-        ("births_extra", "births", "midx", "birth_extra", "idx94"),
-        ("births_respondents", "births", "0", "respondents", "0"),
-        ("violence_respondents", "violence", "0", "respondents", "0"),
-    )
+    for name, left, left_index, right, right_index in sql.LINKS
+)
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each join how many weeks rows wait for their match to be delivered."""
+    return quality.delivery_lag(read_tables(spark, data_dir, MODULE_KEYS))
+
+
+def _first_deliveries_sql(module: str, index: str) -> str:
+    return f"""(
+        SELECT caseid, {index} AS idx, min(loaded_at)::DATE AS day FROM {sql.cleaned(module)}
+        WHERE caseid IS NOT NULL AND idx IS NOT NULL GROUP BY 1, 2)"""
+
+
+DELIVERY_LAG_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS join_name, if(r.day < l.day, 0, ceil((r.day - l.day) / 7))::INT AS lag_weeks,
+        count(*) AS key_count
+    FROM {_first_deliveries_sql(left, left_index)} l
+    LEFT JOIN {_first_deliveries_sql(right, right_index)} r USING (caseid, idx)
+    GROUP BY lag_weeks"""
+    for name, left, left_index, right, right_index in sql.LINKS
 )
 
 

@@ -19,7 +19,8 @@ ETL_JOB_SQL = f"""
     WITH lines AS MATERIALIZED (
         SELECT survey_year, module_name, {sql.key(sql.cell('CASEID'))} AS caseid,
             {sql.number(f"coalesce({sql.cell('MIDX')}, {sql.cell('IDX94')})")} AS midx,
-            {sql.number(sql.cell('M14'))} < 4 OR {sql.number(sql.cell('M15'))} IN (11, 12, 96) AS at_risk,
+            {sql.number(sql.cell('M14'))} < 4
+                OR {sql.number(sql.cell('M15'))} IN (11, 12, 96) AS at_risk,
             len(list_filter(names, lambda name, place: regexp_matches(name, '^D10[15]')
                 AND trunc({sql.number('cells[place]')}) IN (1, 2))) > 0 AS reported
         FROM {sql.RAW_LINES}),
@@ -43,8 +44,8 @@ ETL_JOB_SQL = f"""
         SELECT *, 'VIOLENCIA_FAMILIAR', ['CASEID', 'TARGET_VIOLENCIA'],
             {[name.upper() for name in sql.VIOLENCE_FEATURES]} FROM years)
     SELECT survey_year, study, if(complete, 'written', 'missing_input') AS status,
-        if(complete, array_to_string(fixed || list_filter(features, lambda f: f IN present), ','), NULL)
-            AS header,
+        if(complete, array_to_string(fixed || list_filter(features, lambda f: f IN present), ','),
+            NULL) AS header,
         if(complete, count(masters.study), NULL) AS row_count,
         if(complete, count(*) FILTER (positive), NULL) AS positives,
         if(complete, count(DISTINCT nullif(caseid, '')), NULL) AS women
@@ -63,7 +64,8 @@ CSV_SCAN_INFERRED_SQL = rf"""
             WHEN column_name = 'CASEID' OR count(cell) = 0 THEN 'string'
             WHEN count(try_cast(whole AS INT)) = count(cell) THEN 'int'
             WHEN count(try_cast(whole AS BIGINT)) = count(cell) THEN 'bigint'
-            WHEN bool_and(regexp_full_match({sql.trimmed('cell')}, '{sql.DECIMAL}|NaN')) THEN 'double'
+            WHEN bool_and(regexp_full_match({sql.trimmed('cell')}, '{sql.DECIMAL}|NaN'))
+                THEN 'double'
             ELSE 'string'
         END AS inferred_type,
         count(line_id) AS row_count, count(cell) AS filled

@@ -95,28 +95,63 @@ FIRST_REJECTION_PER_CALLER_SQL = f"""
     QUALIFY 1 = row_number() OVER (caller ORDER BY error IS NULL, sent_at NULLS LAST, request_id)"""
 
 
-def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure month by month how far the requests have moved from what the models learn from."""
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show month by month which routes, bodies and fields cause rejections, and for how many."""
+    return monitoring.rejection_reasons(requests.validate_requests(_requests(spark, data_dir)))
+
+
+REJECTION_REASONS_SQL = f"""
+    SELECT date_trunc('month', sent_at)::DATE AS month_start,
+        if(route IN ('embarazo', 'violencia'), route, 'other') AS route, reason,
+        count(*) AS requests, count(DISTINCT caller_id) AS callers
+    FROM (SELECT *, unnest(string_split(error, ',')) AS reason FROM {sql.VALIDATED_REQUESTS})
+    GROUP BY 1, 2, 3"""
+
+
+def _requests_and_masters(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, dict[Study, DataFrame]]:
     tables = read_tables(spark, data_dir, [*MODULE_KEYS, "score_requests"])
     masters = {study: build_master(study, tables) for study in STUDIES}
-    return monitoring.request_drift(requests.validate_requests(tables["score_requests"]), masters)
+    return requests.validate_requests(tables["score_requests"]), masters
+
+
+def unseen_request_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the answers in valid requests that the models never met in training."""
+    return monitoring.unseen_codes(*_requests_and_masters(spark, data_dir))
+
+
+UNSEEN_REQUEST_CODES_SQL = f"""
+    SELECT route, feature AS field, value AS field_value, count(*) AS requests,
+        date_trunc('month', min(sent_at))::DATE AS first_month
+    FROM (
+        SELECT *, upper(name) AS feature
+        FROM {sql.VALIDATED_REQUESTS} UNPIVOT (value FOR name IN ({', '.join(sql.FIELDS)})))
+    ANTI JOIN {sql.FEATURE_VALUES} USING (route, feature, value)
+    GROUP BY 1, 2, 3"""
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure month by month how far the requests have moved from what the models learn from."""
+    return monitoring.request_drift(*_requests_and_masters(spark, data_dir))
 
 
 REQUEST_DRIFT_SQL = f"""
     WITH asked AS MATERIALIZED (
-        SELECT route, date_trunc('month', sent_at)::DATE AS month_start, upper(name) AS field, value,
-            count(*) AS n, n / sum(n) OVER (PARTITION BY route, month_start, field) AS share
+        SELECT route, date_trunc('month', sent_at)::DATE AS month_start, upper(name) AS field,
+            value, count(*) AS n, n / sum(n) OVER (PARTITION BY route, month_start, field) AS share
         FROM {sql.VALIDATED_REQUESTS} UNPIVOT (value FOR name IN ({', '.join(sql.FIELDS)}))
         WHERE sent_at IS NOT NULL GROUP BY 1, 2, 3, 4),
     learned AS (
         SELECT route, feature AS field, value,
             count(*) / sum(count(*)) OVER (PARTITION BY route, feature) AS master_share
         FROM {sql.FEATURE_VALUES} GROUP BY route, feature, value)
-    SELECT route, month_start, field, sum(n)::BIGINT AS requests, sum(value * share) AS request_mean,
-        sum(value * master_share) AS master_mean,
+    SELECT route, month_start, field, sum(n)::BIGINT AS requests,
+        sum(value * share) AS request_mean, sum(value * master_share) AS master_mean,
         if(master_mean IS NULL, NULL, sum(abs(coalesce(share, 0) - coalesce(master_share, 0))) / 2)
             AS distance
     FROM asked FULL JOIN (
-        FROM (SELECT DISTINCT route, month_start, field FROM asked) JOIN learned USING (route, field)
+        FROM (SELECT DISTINCT route, month_start, field FROM asked)
+        JOIN learned USING (route, field)
     ) USING (route, month_start, field, value)
     GROUP BY route, month_start, field"""

@@ -11,6 +11,12 @@ VIOLENCE_FEATURES = ("v501", "v701", "v714", "v743a", "d113", "v025", "v190")
 D101 = tuple(f"d101{letter}" for letter in "abcdef")
 D105 = tuple(f"d105{letter}" for letter in "abcdefghij")
 MODULES = ("births", "birth_extra", "respondents", "violence")
+# Each join's name, then the table and index column of its left and its right side.
+LINKS = (
+    ("births_extra", "births", "midx", "birth_extra", "idx94"),
+    ("births_respondents", "births", "0", "respondents", "0"),
+    ("violence_respondents", "violence", "0", "respondents", "0"),
+)
 REQUIRED = {
     "embarazo": ("M14", "V501", "V714", "V701", "M13"),
     "violencia": ("V501", "V701", "V714", "V743A", "D113"),
@@ -30,8 +36,9 @@ def trimmed(value: str) -> str:
 
 def number(value: str) -> str:
     """The value as a finite decimal, or null."""
-    parsed = f"try_cast({trimmed(value)} AS DOUBLE)"
-    return f"if(regexp_full_match({trimmed(value)}, '{DECIMAL}') AND isfinite({parsed}), {parsed}, NULL)"
+    text = trimmed(value)
+    parsed = f"try_cast({text} AS DOUBLE)"
+    return f"if(regexp_full_match({text}, '{DECIMAL}') AND isfinite({parsed}), {parsed}, NULL)"
 
 
 def reported(columns: tuple[str, ...]) -> str:
@@ -148,7 +155,8 @@ def split_cells(line: str) -> str:
 
 
 RAW_HEADERS = f"""(
-    SELECT *, list_transform({split_cells('header_line')}, lambda name: upper({trimmed('name')})) AS names
+    SELECT *, list_transform({split_cells('header_line')}, lambda name: upper({trimmed('name')}))
+        AS names
     FROM module_files)"""
 
 RAW_LINES = f"""(

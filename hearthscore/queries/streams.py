@@ -103,7 +103,8 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_REQUEST_COUNTS_SQL = f"""
     SELECT date_trunc('hour', sent_at) AS hour_start, if(error = 'route', 'other', route) AS route,
-        count(*) AS requests, count(error) AS rejected, count(*) FILTER (error = 'body') AS bad_bodies
+        count(*) AS requests, count(error) AS rejected,
+        count(*) FILTER (error = 'body') AS bad_bodies
     FROM {sql.VALIDATED_REQUESTS} WHERE sent_at IS NOT NULL GROUP BY 1, 2"""
 
 

@@ -57,7 +57,7 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the violence forest over an older model, and score each woman before and after loading."""
+    """Save a forest over an older model, and score each woman before saving and after loading."""
     master, folder = master_of(spark, data_dir, VIOLENCE), scratch_folder(spark, "model")
     return lower_case_names(inspection.check_saved_model(master, VIOLENCE, folder))
 

@@ -75,15 +75,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_idle_cores(frame: DataFrame) -> DataFrame:
+def use_idle_cores(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out a scan that is too small to be split, ahead of costly work on each row.
 
-    Input that fills the cluster by itself, and any stream, is returned without a shuffle.
+    Input that fills the cluster by itself is returned without a shuffle. So is a stream, unless
+    ``sized_like`` gives a table of the size that its batches will have.
     """
-    if frame.isStreaming:
+    sized_like = frame if sized_like is None else sized_like
+    if sized_like.isStreaming:
         return frame
+    size = estimated_bytes(sized_like)
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
     tasks = min(cores, size // SMALLEST_USEFUL_TASK_BYTES)
     splits = 1 + size // SMALLEST_SCAN_SPLIT_BYTES
     return frame.repartition(tasks) if tasks >= 2 * splits else frame

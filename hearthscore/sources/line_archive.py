@@ -23,7 +23,8 @@ def restore_files(
     tasks. Each part starts with the header and keeps its lines in order.
     """
     sizes = lines.groupBy("file_id").count()
-    files = catalog.join(sizes, "file_id", "left").select(*_FOLDERS, "header_line", "count").collect()
+    sized = catalog.join(sizes, "file_id", "left")
+    files = sized.select(*_FOLDERS, "header_line", "count").collect()
     part_counts = [1 + (file["count"] or 0) // lines_per_part for file in files]
     first_parts = accumulate(part_counts, initial=0)
     layout = summary_table(

@@ -30,7 +30,7 @@ def start_request_counts(
     A request counts in its own hour however late it is. That needs no watermark, since the state is
     three rows per hour. Each batch publishes all counts, so repeating one after a stop is harmless.
     """
-    requests = Feed(request_dir, REQUEST_SCHEMA, max_files).stream(table.spark)
+    requests = Feed(request_dir, REQUEST_SCHEMA, max_files).spread_stream(table.spark)
     counts = hourly_counts(validate_requests(requests))
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda rows, batch_id: table.publish(rows.hint("rebalance"), f"batch-{batch_id}")

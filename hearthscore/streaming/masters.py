@@ -24,7 +24,7 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append master rows as the study's base module arrives, against modules already loaded.
 
-    The stream keeps no state, so no row is ever too late, and hot keys are found anew at each start.
+    The stream keeps no state, so no row is too late and hot keys are found anew at each start.
     """
     hot_keys = master_hot_keys(study, {**loaded, study.base: base.so_far(spark)})
     master = build_master(study, {**loaded, study.base: base.stream(spark)}, hot_keys=hot_keys)

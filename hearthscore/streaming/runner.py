@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hearthscore.runtime import use_idle_cores
+
 # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
 _KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
@@ -32,8 +34,14 @@ class Feed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the files as they arrive."""
-        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
-        return spark.readStream.schema(self.schema).options(**_KEEP_OLD_FILES, **limit).parquet(self.path)
+        reader = spark.readStream.schema(self.schema).options(**_KEEP_OLD_FILES)
+        if self.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.parquet(self.path)
+
+    def spread_stream(self, spark: SparkSession) -> DataFrame:
+        """Read as :meth:`stream` does, dealing the rows over all cores if the feed is small."""
+        return use_idle_cores(self.stream(spark), sized_like=self.so_far(spark))
 
     def so_far(self, spark: SparkSession) -> DataFrame:
         """Read the files that are there now."""

@@ -1,6 +1,11 @@
 """The studies: which modules they link, how they label a row and what their models see."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
 
 from hearthscore.functions.rules import Below, Family, OneOf, Rule
 
@@ -57,6 +62,14 @@ class Study:
     def columns(self) -> tuple[str, ...]:
         return (*self.keys, self.label, *self.features)
 
+    def label_inputs(self, columns: Sequence[str]) -> list[str]:
+        """Pick those of ``columns`` from which the label is worked out."""
+        return [name for rule in self.rules for name in rule.inputs(columns)]
+
+    def flags(self, columns: Sequence[str]) -> Column:
+        """Tell whether any rule holds on ``columns``. Never null."""
+        return reduce(or_, (rule.holds(columns) for rule in self.rules))
+
 
 # Fewer than four prenatal visits.
 FEW_VISITS = Below("M14", 4)
