@@ -20,6 +20,7 @@ from hearthscore.operators.splits import SEED
 from hearthscore.runtime import shuffle_partitions
 
 RESAMPLES = 200
+_LEVELS = 1 << 16
 
 # Send this module's functions along with the job, so that executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,47 +61,63 @@ def auc_interval(ranking: Ranking, resamples: int = RESAMPLES, seed: int = SEED)
 
 
 def poisson_draws(means: np.ndarray, streams: np.ndarray, draws: int) -> np.ndarray:
-    """Draw ``draws`` Poisson counts for each mean, as a function of its 64-bit stream id alone.
+    """Draw ``draws`` Poisson counts for each positive mean, from its 64-bit stream id alone.
 
     A shared generator would tie the draws to batch boundaries, which differ from run to run.
     """
-    result = np.zeros((len(means), draws), dtype=np.int64)
-    for mean in np.unique(means[means > 0]):
-        reach = int(10 * np.sqrt(mean)) + 10
+    levels = _random_levels(streams, draws)
+    result = np.empty(levels.shape)
+    for mean in np.unique(means):
+        reach = int(6 * np.sqrt(mean)) + 6
         counts = np.arange(max(0, mean - reach), mean + reach)
         mass = np.cumsum(np.exp(np.cumsum(np.log(mean / np.maximum(counts, 1)))))
+        levels_per_count = np.diff(np.rint(mass / mass[-1] * _LEVELS), prepend=0).astype(int)
         rows = means == mean
-        result[rows] = counts[np.searchsorted(mass / mass[-1], _uniforms(streams[rows], draws))]
+        result[rows] = np.repeat(counts, levels_per_count)[levels[rows]]
     return result
 
 
-def _uniforms(streams: np.ndarray, draws: int) -> np.ndarray:
-    """Give the first outputs of SplitMix64 (Steele, Lea and Flood, 2014) for each stream."""
-    steps = np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _random_levels(streams: np.ndarray, draws: int) -> np.ndarray:
+    """Give 16-bit numbers from SplitMix64 (Steele, Lea and Flood, 2014), seeded by each stream."""
+    steps = np.arange(1, draws // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     bits = streams.astype(np.uint64)[:, None] + steps
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
+    return (bits ^ (bits >> 31)).view(np.uint16)[:, :draws]
+
+
+def _resampled(counts: np.ndarray, streams: np.ndarray, resamples: int) -> np.ndarray:
+    """Give a row per non-zero count and a column per resample. Resample 0 is the data itself."""
+    present = counts > 0
+    draws = poisson_draws(counts[present], streams[present], resamples)
+    return np.column_stack([counts[present], draws])
+
+
+def _summarize_run(run: pd.DataFrame, resamples: int) -> dict[str, np.ndarray]:
+    """Give each resample's class counts and half wins within a run of descending scores."""
+    streams, negative_counts, positive_counts = (
+        run[name].to_numpy() for name in ("stream", "negatives", "positives")
+    )
+    negatives = _resampled(negative_counts, streams, resamples)
+    positives = _resampled(positive_counts, ~streams, resamples)
+    # Row n holds the positives of the n highest scores that have any.
+    running = np.vstack([np.zeros(resamples + 1), positives]).cumsum(axis=0)
+    at_or_above = np.cumsum(positive_counts > 0)
+    above = at_or_above - (positive_counts > 0)
+    losses = running[above[negative_counts > 0]] + running[at_or_above[negative_counts > 0]]
+    return {
+        "resample": np.arange(resamples + 1),
+        "negatives": negatives.sum(axis=0).astype(np.int64),
+        "positives": running[-1].astype(np.int64),
+        "half_wins": np.einsum("ij,ij->j", negatives, losses),
+    }
 
 
 def _summarize_runs(
     batches: Iterator[pd.DataFrame], keys: list[str], resamples: int
 ) -> Iterator[pd.DataFrame]:
-    """Reduce each band's part of a batch to a row per resample. Resample 0 is the data itself."""
+    """Reduce each band's part of a batch to a row per resample."""
     for batch in batches:
         for _, run in batch.groupby(keys, sort=False):
-            streams = run["stream"].to_numpy()
-            negatives, positives = (
-                np.column_stack([counts, poisson_draws(counts.to_numpy(), ids, resamples)])
-                for counts, ids in ((run["negatives"], streams), (run["positives"], ~streams))
-            )
-            half_wins = negatives * (2.0 * positives.cumsum(axis=0) - positives)
-            yield pd.DataFrame(
-                {
-                    **{name: run[name].iat[0] for name in (*keys, "score")},
-                    "resample": np.arange(resamples + 1),
-                    "negatives": negatives.sum(axis=0),
-                    "positives": positives.sum(axis=0),
-                    "half_wins": half_wins.sum(axis=0),
-                }
-            )
+            place = {name: run[name].iat[0] for name in (*keys, "score")}
+            yield pd.DataFrame(place | _summarize_run(run, resamples))

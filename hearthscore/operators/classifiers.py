@@ -15,7 +15,7 @@ from hearthscore.functions.scores import predicted_class
 from hearthscore.functions.text import quoted
 from hearthscore.operators.balancing import ClassCounts
 from hearthscore.operators.columns import align_features, assembler, feature_names, prepare_numeric
-from hearthscore.operators.splits import HOLDOUT, SEED, SIDE, TRAIN, split_tally
+from hearthscore.operators.splits import HOLDOUT, SEED, SIDE, TRAIN, random_split
 from hearthscore.operators.tallies import (
     COPIES,
     by_class,
@@ -38,6 +38,11 @@ _ROWS_PER_PIECE = 1_000
 # of the fed rows, which one very heavy row would distort.
 MAX_BUNDLE_PATTERNS = 4
 
+# When Spark ML samples rows for candidate cuts, it skips zeros and infers their number from the
+# sample's expected size. By chance that can hide a rare 0, here "no answer", and leave the trees
+# unable to tell it from the lowest code. The nearest double below 0 is seen, and splits as 0 does.
+_VISIBLE_ZERO = "double('-4.9E-324')"
+
 # Tells Spark ML that there are two classes, even when the training rows show only one.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -70,7 +75,7 @@ RANDOM_FOREST = Candidate(
     "RandomForest",
     RandomForestClassifier,
     {"numTrees": 50, "maxDepth": 5, "impurity": "gini", "seed": SEED},
-    plain_rows=2_000_000,
+    plain_rows=250_000,
 )
 LOGISTIC_REGRESSION = Candidate(
     "LogisticRegression",
@@ -93,9 +98,10 @@ class Examples:
     distinct: Mapping[Any, int]
 
     @classmethod
-    def of(cls, counted: DataFrame, features: Sequence[str]) -> "Examples":
-        """Reduce a tally with a ``side`` column to its patterns. The input is read only once."""
-        patterns = checkpoint(regroup(counted, [*features, SIDE]))
+    def of(cls, rows: DataFrame, study: Study) -> "Examples":
+        """Reduce a numeric master with a ``side`` column to its patterns, in one pass."""
+        features = feature_names(rows.drop(SIDE), study)
+        patterns = checkpoint(tally(rows, study.label, [*features, SIDE]))
         distinct = F.expr("count_if(negatives > 0) + count_if(positives > 0) AS patterns")
         sides = patterns.groupBy(SIDE).agg(*sum_counts(), distinct).collect()
         return cls(
@@ -112,14 +118,12 @@ class Examples:
         """Make a master numeric and split it at random."""
         # A master that came through CSV cannot tell an empty key from a null one.
         rows = prepare_numeric(master, study).replace("", None)
-        return cls.of(split_tally(rows, study.label, shares), feature_names(master, study))
+        return cls.of(random_split(rows, study.label, shares), study)
 
     @classmethod
     def whole(cls, master: DataFrame, study: Study) -> "Examples":
         """Make a master numeric and put all of it on the training side."""
-        features = feature_names(master, study)
-        counted = tally(prepare_numeric(master, study), study.label, features)
-        return cls.of(counted.withColumn(SIDE, F.lit(TRAIN)), features)
+        return cls.of(prepare_numeric(master, study).withColumn(SIDE, F.lit(TRAIN)), study)
 
     @property
     def total(self) -> ClassCounts:
@@ -192,7 +196,7 @@ def training_rows(examples: Examples, plain_rows: int) -> DataFrame:
     pieces = cut_copies(by_class(oversampled(examples), LABEL), bundle * _ROWS_PER_PIECE)
     placed = checkpoint(pieces.repartition(tasks, *order).sortWithinPartitions(*order))
     return cut_copies(placed, bundle).select(
-        *features,
+        *(F.expr(f"if({name} = 0, {_VISIBLE_ZERO}, {name}) AS {name}") for name in features),
         F.expr(f"double({LABEL})").alias(LABEL, metadata=_BINARY),
         F.expr(f"double({COPIES}) AS {WEIGHT}"),
     )

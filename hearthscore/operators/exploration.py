@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthscore.functions.rules import Family
 from hearthscore.functions.text import quoted, to_number
 from hearthscore.operators.columns import clean_module, feature_names, prepare_numeric, stack
-from hearthscore.runtime import checkpoint, use_idle_cores
+from hearthscore.runtime import checkpoint, summary_table, use_idle_cores
 from hearthscore.studies import (
     CASE_ID,
     FEW_VISITS,
@@ -36,11 +36,13 @@ def family_counts(module: DataFrame, family: Family = REPORTED_VIOLENCE) -> Data
 
 def feature_histogram(master: DataFrame, study: Study, features: Sequence[str]) -> DataFrame:
     """Count the rows and positives under each numeric value of each feature, in one pass."""
+    values = ", ".join(map(quoted, features))
     return (
         prepare_numeric(master, study)
-        .unpivot(study.label, [quoted(name) for name in features], "feature", "feature_value")
+        .selectExpr(study.label, f"posexplode(array({values})) AS (feature, feature_value)")
         .groupBy("feature", "feature_value")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"count_if({study.label} = 1) AS positives"))
+        .withColumn("feature", F.lit(list(features))[F.col("feature")])
     )
 
 
@@ -61,15 +63,22 @@ def prevalence(master: DataFrame, study: Study) -> DataFrame:
 
 def correlations(master: DataFrame, study: Study) -> DataFrame:
     """Give Pearson's coefficient for every two of label and features, null if one is constant."""
-    names = [study.label, *feature_names(master, study)]
-    coefficients = []
-    for a, b in combinations(names, 2):
-        x, y = quoted(a), quoted(b)
-        # corr() raises on a constant column in ANSI mode.
-        value = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        coefficients.append(f"struct('{a}', '{b}', {value})")
-    matrix = prepare_numeric(master, study).selectExpr(f"array({', '.join(coefficients)}) AS pairs")
-    return matrix.selectExpr("inline(pairs) AS (column_a, column_b, correlation)")
+    pairs = list(enumerate(combinations([study.label, *feature_names(master, study)], 2)))
+    values = ", ".join(f"struct({n} AS pair, {quoted(a)} x, {quoted(b)} y)" for n, (a, b) in pairs)
+    # corr() raises on a constant column in ANSI mode.
+    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"
+    measured = (
+        prepare_numeric(master, study)
+        .selectExpr(f"inline(array({values}))")
+        .groupBy("pair")
+        .agg(F.expr(coefficient))
+    )
+    names = summary_table(
+        master.sparkSession,
+        [(n, *pair) for n, pair in pairs],
+        "pair int, column_a string, column_b string",
+    )
+    return names.join(measured, "pair", "left").drop("pair")
 
 
 def risk_reasons(births: DataFrame, by: Sequence[str]) -> DataFrame:

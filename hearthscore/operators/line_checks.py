@@ -12,7 +12,7 @@ GOOD, BLANK = "good", "blank"
 
 # A semicolon that is followed by an even number of quotes. Headers are short enough for this.
 _HEADER_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
-_NAME_PADDING = r'^[\s"]+|[\s"]+\z'
+_KEY_NAME = rf'(?i)^[\s"]*{CASE_ID}[\s"]*\z'
 # Quoted text. Replacing it by the group leaves nothing of a blank and one mark of anything else.
 _QUOTED = r'"\s*+"|(")[^"]*+"'
 
@@ -23,14 +23,11 @@ def check_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of blank, short, long, no_key and good. A line has no key
     if its case key is blank or its header has no such column.
     """
-    names = F.transform(
-        F.split("header_line", _HEADER_SEPARATOR),
-        lambda name: F.upper(F.regexp_replace(name, _NAME_PADDING, "")),
-    )
+    is_key = F.transform(F.split("header_line", _HEADER_SEPARATOR), lambda n: n.rlike(_KEY_NAME))
     headers = catalog.select(
         "file_id",
-        F.size(names).alias("expected_cells"),
-        (F.array_position(names, CASE_ID) - 1).cast("int").alias("key_place"),
+        F.size(is_key).alias("expected_cells"),
+        (F.array_position(is_key, True) - 1).cast("int").alias("key_place"),
     )
     parts = F.split(F.regexp_replace("line_text", _QUOTED, "$1"), ";")
     # Coming from a generator, the parts are split once even if the verdict is filtered on.

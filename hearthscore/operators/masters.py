@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.errors import AmbiguousColumnError, MissingInputError
+from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import normalize_keys, select_existing, standard_names
 from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
 from hearthscore.runtime import run_together, use_idle_cores
-from hearthscore.studies import Study
+from hearthscore.studies import CASE_ID, Study
 
 Modules = Mapping[str, DataFrame]
 
@@ -94,6 +95,10 @@ def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> d
     headers = {name: module.columns for name, module in named.items()}
     check_complete(study, headers)
     check_unambiguous(study, headers, carry)
+    for link in study.links:
+        # Null keys can't match. Once Spark knows that none is left, it no longer cleans every key a
+        # second time just to test it for null.
+        named[link.module] = named[link.module].dropna(subset=CASE_ID).fillna("", CASE_ID)
     named[study.base] = use_idle_cores(named[study.base])
     return {name: _flagged(study, name, module, carry) for name, module in named.items()}
 
@@ -101,8 +106,8 @@ def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> d
 def _flagged(study: Study, name: str, module: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Apply the rules before the join, to shuffle one flag instead of a question family."""
     used = used_columns(study, module.columns, carry)
-    module = normalize_keys(select_existing(module, used))
-    return module.withColumn(_flag(name), study.flags(used)) if study.label_inputs(used) else module
+    flag = [study.flags(used).alias(_flag(name))] if study.label_inputs(used) else []
+    return normalize_keys(module).select(*map(quoted, used), *flag)
 
 
 def _flag(module: str) -> str:

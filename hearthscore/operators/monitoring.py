@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.columns import stack
 from hearthscore.operators.exploration import feature_histogram
-from hearthscore.operators.joins import balanced_join
+from hearthscore.operators.joins import SALTS_PER_TASK, balanced_join
 from hearthscore.operators.requests import BAD_BODY, UNKNOWN_ROUTE, request_fields
 from hearthscore.runtime import run_together, shuffle_partitions, stage
 from hearthscore.studies import Study
@@ -46,7 +46,7 @@ def top_alerts(answers: DataFrame, places: int = 10) -> DataFrame:
     slices. Only the leaders of each slice meet in the caller's final ranking.
     """
     order = "ORDER BY probabilidad DESC, request_id"
-    slices = shuffle_partitions(answers.sparkSession)
+    slices = SALTS_PER_TASK * shuffle_partitions(answers.sparkSession)
     leaders = (
         answers.where("error IS NULL")
         .selectExpr("*", f"pmod(hash(request_id), {slices}) AS slice")

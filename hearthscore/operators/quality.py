@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.text import clean_key, is_blank, quoted, to_number
 from hearthscore.operators.columns import clean_module, stack, standard_names
-from hearthscore.runtime import summary_table, use_idle_cores
+from hearthscore.runtime import for_sketching, summary_table, use_idle_cores
 from hearthscore.studies import BIRTH_INDEX, CASE_ID, MODULE_KEYS, STUDIES, Study
 
 Modules = Mapping[str, DataFrame]
@@ -79,32 +79,34 @@ def _index_sql(keys: Sequence[str]) -> str:
     return BIRTH_INDEX if BIRTH_INDEX in keys else "0"
 
 
-def _link_sides(modules: Modules, studies: Sequence[Study]) -> DataFrame:
-    """Stack the uncleaned keys of both sides of every link."""
-    return stack(
+def _link_sides(modules: Modules, studies: Sequence[Study]) -> tuple[DataFrame, DataFrame]:
+    """Stack the uncleaned keys of both sides of every ``link``, and name the links by number."""
+    links = [(study.base, link) for study in studies for link in study.links]
+    keys = stack(
         standard_names(modules[module]).selectExpr(
-            f"'{link.name}' AS join_name",
+            f"{number} AS link",
             f"{CASE_ID} AS raw_key",
             f"{_index_sql(link.on)} AS idx",
             f"{on_left} AS on_left",
             "loaded_at",
         )
-        for study in studies
-        for link in study.links
-        for module, on_left in ((study.base, True), (link.module, False))
+        for number, (base, link) in enumerate(links)
+        for module, on_left in ((base, True), (link.module, False))
     )
+    names = [(number, link.name) for number, (_, link) in enumerate(links)]
+    return keys, summary_table(keys.sparkSession, names, "link int, join_name string")
 
 
 def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
     """Count for each link the left rows that match, match without cleaning, or would multiply."""
-    keys = _link_sides(modules, studies)
+    keys, names = _link_sides(modules, studies)
     per_key = (
-        keys.groupBy("join_name", "raw_key", "idx")
+        keys.groupBy("link", "raw_key", "idx")
         .agg(
             F.expr("count_if(on_left) AS lefts"),
             F.expr("count_if(NOT on_left AND raw_key IS NOT NULL AND idx IS NOT NULL) AS rights"),
         )
-        .groupBy("join_name", clean_key("raw_key").alias("key"), "idx")
+        .groupBy("link", clean_key("raw_key").alias("key"), "idx")
         .agg(
             F.expr("sum(if(rights > 0, lefts, 0)) AS raw_matched"),
             F.expr("sum(lefts) AS lefts"),
@@ -119,13 +121,8 @@ def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataF
         "multiplied": "if(rights > 1, lefts, 0)",
         "matched_pairs": "lefts * rights",
     }
-    names = [[link.name] for study in studies for link in study.links]
-    every_link = summary_table(keys.sparkSession, names, "join_name string")
-    return (
-        stack([per_key, every_link])
-        .groupBy("join_name")
-        .agg(*(F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in measures.items()))
-    )
+    sums = [F.expr(f"sum({sql}) AS {name}") for name, sql in measures.items()]
+    return names.join(per_key.groupBy("link").agg(*sums), "link", "left").drop("link").fillna(0)
 
 
 def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
@@ -135,16 +132,17 @@ def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFr
     has not come. This shows how stale a master gets between refreshes, and how long a stream must
     keep its rows.
     """
-    arrivals = _link_sides(modules, studies).withColumn("key", clean_key("raw_key"))
+    arrivals, names = _link_sides(modules, studies)
     waited = "datediff(min(loaded_at) FILTER (WHERE NOT on_left), min(loaded_at))"
-    return (
+    lags = (
         arrivals.dropna(subset=["raw_key", "idx"])
-        .groupBy("join_name", "key", "idx")
+        .groupBy("link", clean_key("raw_key"), "idx")
         .agg(F.expr(f"int(ceil({waited} / 7)) AS lag_weeks"), F.expr("bool_or(on_left) AS in_base"))
         .where("in_base")
-        .groupBy("join_name", "lag_weeks")
+        .groupBy("link", "lag_weeks")
         .agg(F.expr("count(*) AS key_count"))
     )
+    return names.join(lags, "link").drop("link")
 
 
 def module_profile(modules: Modules) -> DataFrame:
@@ -207,7 +205,8 @@ def distinct_respondents(modules: Modules) -> DataFrame:
     so_far = f"""theta_union_agg(sketch, {SKETCH_BITS})
         OVER (PARTITION BY module_name ORDER BY month_start)"""
     return (
-        deliveries.groupBy("module_name", "month_start")
+        for_sketching(deliveries)
+        .groupBy("module_name", "month_start")
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"theta_sketch_agg({woman}, {SKETCH_BITS}) AS sketch"),

@@ -7,17 +7,18 @@ quantiles. Totals run within a band, and only one summary row per band is ever o
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.operators.tallies import regroup, sum_counts
-from hearthscore.runtime import shuffle_partitions
+from hearthscore.runtime import fits_broadcast, shuffle_partitions
 
 BANDS_PER_TASK = 4
 MAX_BANDS = 20_000
+PROBED_ROWS_PER_BAND = 200
 
 # A (positive, negative) pair earns two half wins if the positive scores higher, and one on a tie.
 # Pairs outgrow 64 bits at a few billion rows, and equal areas must compare as equal: use decimals.
@@ -31,18 +32,28 @@ class Ranking:
 
     scores: DataFrame
     by: Sequence[str]
+    banding: Bucketizer
 
     @classmethod
     def of(cls, counted: DataFrame, by: Sequence[str]) -> "Ranking":
-        """Band a tally that has a finite ``score``. Finding the edges takes one pass over it.
+        """Band a tally that has a finite ``score``.
 
-        The edges only balance the work; no result depends on where they fall.
+        The edges come from a probe of the scores. They only balance the work: every row is ranked,
+        and no result depends on where they fall.
         """
         bands = min(MAX_BANDS, BANDS_PER_TASK * shuffle_partitions(counted.sparkSession))
-        edges = counted.approxQuantile("score", [n / bands for n in range(1, bands)], 0.25 / bands)
+        probe = counted.select("score")
+        if not fits_broadcast(counted):
+            wanted = PROBED_ROWS_PER_BAND * bands
+            probe = probe.sample(wanted / max(wanted, probe.count()), seed=0)
+        edges = probe.approxQuantile("score", [n / bands for n in range(1, bands)], 0.25 / bands)
         splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
         banding = Bucketizer(splits=splits, inputCol="score", outputCol="band")
-        return cls(banding.transform(regroup(counted, [*by, "score"])), by)
+        return cls(banding.transform(regroup(counted, [*by, "score"])), by, banding)
+
+    def of_subset(self, counted: DataFrame) -> "Ranking":
+        """Rank a part of the same rows with the same bands, which spares a second probe."""
+        return replace(self, scores=self.banding.transform(regroup(counted, [*self.by, "score"])))
 
     def auc(self) -> DataFrame:
         """Give ``positives``, ``negatives`` and the area under ROC, null without both classes."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.confusion import class_measures
 from hearthscore.operators.tallies import regroup, sum_counts
+from hearthscore.runtime import for_sketching
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -98,7 +99,7 @@ def binned_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _class_quantiles(rows: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
     wanted = ", ".join(f"{share!r}D" for share in shares)
-    return rows.groupBy(*by, F.expr("int(positives) AS label")).agg(
+    return for_sketching(rows).groupBy(*by, F.expr("int(positives) AS label")).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"percentile_approx(score, array({wanted}), {SKETCH_ACCURACY}) AS quantiles"),
     )

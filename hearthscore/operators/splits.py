@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import quoted
-from hearthscore.operators.tallies import COUNTS, tally, untally
+from hearthscore.operators.tallies import COPIES, replicate_rows, tally
 
 SEED = 42
 SIDE = "side"
@@ -22,63 +22,31 @@ KEY_BUCKETS = 10_000
 _DRAW_STEPS = 1 << 20
 
 
-def split_tally(
+def random_split(
     rows: DataFrame, label: str, shares: Mapping[str, float] = HOLDOUT, seed: int = SEED
 ) -> DataFrame:
-    """Split ``rows`` at random and return them as a tally with a ``side`` column.
+    """Add ``side``, drawn for every row on its own with the chances ``shares``.
 
-    Each row has the chance ``shares`` of each side. Rows that agree in everything but the label
-    share one draw, which divides them in proportion, so even a huge group of copies cannot tilt the
-    split. The label has no part in the draw.
+    Rows that agree in everything but the label are counted and then numbered, so that copies get
+    different draws and even a huge group of them cannot tilt the split. The label, which must be 0
+    or 1, has no part in the draw.
     """
-    columns = [name for name in rows.columns if name != label]
+    types = dict(rows.dtypes)
+    label_type = types.pop(label)
+    counted = tally(rows, label, list(types)).withColumn(COPIES, F.expr("negatives + positives"))
     # Keys are hashed as a CSV file would hold them, so the hand-off to training moves no row.
     content = ", ".join(
         quoted(name) if kind == "double" else f"nullif(string({quoted(name)}), '')"
-        for name, kind in rows.dtypes
-        if name != label
-    )
-    drawn = tally(rows, label, columns).selectExpr(
-        "*",
-        "negatives + positives AS _size",
-        f"pmod(xxhash64({seed}, {content}), {_DRAW_STEPS}) / {_DRAW_STEPS} AS _draw",
-        f"pmod(xxhash64({content}, {seed}), negatives + positives) AS _offset",
+        for name, kind in types.items()
     )
-    # Cut n is the number of the group's rows, and of its positives, on the first n sides.
-    total = sum(shares.values())
-    inner = [f"floor({share / total!r}D * _size + _draw)" for share in accumulate(shares.values())]
-    row_cuts = ["0L", *inner[:-1], "_size"]
-    positive_cuts = ["0L", *map(_positives_among, inner[:-1]), "positives"]
-    cuts = drawn.selectExpr(
-        *map(quoted, columns),
-        *(f"{cut} AS _rows_{n}" for n, cut in enumerate(row_cuts)),
-        *(f"{cut} AS _positives_{n}" for n, cut in enumerate(positive_cuts)),
+    draw = f"pmod(xxhash64({seed}, {content}, _copy), {_DRAW_STEPS}) / {_DRAW_STEPS}"
+    bounds = list(accumulate(shares.values()))
+    choices = (f"WHEN _draw < {b / bounds[-1]!r}D THEN '{side}'" for side, b in zip(shares, bounds))
+    return (
+        replicate_rows(counted, number_as="_copy")
+        .selectExpr("*", f"{label_type}(_copy < positives) AS {quoted(label)}", f"{draw} AS _draw")
+        .selectExpr(*map(quoted, rows.columns), f"CASE {' '.join(choices)} END AS {SIDE}")
     )
-    parts = []
-    for n, side in enumerate(shares):
-        positives = f"(_positives_{n + 1} - _positives_{n})"
-        negatives = f"_rows_{n + 1} - _rows_{n} - {positives}"
-        parts += [F.lit(side), F.expr(negatives), F.expr(positives)]
-    sides = F.stack(F.lit(len(shares)), *parts).alias(SIDE, *COUNTS)
-    return cuts.select(*map(quoted, columns), sides).where("negatives + positives > 0")
-
-
-def _positives_among(taken: str) -> str:
-    """SQL for the proportional number of positives among ``taken`` rows of a group."""
-    return f"""
-        CASE
-            WHEN positives = 0 THEN 0L
-            WHEN negatives = 0 THEN {taken}
-            ELSE (CAST(positives AS DECIMAL(19)) * {taken} + _offset) DIV _size
-        END"""
-
-
-def random_split(
-    rows: DataFrame, label: str, shares: Mapping[str, float] = HOLDOUT, seed: int = SEED
-) -> DataFrame:
-    """Add ``side`` to every row, drawn as :func:`split_tally` does."""
-    split = untally(split_tally(rows, label, shares, seed), label)
-    return split.select(*map(quoted, rows.columns), SIDE)
 
 
 def key_bucket(key: str, buckets: int = KEY_BUCKETS, seed: int = SEED) -> Column:

@@ -46,30 +46,30 @@ def by_class(counted: DataFrame, label: str) -> DataFrame:
     return counted.selectExpr("*", classes).drop(*COUNTS).where(f"{COPIES} > 0")
 
 
-def untally(counted: DataFrame, label: str) -> DataFrame:
-    """Turn a tally back into one row per counted row, with an integer ``label``."""
-    return replicate_rows(by_class(counted, label))
-
-
 def cut_copies(rows: DataFrame, size: int) -> DataFrame:
-    """Cut each row into pieces of at most ``size`` ``copies``, told apart by ``piece``."""
+    """Cut each row into pieces of at most ``size`` ``copies``. ``piece`` is each one's offset."""
     offsets = F.expr(f"explode(sequence(0L, {COPIES} - 1, {size}L))")
     return rows.withColumn("piece", offsets).withColumn(
         COPIES, F.expr(f"least({COPIES} - piece, {size}L)")
     )
 
 
-def replicate_rows(rows: DataFrame, most: int | None = None) -> DataFrame:
+def replicate_rows(
+    rows: DataFrame, most: int | None = None, number_as: str | None = None
+) -> DataFrame:
     """Emit each row as often as its ``copies`` column says, and drop that column.
 
     A row with very many copies is cut into pieces that are expanded by different tasks. Passing
-    the largest count as ``most`` spares the search for such rows when there can be none.
+    the largest count as ``most`` spares the search for such rows when there can be none. With
+    ``number_as``, a column of that name numbers each row's copies from 0.
     """
+    kept = [quoted(name) for name in rows.columns if name != COPIES]
+    pieces = rows.selectExpr("*", "0L AS piece")
     if most is None or most > MAX_LOCAL_COPIES:
-        large = F.expr(f"{COPIES} > {MAX_LOCAL_COPIES}")
-        pieces = cut_copies(rows.where(large), MAX_LOCAL_COPIES)
+        large = f"{COPIES} > {MAX_LOCAL_COPIES}"
         tasks = shuffle_partitions(rows.sparkSession)
-        dealt = pieces.repartition(tasks, *map(quoted, pieces.columns))
-        rows = rows.where(~large).unionByName(dealt.drop("piece"))
-    each_copy = F.expr(f"explode(array_repeat(true, int({COPIES})))")
-    return rows.withColumn(COPIES, each_copy).drop(COPIES)
+        dealt = cut_copies(rows.where(large), MAX_LOCAL_COPIES).repartition(tasks, *kept, "piece")
+        pieces = pieces.where(f"NOT {large}").unionByName(dealt)
+    each_copy = f"posexplode(array_repeat(piece, int({COPIES}))) AS (_place, _offset)"
+    number = [f"_offset + _place AS {quoted(number_as)}"] if number_as else []
+    return pieces.selectExpr("*", each_copy).selectExpr(*kept, *number)

@@ -39,8 +39,14 @@ def run_evaluation(models: DataFrame, predictions: DataFrame, report_dir: str) -
     class has no area.
     """
     decided = decided_tally(predictions)
-    cells = checkpoint(confusion_cells(decided, BY_MODEL))
-    write_reports(cells, Ranking.of(scored_tally(predictions), BY_MODEL), report_dir)
+    cells, ranking = run_together(
+        predictions.sparkSession,
+        [
+            partial(checkpoint, confusion_cells(decided, BY_MODEL)),
+            partial(Ranking.of, scored_tally(predictions), BY_MODEL),
+        ],
+    )
+    write_reports(cells, ranking, report_dir)
     measures = cells.selectExpr(
         *BY_MODEL,
         "tn + fp + fn + tp AS row_count",
@@ -48,7 +54,7 @@ def run_evaluation(models: DataFrame, predictions: DataFrame, report_dir: str) -
         f"{ACCURACY_SQL} AS accuracy",
         *(f"{sql} AS {name}" for name, sql in class_measures().items()),
     )
-    areas = Ranking.of(decided, BY_MODEL).auc().select(*BY_MODEL, "auc")
+    areas = ranking.of_subset(decided).auc().select(*BY_MODEL, "auc")
     return (
         models.select(*BY_MODEL, "study", "candidate")
         .join(measures, list(BY_MODEL), "left")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.operators.classifiers import RANDOM_FOREST, Candidate, Examples, fit, predict
-from hearthscore.operators.columns import feature_names, prepare_numeric, stack
+from hearthscore.operators.columns import prepare_numeric, stack
 from hearthscore.operators.confusion import cell_sums
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.selection import winning_index
 from hearthscore.operators.splits import SIDE, TEST, TRAIN, VALIDATION, deal_into_folds, key_bucket
-from hearthscore.operators.tallies import COUNTS, tally
+from hearthscore.operators.tallies import COUNTS
 from hearthscore.plans.training import CANDIDATES, Assessment, Comparison
 from hearthscore.runtime import checkpoint, run_together, summary_table
 from hearthscore.studies import CASE_ID, Study
@@ -27,11 +27,8 @@ def cross_validate(
     master: DataFrame, study: Study, folds: int = 3, candidates: Sequence[Candidate] = CANDIDATES
 ) -> DataFrame:
     """Compare candidates by their mean area over folds that never separate a woman's rows."""
-    spark, features = master.sparkSession, feature_names(master, study)
-    bucketed = prepare_numeric(master, study).withColumn(
-        SIDE, key_bucket(CASE_ID, folds * BUCKETS_PER_FOLD)
-    )
-    examples = Examples.of(tally(bucketed, study.label, [*features, SIDE]), features)
+    spark, woman_bucket = master.sparkSession, key_bucket(CASE_ID, folds * BUCKETS_PER_FOLD)
+    examples = Examples.of(prepare_numeric(master, study).withColumn(SIDE, woman_bucket), study)
     sizes = {bucket: counts.rows for bucket, counts in examples.counts.items()}
 
     def hold_out(fold: list[int]) -> Comparison:

@@ -20,9 +20,8 @@ from hearthscore.operators.classifiers import (
     predict,
     weighted_rows,
 )
-from hearthscore.operators.columns import feature_names, prepare_numeric
-from hearthscore.operators.splits import SIDE, TEST, TRAIN, split_tally
-from hearthscore.operators.tallies import untally
+from hearthscore.operators.columns import prepare_numeric
+from hearthscore.operators.splits import SIDE, TEST, TRAIN, random_split
 from hearthscore.runtime import run_together, stage, summary_table, use_idle_cores
 from hearthscore.sources.model_store import load_model, save_model
 from hearthscore.studies import Study
@@ -30,10 +29,10 @@ from hearthscore.studies import Study
 
 def fit_and_predict(master: DataFrame, study: Study, candidate: Candidate) -> DataFrame:
     """Fit on the training side and give every master row its side, probability and class."""
-    counted = stage(split_tally(prepare_numeric(master, study), study.label), "split")
-    model = fit(candidate, Examples.of(counted, feature_names(master, study)).on(TRAIN))
-    return untally(predict(model, use_idle_cores(counted)), LABEL).selectExpr(
-        *study.keys, LABEL, SIDE, "score AS probability", "predicted"
+    rows = stage(random_split(prepare_numeric(master, study), study.label), "split")
+    model = fit(candidate, Examples.of(rows, study).on(TRAIN))
+    return predict(model, use_idle_cores(rows)).selectExpr(
+        *study.keys, f"int({study.label}) AS {LABEL}", SIDE, "score AS probability", "predicted"
     )
 
 

@@ -19,6 +19,9 @@ MAX_CONCURRENT_JOBS = 8
 # Spark does not cut a scan into pieces smaller than this, however many cores are idle.
 SMALLEST_SCAN_SPLIT_BYTES = 4 << 20
 SMALLEST_USEFUL_TASK_BYTES = 64 << 10
+WORTHWHILE_SPEEDUP = 4
+
+SKETCHES_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,7 +91,18 @@ def use_idle_cores(frame: DataFrame, sized_like: DataFrame | None = None) -> Dat
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_USEFUL_TASK_BYTES)
     splits = 1 + size // SMALLEST_SCAN_SPLIT_BYTES
-    return frame.repartition(tasks) if tasks >= 2 * splits else frame
+    return frame.repartition(tasks) if tasks >= WORTHWHILE_SPEEDUP * splits else frame
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Let each task read several partitions, without a shuffle.
+
+    Every task hands in a sketch per group and one task merges them, so their number must follow the
+    size of the cluster and not that of the input.
+    """
+    spark = frame.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return frame.coalesce(SKETCHES_PER_CORE * cores)
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

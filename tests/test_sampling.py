@@ -6,13 +6,16 @@ from collections import Counter
 import pytest
 
 from hearthscore.operators.balancing import oversample_positives
+from hearthscore.operators.joins import HotKeys
+from hearthscore.operators.masters import build_master
 from hearthscore.operators.splits import deal_into_folds, random_split
 from hearthscore.operators.tallies import replicate_rows, tally
 from hearthscore.queries.inputs import master_of
 from hearthscore.queries.preparation import train_test_split
 from hearthscore.runtime import summary_table
-from hearthscore.studies import PREGNANCY
-from tests.helpers import assert_same_rows, largest_task_share
+from hearthscore.sources.tables import read_tables
+from hearthscore.studies import PREGNANCY, VIOLENCE
+from tests.helpers import assert_same_rows, largest_task_share, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +83,14 @@ def test_the_split_of_the_births_is_whole_and_about_seventy_percent(spark, mediu
         assert abs(sides.count("train") / len(sides) - 0.7) < 2 / math.sqrt(len(sides))
 
 
+def test_splitting_a_salted_master_reads_each_module_once(spark, small_dir, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    modules = read_tables(spark, small_dir, VIOLENCE.modules)
+    hot_keys = {"violence_respondents": HotKeys(left=[("",)], salts=4)}
+    split = random_split(build_master(VIOLENCE, modules, hot_keys=hot_keys), VIOLENCE.label)
+    assert physical_plan(split).count("FileScan") == len(modules)
+
+
 def test_a_label_that_is_no_class_fails_clearly(spark):
     with pytest.raises(Exception, match="Labels must be 0 or 1"):
         tally(spark.range(3).selectExpr("id AS label"), "label", []).collect()

@@ -89,6 +89,17 @@ def test_a_dominant_pattern_is_spread_and_bundling_loses_no_row(spark):
     assert rows_of(bundled.groupBy("label").sum("weight")) == [(0, 399_000), (1, 399_000)]
 
 
+def test_a_rare_missing_answer_is_told_from_the_lowest_code(spark):
+    rows = spark.range(30_000).selectExpr(
+        "int(id % 2 = 1) AS TARGET_VIOLENCIA",
+        "CASE WHEN id % 2 = 1 THEN 11 WHEN id % 500 = 0 THEN NULL ELSE 21 END AS V501",
+    )
+    examples, missing = Examples.whole(rows, VIOLENCE), spark.sql("SELECT 0D AS V501")
+    for seed in range(6):
+        model = fit(QUICK_FOREST.with_settings(numTrees=1, seed=seed), examples)
+        assert predict(model, missing).first().score == 0
+
+
 def test_the_same_rows_in_another_layout_give_the_same_forest(master):
     first, second = (
         inspection.fit_and_predict(rows, VIOLENCE, QUICK_FOREST)
