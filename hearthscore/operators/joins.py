@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthscore.runtime import fits_broadcast, shuffle_partitions
+from hearthscore.operators.columns import stack
+from hearthscore.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
 PROBE_FRACTION = 0.01
 # Beyond the largest thousand, a key has under 0.1% of the rows and joins without a salt.
 MAX_HOT_KEYS = 1_000
 SALTS_PER_TASK = 4
+# A right side this small cannot multiply a row enough to hold up a task.
+UNPROBED_BYTES = 1 << 20
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -37,34 +40,46 @@ class HotKeys:
     right: Sequence[Sequence] = ()
     salts: int = 1
 
+    def also_left(self, keys: Sequence[Sequence], salts: int) -> "HotKeys":
+        """Add keys that are known to be hot on the left, unless they are split already."""
+        new = [key for key in dict.fromkeys(keys) if key not in (*self.left, *self.right)]
+        return HotKeys([*self.left, *new], self.right, max(self.salts, salts))
+
 
 def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
     """Estimate the largest keys from a probe of the key columns.
 
     The estimate only steers where rows are joined, never which rows are.
     """
+    salts = SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    # With no more salts than rows, copying the other side costs no more than the join's output.
+    least_rows = max(HOT_KEY_ROWS, salts)
     probes = [
         frame.sample(PROBE_FRACTION, seed=side).select(*on, F.lit(side).alias("_side"))
         for side, frame in enumerate((left, right.dropna(subset=list(on))))
     ]
     largest = (
-        DataFrame.union(*probes)
+        stack(probes)
         .groupBy(*on)
         .agg(F.expr("count(*) AS _rows"), F.expr("avg(_side) > 0.5 AS _mostly_right"))
-        .where(f"_rows >= {HOT_KEY_ROWS * PROBE_FRACTION}")
+        .where(f"_rows >= {least_rows * PROBE_FRACTION}")
         .orderBy(F.desc("_rows"))
         .take(MAX_HOT_KEYS)
     )
     return HotKeys(
         left=[row[: len(on)] for row in largest if not row["_mostly_right"]],
         right=[row[: len(on)] for row in largest if row["_mostly_right"]],
-        salts=SALTS_PER_TASK * shuffle_partitions(left.sparkSession),
+        salts=salts,
     )
 
 
 def keys_to_split(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
-    """Look for hot keys, unless ``right`` is small enough to be joined without a shuffle."""
-    return HotKeys() if fits_broadcast(right) else find_hot_keys(left, right, on)
+    """Find the hot keys that matter: none, if an even ``right`` can simply be broadcast."""
+    small = fits_broadcast(right)
+    if small and estimated_bytes(right) <= UNPROBED_BYTES:
+        return HotKeys()
+    hot = find_hot_keys(left, right, on)
+    return HotKeys() if small and not hot.right else hot
 
 
 def balanced_join(
@@ -85,13 +100,14 @@ def balanced_join(
         hot = keys_to_split(left, right, on)
     hot_right = () if how in _FILTERING_JOINS else hot.right
     if not hot.left and not hot_right:
-        return left.join(right, list(on), how)
+        return left.join(F.broadcast(right) if fits_broadcast(right) else right, list(on), how)
 
     key_type = _common_key_type(left, right, on)
     right = right.dropna(subset=list(on)).withColumn(_MATCHED, F.lit(True))
     split_left, split_right = _key_in(hot.left, key_type), _key_in(hot_right, key_type)
+    # Broadcasting a side with a hot key would bring all its salts together again in one task.
     joined = _salted(left, split_left, split_right, hot.salts).join(
-        _salted(right, split_right, split_left, hot.salts), [*on, _SALT], how
+        _salted(right, split_right, split_left, hot.salts).hint("merge"), [*on, _SALT], how
     )
     if how == "left":
         # A copied left row has matches under some salts, so the other salts must not keep it.

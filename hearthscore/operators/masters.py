@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def master_hot_keys(
 ) -> dict[str, HotKeys]:
     """Find the keys that each of a study's links has to split.
 
-    A link to a module that is small enough to broadcast has none, unless it is ``always_shuffled``,
-    as between two streams.
+    A link to a module that can be broadcast has none, unless it is ``always_shuffled``, as between
+    two streams.
     """
     return _probe_links(study, _join_inputs(study, modules), always_shuffled)
 
@@ -117,5 +118,11 @@ def _flag(module: str) -> str:
 def _probe_links(study: Study, parts: Modules, always_shuffled: bool = False) -> dict[str, HotKeys]:
     base, probe = parts[study.base], find_hot_keys if always_shuffled else keys_to_split
     probes = [partial(probe, base, parts[link.module], link.on) for link in study.links]
-    found = run_together(base.sparkSession, probes)
-    return {link.name: hot for link, hot in zip(study.links, found)}
+    found = dict(zip(study.links, run_together(base.sparkSession, probes)))
+    # A key that is hot in a linked module multiplies its base rows, and so is hot in later links.
+    for earlier, later in combinations(study.links, 2):
+        if set(later.on) <= set(earlier.on):
+            places = [earlier.on.index(name) for name in later.on]
+            multiplied = [tuple(key[place] for place in places) for key in found[earlier].right]
+            found[later] = found[later].also_left(multiplied, found[earlier].salts)
+    return {link.name: hot for link, hot in found.items()}

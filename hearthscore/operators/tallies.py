@@ -17,7 +17,7 @@ COUNTS = ("negatives", "positives")
 COPIES = "copies"
 
 # The most copies that one row expands into without being dealt over several tasks first.
-MAX_LOCAL_COPIES = 20_000
+MAX_LOCAL_COPIES = 1_000
 
 
 def tally(rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
@@ -46,11 +46,14 @@ def by_class(counted: DataFrame, label: str) -> DataFrame:
     return counted.selectExpr("*", classes).drop(*COUNTS).where(f"{COPIES} > 0")
 
 
-def cut_copies(rows: DataFrame, size: int) -> DataFrame:
-    """Cut each row into pieces of at most ``size`` ``copies``. ``piece`` is each one's offset."""
-    offsets = F.expr(f"explode(sequence(0L, {COPIES} - 1, {size}L))")
+def cut_copies(rows: DataFrame, size: int | str) -> DataFrame:
+    """Cut each row into pieces of at most ``size`` ``copies``. ``piece`` is each one's offset.
+
+    ``size`` is a number or a SQL expression.
+    """
+    offsets = F.expr(f"explode(sequence(0L, {COPIES} - 1, {size}))")
     return rows.withColumn("piece", offsets).withColumn(
-        COPIES, F.expr(f"least({COPIES} - piece, {size}L)")
+        COPIES, F.expr(f"least({COPIES} - piece, {size})")
     )
 
 
@@ -68,7 +71,9 @@ def replicate_rows(
     if most is None or most > MAX_LOCAL_COPIES:
         large = f"{COPIES} > {MAX_LOCAL_COPIES}"
         tasks = shuffle_partitions(rows.sparkSession)
-        dealt = cut_copies(rows.where(large), MAX_LOCAL_COPIES).repartition(tasks, *kept, "piece")
+        # The square root keeps both the list of pieces and each piece's list of copies short.
+        size = f"greatest({MAX_LOCAL_COPIES}, bigint(sqrt({COPIES})))"
+        dealt = cut_copies(rows.where(large), size).repartition(tasks, *kept, "piece")
         pieces = pieces.where(f"NOT {large}").unionByName(dealt)
     each_copy = f"posexplode(array_repeat(piece, int({COPIES}))) AS (_place, _offset)"
     number = [f"_offset + _place AS {quoted(number_as)}"] if number_as else []

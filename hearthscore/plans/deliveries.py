@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import clean_module, stack
-from hearthscore.operators.joins import balanced_join
-from hearthscore.operators.masters import build_master, master_hot_keys
-from hearthscore.runtime import stage
+from hearthscore.operators.joins import balanced_join, keys_to_split
+from hearthscore.operators.masters import build_master, master_hot_keys, used_columns
+from hearthscore.runtime import fits_broadcast, stage
 from hearthscore.sources.versioned import VersionedTable
 from hearthscore.studies import CASE_ID, Study
 
 LOADED_AT = "LOADED_AT"
+REFRESHED = "REFRESHED"
 
 
 def loaded_before(moment: datetime) -> Column:
@@ -43,7 +44,7 @@ def upsert_latest(table: VersionedTable, delivery: DataFrame, keys: Sequence[str
 
 def store_master(table: VersionedTable, study: Study, modules: Mapping[str, DataFrame]) -> None:
     """Build a study's master in full and store it, ready for :func:`refresh_master`."""
-    table.publish(build_master(study, modules).withColumn("refreshed", F.lit(False)))
+    table.publish(build_master(study, modules).withColumn(REFRESHED, F.lit(False)))
 
 
 def refresh_master(
@@ -55,20 +56,26 @@ def refresh_master(
     joined again, and ``refreshed`` marks their rows. A null key stands for no woman, so those rows
     are taken straight from the base module and marked by their own delivery time.
     """
-    modules = {name: clean_module(modules[name]) for name in study.modules}
-    late = ~loaded_before(since)
-    new_keys = stack(module.where(late).select(CASE_ID) for module in modules.values())
-    touched = stage(new_keys.dropna().distinct(), "touched-keys")
-    affected = {
-        name: balanced_join(module, touched, [CASE_ID], "left_semi")
-        for name, module in modules.items()
-    }
-    affected[study.base] = stack(
+    cleaned = {name: clean_module(modules[name]) for name in study.modules}
+    narrow = {n: m.select(*used_columns(study, m.columns), LOADED_AT) for n, m in cleaned.items()}
+    late, by_woman = ~loaded_before(since), [CASE_ID]
+    delivered = stack(module.select(CASE_ID, LOADED_AT) for module in narrow.values())
+    touched = stage(delivered.where(late).select(CASE_ID).dropna().distinct(), "touched-keys")
+    hot = keys_to_split(delivered, touched, by_woman)
+
+    def of_touched(module: DataFrame) -> DataFrame:
+        return balanced_join(module, touched, by_woman, "left_semi", hot)
+
+    base = narrow[study.base]
+    # The links find the right rows anyway, so filtering first pays only if it takes no shuffle.
+    linked = {n: of_touched(m) for n, m in narrow.items()} if fits_broadcast(touched) else narrow
+    affected = stack(
         [
-            affected[study.base].withColumn("refreshed", F.lit(True)),
-            modules[study.base].where(f"{CASE_ID} IS NULL").withColumn("refreshed", late),
+            of_touched(base).withColumn(REFRESHED, F.lit(True)),
+            base.where(f"{CASE_ID} IS NULL").withColumn(REFRESHED, late),
         ]
     )
-    rebuilt = build_master(study, affected, ["REFRESHED"], master_hot_keys(study, modules))
-    kept = balanced_join(table.read().dropna(subset=CASE_ID), touched, [CASE_ID], "left_anti")
-    table.publish(stack([kept.withColumn("refreshed", F.lit(False)), rebuilt]), "refresh")
+    inputs = {**linked, study.base: affected}
+    rebuilt = build_master(study, inputs, [REFRESHED], master_hot_keys(study, modules))
+    kept = balanced_join(table.read().dropna(subset=CASE_ID), touched, by_woman, "left_anti", hot)
+    table.publish(stack([kept.withColumn(REFRESHED, F.lit(False)), rebuilt]), "refresh")

@@ -73,9 +73,9 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Tell whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Tell whether ``frame`` is a table within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return not frame.isStreaming and estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def use_idle_cores(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

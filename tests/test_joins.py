@@ -2,8 +2,8 @@
 
 import pytest
 
-from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
-from tests.helpers import assert_same_rows, largest_task_share
+from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys
+from tests.helpers import assert_same_rows, largest_task_share, physical_plan
 
 ROWS = 60_000
 
@@ -50,8 +50,11 @@ def test_only_hot_keys_are_split(spark):
     assert (found.left, found.right) == ([], [("hot",)])
 
 
-def test_a_side_that_can_be_broadcast_needs_no_probe(spark):
-    assert keys_to_split(skewed(spark, "'hot'"), even(spark), ["k"]) == HotKeys()
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_small_side_is_broadcast_only_if_it_has_no_hot_key(spark, how):
+    hot, plain = skewed(spark, "'hot'"), even(spark)
+    assert "BuildRight" in physical_plan(balanced_join(hot, plain, ["k"], how))
+    assert "Broadcast" not in physical_plan(balanced_join(plain, hot, ["k"], how))
 
 
 def test_joins_that_salting_would_falsify_are_refused(spark):

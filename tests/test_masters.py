@@ -77,14 +77,18 @@ def test_remarks_are_not_read_and_families_are_not_shuffled(spark, small_dir, sh
     assert "d105" not in above_the_shuffle.lower()
 
 
-def test_a_placeholder_key_with_a_third_of_the_births_is_spread(spark, shuffled_joins):
-    women = spark.range(60_000, numPartitions=16).selectExpr("string(id) AS caseid")
-    births = women.selectExpr(
-        "if(int(caseid) % 3 = 0, '0 ', caseid) AS caseid", "1 AS midx", "5 AS m14", "21 AS m15"
-    )
-    extra = women.selectExpr("*", "1 AS idx94")
-    master = build_master(PREGNANCY, {"births": births, "birth_extra": extra, "respondents": women})
-    assert master.count() == 60_000
+@pytest.mark.parametrize("crowded", PREGNANCY.modules)
+def test_a_key_with_a_third_of_any_module_is_spread_through_both_joins(
+    spark, shuffled_joins, crowded
+):
+    def module(name, *columns):
+        key = "if(id % 3 = 0, '0 ', string(id))" if name == crowded else "string(id)"
+        return name, spark.range(60_000, numPartitions=16).selectExpr(f"{key} AS caseid", *columns)
+
+    births = module("births", "1 AS midx", "5 AS m14", "21 AS m15")
+    modules = dict([births, module("birth_extra", "1 AS idx94"), module("respondents")])
+    master = build_master(PREGNANCY, modules)
+    assert master.count() == (60_000 if crowded == "births" else 79_999)
     assert largest_task_share(master) < 0.22
 
 
