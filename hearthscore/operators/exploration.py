@@ -65,8 +65,12 @@ def correlations(master: DataFrame, study: Study) -> DataFrame:
     """Give Pearson's coefficient for every two of label and features, null if one is constant."""
     pairs = list(enumerate(combinations([study.label, *feature_names(master, study)], 2)))
     values = ", ".join(f"struct({n} AS pair, {quoted(a)} x, {quoted(b)} y)" for n, (a, b) in pairs)
-    # corr() raises on a constant column in ANSI mode.
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"
+    # corr() raises on a constant column in ANSI mode, and merging partial moments can leave such a
+    # column a tiny variance, so constants are recognised by their range.
+    coefficient = """
+        CASE WHEN min(x) < max(x) AND min(y) < max(y)
+            THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))
+        END AS correlation"""
     measured = (
         prepare_numeric(master, study)
         .selectExpr(f"inline(array({values}))")

@@ -17,7 +17,7 @@ from hearthscore.queries.inputs import trained_models
 from hearthscore.queries.masters import LATE_DELIVERY, MASTER_PREGNANCY_SQL, MASTER_VIOLENCE_SQL
 from hearthscore.runtime import run_together, scratch_folder
 from hearthscore.sources.master_csv import study_folder
-from hearthscore.sources.tables import read_table, read_tables, table_pattern
+from hearthscore.sources.tables import read_table, read_tables, table_path
 from hearthscore.sources.versioned import VersionedTable
 from hearthscore.streaming.counters import start_confusion_counts, start_request_counts
 from hearthscore.streaming.masters import start_labelling, start_linking
@@ -38,7 +38,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then answer each request of the stream exactly once."""
     output, progress = _output_and_checkpoint(spark)
     models = trained_models(spark, data_dir, STUDIES)
-    requests = table_pattern(data_dir, "score_requests")
+    requests = table_path(data_dir, "score_requests")
     start_scoring(spark, requests, models, output, progress).awaitTermination()
     return spark.read.parquet(output).select("request_id", "route", *ANSWER_COLUMNS)
 
@@ -71,7 +71,7 @@ def stream_master_pregnancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label births as they arrive, against the supplement and the respondents already loaded."""
     output, progress = _output_and_checkpoint(spark)
     loaded = read_tables(spark, data_dir, PREGNANCY.modules)
-    births = Feed(table_pattern(data_dir, "births"), loaded.pop("births").schema)
+    births = Feed(table_path(data_dir, "births"), loaded.pop("births").schema)
     start_labelling(spark, PREGNANCY, births, loaded, output, progress).awaitTermination()
     return lower_case_names(spark.read.parquet(output))
 
@@ -83,7 +83,7 @@ def stream_master_violence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link and label violence interviews while both modules arrive, whichever comes first."""
     output, progress = _output_and_checkpoint(spark)
     feeds = {
-        name: Feed(table_pattern(data_dir, name), module.schema)
+        name: Feed(table_path(data_dir, name), module.schema)
         for name, module in read_tables(spark, data_dir, VIOLENCE.modules).items()
     }
     start_linking(spark, VIOLENCE, feeds, output, progress).awaitTermination()
@@ -96,7 +96,7 @@ STREAM_MASTER_VIOLENCE_SQL = MASTER_VIOLENCE_SQL
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of requests and rejections per route, late requests included."""
     output, progress = _output_and_checkpoint(spark)
-    table, requests = VersionedTable(spark, output), table_pattern(data_dir, "score_requests")
+    table, requests = VersionedTable(spark, output), table_path(data_dir, "score_requests")
     start_request_counts(requests, table, progress).awaitTermination()
     return table.read()
 
@@ -111,7 +111,7 @@ STREAM_REQUEST_COUNTS_SQL = f"""
 def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each model's error counts current, counting a redelivered prediction only once."""
     output, progress = _output_and_checkpoint(spark)
-    table, predictions = VersionedTable(spark, output), table_pattern(data_dir, "holdout_scores")
+    table, predictions = VersionedTable(spark, output), table_path(data_dir, "holdout_scores")
     start_confusion_counts(predictions, table, progress).awaitTermination()
     return table.read()
 

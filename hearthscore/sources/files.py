@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Tell whether the Spark job that wrote ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.operators.joins import balanced_join
-from hearthscore.runtime import summary_table
+from hearthscore.runtime import shuffle_partitions, summary_table
 
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART = 20_000
+MAX_LINES_PER_PART = 5_000_000
 
 _FOLDERS = ("survey_year", "module_name", "file_id")
 
 
 def restore_files(
-    catalog: DataFrame, lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+    catalog: DataFrame, lines: DataFrame, folder: str, lines_per_part: int | None = None
 ) -> None:
     """Write the files of ``catalog`` into a new folder of raw files.
 
@@ -23,9 +24,12 @@ def restore_files(
     tasks. Each part starts with the header and keeps its lines in order.
     """
     sizes = lines.groupBy("file_id").count()
-    sized = catalog.join(sizes, "file_id", "left")
+    sized = catalog.join(sizes, "file_id", "left").fillna(0, "count")
     files = sized.select(*_FOLDERS, "header_line", "count").collect()
-    part_counts = [1 + (file["count"] or 0) // lines_per_part for file in files]
+    if lines_per_part is None:
+        even_share = sum(file["count"] for file in files) // shuffle_partitions(lines.sparkSession)
+        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+    part_counts = [1 + file["count"] // lines_per_part for file in files]
     first_parts = accumulate(part_counts, initial=0)
     layout = summary_table(
         catalog.sparkSession,

@@ -5,6 +5,7 @@ of ``file_id=...`` folders that each have their own. Years and modules may also
 partitions, as in ``survey_year=2023/module_name=births``.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from hearthscore.runtime import run_together
 from hearthscore.sources.delimited import read_cells
 from hearthscore.sources.files import Entry, exists, list_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RawFile:
@@ -39,6 +42,8 @@ def find_raw_files(
     if not exists(spark, folder):
         raise UnreadableInputError(f"There is no folder of raw files at {folder}")
     years = {int(_value(e)): e for e in list_folder(spark, folder) if _value(e).isdecimal()}
+    if not years:
+        log.warning("%s has no subfolder named after a year", folder)
     found: dict[int, list[RawFile]] = {year: [] for year in sorted(years)}
     for year, files in found.items():
         for entry in list_folder(spark, years[year].path):

@@ -13,11 +13,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_pattern(data_dir: str, name: str) -> str:
-    """Return a glob for the same place. A stream can follow a single file only through a glob."""
-    return f"{data_dir}/{name}.{{parquet}}"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with the columns that it was stored with."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -33,7 +33,7 @@ def start_request_counts(
     requests = Feed(request_dir, REQUEST_SCHEMA, max_files).spread_stream(table.spark)
     counts = hourly_counts(validate_requests(requests))
     writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, batch_id: table.publish(rows.hint("rebalance"), f"batch-{batch_id}")
+        lambda rows, batch_id: table.publish(rows.repartition(1), f"batch-{batch_id}")
     )
     return start(writer, checkpoint_dir, every)
 

@@ -1,5 +1,6 @@
 """Starting streams over folders into which Parquet files are delivered."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hearthscore.runtime import use_idle_cores
+from hearthscore.sources.files import is_file
 
 # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
 _KEEP_OLD_FILES = {"maxFileAge": "36500d"}
@@ -27,7 +29,7 @@ _SETTINGS_LOCK = Lock()
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder or glob of Parquet files with a declared schema.
+    """Parquet files at a folder, file or glob path, with a declared schema.
 
     ``max_files`` limits a micro-batch; the other files wait for the next one.
     """
@@ -41,7 +43,9 @@ class Feed:
         reader = spark.readStream.schema(self.schema).options(**_KEEP_OLD_FILES)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.path)
+        # Spark can follow a single file only through a glob.
+        as_glob = re.sub(r"[^/]+$", r"{\g<0>}", self.path)
+        return reader.parquet(as_glob if is_file(spark, self.path) else self.path)
 
     def spread_stream(self, spark: SparkSession) -> DataFrame:
         """Read as :meth:`stream` does, dealing the rows over all cores if the feed is small."""

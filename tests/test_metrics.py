@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hearthscore.operators.bootstrap import auc_interval, poisson_draws
+from hearthscore.operators.exploration import correlations
 from hearthscore.operators.predictions import scored_tally, with_positive_score
 from hearthscore.operators.quality import distinct_respondents
 from hearthscore.operators.ranking import Ranking
@@ -18,6 +19,7 @@ from hearthscore.plans.evaluation import run_evaluation
 from hearthscore.queries import evaluation
 from hearthscore.runtime import summary_table
 from hearthscore.sources.tables import read_tables
+from hearthscore.studies import VIOLENCE
 from tests.helpers import assert_same_rows, duckdb_over, pair_outcomes, pairwise_auc, rows_of
 
 TALLY = "model int, score double, negatives bigint, positives bigint"
@@ -162,6 +164,14 @@ def test_the_evaluation_job_replaces_its_three_tables(spark, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
+def test_a_constant_feature_has_no_correlation_over_many_partitions(spark):
+    master = spark.range(49 * 8, numPartitions=8).selectExpr(
+        "id % 2 AS TARGET_VIOLENCIA", "1 AS V501", "1e9 - id % 2 AS D113"
+    )
+    found = [row.correlation for row in sorted(correlations(master, VIOLENCE).collect())]
+    assert found == [pytest.approx(-1), None, None]
+
+
 def test_distinct_women_are_close_and_ignore_repeats_and_padding(spark):
     deliveries = spark.range(150_000).selectExpr(
         "string(id % 100000) AS caseid",
