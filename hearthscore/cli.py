@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscore.errors import HearthscoreError
-from hearthscore.operators.classifiers import LOGISTIC_REGRESSION
+from hearthscore.operators.candidates import CANDIDATES, LOGISTIC_REGRESSION
 from hearthscore.plans.end_to_end import STAGES, run_all
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.evaluation import run_evaluation
 from hearthscore.plans.retraining import retrain_by_year
 from hearthscore.plans.scoring import run_scoring, score_study
-from hearthscore.plans.training import CANDIDATES, run_training
+from hearthscore.plans.training import run_training
+from hearthscore.queries.catalog import all_queries, purpose
 from hearthscore.runtime import summary_table
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
@@ -94,6 +95,15 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_all(requests, args.raw, args.work, args.start_at, candidates=candidates)
 
 
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hearthscore", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -113,6 +123,7 @@ def _parser() -> ArgumentParser:
     everything = add("run-all", _run_all, "raw", "requests", "work")
     retrain = add("retrain", _retrain, "raw", "models")
     add("evaluate", _evaluate, "catalog", "predictions", "reports")
+    query = add("query", _query, "data")
 
     etl.add_argument("--single-file", action="store_true", help="write one CSV file per master")
     etl.add_argument(
@@ -128,6 +139,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     ask.add_argument("body", nargs="+", help="a JSON object with the study's five fields")
     everything.add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    query.add_argument("--output", metavar="FOLDER", help="write a new table instead of printing")
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        names.add_parser(name, help=purpose(function).replace("%", "%%"))
     for command in (ask, retrain):
         command.add_argument("--route", required=True, choices=STUDY_OF_ROUTE)
     for command in (train, retrain, everything):

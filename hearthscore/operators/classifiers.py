@@ -1,31 +1,19 @@
 """Fitting Spark ML classifiers on tallies, and applying them."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscore.functions.scores import predicted_class
 from hearthscore.functions.text import quoted
-from hearthscore.operators.balancing import ClassCounts
-from hearthscore.operators.columns import align_features, assembler, feature_names, prepare_numeric
-from hearthscore.operators.splits import HOLDOUT, SEED, SIDE, TRAIN, random_split
-from hearthscore.operators.tallies import (
-    COPIES,
-    by_class,
-    cut_copies,
-    regroup,
-    sum_counts,
-    tally,
-)
+from hearthscore.operators.candidates import Candidate
+from hearthscore.operators.columns import align_features, assembler
+from hearthscore.operators.examples import Examples
+from hearthscore.operators.tallies import COPIES, by_class, cut_copies
 from hearthscore.runtime import checkpoint
-from hearthscore.studies import Study
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -47,103 +35,6 @@ _VISIBLE_ZERO = "double('-4.9E-324')"
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A named classifier with its settings.
-
-    Up to ``plain_rows`` training rows are fed one by one. Beyond that, identical rows travel in
-    weighted bundles, so that every row still counts but fitting costs no more than the distinct
-    answer patterns do. Boosting and regression minimise the same loss either way. A forest draws
-    its bootstrap per fed row, so it keeps plain rows until that noise has become negligible.
-    """
-
-    name: str
-    classifier: type
-    settings: Mapping[str, Any]
-    plain_rows: int = 1
-
-    def with_settings(self, **settings: Any) -> "Candidate":
-        return replace(self, settings={**self.settings, **settings})
-
-
-GRADIENT_BOOSTING = Candidate(
-    "GradientBoosting",
-    GBTClassifier,
-    {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "lossType": "logistic", "seed": SEED},
-)
-RANDOM_FOREST = Candidate(
-    "RandomForest",
-    RandomForestClassifier,
-    {"numTrees": 50, "maxDepth": 5, "impurity": "gini", "seed": SEED},
-    plain_rows=250_000,
-)
-LOGISTIC_REGRESSION = Candidate(
-    "LogisticRegression",
-    LogisticRegression,
-    {"maxIter": 100, "regParam": 0.0, "fitIntercept": True, "tol": 1e-10},
-)
-
-
-@dataclass(frozen=True)
-class Examples:
-    """A study's rows as a stored tally of answer patterns, divided into named sides.
-
-    ``counts`` and ``distinct`` give each side's class counts and its number of distinct labelled
-    patterns. The sides are usually train and test.
-    """
-
-    patterns: DataFrame
-    features: Sequence[str]
-    counts: Mapping[Any, ClassCounts]
-    distinct: Mapping[Any, int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, study: Study) -> "Examples":
-        """Reduce a numeric master with a ``side`` column to its patterns, in one pass."""
-        features = feature_names(rows.drop(SIDE), study)
-        patterns = checkpoint(tally(rows, study.label, [*features, SIDE]))
-        distinct = F.expr("count_if(negatives > 0) + count_if(positives > 0) AS patterns")
-        sides = patterns.groupBy(SIDE).agg(*sum_counts(), distinct).collect()
-        return cls(
-            patterns,
-            features,
-            {row[SIDE]: ClassCounts(row.negatives, row.positives) for row in sides},
-            {row[SIDE]: row.patterns for row in sides},
-        )
-
-    @classmethod
-    def split(
-        cls, master: DataFrame, study: Study, shares: Mapping[str, float] = HOLDOUT
-    ) -> "Examples":
-        """Make a master numeric and split it at random."""
-        # A master that came through CSV cannot tell an empty key from a null one.
-        rows = prepare_numeric(master, study).replace("", None)
-        return cls.of(random_split(rows, study.label, shares), study)
-
-    @classmethod
-    def whole(cls, master: DataFrame, study: Study) -> "Examples":
-        """Make a master numeric and put all of it on the training side."""
-        return cls.of(prepare_numeric(master, study).withColumn(SIDE, F.lit(TRAIN)), study)
-
-    @property
-    def total(self) -> ClassCounts:
-        return sum(self.counts.values(), ClassCounts())
-
-    def on(self, *sides: Any) -> "Examples":
-        """Keep the given sides."""
-        kept = [side for side in sides if side in self.counts]
-        return Examples(
-            self.patterns.where(F.col(SIDE).isin(kept)),
-            self.features,
-            {side: self.counts[side] for side in kept},
-            {side: self.distinct[side] for side in kept},
-        )
-
-    def using(self, features: Sequence[str]) -> "Examples":
-        """Show a classifier only those features that are among ``features``, in table order."""
-        return replace(self, features=[name for name in self.features if name in features])
-
-
 def fit(candidate: Candidate, examples: Examples) -> PipelineModel | None:
     """Oversample the positives of ``examples`` and fit a model that carries its feature list.
 
@@ -168,12 +59,6 @@ def _drop_training_summary(spark: SparkSession, classifier: Model) -> None:
         classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())
 
 
-def oversampled(examples: Examples) -> DataFrame:
-    """Return the tally by features, with positives repeated as ``oversample_positives`` does."""
-    repeated = F.expr(f"positives * {examples.total.positive_copies}L")
-    return regroup(examples.patterns, examples.features).withColumn("positives", repeated)
-
-
 def weighted_rows(counted: DataFrame) -> DataFrame:
     """Turn a tally into rows with ``label`` and ``weight``."""
     return by_class(counted, LABEL).withColumnRenamed(COPIES, WEIGHT)
@@ -193,7 +78,7 @@ def training_rows(examples: Examples, plain_rows: int) -> DataFrame:
     )
     features = [quoted(name) for name in examples.features]
     order = [*features, LABEL, "piece"]
-    pieces = cut_copies(by_class(oversampled(examples), LABEL), bundle * _ROWS_PER_PIECE)
+    pieces = cut_copies(by_class(examples.oversampled(), LABEL), bundle * _ROWS_PER_PIECE)
     placed = checkpoint(pieces.repartition(tasks, *order).sortWithinPartitions(*order))
     return cut_copies(placed, bundle).select(
         *(F.expr(f"if({name} = 0, {_VISIBLE_ZERO}, {name}) AS {name}") for name in features),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.text import is_blank
 from hearthscore.operators.joins import balanced_join
-from hearthscore.runtime import use_idle_cores
 from hearthscore.studies import CASE_ID
 
 GOOD, BLANK = "good", "blank"
@@ -27,22 +26,23 @@ def check_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     headers = catalog.select(
         "file_id",
         F.size(is_key).alias("expected_cells"),
-        (F.array_position(is_key, True) - 1).cast("int").alias("key_place"),
-    )
-    parts = F.split(F.regexp_replace("line_text", _QUOTED, "$1"), ";")
-    # Coming from a generator, the parts are split once even if the verdict is filtered on.
-    split = balanced_join(use_idle_cores(lines), headers, ["file_id"]).withColumn(
-        "parts", F.explode(F.array(parts))
+        F.array_position(is_key, True).cast("int").alias("key_ordinal"),
     )
+    line = F.col("line_text")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "$1")).otherwise(line)
+    cells = F.expr("1 + octet_length(unquoted) - octet_length(replace(unquoted, ';'))")
+    key = F.expr("substring_index(substring_index(unquoted, ';', key_ordinal), ';', -1)")
     verdict = (
-        F.when(is_blank(F.col("line_text")), BLANK)
-        .when(F.expr("size(parts) < expected_cells"), "short")
-        .when(F.expr("size(parts) > expected_cells"), "long")
-        .when(is_blank(F.expr("coalesce(get(parts, key_place), '')")), "no_key")
+        F.when(is_blank(line), BLANK)
+        .when(cells < F.col("expected_cells"), "short")
+        .when(cells > F.col("expected_cells"), "long")
+        .when(is_blank(key), "no_key")
         .otherwise(GOOD)
     )
-    return split.select(
-        *lines.columns, verdict.alias("verdict"), F.size("parts").alias("cells"), "expected_cells"
+    return (
+        balanced_join(lines, headers, ["file_id"])
+        .withColumn("unquoted", unquoted)
+        .select(*lines.columns, verdict.alias("verdict"), cells.alias("cells"), "expected_cells")
     )
 
 

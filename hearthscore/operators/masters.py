@@ -107,8 +107,12 @@ def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> d
 def _flagged(study: Study, name: str, module: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Apply the rules before the join, to shuffle one flag instead of a question family."""
     used = used_columns(study, module.columns, carry)
-    flag = [study.flags(used).alias(_flag(name))] if study.label_inputs(used) else []
-    return normalize_keys(module).select(*map(quoted, used), *flag)
+    columns = [quoted(column) for column in used]
+    if study.label_inputs(used):
+        # The generator stops a later filter on the label here. Pushed further, past the renaming of
+        # a whole family, it makes Spark derive a constraint for every mix of old and new names.
+        columns.append(F.explode(F.array(study.flags(used))).alias(_flag(name)))
+    return normalize_keys(module).select(*columns)
 
 
 def _flag(module: str) -> str:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.functions.scores import predicted_class
-from hearthscore.functions.text import number_sql, quoted
+from hearthscore.functions.text import quoted
 from hearthscore.operators.classifiers import with_score
+from hearthscore.operators.json_numbers import parse_bodies
 from hearthscore.operators.predictions import with_alert
-from hearthscore.runtime import use_idle_cores
 from hearthscore.studies import STUDIES, Study
 
 ANSWER_COLUMNS = ("predicted", "probabilidad", "alerta", "error")
@@ -21,11 +21,6 @@ ANSWER_COLUMNS = ("predicted", "probabilidad", "alerta", "error")
 # Values of ``error`` other than a list of failing fields.
 UNKNOWN_ROUTE, BAD_BODY, NO_MODEL = "route", "body", "model"
 
-# from_json ignores whatever follows the first value. So a body is parsed as the first of two array
-# items, and the second holds the body's hash: no body can both end the array early and supply that.
-_INTACT_SQL = """
-    json.damage IS NULL AND size(json.items) = 2 AND json.items[1]._seal = string(xxhash64(body))"""
-
 
 def request_fields(studies: Sequence[Study]) -> list[str]:
     """List the fields that any of the studies requires, each once."""
@@ -37,46 +32,6 @@ def on_routes(requests: DataFrame, studies: Sequence[Study]) -> DataFrame:
     return requests.where(F.col("route").isin([study.route for study in studies]))
 
 
-def parse_bodies(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace ``body`` by ``is_object`` and a double per field, null where it holds no number.
-
-    A field is a top-level member of exactly that name, and the last of a repeated name counts. It
-    may hold a finite number, a boolean or a decimal in a string.
-    """
-    kept = _passed_through(requests)
-    numbers = (
-        use_idle_cores(requests)
-        .selectExpr("*", f"{_sealed_json_sql(fields)} AS json")
-        .selectExpr(*kept, "body", f"if({_INTACT_SQL}, json.items[0], NULL) AS members")
-        .selectExpr(*kept, "members IS NOT NULL AS is_object", *map(_member_number_sql, fields))
-    )
-    # A filter on these columns would otherwise be pushed down with a copy of the parser for each.
-    barrier = f"inline(array(struct(is_object, {', '.join(map(quoted, fields))})))"
-    return numbers.selectExpr(*kept, barrier)
-
-
-def _passed_through(requests: DataFrame) -> list[str]:
-    return [quoted(name) for name in requests.columns if name != "body"]
-
-
-def _sealed_json_sql(fields: Sequence[str]) -> str:
-    members = ", ".join(f"{quoted(name)}: STRING" for name in fields)
-    return f"""
-        from_json(
-            concat('{{"items":[', body, ',{{"_seal":"', xxhash64(body), '"}}]}}'),
-            'items ARRAY<STRUCT<{members}, _seal: STRING>>, damage STRING',
-            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                'columnNameOfCorruptRecord', 'damage'))"""
-
-
-def _member_number_sql(name: str) -> str:
-    """SQL for a member's number. Only a second, typed look can tell ``true`` from ``"true"``."""
-    field = quoted(name)
-    text = f"members.{field}"
-    typed = f"try_cast(from_json(body, '{field} VARIANT').{field} AS DOUBLE)"
-    return f"if({text} IN ('true', 'false'), {typed}, {number_sql(text)}) AS {field}"
-
-
 def validate_requests(requests: DataFrame, studies: Sequence[Study] = STUDIES) -> DataFrame:
     """Replace ``body`` by ``error`` and a column per request field.
 
@@ -97,6 +52,10 @@ def validate_requests(requests: DataFrame, studies: Sequence[Study] = STUDIES) -
     return checked.selectExpr(*_passed_through(requests), "error", *values)
 
 
+def _passed_through(requests: DataFrame) -> list[str]:
+    return [quoted(name) for name in requests.columns if name != "body"]
+
+
 def _error_sql(study: Study) -> str:
     failing = ", ".join(f"if({quoted(n)} IS NULL, '{n}', NULL)" for n in study.request_fields)
     return f"if(is_object, nullif(concat_ws(',', {failing}), ''), '{BAD_BODY}')"

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import Candidate
+from hearthscore.operators.candidates import CANDIDATES, Candidate
 from hearthscore.operators.requests import NO_MODEL, on_routes
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.scoring import run_scoring
-from hearthscore.plans.training import CANDIDATES, read_leaderboard, run_training
+from hearthscore.plans.training import read_leaderboard, run_training
 from hearthscore.runtime import summary_table
 from hearthscore.sources.master_csv import yearly_masters
 from hearthscore.studies import STUDIES, Study

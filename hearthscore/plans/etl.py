@@ -15,7 +15,7 @@ from hearthscore.operators.masters import (
     check_unambiguous,
     used_columns,
 )
-from hearthscore.runtime import run_together, stage, summary_table
+from hearthscore.runtime import fits_broadcast, run_together, stage, summary_table
 from hearthscore.sources.delimited import infer_types
 from hearthscore.sources.master_csv import read_master, study_folder, write_master
 from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules, year_folder
@@ -90,11 +90,16 @@ def load_year(
         check_complete(study, headers)
     for study in studies:
         check_unambiguous(study, headers)
-    narrow = []
-    for name, module in modules.items():
-        used = (used_columns(study, headers[name]) for study in studies if name in study.modules)
-        narrow.append(select_existing(module, dict.fromkeys(sum(used, []))))
-    return dict(zip(modules, infer_types(narrow)))
+
+    def used_part(name: str) -> DataFrame:
+        readers = [study for study in studies if name in study.modules]
+        used = {column for study in readers for column in used_columns(study, headers[name])}
+        cells = select_existing(modules[name], sorted(used))
+        # Typing, probing and joining each read the module, so a large one is parsed only once.
+        return cells if fits_broadcast(cells) else stage(cells, name)
+
+    parts = run_together(spark, [partial(used_part, name) for name in modules])
+    return dict(zip(modules, infer_types(parts)))
 
 
 def _run_year(

@@ -8,14 +8,16 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import RANDOM_FOREST, Candidate, Examples, fit, predict
+from hearthscore.operators.candidates import CANDIDATES, RANDOM_FOREST, Candidate
+from hearthscore.operators.classifiers import fit, predict
 from hearthscore.operators.columns import prepare_numeric, stack
 from hearthscore.operators.confusion import cell_sums
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.selection import winning_index
 from hearthscore.operators.splits import SIDE, TEST, TRAIN, VALIDATION, deal_into_folds, key_bucket
 from hearthscore.operators.tallies import COUNTS
-from hearthscore.plans.training import CANDIDATES, Assessment, Comparison
+from hearthscore.plans.training import Assessment, Comparison
 from hearthscore.runtime import checkpoint, run_together, summary_table
 from hearthscore.studies import CASE_ID, Study
 

@@ -7,20 +7,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import (
+from hearthscore.operators.candidates import (
     GRADIENT_BOOSTING,
-    LABEL,
     LOGISTIC_REGRESSION,
     RANDOM_FOREST,
     Candidate,
-    Examples,
-    fit,
-    model_features,
-    oversampled,
-    predict,
-    weighted_rows,
 )
+from hearthscore.operators.classifiers import LABEL, fit, model_features, predict, weighted_rows
 from hearthscore.operators.columns import prepare_numeric
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.splits import SIDE, TEST, TRAIN, random_split
 from hearthscore.runtime import run_together, stage, summary_table, use_idle_cores
 from hearthscore.sources.model_store import load_model, save_model
@@ -111,7 +106,7 @@ def boosting_curve(
     train_losses = test_losses = [None] * candidate.settings["maxIter"]
     best = None
     if model := fit(candidate, train):
-        train_losses = _losses_by_tree(model, oversampled(train))
+        train_losses = _losses_by_tree(model, train.oversampled())
         if test.total.rows:
             test_losses = _losses_by_tree(model, test.patterns)
             best = 1 + test_losses.index(min(test_losses))

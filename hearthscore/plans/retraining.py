@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscore.errors import MissingInputError
-from hearthscore.operators.classifiers import Candidate, Examples
+from hearthscore.operators.candidates import CANDIDATES, Candidate
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.masters import build_master
 from hearthscore.plans.etl import load_year
-from hearthscore.plans.training import CANDIDATES, Assessment, Comparison
+from hearthscore.plans.training import Assessment, Comparison
 from hearthscore.runtime import run_together, summary_table
 from hearthscore.sources.master_csv import study_folder
 from hearthscore.sources.model_store import try_load_model

@@ -9,16 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import (
-    GRADIENT_BOOSTING,
-    RANDOM_FOREST,
-    Candidate,
-    Examples,
-    fit,
-    predict,
-)
+from hearthscore.operators.candidates import CANDIDATES, Candidate
+from hearthscore.operators.classifiers import fit, predict
 from hearthscore.operators.columns import stack
 from hearthscore.operators.confusion import confusion_cells
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.selection import winning_index
 from hearthscore.operators.splits import TEST, TRAIN
@@ -31,7 +26,6 @@ from hearthscore.studies import STUDIES, Study
 
 log = logging.getLogger(__name__)
 
-CANDIDATES = (GRADIENT_BOOSTING, RANDOM_FOREST)
 BY_CANDIDATE = ("candidate",)
 LEADERBOARD_SCHEMA = (
     "study string, candidate string, fit_order int, status string, total_rows bigint,"

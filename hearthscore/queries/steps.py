@@ -7,8 +7,9 @@ from hearthscore.functions.text import clean_key
 from hearthscore.operators import balancing, columns, tallies
 from hearthscore.operators.columns import clean_module, lower_case_names
 from hearthscore.operators.joins import balanced_join
+from hearthscore.operators.json_numbers import parse_bodies
 from hearthscore.operators.predictions import with_positive_score
-from hearthscore.operators.requests import parse_bodies, request_fields
+from hearthscore.operators.requests import request_fields
 from hearthscore.queries import sql_parts as sql
 from hearthscore.queries.inputs import for_each_study, master_of
 from hearthscore.runtime import scratch_folder

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import Examples
 from hearthscore.operators.columns import lower_case_names
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.masters import build_master
 from hearthscore.operators.requests import ANSWER_COLUMNS, on_routes
 from hearthscore.plans.deliveries import loaded_before

@@ -4,11 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscore.operators.classifiers import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
+from hearthscore.operators.candidates import (
+    CANDIDATES,
+    GRADIENT_BOOSTING,
+    LOGISTIC_REGRESSION,
+    RANDOM_FOREST,
+)
 from hearthscore.operators.columns import lower_case_names
 from hearthscore.operators.confusion import CELLS
 from hearthscore.plans import experiments, inspection, retraining
-from hearthscore.plans.training import CANDIDATES, leaderboard, run_training, train_study
+from hearthscore.plans.training import leaderboard, run_training, train_study
 from hearthscore.queries.inputs import for_each_study, master_of, raw_files
 from hearthscore.runtime import run_together, scratch_folder
 from hearthscore.sources.master_csv import study_folder, write_master

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthscore.operators.classifiers import Examples, fit
+from hearthscore.operators.classifiers import fit
+from hearthscore.operators.examples import Examples
 from hearthscore.queries.inputs import master_of
 from hearthscore.sources.master_csv import study_folder
 from hearthscore.sources.model_store import save_model

@@ -1,5 +1,7 @@
 """Comparisons and brute-force measures used by several tests."""
 
+import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -10,7 +12,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.operators.classifiers import GRADIENT_BOOSTING, RANDOM_FOREST
+from hearthscore.functions.text import WHITE_SPACE
+from hearthscore.operators.candidates import GRADIENT_BOOSTING, RANDOM_FOREST
 
 QUICK_BOOSTING = GRADIENT_BOOSTING.with_settings(maxIter=2, maxDepth=2)
 QUICK_FOREST = RANDOM_FOREST.with_settings(numTrees=5, maxDepth=3)
@@ -60,6 +63,13 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def decimal_or_none(text: str) -> float | None:
+    text = text.strip(WHITE_SPACE)
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII):
+        return float(text) if math.isfinite(float(text)) else None
+    return None
+
+
 def pair_outcomes(labels, scores) -> np.ndarray:
     """Compare every positive with every negative: 1 if it scores higher, 0.5 on a tie."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -7,7 +7,7 @@ import pytest
 from hearthscore import cli
 from hearthscore.queries.inputs import raw_files
 from hearthscore.sources.tables import table_path
-from tests.helpers import QUICK
+from tests.helpers import QUICK, assert_same_rows
 
 
 @pytest.fixture
@@ -42,6 +42,19 @@ def test_separate_commands_and_a_resumed_run_agree(spark, run, small_dir, tmp_pa
     assert rejected == {"error": "body"}
 
 
+def test_a_ready_made_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
+    printed = run("query", f"--data={odd_dir}", "confusion_matrix")
+    assert not run("query", f"--data={odd_dir}", f"--output={tmp_path}/matrix", "confusion_matrix")
+    stored = spark.read.parquet(f"{tmp_path}/matrix")
+    assert_same_rows(stored, [line.values() for line in printed])
+
+
+def test_the_stream_command_follows_a_single_file(spark, run, odd_dir, model_dir, tmp_path):
+    requests, answers = table_path(odd_dir, "score_requests"), str(tmp_path / "answers")
+    run("score-stream", requests=requests, models=model_dir, answers=answers, checkpoint=tmp_path)
+    assert spark.read.parquet(answers).count() == spark.read.parquet(requests).count()
+
+
 def test_a_missing_model_is_reported_without_a_stack_trace(spark, capsys, tmp_path):
     assert cli.main(["ask", "{}", f"--models={tmp_path}", "--route=violencia"]) == 1
     assert "is missing" in capsys.readouterr().err

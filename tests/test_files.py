@@ -102,6 +102,14 @@ def test_etl_skips_incomplete_years_and_can_be_rerun(spark, tmp_path):
     assert [f.parent.name for f in tmp_path.glob("masters/*/*/*.csv")] == ["survey_year=2020"] * 2
 
 
+def test_etl_gives_the_same_counts_for_modules_too_large_to_broadcast(
+    spark, tmp_path, shuffled_joins
+):
+    write_files(tmp_path / "raw/2020", YEAR)
+    summary = run_etl(spark, str(tmp_path / "raw"), str(tmp_path / "masters"))
+    assert [line[-3:] for line in rows_of(summary)] == [(4, 3, 2), (1, 1, 1)]
+
+
 def test_etl_writes_nothing_for_a_year_with_an_ambiguous_column(spark, tmp_path):
     write_files(tmp_path / "raw/2020", {**YEAR, "violence.csv": "CASEID;V501\n"})
     with pytest.raises(AmbiguousColumnError, match="V501"):

@@ -1,7 +1,6 @@
 """Column expressions, checked against plain Python."""
 
 import math
-import re
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,6 +10,7 @@ from hearthscore.functions.scores import four_decimals
 from hearthscore.functions.text import WHITE_SPACE, clean_key, to_number
 from hearthscore.runtime import summary_table
 from hearthscore.studies import PREGNANCY, REPORTED_VIOLENCE
+from tests.helpers import decimal_or_none
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -20,13 +20,6 @@ def evaluate(spark, values, kind, expression):
     return [row[0] for row in frame.select(expression("a.b")).collect()]
 
 
-def decimal_or_none(text):
-    text = text.strip(WHITE_SPACE)
-    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII):
-        return float(text) if math.isfinite(float(text)) else None
-    return None
-
-
 @few_examples
 @given(st.lists(st.text("0123456789+-.eEdx \t\n\x0b\x01\xa0٣", max_size=5), min_size=50))
 @example(["", " ", "7", "/", ":", "NaN", "inf", "1e999", "1e-999"])

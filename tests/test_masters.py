@@ -77,6 +77,12 @@ def test_remarks_are_not_read_and_families_are_not_shuffled(spark, small_dir, sh
     assert "d105" not in above_the_shuffle.lower()
 
 
+def test_a_filter_on_the_label_does_not_repeat_the_rules(spark, small_dir):
+    master = master_of(spark, small_dir, VIOLENCE)
+    filtered = master.where(f"{VIOLENCE.label} = 1")
+    assert physical_plan(filtered).count("RLIKE") == physical_plan(master).count("RLIKE")
+
+
 @pytest.mark.parametrize("crowded", PREGNANCY.modules)
 def test_a_key_with_a_third_of_any_module_is_spread_through_both_joins(
     spark, shuffled_joins, crowded

@@ -1,26 +1,18 @@
 """Every query that has a SQL statement beside it must return what DuckDB returns for it."""
 
-import importlib
-import pkgutil
+import inspect
 from functools import partial
 
 import pytest
 
-import hearthscore.queries
+from hearthscore.queries.catalog import all_queries
 from tests.helpers import assert_same_rows, duckdb_over, finish_all, physical_plan
 
-
-def queries_with_sql() -> dict:
-    found = {}
-    for info in pkgutil.iter_modules(hearthscore.queries.__path__, "hearthscore.queries."):
-        members = vars(importlib.import_module(info.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
-
-QUERIES = queries_with_sql()
+QUERIES = {
+    name: (query, statement)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -1,5 +1,7 @@
 """Validating and answering requests. The bodies here, broken ones too, are made up for tests."""
 
+import json
+import random
 import shutil
 
 import pytest
@@ -13,7 +15,7 @@ from hearthscore.runtime import summary_table
 from hearthscore.sources.model_store import load_models
 from hearthscore.sources.tables import read_table
 from hearthscore.studies import PREGNANCY, STUDIES, VIOLENCE
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import decimal_or_none, physical_plan, rows_of
 
 OTHERS = '"V501": 1, "V714": 0, "V701": 2, "M13": 3'
 NUMBERS = {
@@ -29,6 +31,8 @@ NUMBERS = {
     '"x", "M14": true': 1.0,
     '1, "note": {"M14": 9, "M14": 8}': 1.0,
     '1, "_seal": "x", "damage": 1, "items": 2': 1.0,
+    '2, "_damage": 1': 2.0,
+    '[], "M14": 3': 3.0,
     'false, "note": "p\\u00false \\true"': 0.0,
 }
 NOT_NUMBERS = ["null", '"true"', '"tru\\u0065"', '"NaN"', '"1d"', "1e999", "[1]"]
@@ -42,8 +46,9 @@ def requests(spark, odd_dir):
 
 
 def validate(spark, bodies):
-    rows = summary_table(spark, [("embarazo", b) for b in bodies], "route string, body string")
-    return [(row.error, row.M14) for row in validate_requests(rows).collect()]
+    rows = summary_table(spark, list(enumerate(bodies)), "request_id int, body string")
+    validated = validate_requests(rows.selectExpr("*", "'embarazo' AS route"))
+    return [(row.error, row.M14) for row in sorted(validated.collect())]
 
 
 def with_visits(values):
@@ -68,9 +73,31 @@ def test_a_body_must_be_exactly_one_standard_object(spark):
     assert validate(spark, [f" \r\n\t{good}\n"]) == [(None, 1.0)]
 
 
+def test_randomly_damaged_bodies_are_read_as_python_json_does(spark):
+    def expected(body):
+        try:
+            members = json.loads(body, parse_constant=int, parse_int=float)
+        except ValueError:
+            return "body", None
+        values = {name: members.get(name) for name in PREGNANCY.request_fields}
+        texts = {name: str(int(v) if isinstance(v, bool) else v) for name, v in values.items()}
+        failing = ",".join(name for name, text in texts.items() if decimal_or_none(text) is None)
+        return (failing, None) if failing else (None, decimal_or_none(texts["M14"]))
+
+    chance, bodies = random.Random(5), []
+    for body in chance.choices(with_visits([*NUMBERS, *NOT_NUMBERS]), k=20_000):
+        for _ in range(chance.randint(1, 2)):
+            place, insert = chance.randint(0, len(body)), chance.choice([*'{}[]",: \\0.e-', ""])
+            body = body[:place] + insert + body[place + chance.randint(0, 1) :]
+        bodies.append(body)
+    assert dict(zip(bodies, validate(spark, bodies))) == {body: expected(body) for body in bodies}
+
+
 def test_filtering_on_the_error_does_not_parse_a_body_again(requests):
     plan = physical_plan(validate_requests(requests).where("error IS NULL"))
     assert plan.count("from_json(StructField(items") == 1
+    assert plan.count("from_json(StructField(M14,DoubleType") == 1
+    assert "from_json(StructField(_damage" not in plan
 
 
 def test_answers_equal_the_model_applied_to_one_request_at_a_time(spark, requests, model_dir):

@@ -10,15 +10,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearthscore.operators.balancing import oversample_positives
-from hearthscore.operators.classifiers import (
-    LOGISTIC_REGRESSION,
-    Examples,
-    fit,
-    model_features,
-    predict,
-    training_rows,
-)
+from hearthscore.operators.candidates import LOGISTIC_REGRESSION
+from hearthscore.operators.classifiers import fit, model_features, predict, training_rows
 from hearthscore.operators.columns import assembler, prepare_numeric
+from hearthscore.operators.examples import Examples
 from hearthscore.plans import experiments, inspection
 from hearthscore.plans.training import leaderboard, train_study
 from hearthscore.sources.master_csv import study_folder
