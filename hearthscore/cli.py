@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscore.errors import HearthscoreError
-from hearthscore.operators.candidates import CANDIDATES, LOGISTIC_REGRESSION
+from hearthscore.operators.candidates import CANDIDATES, LOGISTIC_REGRESSION, Candidate
 from hearthscore.plans.end_to_end import STAGES, run_all
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.evaluation import run_evaluation
@@ -43,22 +43,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _etl(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build both labelled masters from each year's raw files."""
-    module_of = {name: module for module, name in args.module}
-    return run_etl(spark, args.raw, args.masters, single_file=args.single_file, module_of=module_of)
+    return run_etl(spark, args.raw, args.masters, STUDIES, args.single_file, _module_of(args))
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare classifiers on both masters and save each winner."""
-    candidates = [KNOWN_CANDIDATES[name] for name in args.candidates]
-    return run_training(
-        spark, args.masters, args.models, args.reports, candidates=candidates, version=args.version
-    )
+    folders = (args.masters, args.models, args.reports)
+    return run_training(spark, *folders, STUDIES, _candidates(args), args.version)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain one study year by year, testing the saved model on each new year first."""
-    candidates = [KNOWN_CANDIDATES[name] for name in args.candidates]
-    return retrain_by_year(spark, args.raw, args.models, STUDY_OF_ROUTE[args.route], candidates)
+    study = STUDY_OF_ROUTE[args.route]
+    return retrain_by_year(spark, args.raw, args.models, study, _candidates(args), _module_of(args))
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,9 +87,8 @@ def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run ETL, training and scoring in order."""
-    candidates = [KNOWN_CANDIDATES[name] for name in args.candidates]
-    requests = spark.read.parquet(args.requests)
-    return run_all(requests, args.raw, args.work, args.start_at, candidates=candidates)
+    requests, folders = spark.read.parquet(args.requests), (args.raw, args.work)
+    return run_all(requests, *folders, args.start_at, STUDIES, _candidates(args), _module_of(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -104,6 +100,14 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _candidates(args: Namespace) -> list[Candidate]:
+    return [KNOWN_CANDIDATES[name] for name in args.candidates]
+
+
+def _module_of(args: Namespace) -> dict[str, str]:
+    return {file_name: module for module, file_name in args.module}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hearthscore", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -126,14 +130,6 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, "data")
 
     etl.add_argument("--single-file", action="store_true", help="write one CSV file per master")
-    etl.add_argument(
-        "--module",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("MODULE", "FILE"),
-        help="the name of a module's file, if it is not named after the module",
-    )
     train.add_argument("--version", type=int, help="a number to record with the saved models")
     stream.add_argument("--every", help="keep polling, as in '1 minute'; else stop when caught up")
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
@@ -143,6 +139,15 @@ def _parser() -> ArgumentParser:
     names = query.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_queries().items():
         names.add_parser(name, help=purpose(function).replace("%", "%%"))
+    for command in (etl, retrain, everything):
+        command.add_argument(
+            "--module",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("MODULE", "FILE"),
+            help="the name of a module's file, if it is not named after the module",
+        )
     for command in (ask, retrain):
         command.add_argument("--route", required=True, choices=STUDY_OF_ROUTE)
     for command in (train, retrain, everything):

@@ -75,11 +75,11 @@ def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKe
 
 def keys_to_split(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
     """Find the hot keys that matter: none, if an even ``right`` can simply be broadcast."""
-    small = fits_broadcast(right)
-    if small and estimated_bytes(right) <= UNPROBED_BYTES:
-        return HotKeys()
-    hot = find_hot_keys(left, right, on)
-    return HotKeys() if small and not hot.right else hot
+    if fits_broadcast(right):
+        tiny = estimated_bytes(right) <= UNPROBED_BYTES
+        if tiny or not find_hot_keys(left.where("false"), right, on).right:
+            return HotKeys()
+    return find_hot_keys(left, right, on)
 
 
 def balanced_join(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.errors import AmbiguousColumnError, MissingInputError
-from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import normalize_keys, select_existing, standard_names
 from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
 from hearthscore.runtime import run_together, use_idle_cores
@@ -34,9 +33,10 @@ def build_master(
     parts = _join_inputs(study, modules, carry)
     if hot_keys is None:
         hot_keys = _probe_links(study, parts)
-    linked = parts[study.base]
+    linked = _flagged(study, study.base, use_idle_cores(parts[study.base]))
     for link in study.links:
-        linked = balanced_join(linked, parts[link.module], link.on, link.how, hot_keys[link.name])
+        module = _flagged(study, link.module, parts[link.module])
+        linked = balanced_join(linked, module, link.on, link.how, hot_keys[link.name])
     flags = [f"{_flag(name)} IS TRUE" for name in parts if _flag(name) in linked.columns]
     labelled = linked.withColumn(study.label, F.expr(f"int({' OR '.join(flags) or 'false'})"))
     return select_existing(labelled, [*study.columns, *carry]).fillna(0)
@@ -100,19 +100,20 @@ def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> d
         # Null keys can't match. Once Spark knows that none is left, it no longer cleans every key a
         # second time just to test it for null.
         named[link.module] = named[link.module].dropna(subset=CASE_ID).fillna("", CASE_ID)
-    named[study.base] = use_idle_cores(named[study.base])
-    return {name: _flagged(study, name, module, carry) for name, module in named.items()}
+    return {
+        name: normalize_keys(select_existing(module, used_columns(study, headers[name], carry)))
+        for name, module in named.items()
+    }
 
 
-def _flagged(study: Study, name: str, module: DataFrame, carry: Sequence[str]) -> DataFrame:
+def _flagged(study: Study, name: str, module: DataFrame) -> DataFrame:
     """Apply the rules before the join, to shuffle one flag instead of a question family."""
-    used = used_columns(study, module.columns, carry)
-    columns = [quoted(column) for column in used]
-    if study.label_inputs(used):
-        # The generator stops a later filter on the label here. Pushed further, past the renaming of
-        # a whole family, it makes Spark derive a constraint for every mix of old and new names.
-        columns.append(F.explode(F.array(study.flags(used))).alias(_flag(name)))
-    return normalize_keys(module).select(*columns)
+    if not study.label_inputs(module.columns):
+        return module
+    flagged = module.withColumn(_flag(name), study.flags(module.columns))
+    # The generator stops a later filter on the label here. Pushed further, past the renaming of a
+    # whole family, it makes Spark derive a constraint for every mix of old and new names.
+    return flagged.withColumn(_flag(name), F.expr(f"explode(array({_flag(name)}))"))
 
 
 def _flag(module: str) -> str:

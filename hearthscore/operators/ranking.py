@@ -17,7 +17,8 @@ from hearthscore.operators.tallies import regroup, sum_counts
 from hearthscore.runtime import fits_broadcast, shuffle_partitions
 
 BANDS_PER_TASK = 4
-MAX_BANDS = 20_000
+MIN_BANDS, MAX_BANDS = 16, 20_000
+MIN_ROWS_PER_BAND = 10_000
 PROBED_ROWS_PER_BAND = 200
 
 # A (positive, negative) pair earns two half wins if the positive scores higher, and one on a tie.
@@ -41,18 +42,19 @@ class Ranking:
         The edges come from a probe of the scores. They only balance the work: every row is ranked,
         and no result depends on where they fall.
         """
-        bands = min(MAX_BANDS, BANDS_PER_TASK * shuffle_partitions(counted.sparkSession))
-        probe = counted.select("score")
+        probe, bands = counted.select("score"), MIN_BANDS
         if not fits_broadcast(counted):
+            rows, tasks = probe.count(), shuffle_partitions(counted.sparkSession)
+            bands = max(bands, min(BANDS_PER_TASK * tasks, rows // MIN_ROWS_PER_BAND, MAX_BANDS))
             wanted = PROBED_ROWS_PER_BAND * bands
-            probe = probe.sample(wanted / max(wanted, probe.count()), seed=0)
+            probe = probe.sample(wanted / max(wanted, rows), seed=0)
         edges = probe.approxQuantile("score", [n / bands for n in range(1, bands)], 0.25 / bands)
         splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
         banding = Bucketizer(splits=splits, inputCol="score", outputCol="band")
         return cls(banding.transform(regroup(counted, [*by, "score"])), by, banding)
 
-    def of_subset(self, counted: DataFrame) -> "Ranking":
-        """Rank a part of the same rows with the same bands, which spares a second probe."""
+    def with_rows(self, counted: DataFrame) -> "Ranking":
+        """Rank similar rows with the same bands, which spares a second probe."""
         return replace(self, scores=self.banding.transform(regroup(counted, [*self.by, "score"])))
 
     def auc(self) -> DataFrame:

@@ -34,12 +34,24 @@ def upsert_latest(table: VersionedTable, delivery: DataFrame, keys: Sequence[str
     total, so the result doesn't depend on how rows are cut into deliveries. Null keys are left out.
     """
     rows = clean_module(delivery).dropna(subset=list(keys))
-    if table.current():
-        rows = stack([table.read(), rows])
+    touched = rows.select(*keys)
+    if not table.current():
+        merged = _latest(rows, keys)
+    elif fits_broadcast(touched):
+        # A small delivery lets the rows of all other keys pass without a shuffle.
+        stored = table.read()
+        kept, known = (balanced_join(stored, touched, keys, f"left_{j}") for j in ("anti", "semi"))
+        merged = stack([kept, _latest(stack([known, rows]), keys)])
+    else:
+        merged = _latest(stack([table.read(), rows]), keys)
+    table.publish(merged, "upsert")
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     answers = [quoted(name) for name in rows.columns if name not in (*keys, LOADED_AT)]
     # Unlike a window, max() reduces a much-repeated key within each task before the shuffle.
     latest = rows.groupBy(*keys).agg(F.max(F.struct(LOADED_AT, *answers)).alias("latest"))
-    table.publish(latest.select(*keys, "latest.*").select(*map(quoted, rows.columns)), "upsert")
+    return latest.select(*keys, "latest.*").select(*map(quoted, rows.columns))
 
 
 def store_master(table: VersionedTable, study: Study, modules: Mapping[str, DataFrame]) -> None:

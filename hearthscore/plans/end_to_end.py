@@ -1,6 +1,6 @@
 """ETL, training and scoring in one run, passing data only through folders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ def run_all(
     start_at: str = STAGES[0],
     studies: Sequence[Study] = STUDIES,
     candidates: Sequence[Candidate] = CANDIDATES,
+    module_of: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Go from raw files to answered requests and return a summary line per study.
 
@@ -36,7 +37,7 @@ def run_all(
     )
     stages = STAGES[STAGES.index(start_at) :]
     if "etl" in stages:
-        run_etl(spark, raw_dir, masters, studies)
+        run_etl(spark, raw_dir, masters, studies, module_of=module_of)
     years = {study: len(yearly_masters(spark, masters, study)) for study in studies}
     if "training" in stages:
         run_training(spark, masters, models, reports, [s for s in studies if years[s]], candidates)

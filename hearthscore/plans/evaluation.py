@@ -54,7 +54,7 @@ def run_evaluation(models: DataFrame, predictions: DataFrame, report_dir: str) -
         f"{ACCURACY_SQL} AS accuracy",
         *(f"{sql} AS {name}" for name, sql in class_measures().items()),
     )
-    areas = ranking.of_subset(decided).auc().select(*BY_MODEL, "auc")
+    areas = ranking.with_rows(decided).auc().select(*BY_MODEL, "auc")
     return (
         models.select(*BY_MODEL, "study", "candidate")
         .join(measures, list(BY_MODEL), "left")

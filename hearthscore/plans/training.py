@@ -150,6 +150,8 @@ def train_study(
     class report and ROC curve go to ``report_dir/<study>``. An empty master writes nothing.
     """
     examples = Examples.split(master, study)
+    counts = examples.on(TRAIN).total
+    log.info("%s trains on %s, oversampled to %s", study.name, counts, counts.balanced)
     comparison = Comparison.on_holdout(examples, candidates)
     outputs = [partial(comparison.save_winner, study_folder(model_dir, study), version)]
     if report_dir and examples.total.rows:

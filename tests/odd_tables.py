@@ -37,9 +37,9 @@ MODULE_COLUMNS = {
 TEXT_PREFIXES = ("m13", "m14", "s410", "obs", "v701", "v743", "d103", "d105")
 
 
-def write(folder: Path, rows: int = 150) -> None:
+def write(folder: Path, rows: int = 150, seed: int = 7) -> None:
     """Write all nine tables into ``folder``. With no rows, only the two catalogs are filled."""
-    pick = random.Random(7).choice
+    pick = random.Random(seed).choice
     tables = {name: _module(pick, columns, rows) for name, columns in MODULE_COLUMNS.items()}
     tables |= _archive(pick, 4 * rows) | _requests(pick, 2 * rows) | _predictions(pick, rows)
     for name, table in tables.items():

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys
+from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
 from tests.helpers import assert_same_rows, largest_task_share, physical_plan
 
 ROWS = 60_000
@@ -57,6 +57,11 @@ def test_a_small_side_is_broadcast_only_if_it_has_no_hot_key(spark, how):
     assert "Broadcast" not in physical_plan(balanced_join(plain, hot, ["k"], how))
 
 
+def test_a_large_side_is_not_probed_when_the_other_can_be_broadcast(spark):
+    unreadable = spark.range(ROWS).where("raise_error('scanned') IS NULL").toDF("k")
+    assert keys_to_split(unreadable, spark.range(500_000).toDF("k"), ["k"]) == HotKeys()
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(even(spark), even(spark), ["k"], "full")

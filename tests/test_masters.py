@@ -115,7 +115,11 @@ def test_successive_refreshes_equal_a_full_build_and_can_be_replayed(spark, smal
     assert_same_rows(table.read(), merged)
 
 
-def test_upserts_do_not_depend_on_the_order_of_deliveries(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_upserts_do_not_depend_on_the_order_of_deliveries(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     first = [("1 1", 30, early), ("2", 20, late), (" ", 1, early), (None, 1, early)]
     second = [("11", None, late), ("2", None, late), ("2", 49, early)]

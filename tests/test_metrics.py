@@ -128,9 +128,10 @@ def test_the_bootstrap_agrees_with_the_standard_error_of_delong(ranking):
 
 def test_the_bootstrap_does_not_depend_on_bands_or_batches(scored, ranking, configure):
     expected = auc_interval(ranking, resamples=20).collect()
+    other_bands = Ranking.of(scored.where("model = 'tied'"), ["model"]).with_rows(scored)
     configure("spark.sql.shuffle.partitions", "2")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-    assert_same_rows(auc_interval(Ranking.of(scored, ["model"]), resamples=20), expected)
+    assert_same_rows(auc_interval(other_bands, resamples=20), expected)
 
 
 @pytest.mark.parametrize("mean", [1, 7, 10**9])
