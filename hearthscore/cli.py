@@ -13,10 +13,11 @@ from hearthscore.plans.end_to_end import STAGES, run_all
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.evaluation import run_evaluation
 from hearthscore.plans.retraining import retrain_by_year
-from hearthscore.plans.scoring import run_scoring, score_study
+from hearthscore.plans.scoring import REQUEST_SCHEMA, run_scoring, score_study
 from hearthscore.plans.training import run_training
 from hearthscore.queries.catalog import all_queries, purpose
 from hearthscore.runtime import summary_table
+from hearthscore.sources.model_store import describe_models
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
 
@@ -43,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _etl(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build both labelled masters from each year's raw files."""
-    return run_etl(spark, args.raw, args.masters, STUDIES, args.single_file, _module_of(args))
+    folders = (args.raw, args.masters)
+    return run_etl(spark, *folders, STUDIES, args.single_file, _module_of(args), args.schema)
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,17 +67,19 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer a Parquet table of requests."""
-    answers = run_scoring(spark.read.parquet(args.requests), args.models, args.answers)
+    """Answer a table of requests."""
+    answers = run_scoring(_requests(spark, args), args.models, args.answers)
     return answers.selectExpr(
         "count(*) AS requests", "count(error) AS errors", "count_if(predicted = 1) AS alerts"
     )
 
 
 def _score_stream(spark: SparkSession, args: Namespace) -> None:
-    """Answer Parquet files of requests as they arrive."""
+    """Answer files of requests as they arrive."""
     folders = (args.requests, args.models, args.answers, args.checkpoint)
-    start_scoring(spark, *folders, every=args.every, max_files=args.max_files).awaitTermination()
+    start_scoring(
+        spark, *folders, every=args.every, max_files=args.max_files, file_format=args.format
+    ).awaitTermination()
 
 
 def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,9 +89,14 @@ def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return score_study(requests, args.models, STUDY_OF_ROUTE[args.route]).drop("route")
 
 
+def _status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell whether each study's model is loaded, missing or broken."""
+    return describe_models(spark, args.models, STUDIES)
+
+
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run ETL, training and scoring in order."""
-    requests, folders = spark.read.parquet(args.requests), (args.raw, args.work)
+    requests, folders = _requests(spark, args), (args.raw, args.work)
     return run_all(requests, *folders, args.start_at, STUDIES, _candidates(args), _module_of(args))
 
 
@@ -100,6 +109,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.load(args.requests, args.format, REQUEST_SCHEMA)
+
+
 def _candidates(args: Namespace) -> list[Candidate]:
     return [KNOWN_CANDIDATES[name] for name in args.candidates]
 
@@ -121,15 +134,17 @@ def _parser() -> ArgumentParser:
 
     etl = add("etl", _etl, "raw", "masters")
     train = add("train", _train, "masters", "models", "reports")
-    add("score", _score, "requests", "models", "answers")
+    score = add("score", _score, "requests", "models", "answers")
     stream = add("score-stream", _score_stream, "requests", "models", "answers", "checkpoint")
     ask = add("ask", _ask, "models")
+    add("status", _status, "models")
     everything = add("run-all", _run_all, "raw", "requests", "work")
     retrain = add("retrain", _retrain, "raw", "models")
     add("evaluate", _evaluate, "catalog", "predictions", "reports")
     query = add("query", _query, "data")
 
     etl.add_argument("--single-file", action="store_true", help="write one CSV file per master")
+    etl.add_argument("--schema", help="column types, as in 'MIDX int, M15 int'; skips inference")
     train.add_argument("--version", type=int, help="a number to record with the saved models")
     stream.add_argument("--every", help="keep polling, as in '1 minute'; else stop when caught up")
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
@@ -148,6 +163,8 @@ def _parser() -> ArgumentParser:
             metavar=("MODULE", "FILE"),
             help="the name of a module's file, if it is not named after the module",
         )
+    for command in (score, stream, everything):
+        command.add_argument("--format", choices=["parquet", "json"], default="parquet")
     for command in (ask, retrain):
         command.add_argument("--route", required=True, choices=STUDY_OF_ROUTE)
     for command in (train, retrain, everything):

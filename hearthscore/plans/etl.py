@@ -16,7 +16,7 @@ from hearthscore.operators.masters import (
     used_columns,
 )
 from hearthscore.runtime import fits_broadcast, run_together, stage, summary_table
-from hearthscore.sources.delimited import infer_types
+from hearthscore.sources.delimited import with_types
 from hearthscore.sources.master_csv import read_master, study_folder, write_master
 from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules, year_folder
 from hearthscore.studies import CASE_ID, STUDIES, Study
@@ -46,17 +46,29 @@ def run_etl(
     studies: Sequence[Study] = STUDIES,
     single_file: bool = False,
     module_of: Mapping[str, str] | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Overwrite ``master_dir/<study>/survey_year=<year>`` for every year in ``raw_dir``.
 
     Keys start again each year, so years never mix. A year that lacks input for any of the studies
     writes nothing and is reported, while the other years go on. Returns a line per year and study.
+    Column types are inferred unless ``schema`` declares them.
     """
-    years = find_raw_files(spark, raw_dir, module_of)
-    jobs = [
-        partial(_run_year, spark, year, files, master_dir, studies, single_file)
-        for year, files in years.items()
-    ]
+
+    def write(year: int, study: Study, modules: Mapping[str, DataFrame]) -> MasterSummary:
+        folder = year_folder(study_folder(master_dir, study), year)
+        write_master(build_master(study, modules), folder, single_file)
+        return _summarize(year, study, read_master(spark, folder))
+
+    def run_year(year: int, files: Sequence[RawFile]) -> list[MasterSummary]:
+        try:
+            modules = load_year(spark, files, studies, schema)
+        except MissingInputError as error:
+            log.warning("Skipping %d: %s", year, error)
+            return [MasterSummary(year, study.name, MISSING_INPUT) for study in studies]
+        return run_together(spark, [partial(write, year, study, modules) for study in studies])
+
+    jobs = [partial(run_year, *year) for year in find_raw_files(spark, raw_dir, module_of).items()]
     return summary_table(
         spark,
         [astuple(summary) for summaries in run_together(spark, jobs) for summary in summaries],
@@ -80,7 +92,10 @@ def export_master(
 
 
 def load_year(
-    spark: SparkSession, files: Sequence[RawFile], studies: Sequence[Study] = STUDIES
+    spark: SparkSession,
+    files: Sequence[RawFile],
+    studies: Sequence[Study] = STUDIES,
+    schema: str | None = None,
 ) -> dict[str, DataFrame]:
     """Check one year's headers for all studies, then type the columns that they use."""
     needed = {module for study in studies for module in study.modules}
@@ -99,30 +114,11 @@ def load_year(
         return cells if fits_broadcast(cells) else stage(cells, name)
 
     parts = run_together(spark, [partial(used_part, name) for name in modules])
-    return dict(zip(modules, infer_types(parts)))
-
+    return dict(zip(modules, with_types(parts, schema)))
 
-def _run_year(
-    spark: SparkSession,
-    year: int,
-    files: Sequence[RawFile],
-    master_dir: str,
-    studies: Sequence[Study],
-    single_file: bool,
-) -> list[MasterSummary]:
-    try:
-        modules = load_year(spark, files, studies)
-    except MissingInputError as error:
-        log.warning("Skipping %d: %s", year, error)
-        return [MasterSummary(year, study.name, MISSING_INPUT) for study in studies]
-
-    def export(study: Study) -> MasterSummary:
-        folder = year_folder(study_folder(master_dir, study), year)
-        write_master(build_master(study, modules), folder, single_file)
-        written = read_master(spark, folder)
-        figures = written.selectExpr(
-            "count(*)", f"count_if({study.label} = '1')", f"count(DISTINCT {CASE_ID})"
-        ).first()
-        return MasterSummary(year, study.name, WRITTEN, ",".join(written.columns), *figures)
 
-    return run_together(spark, [partial(export, study) for study in studies])
+def _summarize(year: int, study: Study, written: DataFrame) -> MasterSummary:
+    figures = written.selectExpr(
+        "count(*)", f"count_if({study.label} = '1')", f"count(DISTINCT {CASE_ID})"
+    ).first()
+    return MasterSummary(year, study.name, WRITTEN, ",".join(written.columns), *figures)

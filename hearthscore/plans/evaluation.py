@@ -2,7 +2,9 @@
 
 from functools import partial
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthscore.operators.confusion import (
     ACCURACY_SQL,
@@ -13,7 +15,8 @@ from hearthscore.operators.confusion import (
 )
 from hearthscore.operators.predictions import decided_tally, scored_tally
 from hearthscore.operators.ranking import Ranking
-from hearthscore.runtime import checkpoint, run_together
+from hearthscore.operators.tallies import regroup
+from hearthscore.runtime import checkpoint, run_together, summary_table
 
 BY_MODEL = ("model_id",)
 
@@ -32,6 +35,31 @@ def write_reports(cells: DataFrame, ranking: Ranking, report_dir: str) -> None:
     run_together(cells.sparkSession, writes)
 
 
+def evaluator_areas(models: DataFrame, predictions: DataFrame, bins: int = 1000) -> DataFrame:
+    """Give each model's area as Spark ML's evaluator reports it, for comparing with other tools.
+
+    The evaluator sorts one model at a time, so this suits a catalog of some dozen models. It merges
+    scores into about ``bins`` points, or none with 0. Without both classes the area is null.
+    """
+    rows = scored_tally(predictions)
+    testable = (
+        regroup(rows, BY_MODEL)
+        .where("negatives > 0 AND positives > 0")
+        .join(models, list(BY_MODEL), "left_semi")
+    )
+
+    def evaluate(model_id: int) -> tuple[int, float]:
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", labelCol="positives", numBins=bins
+        )
+        return model_id, evaluator.evaluate(rows.where(F.col("model_id") == model_id))
+
+    jobs = [partial(evaluate, row.model_id) for row in testable.collect()]
+    areas = run_together(models.sparkSession, jobs)
+    measured = summary_table(models.sparkSession, areas, "model_id bigint, auc double")
+    return models.select(*BY_MODEL).join(measured, list(BY_MODEL), "left")
+
+
 def run_evaluation(models: DataFrame, predictions: DataFrame, report_dir: str) -> DataFrame:
     """Write the three report tables and return one summary line per row of ``models``.
 

@@ -7,7 +7,7 @@ from hearthscore.operators.bootstrap import auc_interval
 from hearthscore.operators.predictions import decided_tally, scored_tally
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.selection import mark_winners
-from hearthscore.plans.evaluation import BY_MODEL, run_evaluation
+from hearthscore.plans.evaluation import BY_MODEL, evaluator_areas, run_evaluation
 from hearthscore.queries import sql_parts as sql
 from hearthscore.runtime import scratch_folder
 from hearthscore.sources.tables import read_table
@@ -130,6 +130,11 @@ def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_summaries.binned_auc(scored_tally(_predictions(spark, data_dir)), BY_MODEL)
 
 
+def evaluator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's area under ROC as Spark ML's own evaluator reports it."""
+    return evaluator_areas(_models(spark, data_dir), _predictions(spark, data_dir))
+
+
 def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around each model's area, to see whether a lead is more than noise."""
     return auc_interval(_ranking(spark, data_dir))

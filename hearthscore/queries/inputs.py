@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscore.operators.candidates import CANDIDATES, Candidate
 from hearthscore.operators.columns import stack
 from hearthscore.operators.masters import build_master
 from hearthscore.plans.training import train_study
@@ -34,12 +35,17 @@ def for_each_study(
     return stack(run_together(spark, [partial(run, study) for study in STUDIES]))
 
 
-def trained_models(spark: SparkSession, data_dir: str, studies: Sequence[Study]) -> str:
+def trained_models(
+    spark: SparkSession,
+    data_dir: str,
+    studies: Sequence[Study],
+    candidates: Sequence[Candidate] = CANDIDATES,
+) -> str:
     """Train the studies into a new model folder and return it."""
     model_dir = scratch_folder(spark, "models")
 
     def train(study: Study) -> None:
-        train_study(master_of(spark, data_dir, study), study, model_dir)
+        train_study(master_of(spark, data_dir, study), study, model_dir, candidates=candidates)
 
     run_together(spark, [partial(train, study) for study in studies])
     return model_dir

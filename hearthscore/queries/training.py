@@ -4,20 +4,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthscore.functions.text import number_or_zero
+from hearthscore.operators import classifiers
 from hearthscore.operators.candidates import (
     CANDIDATES,
     GRADIENT_BOOSTING,
     LOGISTIC_REGRESSION,
     RANDOM_FOREST,
 )
-from hearthscore.operators.columns import lower_case_names
+from hearthscore.operators.columns import clean_module, lower_case_names
 from hearthscore.operators.confusion import CELLS
+from hearthscore.operators.examples import Examples
 from hearthscore.plans import experiments, inspection, retraining
 from hearthscore.plans.training import leaderboard, run_training, train_study
-from hearthscore.queries.inputs import for_each_study, master_of, raw_files
+from hearthscore.queries.inputs import for_each_study, master_of, raw_files, trained_models
 from hearthscore.runtime import run_together, scratch_folder
 from hearthscore.sources.master_csv import study_folder, write_master
-from hearthscore.studies import PREGNANCY, STUDIES, VIOLENCE, Study
+from hearthscore.sources.model_store import describe_models
+from hearthscore.sources.tables import read_table
+from hearthscore.studies import CASE_ID, PREGNANCY, STUDIES, VIOLENCE, Study
 
 
 def train_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,27 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_case_names(inspection.check_saved_model(master, VIOLENCE, folder))
 
 
+def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a logistic regression for each study, and report what loading the folders finds."""
+    return describe_models(
+        spark, trained_models(spark, data_dir, STUDIES, [LOGISTIC_REGRESSION]), STUDIES
+    )
+
+
+def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the risk of violence for every respondent, also those who were never interviewed.
+
+    The regression sees only the answers that all respondents give.
+    """
+    respondents = clean_module(read_table(spark, data_dir, "respondents"))
+    examples = Examples.whole(master_of(spark, data_dir, VIOLENCE), VIOLENCE)
+    examples = examples.using(respondents.columns)
+    model = classifiers.fit(LOGISTIC_REGRESSION, examples)
+    answers = respondents.withColumns({name: number_or_zero(name) for name in examples.features})
+    scored = classifiers.predict(model, answers)
+    return scored.selectExpr(f"{CASE_ID} AS caseid", "score AS probability", "predicted")
+
+
 def retrain_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the violence model year by year, first testing the previous one on the new year."""
     raw_dir, model_dir = raw_files(spark, data_dir), scratch_folder(spark, "models")

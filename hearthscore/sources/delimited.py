@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthscore.errors import UnreadableInputError
-from hearthscore.functions.text import DECIMAL_PATTERN, is_blank, quoted
+from hearthscore.functions.text import DECIMAL_PATTERN, is_blank
 from hearthscore.operators.columns import normalize_column_names, stack
 from hearthscore.runtime import summary_table
 from hearthscore.studies import CASE_ID
@@ -35,24 +35,9 @@ _CELL_WIDTH_SQL = rf"""
     END"""
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
-) -> DataFrame:
-    """Read a raw file with typed columns.
-
-    Types are inferred from all cells, which takes a pass over the file. A declared ``schema``
-    spares that pass: its columns are found by name, and a cell that doesn't fit becomes null.
-    """
-    cells = read_cells(spark, path)
-    if schema is None:
-        return infer_types([cells])[0]
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name.upper(): field.dataType.simpleString() for field in fields}
-    if absent := [name for name in types if name not in cells.columns]:
-        raise UnreadableInputError(f"{path} lacks the declared columns {', '.join(absent)}")
-    return cells.selectExpr(
-        *(f"try_cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
-    )
+def read_delimited(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a raw file with typed columns, as :func:`with_types` types them."""
+    return with_types([read_cells(spark, path)], schema)[0]
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -108,14 +93,27 @@ def profile_columns(spark: SparkSession, files: Mapping[int, DataFrame]) -> Data
     )
 
 
-def infer_types(files: Sequence[DataFrame]) -> list[DataFrame]:
-    """Cast the columns of text tables to the types that :func:`profile_columns` finds."""
-    profile = profile_columns(files[0].sparkSession, dict(enumerate(files))).collect()
-    kinds = {(column.file_id, column.ordinal): column.inferred_type for column in profile}
+def with_types(files: Sequence[DataFrame], schema: str | None = None) -> list[DataFrame]:
+    """Cast the columns of text tables to the types that :func:`profile_columns` finds.
+
+    That takes a pass over all cells, which a declared ``schema`` such as ``"MIDX int, M15 int"``
+    spares. Its columns are found by name, a cell that doesn't fit becomes null, and the columns
+    that it doesn't name stay text.
+    """
+    if schema is None:
+        profile = profile_columns(files[0].sparkSession, dict(enumerate(files))).collect()
+        kinds = {(column.file_id, column.ordinal): column.inferred_type for column in profile}
+    else:
+        declared = {f.name.upper(): f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+        kinds = {
+            (file_id, ordinal): declared.get(name, "string")
+            for file_id, frame in enumerate(files)
+            for ordinal, name in enumerate(frame.columns, start=1)
+        }
     typed = []
     for file_id, frame in enumerate(files):
         names = _positions(frame.columns)
-        casts = (f"CAST({name} AS {kinds[file_id, n]})" for n, name in enumerate(names, start=1))
+        casts = (f"try_cast({name} AS {kinds[file_id, n]})" for n, name in enumerate(names, 1))
         typed.append(frame.toDF(*names).selectExpr(*casts).toDF(*frame.columns))
     return typed
 

@@ -1,4 +1,4 @@
-"""Starting streams over folders into which Parquet files are delivered."""
+"""Starting streams over folders into which files are delivered."""
 
 import re
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ _SETTINGS_LOCK = Lock()
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files at a folder, file or glob path, with a declared schema.
+    """Files at a folder, file or glob path, with a declared schema.
 
     ``max_files`` limits a micro-batch; the other files wait for the next one.
     """
@@ -37,6 +37,7 @@ class Feed:
     path: str
     schema: StructType | str
     max_files: int | None = None
+    file_format: str = "parquet"
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the files as they arrive."""
@@ -45,7 +46,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         # Spark can follow a single file only through a glob.
         as_glob = re.sub(r"[^/]+$", r"{\g<0>}", self.path)
-        return reader.parquet(as_glob if is_file(spark, self.path) else self.path)
+        return reader.load(as_glob if is_file(spark, self.path) else self.path, self.file_format)
 
     def spread_stream(self, spark: SparkSession) -> DataFrame:
         """Read as :meth:`stream` does, dealing the rows over all cores if the feed is small."""
@@ -53,7 +54,7 @@ class Feed:
 
     def so_far(self, spark: SparkSession) -> DataFrame:
         """Read the files that are there now."""
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.load(self.path, self.file_format, self.schema)
 
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:

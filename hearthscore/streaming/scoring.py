@@ -20,6 +20,7 @@ def start_scoring(
     only: Sequence[Study] | None = None,
     every: str | None = None,
     max_files: int | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Answer each request that arrives in ``request_dir`` exactly once, also across restarts.
 
@@ -27,7 +28,7 @@ def start_scoring(
     again with the same checkpoint; ``model_version`` tells the answers apart. With ``only``, the
     stream serves those studies' routes and leaves all other requests to another stream.
     """
-    requests = Feed(request_dir, REQUEST_SCHEMA, max_files).spread_stream(spark)
+    requests = Feed(request_dir, REQUEST_SCHEMA, max_files, file_format).spread_stream(spark)
     if only:
         requests = on_routes(requests, only)
     answers = score_all(requests, model_dir, only or STUDIES)

@@ -49,10 +49,21 @@ def test_a_ready_made_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
     assert_same_rows(stored, [line.values() for line in printed])
 
 
-def test_the_stream_command_follows_a_single_file(spark, run, odd_dir, model_dir, tmp_path):
-    requests, answers = table_path(odd_dir, "score_requests"), str(tmp_path / "answers")
-    run("score-stream", requests=requests, models=model_dir, answers=answers, checkpoint=tmp_path)
-    assert spark.read.parquet(answers).count() == spark.read.parquet(requests).count()
+def test_a_file_of_json_lines_is_answered_in_batch_and_as_a_stream(spark, run, model_dir, tmp_path):
+    body = {"V501": 1, "V701": "2", "V714": True, "V743A": 4, "D113": 1}
+    bodies = enumerate([body, json.dumps(body), {}])
+    lines = [json.dumps({"request_id": n, "route": "violencia", "body": b}) for n, b in bodies]
+    (tmp_path / "requests.json").write_text("\n".join(lines))
+    inputs = {"requests": tmp_path / "requests.json", "format": "json", "models": model_dir}
+    (summary,) = run("score", **inputs, answers=tmp_path / "batch")
+    assert (summary["requests"], summary["errors"]) == (3, 1)
+    run("score-stream", **inputs, answers=tmp_path / "stream", checkpoint=tmp_path / "progress")
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "stream")))
+
+
+def test_status_tells_a_broken_model_from_a_missing_one(run, tmp_path):
+    (tmp_path / "RIESGO_EMBARAZO").mkdir()
+    assert [line["status"] for line in run("status", models=tmp_path)] == ["broken", "missing"]
 
 
 def test_a_missing_model_is_reported_without_a_stack_trace(spark, capsys, tmp_path):

@@ -15,7 +15,7 @@ from hearthscore.operators.quality import distinct_respondents
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.score_summaries import binned_auc, score_quantiles
 from hearthscore.operators.selection import winning_index
-from hearthscore.plans.evaluation import run_evaluation
+from hearthscore.plans.evaluation import evaluator_areas, run_evaluation
 from hearthscore.queries import evaluation
 from hearthscore.runtime import summary_table
 from hearthscore.sources.tables import read_tables
@@ -165,6 +165,17 @@ def test_the_evaluation_job_replaces_its_three_tables(spark, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
+def test_the_evaluator_is_exact_without_bins_and_close_with_them(spark, odd_dir, medium_dir):
+    statement = f"""SELECT model_id, auc
+        FROM past_models LEFT JOIN ({evaluation.ROC_AUC_EXACT_SQL}) USING (model_id)"""
+    tables = read_tables(spark, odd_dir, ["past_models", "holdout_scores"]).values()
+    exact = duckdb_over(odd_dir).execute(statement).fetchall()
+    assert_same_rows(evaluator_areas(*tables, bins=0), exact)
+    exact = duckdb_over(medium_dir).execute(statement).fetchall()
+    binned = evaluation.evaluator_auc(spark, medium_dir).collect()
+    assert dict(binned) == pytest.approx(dict(exact), abs=0.002)
+
+
 def test_a_constant_feature_has_no_correlation_over_many_partitions(spark):
     master = spark.range(49 * 8, numPartitions=8).selectExpr(
         "id % 2 AS TARGET_VIOLENCIA", "1 AS V501", "1e9 - id % 2 AS D113"

@@ -25,6 +25,8 @@ QUERIES = [
     training.train_random_forest,
     training.train_logistic_regression,
     training.model_save_load,
+    training.model_load,
+    training.predict,
     training.retrain_by_year,
     training.feature_importance,
     training.boosting_curve,
@@ -122,6 +124,20 @@ def test_a_loaded_model_scores_as_the_fitted_one(result, master):
     assert 0.72 < pairwise_auc(rows.label, rows.loaded_probability) < 0.86
 
 
+@each_study
+def test_a_saved_model_describes_itself(result, study):
+    line = result("model_load").set_index("study").loc[study.name]
+    assert (line.status, line.candidate) == ("loaded", "LogisticRegression")
+    assert line.features == ",".join(study.features) and line.auc > 0.7
+
+
+def test_every_respondent_gets_an_estimate_that_ranks_the_interviewed(result, master, medium_dir):
+    rows = result("predict")
+    assert len(rows) == len(duckdb_over(medium_dir).execute("FROM respondents").fetchall())
+    interviewed = rows.merge(master[VIOLENCE], on="caseid")
+    assert pairwise_auc(interviewed.label, interviewed.probability) > 0.62
+
+
 def test_a_year_without_input_keeps_the_previous_model(result, years):
     rows, expected = result("retrain_by_year"), years[years.study == VIOLENCE.name]
     counts = expected[["row_count", "positives"]].astype(float)
