@@ -13,11 +13,10 @@ from hearthscore.plans.end_to_end import STAGES, run_all
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.evaluation import run_evaluation
 from hearthscore.plans.retraining import retrain_by_year
-from hearthscore.plans.scoring import REQUEST_SCHEMA, run_scoring, score_study
+from hearthscore.plans.scoring import REQUEST_SCHEMA, describe_models, run_scoring, score_study
 from hearthscore.plans.training import run_training
 from hearthscore.queries.catalog import all_queries, purpose
 from hearthscore.runtime import summary_table
-from hearthscore.sources.model_store import describe_models
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
 

@@ -97,7 +97,8 @@ def balanced_join(
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type: {how}")
     if hot is None:
-        hot = keys_to_split(left, right, on)
+        only_looked_up = how in _FILTERING_JOINS and fits_broadcast(right)
+        hot = HotKeys() if only_looked_up else keys_to_split(left, right, on)
     hot_right = () if how in _FILTERING_JOINS else hot.right
     if not hot.left and not hot_right:
         return left.join(F.broadcast(right) if fits_broadcast(right) else right, list(on), how)

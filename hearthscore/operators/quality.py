@@ -3,18 +3,17 @@
 Every check counts before it shuffles and none joins rows, so a hot key costs one row per task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import clean_key, is_blank, quoted, to_number
 from hearthscore.operators.columns import clean_module, stack, standard_names
+from hearthscore.operators.masters import Modules
 from hearthscore.runtime import for_sketching, summary_table, use_idle_cores
 from hearthscore.studies import BIRTH_INDEX, CASE_ID, MODULE_KEYS, STUDIES, Study
 
-Modules = Mapping[str, DataFrame]
-
 # Columns that hold no answer: the key, the interviewer's remark and the delivery time.
 NON_ANSWERS = ("caseid", "obs", "loaded_at")
 

@@ -8,6 +8,7 @@ quantiles. Totals run within a band, and only one summary row per band is ever o
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -29,9 +30,9 @@ AREA_SQL = "try_divide(double(half_wins), double(CAST(positives AS DECIMAL(19))
 
 @dataclass(frozen=True)
 class Ranking:
-    """A tally with one row per group and distinct ``score``, and that score's ``band``."""
+    """A scored tally, ranked within each group of ``by``."""
 
-    scores: DataFrame
+    counted: DataFrame
     by: Sequence[str]
     banding: Bucketizer
 
@@ -42,20 +43,21 @@ class Ranking:
         The edges come from a probe of the scores. They only balance the work: every row is ranked,
         and no result depends on where they fall.
         """
-        probe, bands = counted.select("score"), MIN_BANDS
-        if not fits_broadcast(counted):
-            rows, tasks = probe.count(), shuffle_partitions(counted.sparkSession)
-            bands = max(bands, min(BANDS_PER_TASK * tasks, rows // MIN_ROWS_PER_BAND, MAX_BANDS))
-            wanted = PROBED_ROWS_PER_BAND * bands
-            probe = probe.sample(wanted / max(wanted, rows), seed=0)
-        edges = probe.approxQuantile("score", [n / bands for n in range(1, bands)], 0.25 / bands)
-        splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
+        splits = [-math.inf, *sorted({0.0, *_band_edges(counted)}), math.inf]
         banding = Bucketizer(splits=splits, inputCol="score", outputCol="band")
-        return cls(banding.transform(regroup(counted, [*by, "score"])), by, banding)
+        return cls(counted, by, banding)
 
     def with_rows(self, counted: DataFrame) -> "Ranking":
         """Rank similar rows with the same bands, which spares a second probe."""
-        return replace(self, scores=self.banding.transform(regroup(counted, [*self.by, "score"])))
+        return replace(self, counted=counted)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """One row per group and distinct ``score``, with its class counts and its ``band``."""
+        banded = self.banding.transform(regroup(self.counted, [*self.by, "score"]))
+        # Spark carries no partitioning by doubles from one operator to the next. And a nullable
+        # band would get a filter on one side of its join, so the sides could not share a shuffle.
+        return banded.withColumn("band", F.expr("coalesce(int(band), 0)"))
 
     def auc(self) -> DataFrame:
         """Give ``positives``, ``negatives`` and the area under ROC, null without both classes."""
@@ -104,6 +106,7 @@ class Ranking:
             .agg(F.expr("max(tpr) AS tpr"))
         )
         best_within = "array_max(transform(steps, s -> if(s.cost_pct <= fpr_pct, s.tpr, 0D)))"
+        # A group has at most 101 steps.
         return (
             reached.groupBy(*self.by)
             .agg(F.expr("collect_list(struct(cost_pct, tpr)) AS steps"))
@@ -157,6 +160,17 @@ class Ranking:
         )
 
 
+def _band_edges(counted: DataFrame) -> list[float]:
+    probe, bands = counted.select("score"), MIN_BANDS
+    rows = 0 if fits_broadcast(counted) else probe.count()
+    if rows > MIN_BANDS * MIN_ROWS_PER_BAND:
+        tasks = shuffle_partitions(counted.sparkSession)
+        bands = max(bands, min(BANDS_PER_TASK * tasks, rows // MIN_ROWS_PER_BAND, MAX_BANDS))
+        # The probe is bounded, and one sketch of it is cheaper than merging one per input split.
+        probe = probe.sample(PROBED_ROWS_PER_BAND * bands / rows, seed=0).repartition(1)
+    return probe.approxQuantile("score", [n / bands for n in range(1, bands)], 0.25 / bands)
+
+
 def merge_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge runs of neighbouring scores into one row per group, first within and then across bands.
 

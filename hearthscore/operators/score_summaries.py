@@ -24,12 +24,13 @@ def threshold_sweep(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     # Scaling can move a score across a threshold, so the nearest threshold is compared unscaled.
     nearest = "int(rint(100 * least(greatest(score, 0D), 1D)))"
-    first_silent = F.expr(f"{nearest} + int(score > {nearest} / 100D)")
-    histogram = regroup(counted.withColumn("threshold_pct", first_silent), [*by, "threshold_pct"])
+    silent_from = F.expr(f"{nearest} + int(score > {nearest} / 100D)")
+    histogram = regroup(counted.withColumn("silent_from", silent_from), [*by, "silent_from"])
+    # A group has at most 102 slots: one per threshold at which rows stop alerting, and "never".
     slots = histogram.groupBy(*by).agg(
-        *sum_counts(), F.expr("collect_list(struct(threshold_pct, negatives, positives)) AS slots")
+        *sum_counts(), F.expr("collect_list(struct(silent_from, negatives, positives)) AS slots")
     )
-    alerting = "aggregate(slots, 0L, (n, s) -> n + if(s.threshold_pct > threshold_pct, s.{}, 0L))"
+    alerting = "aggregate(slots, 0L, (n, s) -> n + if(s.silent_from > threshold_pct, s.{}, 0L))"
     order = f"PARTITION BY {', '.join(by)} ORDER BY f1 DESC, threshold_pct"
     return (
         slots.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")

@@ -1,6 +1,7 @@
 """The ETL job: from each year's raw files to both labelled master tables."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthscore.errors import MissingInputError
 from hearthscore.operators.columns import select_existing
 from hearthscore.operators.masters import (
+    Modules,
     build_master,
     check_complete,
     check_unambiguous,
@@ -17,8 +19,9 @@ from hearthscore.operators.masters import (
 )
 from hearthscore.runtime import fits_broadcast, run_together, stage, summary_table
 from hearthscore.sources.delimited import with_types
-from hearthscore.sources.master_csv import read_master, study_folder, write_master
-from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules, year_folder
+from hearthscore.sources.layout import study_folder, year_folder
+from hearthscore.sources.master_csv import read_master, write_master
+from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules
 from hearthscore.studies import CASE_ID, STUDIES, Study
 
 log = logging.getLogger(__name__)
@@ -55,14 +58,14 @@ def run_etl(
     Column types are inferred unless ``schema`` declares them.
     """
 
-    def write(year: int, study: Study, modules: Mapping[str, DataFrame]) -> MasterSummary:
+    def write(year: int, study: Study, modules: Modules) -> MasterSummary:
         folder = year_folder(study_folder(master_dir, study), year)
         write_master(build_master(study, modules), folder, single_file)
         return _summarize(year, study, read_master(spark, folder))
 
     def run_year(year: int, files: Sequence[RawFile]) -> list[MasterSummary]:
         try:
-            modules = load_year(spark, files, studies, schema)
+            modules = typed_modules(spark, open_year(spark, files, studies), studies, schema)
         except MissingInputError as error:
             log.warning("Skipping %d: %s", year, error)
             return [MasterSummary(year, study.name, MISSING_INPUT) for study in studies]
@@ -78,7 +81,7 @@ def run_etl(
 
 
 def export_master(
-    study: Study, modules: Mapping[str, DataFrame], folder: str, single_file: bool = False
+    study: Study, modules: Modules, folder: str, single_file: bool = False
 ) -> DataFrame:
     """Build a master from typed modules, overwrite ``folder`` with it and log its row count.
 
@@ -91,30 +94,35 @@ def export_master(
     return master
 
 
-def load_year(
-    spark: SparkSession,
-    files: Sequence[RawFile],
-    studies: Sequence[Study] = STUDIES,
-    schema: str | None = None,
+def open_year(
+    spark: SparkSession, files: Sequence[RawFile], studies: Sequence[Study] = STUDIES
 ) -> dict[str, DataFrame]:
-    """Check one year's headers for all studies, then type the columns that they use."""
+    """Open one year's modules as text, and check from their headers that they serve all studies."""
     needed = {module for study in studies for module in study.modules}
     modules = read_raw_modules(spark, [file for file in files if file.module in needed])
     headers = {name: module.columns for name, module in modules.items()}
+    for check in (check_complete, check_unambiguous):
+        for study in studies:
+            check(study, headers)
+    return modules
+
+
+def typed_modules(
+    spark: SparkSession, modules: Modules, studies: Sequence[Study], schema: str | None = None
+) -> dict[str, DataFrame]:
+    """Keep the modules and columns that the studies use, with inferred or declared types."""
+    used = defaultdict(set)
     for study in studies:
-        check_complete(study, headers)
-    for study in studies:
-        check_unambiguous(study, headers)
+        for name in study.modules:
+            used[name].update(used_columns(study, modules[name].columns))
 
     def used_part(name: str) -> DataFrame:
-        readers = [study for study in studies if name in study.modules]
-        used = {column for study in readers for column in used_columns(study, headers[name])}
-        cells = select_existing(modules[name], sorted(used))
+        cells = select_existing(modules[name], sorted(used[name]))
         # Typing, probing and joining each read the module, so a large one is parsed only once.
         return cells if fits_broadcast(cells) else stage(cells, name)
 
-    parts = run_together(spark, [partial(used_part, name) for name in modules])
-    return dict(zip(modules, with_types(parts, schema)))
+    parts = run_together(spark, [partial(used_part, name) for name in used])
+    return dict(zip(used, with_types(parts, schema)))
 
 
 def _summarize(year: int, study: Study, written: DataFrame) -> MasterSummary:

@@ -12,7 +12,8 @@ from hearthscore.operators.line_checks import bad_lines, check_lines, line_repor
 from hearthscore.runtime import run_together, summary_table
 from hearthscore.sources.delimited import profile_columns, read_cells
 from hearthscore.sources.files import exists
-from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules, year_folder
+from hearthscore.sources.layout import year_folder
+from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules
 from hearthscore.studies import CASE_ID
 
 log = logging.getLogger(__name__)

@@ -10,10 +10,10 @@ from hearthscore.errors import MissingInputError
 from hearthscore.operators.candidates import CANDIDATES, Candidate
 from hearthscore.operators.examples import Examples
 from hearthscore.operators.masters import build_master
-from hearthscore.plans.etl import load_year
+from hearthscore.plans.etl import open_year, typed_modules
 from hearthscore.plans.training import Assessment, Comparison
 from hearthscore.runtime import run_together, summary_table
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import try_load_model
 from hearthscore.sources.raw_folder import find_raw_files
 from hearthscore.studies import STUDIES, Study
@@ -38,11 +38,12 @@ def retrain_by_year(
 
     def fit_year(year: int) -> tuple[Examples, Comparison] | None:
         try:
-            modules = load_year(spark, years[year], list(dict.fromkeys([*STUDIES, study])))
+            modules = open_year(spark, years[year], [*STUDIES, study])
         except MissingInputError as error:
             log.warning("Keeping the model through %d: %s", year, error)
             return None
-        examples = Examples.split(build_master(study, modules), study)
+        master = build_master(study, typed_modules(spark, modules, [study]))
+        examples = Examples.split(master, study)
         return examples, Comparison.on_holdout(examples, candidates)
 
     rows = []

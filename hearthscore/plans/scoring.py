@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscore.operators.classifiers import model_features
 from hearthscore.operators.requests import answer_requests, on_routes
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.runtime import summary_table
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import load_model, load_models
 from hearthscore.studies import STUDIES, Study
 
@@ -44,3 +46,16 @@ def run_scoring(
     answers = score_all(requests, model_dir, studies)
     answers.write.mode("overwrite").parquet(answer_dir)
     return requests.sparkSession.read.schema(answers.schema).parquet(answer_dir)
+
+
+def describe_models(spark: SparkSession, model_dir: str, studies: Sequence[Study]) -> DataFrame:
+    """Tell for each study whether its model loads, and which one it is."""
+    rows = []
+    for study, saved in load_models(spark, model_dir, studies).items():
+        features = ",".join(model_features(saved.model)) if saved.model else None
+        rows.append((study.name, saved.status, saved.candidate, saved.auc, saved.version, features))
+    return summary_table(
+        spark,
+        rows,
+        "study string, status string, candidate string, auc double, version int, features string",
+    )

@@ -20,7 +20,8 @@ from hearthscore.operators.splits import TEST, TRAIN
 from hearthscore.operators.tallies import COUNTS
 from hearthscore.plans.evaluation import write_reports
 from hearthscore.runtime import checkpoint, run_together, summary_table
-from hearthscore.sources.master_csv import read_study_master, study_folder
+from hearthscore.sources.layout import study_folder
+from hearthscore.sources.master_csv import read_study_master
 from hearthscore.sources.model_store import save_model
 from hearthscore.studies import STUDIES, Study
 

@@ -16,7 +16,7 @@ from hearthscore.queries import sql_parts as sql
 from hearthscore.queries.inputs import trained_models
 from hearthscore.queries.masters import LATE_DELIVERY, MASTER_PREGNANCY_SQL, MASTER_VIOLENCE_SQL
 from hearthscore.runtime import run_together, scratch_folder
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.tables import read_table, read_tables, table_path
 from hearthscore.sources.versioned import VersionedTable
 from hearthscore.streaming.counters import start_confusion_counts, start_request_counts

@@ -16,11 +16,12 @@ from hearthscore.operators.columns import clean_module, lower_case_names
 from hearthscore.operators.confusion import CELLS
 from hearthscore.operators.examples import Examples
 from hearthscore.plans import experiments, inspection, retraining
+from hearthscore.plans.scoring import describe_models
 from hearthscore.plans.training import leaderboard, run_training, train_study
 from hearthscore.queries.inputs import for_each_study, master_of, raw_files, trained_models
 from hearthscore.runtime import run_together, scratch_folder
-from hearthscore.sources.master_csv import study_folder, write_master
-from hearthscore.sources.model_store import describe_models
+from hearthscore.sources.layout import study_folder
+from hearthscore.sources.master_csv import write_master
 from hearthscore.sources.tables import read_table
 from hearthscore.studies import CASE_ID, PREGNANCY, STUDIES, VIOLENCE, Study
 

@@ -7,6 +7,7 @@ from hearthscore.errors import UnreadableInputError
 from hearthscore.functions.text import WHITE_SPACE, quoted
 from hearthscore.operators.columns import normalize_column_names, select_existing, stack
 from hearthscore.sources.files import MARK_SUCCESS, exists, is_finished, list_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.studies import Study
 
 # Text may hold line breaks, so a reader cannot split a file. This keeps each one task-sized.
@@ -49,11 +50,6 @@ def read_master(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True).csv(folder)
 
 
-def study_folder(root: str, study: Study) -> str:
-    """Return where a folder of masters, models, reports or answers keeps one study."""
-    return f"{root}/{study.name}"
-
-
 def yearly_masters(spark: SparkSession, master_dir: str, study: Study) -> list[str]:
     """List the folders of a study's master that is divided by year."""
     years = list_folder(spark, study_folder(master_dir, study), "survey_year=*")

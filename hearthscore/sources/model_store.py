@@ -7,13 +7,12 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hearthscore.errors import ModelUnavailableError
-from hearthscore.operators.classifiers import model_features
-from hearthscore.runtime import run_together, summary_table
+from hearthscore.runtime import run_together
 from hearthscore.sources.files import exists, read_note, write_note
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.studies import Study
 
 log = logging.getLogger(__name__)
@@ -78,16 +77,3 @@ def load_models(
     """Load each study's model on its own, so that one bad folder disables only its study."""
     loaders = [partial(try_load_model, spark, model_dir, study) for study in studies]
     return dict(zip(studies, run_together(spark, loaders)))
-
-
-def describe_models(spark: SparkSession, model_dir: str, studies: Sequence[Study]) -> DataFrame:
-    """Tell for each study whether its model loads, and which one it is."""
-    rows = []
-    for study, saved in load_models(spark, model_dir, studies).items():
-        features = ",".join(model_features(saved.model)) if saved.model else None
-        rows.append((study.name, saved.status, saved.candidate, saved.auc, saved.version, features))
-    return summary_table(
-        spark,
-        rows,
-        "study string, status string, candidate string, auc double, version int, features string",
-    )

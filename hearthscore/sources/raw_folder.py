@@ -65,10 +65,5 @@ def read_raw_modules(spark: SparkSession, files: Iterable[RawFile]) -> dict[str,
     return {module: stack(frames) for module, frames in parts.items()}
 
 
-def year_folder(folder: str, year: int) -> str:
-    """Return where output that is divided by year keeps ``year``."""
-    return f"{folder}/survey_year={year}"
-
-
 def _value(entry: Entry) -> str:
     return entry.name.rpartition("=")[2]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from hearthscore.operators.classifiers import fit
 from hearthscore.operators.examples import Examples
 from hearthscore.queries.inputs import master_of
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import save_model
 from hearthscore.studies import STUDIES
 from tests import odd_tables

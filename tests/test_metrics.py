@@ -18,9 +18,16 @@ from hearthscore.operators.selection import winning_index
 from hearthscore.plans.evaluation import evaluator_areas, run_evaluation
 from hearthscore.queries import evaluation
 from hearthscore.runtime import summary_table
-from hearthscore.sources.tables import read_tables
+from hearthscore.sources.tables import read_table, read_tables
 from hearthscore.studies import VIOLENCE
-from tests.helpers import assert_same_rows, duckdb_over, pair_outcomes, pairwise_auc, rows_of
+from tests.helpers import (
+    assert_same_rows,
+    duckdb_over,
+    pair_outcomes,
+    pairwise_auc,
+    physical_plan,
+    rows_of,
+)
 
 TALLY = "model int, score double, negatives bigint, positives bigint"
 
@@ -95,6 +102,26 @@ def test_crowded_scores_of_one_model_are_spread_over_bands(scored):
     assert max(row["count"] for row in ranking.scores.groupBy("band").count().collect()) < 400
 
 
+def test_a_large_model_with_a_third_of_its_rows_tied_is_banded_evenly(spark, shuffled_joins):
+    rows = spark.range(300_000).selectExpr(
+        "1 AS model", "if(id % 3 = 0, 0.5, id / 3e5) AS score", "id % 2 AS negatives"
+    )
+    ranking = Ranking.of(rows.selectExpr("*", "1 - negatives AS positives"), ["model"])
+    assert max(row["count"] for row in ranking.scores.groupBy("band").count().collect()) < 20_000
+    assert ranking.auc().first() == (1, 150_000, 150_000, pytest.approx(0.5, abs=1e-4))
+
+
+@pytest.mark.parametrize("measure, shuffles", [(Ranking.auc, 3), (Ranking.roc_curve, 5)])
+def test_scores_are_scanned_once_and_never_gathered(
+    spark, small_dir, configure, shuffled_joins, measure, shuffles
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = scored_tally(read_table(spark, small_dir, "holdout_scores"))
+    plan = physical_plan(measure(Ranking.of(rows, ["model_id"])))
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, shuffles)
+    assert "SinglePartition" not in plan
+
+
 def test_the_binned_area_stays_within_its_bound(scored):
     rows = binned_auc(scored, ["model"]).collect()
     exact = {name: pairwise_auc(*model) for name, model in MODELS.items()}

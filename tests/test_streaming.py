@@ -11,7 +11,7 @@ from hearthscore.operators.joins import HotKeys
 from hearthscore.operators.masters import build_master
 from hearthscore.plans.scoring import score_all
 from hearthscore.queries.streams import STREAM_CONFUSION_MATRIX_SQL, STREAM_REQUEST_COUNTS_SQL
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import load_model, save_model
 from hearthscore.sources.tables import read_table, read_tables, table_path
 from hearthscore.sources.versioned import VersionedTable

@@ -16,7 +16,7 @@ from hearthscore.operators.columns import assembler, prepare_numeric
 from hearthscore.operators.examples import Examples
 from hearthscore.plans import experiments, inspection
 from hearthscore.plans.training import leaderboard, train_study
-from hearthscore.sources.master_csv import study_folder
+from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import load_model
 from hearthscore.studies import VIOLENCE
 from tests.helpers import (
