@@ -16,7 +16,7 @@ from hearthscore.plans.retraining import retrain_by_year
 from hearthscore.plans.scoring import REQUEST_SCHEMA, describe_models, run_scoring, score_study
 from hearthscore.plans.training import run_training
 from hearthscore.queries.catalog import all_queries, purpose
-from hearthscore.runtime import summary_table
+from hearthscore.runtime import SESSION_SETTINGS, summary_table
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
 
@@ -29,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hearthscore").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"hearthscore {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"hearthscore {args.command}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         summary = args.run(spark, args)
     except HearthscoreError as error:

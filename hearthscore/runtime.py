@@ -14,6 +14,14 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Optional settings that cut the cost of planning and compiling many short jobs. The command line
+# applies them to its session; no result depends on them.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 # Spark does not cut a scan into pieces smaller than this, however many cores are idle.

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from hearthscore.operators.classifiers import fit
 from hearthscore.operators.examples import Examples
 from hearthscore.queries.inputs import master_of
+from hearthscore.runtime import SESSION_SETTINGS
 from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import save_model
 from hearthscore.studies import STUDIES
@@ -20,10 +21,8 @@ from tests.helpers import QUICK_FOREST
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
