@@ -40,7 +40,8 @@ def upsert_latest(table: VersionedTable, delivery: DataFrame, keys: Sequence[str
     elif fits_broadcast(touched):
         # A small delivery lets the rows of all other keys pass without a shuffle.
         stored = table.read()
-        kept, known = (balanced_join(stored, touched, keys, f"left_{j}") for j in ("anti", "semi"))
+        kept = balanced_join(stored, touched, keys, "left_anti")
+        known = balanced_join(stored, touched, keys, "left_semi")
         merged = stack([kept, _latest(stack([known, rows]), keys)])
     else:
         merged = _latest(stack([table.read(), rows]), keys)

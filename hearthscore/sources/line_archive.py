@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthscore.functions.text import BLANK_PATTERN
 from hearthscore.operators.joins import balanced_join
 from hearthscore.runtime import shuffle_partitions, summary_table
 
@@ -41,7 +42,8 @@ def restore_files(
         *_FOLDERS,
         "explode(sequence(first_part, first_part + parts - 1)) AS part",
         "bigint(NULL) AS line_id",
-        "header_line AS line_text",
+        # A reader would skip a blank header and take the first line of data for it.
+        f"""if(header_line RLIKE r'{BLANK_PATTERN}', '""', header_line) AS line_text""",
     )
     body = balanced_join(lines, layout.drop("header_line"), ["file_id"]).selectExpr(
         *_FOLDERS, "first_part + pmod(hash(line_id), parts) AS part", "line_id", "line_text"

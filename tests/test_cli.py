@@ -1,10 +1,12 @@
 """The commands, run in the order in which a user would run them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from hearthscore import cli
+from hearthscore.queries.catalog import all_queries
 from hearthscore.queries.inputs import raw_files
 from hearthscore.sources.tables import table_path
 from tests.helpers import QUICK, assert_same_rows
@@ -49,6 +51,11 @@ def test_a_ready_made_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
     assert_same_rows(stored, [line.values() for line in printed])
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
+
+
 def test_a_file_of_json_lines_is_answered_in_batch_and_as_a_stream(spark, run, model_dir, tmp_path):
     body = {"V501": 1, "V701": "2", "V714": True, "V743A": 4, "D113": 1}
     bodies = enumerate([body, json.dumps(body), {}])
@@ -61,6 +68,18 @@ def test_a_file_of_json_lines_is_answered_in_batch_and_as_a_stream(spark, run, m
     assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "stream")))
 
 
+def test_evaluate_summarises_every_model_of_the_catalog(run, odd_dir, tmp_path):
+    catalog, predictions = (table_path(odd_dir, n) for n in ("past_models", "holdout_scores"))
+    lines = run("evaluate", catalog=catalog, predictions=predictions, reports=tmp_path)
+    assert sorted(line["model_id"] for line in lines) == list(range(1, 8))
+
+
+def test_retrain_keeps_the_saved_model_through_a_year_without_files(run, model_dir, tmp_path):
+    (tmp_path / "2024").mkdir()
+    lines = run("retrain", raw=tmp_path, models=model_dir, route="violencia")
+    assert lines == [{"survey_year": 2024, "carried_year": 1, "active_year": 1}]
+
+
 def test_status_tells_a_broken_model_from_a_missing_one(run, tmp_path):
     (tmp_path / "RIESGO_EMBARAZO").mkdir()
     assert [line["status"] for line in run("status", models=tmp_path)] == ["broken", "missing"]

@@ -7,7 +7,7 @@ import pytest
 from hearthscore.errors import AmbiguousColumnError, UnreadableInputError
 from hearthscore.functions.text import WHITE_SPACE
 from hearthscore.plans.etl import run_etl
-from hearthscore.plans.intake import pool_module, quarantine_bad_lines
+from hearthscore.plans.intake import pool_module, profile_raw_files, quarantine_bad_lines
 from hearthscore.runtime import summary_table
 from hearthscore.sources.delimited import read_cells, read_delimited
 from hearthscore.sources.line_archive import restore_files
@@ -82,6 +82,13 @@ def test_a_long_archived_file_is_restored_as_headed_parts(spark, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("raw/*/*/file_id=2/part-*")] == ["M\n"]
 
 
+def test_a_blank_archived_header_costs_no_line_of_data(spark, tmp_path):
+    catalog = summary_table(spark, [(1, 2020, "births", " ")], CATALOG)
+    lines = summary_table(spark, [(1, 1, "7;8"), (2, 1, "9")], LINES)
+    restore_files(catalog, lines, str(tmp_path / "raw"))
+    assert rows_of(profile_raw_files(spark, str(tmp_path / "raw"))) == [(1, 1, "", "int", 2, 2)]
+
+
 def test_etl_skips_incomplete_years_and_can_be_rerun(spark, tmp_path):
     renamed = {name.replace("violence", "DV"): text for name, text in YEAR.items()}
     write_files(tmp_path / "raw/2020", renamed)
