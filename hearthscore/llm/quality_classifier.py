@@ -1,11 +1,14 @@
 """A quality classifier on subword embeddings (Joulin et al., 2017).
 
-Words and their character n-grams are hashed into one table of learned vectors. A document is the
-mean of its vectors, and a softmax layer turns that into class probabilities. Tasks run stochastic
-gradient descent on pieces of the examples, and their models are averaged after each round.
+Words, their character n-grams and word n-grams are hashed into one table of learned vectors. A word
+n-gram that a text has used before hashes to a shared "repeat" entry, since a bag could not show
+repetition otherwise. A document is the mean of its vectors, and a softmax layer turns that into
+class probabilities. Tasks run stochastic gradient descent on pieces of the examples, and their
+models are averaged after each round.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.llm.arrays import bounds_of, factorize, mix, owners_of, ranges
-from hearthscore.llm.words import Texts, slices, split_words
+from hearthscore.llm.words import Texts, Words, slices, split_words
 from hearthscore.runtime import stage
 
 PIECE_BYTES = 4 << 20
@@ -36,10 +39,11 @@ class Training:
     max_examples: int = 10_000
     buckets: int = 1 << 17
     dimensions: int = 8
-    ngram_sizes: tuple[int, ...] = (2, 3, 4)
+    character_ngrams: tuple[int, ...] = (2, 3, 4)
+    word_ngrams: tuple[int, ...] = (2, 3)
     rounds: int = 2
     epochs: int = 2
-    learning_rate: float = 0.1
+    learning_rate: float = 0.3
     seed: int = 0
 
 
@@ -54,11 +58,9 @@ class QualityModel:
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """Return the probability of label 1 for each text."""
-        subwords = _Subwords(texts, self.settings)
         # The output layer is linear, so it can be applied before the vectors are averaged.
         margins = self.embeddings @ (self.output[1] - self.output[0])
-        sums = subwords.per_text(margins[subwords.features])
-        means = sums / subwords.per_text(None).clip(min=1)
+        means = _Features(texts, self.settings).means(margins)
         return _softmax(np.column_stack([np.zeros_like(means), means]) + self.bias)[:, 1]
 
     def learn(self, features: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
@@ -92,7 +94,8 @@ def train_quality_model(
         .limit(settings.max_examples)
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = stage(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "examples")
+    text = F.make_valid_utf8(F.max("text")).alias("text")
+    examples = stage(examples.groupBy("doc_id", "label").agg(text), "examples")
     size = F.sum(F.octet_length("text"))
     count, good, size = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), size).first()
 
@@ -118,48 +121,76 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         scorer = QualityModel(settings, parameters)
         return pa.array(np.concatenate([[], *map(scorer.probabilities, slices(texts))]))
 
-    return docs.withColumn("score", quality("text"))
+    return docs.withColumn("score", quality(F.make_valid_utf8("text")))
 
 
-class _Subwords:
-    """The hashed ``features`` of the different words in some texts, with the word of each."""
+class _Features:
+    """The hashed features of some texts. Subwords are worked out once per different word."""
 
     def __init__(self, texts: Texts, settings: Training):
         words = split_words(texts)
         firsts, self.tokens = factorize(words.hashes)
-        self.bounds, self.size = words.bounds, len(firsts)
-        # Spaces mark where each word begins and ends.
-        spelled = " ".join(["", *words.spell(firsts).to_pylist(), ""])
-        characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
-        word_at = np.cumsum(characters == ord(" ")) - 1
-        hashes, owners = [words.hashes[firsts]], [np.arange(self.size)]
-        grams = mix(characters)
-        for size in range(2, max(settings.ngram_sizes, default=0) + 1):
-            grams = mix(grams[:-1] + characters[size - 1 :])
-            if size in settings.ngram_sizes:
-                first = word_at[: len(grams)]
-                inside = first == word_at[size - 2 : size - 2 + len(grams)]
-                hashes.append(grams[inside])
-                owners.append(first[inside])
-        self.features = ((np.concatenate(hashes) >> 32) * settings.buckets >> 32).view(np.int64)
-        self.owners = np.concatenate(owners)
-
-    def per_text(self, values: np.ndarray | None) -> np.ndarray:
-        """Add up a value per feature, or 1, over all occurrences in each text."""
-        per_word = np.bincount(self.owners, values, self.size)
-        return np.bincount(owners_of(self.bounds), per_word[self.tokens], len(self.bounds) - 1)
+        self.bounds = words.bounds
+        subwords, self.word_of = _subwords(words, firsts, settings.character_ngrams)
+        phrases, self.text_of = _phrases(words, settings.word_ngrams)
+        self.subwords, self.phrases = (
+            ((hashes >> 32) * settings.buckets >> 32).astype(np.int32)
+            for hashes in (subwords, phrases)
+        )
+
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Average a value per bucket over all feature occurrences in each text."""
+        sums = self._per_text(values[self.subwords], values[self.phrases])
+        return sums / self._per_text(None, None).clip(min=1)
 
     def bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """List each text's different features with their shares of all its features."""
-        by_word = self.features[np.argsort(self.owners, kind="stable")].astype(np.int32)
-        sizes = np.bincount(self.owners, minlength=self.size)
+        subwords = self.subwords[np.argsort(self.word_of, kind="stable")]
+        phrases = self.phrases[np.argsort(self.text_of, kind="stable")]
+        cuts = np.cumsum(np.bincount(self.text_of, minlength=len(self.bounds) - 1))
+        sizes = np.bincount(self.word_of)
         starts, bags = bounds_of(sizes), []
-        for tokens in np.split(self.tokens, self.bounds[1:-1]):
-            found = by_word[ranges(starts[tokens], sizes[tokens])]
+        for tokens, own in zip(np.split(self.tokens, self.bounds[1:-1]), np.split(phrases, cuts)):
+            found = np.append(subwords[ranges(starts[tokens], sizes[tokens])], own)
             features, counts = np.unique(found, return_counts=True)
             bags.append((features, (counts / max(len(found), 1)).astype(np.float32)))
         return bags
 
+    def _per_text(self, subwords: np.ndarray | None, phrases: np.ndarray | None) -> np.ndarray:
+        texts, per_token = len(self.bounds) - 1, np.bincount(self.word_of, subwords)[self.tokens]
+        sums = np.bincount(owners_of(self.bounds), per_token, texts)
+        return sums + np.bincount(self.text_of, phrases, texts)
+
+
+def _subwords(words: Words, chosen: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Hash the chosen words and their character n-grams, and tell which word each belongs to."""
+    # Spaces mark where each word begins and ends.
+    spelled = " ".join(["", *words.spell(chosen).to_pylist(), ""])
+    characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
+    word_at = np.cumsum(characters == ord(" ")) - 1
+    found, grams = [(words.hashes[chosen], np.arange(len(chosen)))], mix(characters)
+    for size in range(2, max(sizes, default=0) + 1):
+        grams = mix(grams[:-1] + characters[size - 1 :])
+        if size in sizes:
+            first = word_at[: len(grams)]
+            inside = first == word_at[size - 2 : size - 2 + len(grams)]
+            found.append((grams[inside], first[inside]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _phrases(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Hash the word n-grams, all repeats of one size alike, and tell which text each belongs to."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for size in sizes:
+        counts = (words.counts - size + 1).clip(min=0)
+        hashes = words.window_hashes(ranges(words.bounds[:-1], counts), size)
+        texts = owners_of(bounds_of(counts))
+        new, _ = factorize(hashes + texts.view(np.uint64))
+        features = np.repeat(mix(np.array([size])), len(hashes))
+        features[new] = hashes[new]
+        found.append((features, texts))
+    return [np.concatenate(column) for column in zip(*found)]
+
 
 def _untrained(settings: Training, good: int, bad: int) -> QualityModel:
     size = _CLASSES + (_CLASSES + settings.buckets) * settings.dimensions
@@ -194,7 +225,7 @@ def _descend(model: QualityModel, examples: pa.Table, number: int) -> None:
     """Run one round's epochs, with a rate that falls linearly to 0 over all rounds."""
     settings, labels = model.settings, examples["label"].to_pylist()
     pieces = slices(examples["text"].combine_chunks())
-    bags = [bag for texts in pieces for bag in _Subwords(texts, settings).bags()]
+    bags = [bag for texts in pieces for bag in _Features(texts, settings).bags()]
     random = np.random.default_rng([settings.seed, number])
     epochs = max(settings.epochs, math.ceil(MIN_STEPS / len(bags)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])

@@ -1,5 +1,7 @@
 """The ready-made corpus queries and the pipeline on the sample tables."""
 
+from itertools import cycle
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,8 +46,10 @@ def test_each_stage_removes_what_it_is_there_for(spark, small_dir):
     first, second, third, fourth = (" ".join(row.text.split()[:300]) for row in good.take(4))
     item = read_table(spark, small_dir, "benchmark").first().text
     lines = first.replace(". ", ".\n")
-    # Planted for the test: junk, a copy, a near copy and a benchmark item, in the stages' order.
-    planted = [third.replace(" ", "### "), lines, second + " the end", f"{fourth} {item}"]
+    # Planted for the test, in the stages' order: junk of a kind that the labels show, a copy, a
+    # near copy and a benchmark item.
+    junk = " ".join(word + 3 * symbol for word, symbol in zip(third.split(), cycle("#$%&*")))
+    planted = [junk, lines, second + " the end", f"{fourth} {item}"]
     rows = [(n, text, None, "web", 0) for n, text in enumerate([lines, second, third, *planted])]
     rows += [(None, text, None, None, None) for text in ODD_TEXTS] + [rows[2]]
     docs = with_clashes(spark.createDataFrame(rows, sample.schema))
