@@ -17,6 +17,10 @@ class AmbiguousColumnError(HearthscoreError):
     """A wanted column occurs more than once among the modules being joined."""
 
 
+class NoWinnerError(HearthscoreError):
+    """Training gave no model, but the job cannot go on without one."""
+
+
 class ModelUnavailableError(HearthscoreError):
     """A model folder cannot be used. ``status`` is ``"missing"`` or ``"broken"``."""
 

@@ -11,18 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import stack
-from hearthscore.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
+from hearthscore.runtime import fits_broadcast, shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
 PROBE_FRACTION = 0.01
 # Beyond the largest thousand, a key has under 0.1% of the rows and joins without a salt.
 MAX_HOT_KEYS = 1_000
 SALTS_PER_TASK = 4
-# A right side this small cannot multiply a row enough to hold up a task.
-UNPROBED_BYTES = 1 << 20
+# The most that a broadcast side may take once it is decompressed, and a row's fixed part of that.
+MAX_BROADCAST_BYTES = 128 << 20
+_ROW_BYTES, _FIELD_BYTES = 48, 8
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -34,16 +36,23 @@ class HotKeys:
     """Key values to split, each listed under the one side whose rows are dealt out.
 
     For a left join, a key may be listed under ``right`` only if the right side has it.
+    ``broadcast`` says that the right side was measured and needs no split at all.
     """
 
     left: Sequence[Sequence] = ()
     right: Sequence[Sequence] = ()
     salts: int = 1
+    broadcast: bool = False
 
     def also_left(self, keys: Sequence[Sequence], salts: int) -> "HotKeys":
         """Add keys that are known to be hot on the left, unless they are split already."""
         new = [key for key in dict.fromkeys(keys) if key not in (*self.left, *self.right)]
-        return HotKeys([*self.left, *new], self.right, max(self.salts, salts))
+        return HotKeys([*self.left, *new], self.right, max(self.salts, salts)) if new else self
+
+    def missing_from(self, other: "HotKeys") -> set[tuple]:
+        """Return the keys that ``other`` doesn't split on the same side."""
+        sides = ((self.left, other.left), (self.right, other.right))
+        return {key for own, its in sides for key in set(map(tuple, own)) - set(map(tuple, its))}
 
 
 def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -73,13 +82,33 @@ def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKe
     )
 
 
+def can_broadcast(side: DataFrame, on: Sequence[str]) -> bool:
+    """Tell whether a side that looks small is small when decompressed, and has no hot key."""
+    if not fits_broadcast(side):
+        return False
+    lengths = (
+        F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
+        for field in side.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = sum(lengths, F.lit(_ROW_BYTES + _FIELD_BYTES * len(side.columns)))
+    # Every row is measured. Those outside the probe of the keys form one group without a key.
+    is_probed = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in on))
+    key = F.when(is_probed & (F.rand(0) < PROBE_FRACTION), F.xxhash64(*on))
+    size, largest = (
+        side.select(key.alias("key"), row_bytes.alias("bytes"))
+        .coalesce(1)
+        .groupBy("key")
+        .agg(F.sum("bytes").alias("bytes"), F.count("key").alias("probed"))
+        .agg(F.sum("bytes"), F.max("probed"))
+        .first()
+    )
+    return not size or (size <= MAX_BROADCAST_BYTES and largest < HOT_KEY_ROWS * PROBE_FRACTION)
+
+
 def keys_to_split(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
-    """Find the hot keys that matter: none, if an even ``right`` can simply be broadcast."""
-    if fits_broadcast(right):
-        tiny = estimated_bytes(right) <= UNPROBED_BYTES
-        if tiny or not find_hot_keys(left.where("false"), right, on).right:
-            return HotKeys()
-    return find_hot_keys(left, right, on)
+    """Find the hot keys that matter: none, if ``right`` can simply be broadcast."""
+    return HotKeys(broadcast=True) if can_broadcast(right, on) else find_hot_keys(left, right, on)
 
 
 def balanced_join(
@@ -96,12 +125,13 @@ def balanced_join(
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type: {how}")
-    if hot is None:
-        only_looked_up = how in _FILTERING_JOINS and fits_broadcast(right)
-        hot = HotKeys() if only_looked_up else keys_to_split(left, right, on)
+    hot = hot or keys_to_split(left, right, on)
+    if hot.broadcast:
+        return left.join(F.broadcast(right), list(on), how)
     hot_right = () if how in _FILTERING_JOINS else hot.right
     if not hot.left and not hot_right:
-        return left.join(F.broadcast(right) if fits_broadcast(right) else right, list(on), how)
+        # The hint keeps Spark from broadcasting a side that is small only when compressed.
+        return left.join(right.hint("merge") if fits_broadcast(right) else right, list(on), how)
 
     key_type = _common_key_type(left, right, on)
     right = right.dropna(subset=list(on)).withColumn(_MATCHED, F.lit(True))

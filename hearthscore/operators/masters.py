@@ -1,7 +1,7 @@
 """Linking modules into a study's labelled master table."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -30,9 +30,14 @@ def build_master(
     no module has are left out, and ``carry`` names further columns to keep. When a module is a
     stream, ``hot_keys`` must give the keys to split for each link by name.
     """
-    parts = _join_inputs(study, modules, carry)
-    if hot_keys is None:
-        hot_keys = _probe_links(study, parts)
+    parts = join_inputs(study, modules, carry)
+    return link_parts(study, parts, hot_keys or _probe_links(study, parts, keys_to_split), carry)
+
+
+def link_parts(
+    study: Study, parts: Modules, hot_keys: Mapping[str, HotKeys], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Join and label modules that :func:`join_inputs` has prepared."""
     linked = _flagged(study, study.base, use_idle_cores(parts[study.base]))
     for link in study.links:
         module = _flagged(study, link.module, parts[link.module])
@@ -42,15 +47,9 @@ def build_master(
     return select_existing(labelled, [*study.columns, *carry]).fillna(0)
 
 
-def master_hot_keys(
-    study: Study, modules: Modules, always_shuffled: bool = False
-) -> dict[str, HotKeys]:
-    """Find the keys that each of a study's links has to split.
-
-    A link to a module that can be broadcast has none, unless it is ``always_shuffled``, as between
-    two streams.
-    """
-    return _probe_links(study, _join_inputs(study, modules), always_shuffled)
+def master_hot_keys(study: Study, modules: Modules) -> dict[str, HotKeys]:
+    """Find the keys that each link has to split if no side is broadcast, as between two streams."""
+    return _probe_links(study, join_inputs(study, modules), find_hot_keys)
 
 
 def used_columns(study: Study, columns: Sequence[str], carry: Sequence[str] = ()) -> list[str]:
@@ -91,7 +90,8 @@ def check_unambiguous(
             )
 
 
-def _join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+def join_inputs(study: Study, modules: Modules, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Check a study's modules, clean their keys and keep only the columns that it uses."""
     named = {name: standard_names(modules[name]) for name in study.modules if name in modules}
     headers = {name: module.columns for name, module in named.items()}
     check_complete(study, headers)
@@ -120,8 +120,8 @@ def _flag(module: str) -> str:
     return f"_flagged_by_{module}"
 
 
-def _probe_links(study: Study, parts: Modules, always_shuffled: bool = False) -> dict[str, HotKeys]:
-    base, probe = parts[study.base], find_hot_keys if always_shuffled else keys_to_split
+def _probe_links(study: Study, parts: Modules, probe: Callable[..., HotKeys]) -> dict[str, HotKeys]:
+    base = parts[study.base]
     probes = [partial(probe, base, parts[link.module], link.on) for link in study.links]
     found = dict(zip(study.links, run_together(base.sparkSession, probes)))
     # A key that is hot in a linked module multiplies its base rows, and so is hot in later links.

@@ -1,26 +1,33 @@
 """Merging late and corrected deliveries into stored tables.
 
-Both merges are idempotent and publish their result as a whole, so after a stop they are simply run
-again.
+Both merges scan what is stored, but shuffle and write only the rows of the keys that a delivery
+touches. They are idempotent and take effect as a whole, so after a stop they are simply run again.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import clean_module, stack
-from hearthscore.operators.joins import balanced_join, keys_to_split
-from hearthscore.operators.masters import build_master, master_hot_keys, used_columns
-from hearthscore.runtime import fits_broadcast, stage
+from hearthscore.operators.joins import balanced_join
+from hearthscore.operators.key_filter import KeyFilter
+from hearthscore.operators.masters import build_master, used_columns
+from hearthscore.runtime import run_together, stage
 from hearthscore.sources.versioned import VersionedTable
 from hearthscore.studies import CASE_ID, Study
 
 LOADED_AT = "LOADED_AT"
 REFRESHED = "REFRESHED"
 
+# Stored master rows are replaced by woman or, lacking one, by delivery time. Cleaned keys hold no
+# space, so the two can't be confused.
+_UNIT = "_UNIT"
+_UNIT_SQL = f"coalesce({CASE_ID}, concat(' ', {LOADED_AT})) AS {_UNIT}"
+
 
 def loaded_before(moment: datetime) -> Column:
     """Select the rows delivered before ``moment``, with no shift for the session's time zone."""
@@ -34,18 +41,12 @@ def upsert_latest(table: VersionedTable, delivery: DataFrame, keys: Sequence[str
     total, so the result doesn't depend on how rows are cut into deliveries. Null keys are left out.
     """
     rows = clean_module(delivery).dropna(subset=list(keys))
-    touched = rows.select(*keys)
     if not table.current():
-        merged = _latest(rows, keys)
-    elif fits_broadcast(touched):
-        # A small delivery lets the rows of all other keys pass without a shuffle.
-        stored = table.read()
-        kept = balanced_join(stored, touched, keys, "left_anti")
-        known = balanced_join(stored, touched, keys, "left_semi")
-        merged = stack([kept, _latest(stack([known, rows]), keys)])
-    else:
-        merged = _latest(stack([table.read(), rows]), keys)
-    table.publish(merged, "upsert")
+        table.publish(_latest(rows, keys), "upsert")
+        return
+    # The few other keys that pass the filter are written again as they were.
+    known = table.read_keys(KeyFilter.of(rows, keys))
+    table.patch(_latest(stack([known, rows]), keys), keys, "upsert")
 
 
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +58,13 @@ def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def store_master(table: VersionedTable, study: Study, modules: Mapping[str, DataFrame]) -> None:
     """Build a study's master in full and store it, ready for :func:`refresh_master`."""
-    table.publish(build_master(study, modules).withColumn(REFRESHED, F.lit(False)))
+    base = clean_module(modules[study.base]).selectExpr("*", _UNIT_SQL)
+    table.publish(build_master(study, {**modules, study.base: base}, [_UNIT]))
+
+
+def read_stored_master(table: VersionedTable) -> DataFrame:
+    """Read a stored master, with ``refreshed`` true for the rows of the latest refresh."""
+    return table.read(patched_as=REFRESHED).drop(_UNIT)
 
 
 def refresh_master(
@@ -66,29 +73,23 @@ def refresh_master(
     """Bring a stored master up to date with the rows of ``modules`` delivered from ``since`` on.
 
     ``modules`` hold everything delivered so far. Only women with a new row in some module are
-    joined again, and ``refreshed`` marks their rows. A null key stands for no woman, so those rows
-    are taken straight from the base module and marked by their own delivery time.
+    joined again. A null key stands for no woman, so those rows of the base module are added as
+    they come.
     """
     cleaned = {name: clean_module(modules[name]) for name in study.modules}
-    narrow = {n: m.select(*used_columns(study, m.columns), LOADED_AT) for n, m in cleaned.items()}
     late, by_woman = ~loaded_before(since), [CASE_ID]
-    delivered = stack(module.select(CASE_ID, LOADED_AT) for module in narrow.values())
-    touched = stage(delivered.where(late).select(CASE_ID).dropna().distinct(), "touched-keys")
-    hot = keys_to_split(delivered, touched, by_woman)
-
-    def of_touched(module: DataFrame) -> DataFrame:
-        return balanced_join(module, touched, by_woman, "left_semi", hot)
-
-    base = narrow[study.base]
-    # The links find the right rows anyway, so filtering first pays only if it takes no shuffle.
-    linked = {n: of_touched(m) for n, m in narrow.items()} if fits_broadcast(touched) else narrow
-    affected = stack(
-        [
-            of_touched(base).withColumn(REFRESHED, F.lit(True)),
-            base.where(f"{CASE_ID} IS NULL").withColumn(REFRESHED, late),
-        ]
-    )
-    inputs = {**linked, study.base: affected}
-    rebuilt = build_master(study, inputs, [REFRESHED], master_hot_keys(study, modules))
-    kept = balanced_join(table.read().dropna(subset=CASE_ID), touched, by_woman, "left_anti", hot)
-    table.publish(stack([kept.withColumn(REFRESHED, F.lit(False)), rebuilt]), "refresh")
+    delivered = stack(module.where(late).select(CASE_ID) for module in cleaned.values())
+    touched = stage(delivered.dropna().distinct(), "touched-keys")
+    wanted = KeyFilter.of(touched, by_woman)
+
+    def affected(name: str) -> DataFrame:
+        module = cleaned[name].select(*used_columns(study, cleaned[name].columns), LOADED_AT)
+        rows = wanted.narrow(module.dropna(subset=CASE_ID))
+        if name == study.base:
+            keyless = module.where(late & F.col(CASE_ID).isNull())
+            rows = stack([balanced_join(rows, touched, by_woman, "left_semi"), keyless])
+            rows = rows.selectExpr("*", _UNIT_SQL)
+        return stage(rows, name)
+
+    parts = run_together(table.spark, [partial(affected, name) for name in cleaned])
+    table.patch(build_master(study, dict(zip(cleaned, parts)), [_UNIT]), [_UNIT], "refresh")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from hearthscore.operators.columns import clean_module, lower_case_names
 from hearthscore.operators.exploration import family_counts
 from hearthscore.operators.joins import balanced_join
-from hearthscore.plans.deliveries import loaded_before, refresh_master, store_master, upsert_latest
+from hearthscore.plans.deliveries import (
+    loaded_before,
+    read_stored_master,
+    refresh_master,
+    store_master,
+    upsert_latest,
+)
 from hearthscore.plans.etl import export_master
 from hearthscore.queries import sql_parts as sql
 from hearthscore.queries.inputs import master_of
@@ -93,7 +99,7 @@ def master_pregnancy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, scratch_folder(spark, "master"))
     store_master(table, PREGNANCY, early)
     refresh_master(table, PREGNANCY, modules, LATE_DELIVERY)
-    return lower_case_names(table.read())
+    return lower_case_names(read_stored_master(table))
 
 
 MASTER_PREGNANCY_REFRESH_SQL = f"""

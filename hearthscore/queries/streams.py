@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscore.errors import NoWinnerError
 from hearthscore.operators.columns import lower_case_names
 from hearthscore.operators.examples import Examples
 from hearthscore.operators.masters import build_master
@@ -46,7 +47,8 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer violence requests across a stop in which the model is replaced.
 
-    Version 1 has learnt from the first delivery of the modules, and version 2 from both.
+    Version 1 has learnt from the first delivery of the modules, and version 2 from both. If either
+    has no winner, ``NoWinnerError`` is raised before any request is answered.
     """
     modules = read_tables(spark, data_dir, VIOLENCE.modules)
     first = {name: module.where(loaded_before(LATE_DELIVERY)) for name, module in modules.items()}
@@ -55,6 +57,9 @@ def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
         return Comparison.on_holdout(Examples.split(build_master(VIOLENCE, known), VIOLENCE))
 
     comparisons = run_together(spark, [partial(compare, known) for known in (first, modules)])
+    for version, comparison in enumerate(comparisons, start=1):
+        if not comparison.winner:
+            raise NoWinnerError(f"No candidate won version {version}; it needs rows of both classes")
     requests = on_routes(read_table(spark, data_dir, "score_requests"), [VIOLENCE])
     early = F.expr(f"(sent_at < TIMESTAMP_NTZ '{MODEL_SWAP}') IS TRUE")
     inbox, models = scratch_folder(spark, "requests"), scratch_folder(spark, "models")
@@ -73,7 +78,7 @@ def stream_master_pregnancy(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = read_tables(spark, data_dir, PREGNANCY.modules)
     births = Feed(table_path(data_dir, "births"), loaded.pop("births").schema)
     start_labelling(spark, PREGNANCY, births, loaded, output, progress).awaitTermination()
-    return lower_case_names(spark.read.parquet(output))
+    return lower_case_names(spark.read.parquet(output).drop("batch"))
 
 
 STREAM_MASTER_PREGNANCY_SQL = MASTER_PREGNANCY_SQL

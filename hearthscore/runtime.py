@@ -81,21 +81,23 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Tell whether ``frame`` is a table within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Tell whether ``frame`` is estimated to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Files are judged by their compressed size, so this alone does not make a broadcast safe.
+    """
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return not frame.isStreaming and estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_idle_cores(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def use_idle_cores(frame: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to be split, ahead of costly work on each row.
 
-    Input that fills the cluster by itself is returned without a shuffle. So is a stream, unless
-    ``sized_like`` gives a table of the size that its batches will have.
+    Input that fills the cluster by itself is returned without a shuffle. So is a stream, whose
+    batches may have any size.
     """
-    sized_like = frame if sized_like is None else sized_like
-    if sized_like.isStreaming:
+    if frame.isStreaming:
         return frame
-    size = estimated_bytes(sized_like)
+    size = estimated_bytes(frame)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_USEFUL_TASK_BYTES)
     splits = 1 + size // SMALLEST_SCAN_SPLIT_BYTES

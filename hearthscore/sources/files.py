@@ -45,6 +45,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "[!._]*") -> li
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"Could not create {path}")
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a small JSON file, which appears whole or not at all."""
     system, draft = _locate(spark, f"{path}.draft")
@@ -53,8 +60,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.write(json.dumps(note).encode())
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"Could not create {path}")
+    rename(spark, f"{path}.draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> dict | None:

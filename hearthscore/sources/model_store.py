@@ -1,6 +1,7 @@
 """Model folders: a Spark ML pipeline of feature list and classifier, plus a note on its origin."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,14 +12,13 @@ from pyspark.sql import SparkSession
 
 from hearthscore.errors import ModelUnavailableError
 from hearthscore.runtime import run_together
-from hearthscore.sources.files import exists, read_note, write_note
+from hearthscore.sources.files import exists
+from hearthscore.sources.journal import Journal
 from hearthscore.sources.layout import study_folder
 from hearthscore.studies import Study
 
 log = logging.getLogger(__name__)
 
-_CARD = "card.json"
-
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -39,23 +39,26 @@ def save_model(
     auc: float | None = None,
     version: int | None = None,
 ) -> None:
-    """Replace whatever ``folder`` holds with ``model``."""
-    model.write().session(spark).overwrite().save(folder)
-    write_note(spark, f"{folder}/{_CARD}", {"candidate": candidate, "auc": auc, "version": version})
+    """Make ``model`` the one that ``folder`` serves. The old one serves until the new is whole."""
+    name = f"model-{uuid.uuid4().hex}"
+    model.write().session(spark).save(f"{folder}/{name}")
+    card = {"candidate": candidate, "auc": auc, "version": version}
+    Journal(spark, folder).append({"model": name, "card": card})
 
 
 def load_model(spark: SparkSession, folder: str) -> SavedModel:
     """Load a model from its folder alone, or raise :class:`ModelUnavailableError`.
 
-    Any saved pipeline that starts with a ``VectorAssembler`` will do; the note is optional.
+    The folder may also be any pipeline saved by Spark ML that starts with a ``VectorAssembler``.
     """
     if not exists(spark, folder):
         raise ModelUnavailableError(folder, "missing")
     try:
-        model = PipelineModel.read().session(spark).load(folder)
+        note = Journal(spark, folder).latest() or {"model": "", "card": {}}
+        model = PipelineModel.read().session(spark).load(f"{folder}/{note['model']}")
         if not isinstance(model.stages[0], VectorAssembler):
             raise TypeError("The first stage does not list the features")
-        return SavedModel("loaded", model, **read_note(spark, f"{folder}/{_CARD}") or {})
+        return SavedModel("loaded", model, **note["card"])
     except Exception as error:
         raise ModelUnavailableError(folder, "broken") from error
 

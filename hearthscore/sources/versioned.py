@@ -1,29 +1,41 @@
-"""A stored table that readers always see whole, also while it is being replaced."""
+"""A stored table that readers always see whole, and that a delivery changes at its own cost."""
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthscore.errors import UnreadableInputError
-from hearthscore.sources.files import MARK_SUCCESS, is_finished, list_folder
+from hearthscore.operators.columns import stack
+from hearthscore.operators.joins import balanced_join
+from hearthscore.operators.key_filter import KeyFilter
+from hearthscore.sources.journal import Journal
+
+MAX_PATCHES = 8
+
+_LAYER = "_layer"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``tag`` says which delivery or batch led to it."""
+    """One state of a table. ``tag`` says which delivery or batch led to it.
+
+    ``layers`` names a base folder and its patches. A patch replaces all earlier rows whose ``keys``
+    occur in it.
+    """
 
-    number: int
     tag: str
-    path: str
+    layers: Sequence[str]
+    keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered Parquet folders, of which the highest finished one is the table.
+    """Parquet folders that never change, and a journal that says which of them form the table.
 
-    A new state is written beside the old one, so it can be computed from it, and a stop at any
-    moment leaves one of the two readable. One writer at a time is assumed. Nothing is deleted:
-    folders below the current number can go whenever their readers are done.
+    Nothing is deleted: folders outside the current version can go when their readers are done.
     """
 
     spark: SparkSession
@@ -31,24 +43,67 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """Return the latest finished version, if there is one."""
-        finished = (v for v in reversed(self._versions()) if is_finished(self.spark, v.path))
-        return next(finished, None)
+        note = Journal(self.spark, self.folder).latest()
+        return note and Version(**note)
 
-    def read(self) -> DataFrame:
-        """Read the current state."""
-        version = self.current()
-        if version is None:
-            raise UnreadableInputError(f"Nothing has been stored in {self.folder} yet")
-        return self.spark.read.parquet(version.path)
+    def read(self, patched_as: str | None = None) -> DataFrame:
+        """Read the current state. A column named ``patched_as`` marks the latest patch's rows."""
+        version = self._required()
+        rows = self._resolve(version)
+        if patched_as:
+            rows = rows.withColumn(patched_as, F.col(_LAYER) == max(len(version.layers) - 1, 1))
+        return rows.drop(_LAYER)
+
+    def read_keys(self, wanted: KeyFilter) -> DataFrame:
+        """Read the current rows that pass a filter on the keys, shuffling no others."""
+        return self._resolve(self._required(), wanted).drop(_LAYER)
 
     def publish(self, rows: DataFrame, tag: str = "full") -> None:
         """Make ``rows`` the table's new state."""
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        rows.write.options(**MARK_SUCCESS).parquet(f"{self.folder}/v{number:010d}-{tag}")
-
-    def _versions(self) -> list[Version]:
-        versions = []
-        for entry in list_folder(self.spark, self.folder, "v[0-9]*-*"):
-            number, _, tag = entry.name.removeprefix("v").partition("-")
-            versions.append(Version(int(number), tag, entry.path))
-        return versions
+        self._commit(Version(tag, [self._write(rows)]))
+
+    def patch(self, rows: DataFrame, keys: Sequence[str], tag: str) -> None:
+        """Replace the stored rows of the keys in ``rows``, writing only those.
+
+        Keys must not be null, and all patches must use the same key columns.
+        """
+        version = self._required()
+        if version.keys and list(version.keys) != list(keys):
+            raise ValueError(f"{self.folder} is keyed by {version.keys}, not by {keys}")
+        layers = self._compact(version) if len(version.layers) > MAX_PATCHES else version.layers
+        self._commit(Version(tag, [*layers, self._write(rows)], keys))
+
+    def _compact(self, version: Version) -> list[str]:
+        """Merge the patches with each other, and with the base once they are half its size."""
+        base, *patches = version.layers
+        kept = [base] if 2 * self._load(*patches).count() < self._load(base).count() else []
+        merged = self._resolve(replace(version, layers=version.layers[len(kept) :]))
+        return [*kept, self._write(merged.drop(_LAYER))]
+
+    def _resolve(self, version: Version, wanted: KeyFilter | None = None) -> DataFrame:
+        layers = [
+            (wanted.narrow(rows) if wanted else rows).withColumn(_LAYER, F.lit(number))
+            for number, rows in enumerate(map(self._load, version.layers))
+        ]
+        if len(layers) == 1:
+            return layers[0]
+        earlier = F.explode(F.sequence(F.lit(0), F.max(_LAYER) - 1)).alias(_LAYER)
+        replaced = stack(layers[1:]).groupBy(*version.keys).agg(earlier)
+        kept = balanced_join(stack(layers[:-1]), replaced, [*version.keys, _LAYER], "left_anti")
+        return stack([layers[-1], kept])
+
+    def _required(self) -> Version:
+        if version := self.current():
+            return version
+        raise UnreadableInputError(f"Nothing has been stored in {self.folder} yet")
+
+    def _load(self, *names: str) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in names))
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{name}")
+        return name
+
+    def _commit(self, version: Version) -> None:
+        Journal(self.spark, self.folder).append(asdict(version))

@@ -1,16 +1,23 @@
 """Labelling rows while modules are still being delivered."""
 
+import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthscore.operators.joins import HotKeys
-from hearthscore.operators.masters import build_master, master_hot_keys
-from hearthscore.sources.files import read_note, write_note
+from hearthscore.operators.joins import HotKeys, can_broadcast, keys_to_split
+from hearthscore.operators.key_filter import KeyFilter
+from hearthscore.operators.masters import build_master, join_inputs, link_parts, master_hot_keys
+from hearthscore.runtime import run_together, stage
+from hearthscore.sources.files import exists, read_note, rename, write_note
 from hearthscore.streaming.runner import Feed, append_to, start, state_on_disk
-from hearthscore.studies import Study
+from hearthscore.studies import CASE_ID, Study
+
+log = logging.getLogger(__name__)
 
 
 def start_labelling(
@@ -24,11 +31,34 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append master rows as the study's base module arrives, against modules already loaded.
 
-    The stream keeps no state, so no row is too late and hot keys are found anew at each start.
+    The stream keeps no state, so no row is too late. A module that is too large to broadcast is
+    cleaned and stored once. Each batch then shuffles only the part that its own keys may match, and
+    finds its own hot keys. A batch appears whole and once, as ``output_dir/batch=<number>``, so the
+    folder belongs to its checkpoint: start both afresh or neither.
     """
-    hot_keys = master_hot_keys(study, {**loaded, study.base: base.so_far(spark)})
-    master = build_master(study, {**loaded, study.base: base.stream(spark)}, hot_keys=hot_keys)
-    return start(append_to(master, output_dir), checkpoint_dir, every)
+    parts = join_inputs(study, {**loaded, study.base: base.stream(spark)})
+    arriving = parts.pop(study.base)
+    checks = [partial(can_broadcast, parts[link.module], link.on) for link in study.links]
+    large = [link for link, small in zip(study.links, run_together(spark, checks)) if not small]
+    parts |= {link.module: stage(parts[link.module], link.module) for link in large}
+
+    def label_batch(rows: DataFrame, batch_id: int) -> None:
+        folder = f"{output_dir}/batch={batch_id}"
+        if exists(spark, folder):
+            return
+        inputs = {**parts, study.base: rows}
+        hot_keys = {link.name: HotKeys(broadcast=True) for link in study.links}
+        wanted = KeyFilter.of(rows, [CASE_ID]) if large else None
+        for link in large:
+            inputs[link.module] = stage(wanted.narrow(parts[link.module]), link.module)
+            hot_keys[link.name] = keys_to_split(rows, inputs[link.module], link.on)
+        draft = f"{output_dir}/_draft-{uuid.uuid4().hex}"
+        link_parts(study, inputs, hot_keys).write.parquet(draft)
+        rename(spark, draft, folder)
+
+    if exists(spark, f"{output_dir}/batch=0") and not exists(spark, f"{checkpoint_dir}/offsets"):
+        raise ValueError(f"{output_dir} was written under another checkpoint than {checkpoint_dir}")
+    return start(arriving.writeStream.foreachBatch(label_batch), checkpoint_dir, every)
 
 
 def start_linking(
@@ -46,19 +76,26 @@ def start_linking(
     watermark: state lives on disk and grows until the fieldwork ends. Only inner links can work
     this way, since a stream cannot know that a match will never come.
 
-    Stored rows keep their salt, so the hot keys are fixed at the first start. They are measured on
-    the files present then, unless ``hot_keys`` declares them, as for a known placeholder.
+    Stored rows keep their salt, so the keys to split are fixed at the first start: the study's
+    placeholders, and those that are hot in the files present then or that ``hot_keys`` declares.
+    Every restart probes again and warns of new hot keys. To split those too, rebuild the state by
+    starting with a new checkpoint and output folder, which replays all files.
     """
     if any(link.how != "inner" for link in study.links):
         raise ValueError(f"{study.name} keeps unmatched rows, so only its base module can stream")
-    pinned = f"{checkpoint_dir}/hot_keys.json"
-    if (note := read_note(spark, pinned)) is None:
-        if hot_keys is None:
-            present = {name: feed.so_far(spark) for name, feed in feeds.items()}
-            hot_keys = master_hot_keys(study, present, always_shuffled=True)
-        note = {link: asdict(hot) for link, hot in hot_keys.items()}
-        write_note(spark, pinned, note)
+    measured = master_hot_keys(study, {name: feed.so_far(spark) for name, feed in feeds.items()})
+    path = f"{checkpoint_dir}/hot_keys.json"
+    if not exists(spark, path):
+        chosen = {**measured, **(hot_keys or {})}
+        for link in study.links:
+            placeholders = list(zip(study.placeholder_keys)) if link.on == (CASE_ID,) else []
+            chosen[link.name] = chosen[link.name].also_left(placeholders, measured[link.name].salts)
+        write_note(spark, path, {link: asdict(hot) for link, hot in chosen.items()})
+    pinned = {link: HotKeys(**hot) for link, hot in read_note(spark, path).items()}
+    for link, hot in measured.items():
+        if new := hot.missing_from(pinned[link]):
+            log.warning("%s has %d hot keys that need a state rebuild to be split", link, len(new))
     streams = {name: feed.stream(spark) for name, feed in feeds.items()}
-    master = build_master(study, streams, hot_keys={k: HotKeys(**hot) for k, hot in note.items()})
+    master = build_master(study, streams, hot_keys=pinned)
     with state_on_disk(spark):
         return start(append_to(master, output_dir), checkpoint_dir, every)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hearthscore.runtime import use_idle_cores
 from hearthscore.sources.files import is_file
 
 # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
@@ -48,10 +47,6 @@ class Feed:
         as_glob = re.sub(r"[^/]+$", r"{\g<0>}", self.path)
         return reader.load(as_glob if is_file(spark, self.path) else self.path, self.file_format)
 
-    def spread_stream(self, spark: SparkSession) -> DataFrame:
-        """Read as :meth:`stream` does, dealing the rows over all cores if the feed is small."""
-        return use_idle_cores(self.stream(spark), sized_like=self.so_far(spark))
-
     def so_far(self, spark: SparkSession) -> DataFrame:
         """Read the files that are there now."""
         return spark.read.load(self.path, self.file_format, self.schema)

@@ -28,7 +28,7 @@ def start_scoring(
     again with the same checkpoint; ``model_version`` tells the answers apart. With ``only``, the
     stream serves those studies' routes and leaves all other requests to another stream.
     """
-    requests = Feed(request_dir, REQUEST_SCHEMA, max_files, file_format).spread_stream(spark)
+    requests = Feed(request_dir, REQUEST_SCHEMA, max_files, file_format).stream(spark)
     if only:
         requests = on_routes(requests, only)
     answers = score_all(requests, model_dir, only or STUDIES)

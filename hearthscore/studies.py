@@ -23,6 +23,17 @@ MODULE_KEYS = {
     "violence": (CASE_ID,),
 }
 
+# The names under which the survey publishes each module's file, without year and extension.
+MODULE_FILES = {
+    "REC41": "births",
+    "REC94": "birth_extra",
+    "RE516171": "respondents",
+    "REC84DV": "violence",
+}
+
+# The cleaned keys that are entered for an unidentified woman: a blank, and all zeros.
+PLACEHOLDER_KEYS = ("", "00000000000")
+
 
 @dataclass(frozen=True)
 class Link:
@@ -40,7 +51,8 @@ class Study:
 
     The master table has ``keys``, ``label`` and ``features`` in that order. The label is 1 if any
     of ``rules`` holds. Scoring requests arrive on ``route`` with ``request_fields``, and the class
-    is returned to the caller under the name ``answer``.
+    is returned to the caller under the name ``answer``. ``placeholder_keys`` may flood the base
+    module at any time, so streams split them from the start.
     """
 
     name: str
@@ -53,6 +65,7 @@ class Study:
     route: str
     request_fields: tuple[str, ...]
     answer: str
+    placeholder_keys: tuple[str, ...] = PLACEHOLDER_KEYS
 
     @property
     def modules(self) -> tuple[str, ...]:

@@ -1,15 +1,20 @@
 """Comparisons and brute-force measures used by several tests."""
 
+import json
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscore.functions.text import WHITE_SPACE
@@ -47,6 +52,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_files(folder: Path, files: dict[str, str]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+
+
 def finish_all(jobs: Mapping[str, Callable]) -> dict[str, Future]:
     """Run small Spark jobs side by side. A failure surfaces in the test that reads its result."""
     with ThreadPoolExecutor(4) as pool:
@@ -57,6 +68,35 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Count from an event log the block's stages, and the rows they read, shuffle and write."""
+    jvm, context, work = spark._jvm, spark._jsc.sc(), SimpleNamespace()
+    settings = jvm.SparkConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(f"file://{folder}"), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
+    tasks = [event for event in events if "Task Metrics" in event]
+    per_stage = Counter(task["Stage ID"] for task in tasks)
+    work.stages, work.most_tasks = len(per_stage), max(per_stage.values())
+    metrics = [task["Task Metrics"] for task in tasks]
+    work.read = sum(m["Input Metrics"]["Records Read"] for m in metrics)
+    work.shuffled = sum(m["Shuffle Write Metrics"]["Shuffle Records Written"] for m in metrics)
+    work.written = sum(m["Output Metrics"]["Records Written"] for m in metrics)
+
+
 def largest_task_share(frame: DataFrame) -> float:
     """Return the share of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]

@@ -1,7 +1,5 @@
 """Raw files, the ETL job and the CSV hand-off. The file contents here are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 
 from hearthscore.errors import AmbiguousColumnError, UnreadableInputError
@@ -13,7 +11,7 @@ from hearthscore.sources.delimited import read_cells, read_delimited
 from hearthscore.sources.line_archive import restore_files
 from hearthscore.sources.master_csv import read_master, read_study_master, write_master
 from hearthscore.studies import PREGNANCY, VIOLENCE
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_files
 
 CATALOG = "file_id bigint, survey_year int, module_name string, header_line string"
 LINES = "line_id bigint, file_id bigint, line_text string"
@@ -25,12 +23,6 @@ YEAR = {
 }
 
 
-def write_files(folder: Path, files: dict[str, str]) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, text in files.items():
-        (folder / name).write_bytes(text.encode())
-
-
 def test_types_are_inferred_from_every_cell(spark, tmp_path):
     text = '\ufeff caseid ;a;b;c;d;e\r\n007;1;1;1;1;\r\n\r\n'
     text += '008;+2;3000000000; 2; ;;surplus\r\n"0;9"\r\n'

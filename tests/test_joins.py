@@ -3,6 +3,7 @@
 import pytest
 
 from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
+from hearthscore.runtime import estimated_bytes
 from tests.helpers import assert_same_rows, largest_task_share, physical_plan
 
 ROWS = 60_000
@@ -59,9 +60,19 @@ def test_a_small_side_is_broadcast_only_if_it_has_no_hot_key(spark, how):
 
 def test_a_large_side_is_not_probed_when_the_other_can_be_broadcast(spark):
     unreadable = spark.range(ROWS).where("raise_error('scanned') IS NULL").toDF("k")
-    assert keys_to_split(unreadable, spark.range(500_000).toDF("k"), ["k"]) == HotKeys()
+    assert keys_to_split(unreadable, spark.range(500_000).toDF("k"), ["k"]).broadcast
 
 
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(even(spark), even(spark), ["k"], "full")
+
+
+@pytest.mark.parametrize("key, hot_keys", [("0L", [(0,)]), ("id DIV 1000", [])])
+def test_millions_of_rows_in_a_tiny_file_are_not_broadcast(spark, tmp_path, key, hot_keys):
+    spark.range(3_000_000).selectExpr(f"{key} AS k").write.parquet(str(tmp_path / "right"))
+    left, right = spark.range(10**8).toDF("k"), spark.read.parquet(str(tmp_path / "right"))
+    assert estimated_bytes(right) < 1 << 20
+    hot = keys_to_split(left, right, ["k"])
+    assert hot.right == hot_keys
+    assert "Broadcast" not in physical_plan(balanced_join(left, right, ["k"], hot=hot))

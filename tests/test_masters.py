@@ -1,19 +1,14 @@
-"""Building masters, and merging late deliveries into stored tables."""
-
-from datetime import datetime
-from itertools import permutations
+"""Building and exporting masters."""
 
 import pytest
 
 from hearthscore.errors import AmbiguousColumnError, MissingInputError
 from hearthscore.operators.columns import prepare_numeric
 from hearthscore.operators.masters import build_master
-from hearthscore.plans.deliveries import loaded_before, refresh_master, store_master, upsert_latest
+from hearthscore.plans.etl import export_master
 from hearthscore.queries.inputs import master_of
 from hearthscore.runtime import summary_table
-from hearthscore.sources.tables import read_tables
-from hearthscore.sources.versioned import VersionedTable
-from hearthscore.studies import CASE_ID, PREGNANCY, VIOLENCE
+from hearthscore.studies import PREGNANCY, VIOLENCE
 from tests.helpers import assert_same_rows, largest_task_share, physical_plan, rows_of
 
 
@@ -98,44 +93,10 @@ def test_a_key_with_a_third_of_any_module_is_spread_through_both_joins(
     assert largest_task_share(master) < 0.22
 
 
-def test_successive_refreshes_equal_a_full_build_and_can_be_replayed(spark, small_dir, tmp_path):
-    everything = read_tables(spark, small_dir, PREGNANCY.modules)
-    april, august = datetime(2024, 4, 1), datetime(2024, 8, 1)
-
-    def known_before(moment):
-        return {name: module.where(loaded_before(moment)) for name, module in everything.items()}
-
-    table = VersionedTable(spark, str(tmp_path))
-    store_master(table, PREGNANCY, known_before(april))
-    refresh_master(table, PREGNANCY, known_before(august), april)
-    refresh_master(table, PREGNANCY, everything, august)
-    merged = table.read()
-    assert_same_rows(merged.drop("refreshed"), build_master(PREGNANCY, everything))
-    refresh_master(table, PREGNANCY, everything, august)
-    assert_same_rows(table.read(), merged)
-
-
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_upserts_do_not_depend_on_the_order_of_deliveries(
-    spark, tmp_path, configure, broadcast_limit
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
-    first = [("1 1", 30, early), ("2", 20, late), (" ", 1, early), (None, 1, early)]
-    second = [("11", None, late), ("2", None, late), ("2", 49, early)]
-    schema = "caseid string, v012 int, loaded_at timestamp_ntz"
-    for attempt, deliveries in enumerate(permutations([first, second])):
-        table = VersionedTable(spark, str(tmp_path / str(attempt)))
-        for rows in (*deliveries, deliveries[0]):
-            upsert_latest(table, summary_table(spark, rows, schema), [CASE_ID])
-        assert rows_of(table.read()) == [("", 1, early), ("11", None, late), ("2", 20, late)]
-
-
-def test_a_stopped_write_leaves_the_old_table_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.publish(spark.range(3))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(1).write.options(**unmarked).parquet(str(tmp_path / "v0000000002-full"))
-    assert table.read().count() == 3
-    table.publish(table.read().union(spark.range(2)))
-    assert (table.current().number, table.read().count()) == (3, 5)
+def test_an_export_replaces_its_folder_and_reports_the_row_count(modules, tmp_path, caplog):
+    caplog.set_level("INFO", "hearthscore")
+    for study in (PREGNANCY, VIOLENCE):
+        export_master(study, modules, str(tmp_path), single_file=True)
+    written = [part.read_text() for part in tmp_path.glob("*.csv")]
+    assert written == ["CASEID,TARGET_VIOLENCIA,D113,V190\n012,0,1,4\n"]
+    assert "Wrote 4 rows of RIESGO_EMBARAZO" in caplog.text

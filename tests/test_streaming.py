@@ -20,7 +20,7 @@ from hearthscore.streaming.masters import start_labelling, start_linking
 from hearthscore.streaming.runner import Feed
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import PREGNANCY, VIOLENCE
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import assert_same_rows, duckdb_over, measured
 
 DELIVERIES = range(3)
 
@@ -63,6 +63,23 @@ def test_requests_are_answered_once_across_restarts(spark, odd_dir, model_dir, t
     assert_same_rows(spark.read.parquet(folders[0]), expected)
 
 
+def test_a_stream_that_starts_small_runs_a_large_delivery_on_all_its_splits(
+    spark, medium_dir, model_dir, tmp_path, folders, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    requests, inbox = read_table(spark, medium_dir, "score_requests"), tmp_path / "inbox"
+    requests.write.parquet(f"{inbox}/first")
+    requests.repartition(24).write.parquet(f"{tmp_path}/second")
+    stream = start_scoring(spark, f"{inbox}/*", model_dir, *folders, every="100 milliseconds")
+    stream.processAllAvailable()
+    with measured(spark) as work:
+        (tmp_path / "second").rename(inbox / "second")
+        while stream.lastProgress.batchId < 1 or stream.status["isDataAvailable"]:
+            stream.processAllAvailable()
+    stream.stop()
+    assert (work.most_tasks, work.shuffled) == (24, 0)
+
+
 def test_a_restart_picks_up_a_new_model_and_keeps_old_answers(
     spark, odd_dir, model_dir, tmp_path, folders
 ):
@@ -86,7 +103,12 @@ def test_births_are_labelled_once_across_restarts(spark, odd_dir, tmp_path, fold
     for part in DELIVERIES:
         inbox.deliver(part)
         start_labelling(spark, PREGNANCY, births, modules, *folders).awaitTermination()
-    assert_same_rows(spark.read.parquet(folders[0]), build_master(PREGNANCY, modules))
+        # As after a stop between storing a batch and recording it.
+        for commit in Path(folders[1], "commits").glob(f"*{part}*"):
+            commit.unlink()
+    assert_same_rows(spark.read.parquet(folders[0]).drop("batch"), build_master(PREGNANCY, modules))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_labelling(spark, PREGNANCY, births, modules, folders[0], str(tmp_path / "new"))
 
 
 def test_salted_rows_find_their_matches_after_a_restart(spark, odd_dir, tmp_path, folders):
@@ -104,6 +126,26 @@ def test_salted_rows_find_their_matches_after_a_restart(spark, odd_dir, tmp_path
     assert spark.conf.getAll == settings
 
 
+def test_a_placeholder_that_floods_an_empty_stream_is_split(spark, tmp_path, folders, caplog):
+    keys = "CASE id % 3 WHEN 0 THEN '0000000000  0' WHEN 1 THEN 'undeclared' ELSE string(id) END"
+    violence = spark.range(30_000).selectExpr(f"{keys} AS caseid", "id AS d113")
+    modules = {"violence": violence, "respondents": violence.select("caseid").distinct()}
+    feeds = {name: Feed(str(tmp_path / name), rows.schema) for name, rows in modules.items()}
+    for name in modules:
+        (tmp_path / name).mkdir()
+    start_linking(spark, VIOLENCE, feeds, *folders).awaitTermination()
+    for name, rows in modules.items():
+        rows.write.mode("append").parquet(feeds[name].path)
+    rebuilt = str(tmp_path / "rebuilt"), str(tmp_path / "new-checkpoint")
+    for (output, progress), key in ((folders, "00000000000"), (rebuilt, "undeclared")):
+        start_linking(spark, VIOLENCE, feeds, output, progress).awaitTermination()
+        stored = spark.read.parquet(output)
+        assert_same_rows(stored, build_master(VIOLENCE, modules))
+        per_task = stored.where(stored.CASEID == key).groupBy("_metadata.file_name").count()
+        assert max(count for _, count in per_task.collect()) < 10_000 / 3
+    assert caplog.text.count("has 1 hot keys that need a state rebuild") == 1
+
+
 def test_a_study_with_outer_links_cannot_stream_every_module(spark, folders):
     with pytest.raises(ValueError, match="unmatched"):
         start_linking(spark, PREGNANCY, {}, *folders)
