@@ -13,16 +13,15 @@ from hearthscore.operators.splits import SEED
 class Candidate:
     """A named classifier with its settings.
 
-    Up to ``plain_rows`` training rows are fed one by one. Beyond that, identical rows travel in
-    weighted bundles, so that every row still counts but fitting costs no more than the distinct
-    answer patterns do. Boosting and regression minimise the same loss either way. A forest draws
-    its bootstrap per fed row, so it keeps plain rows until that noise has become negligible.
+    Boosting and regression minimise the same loss whether identical rows come one by one or as
+    weighted bundles, so they are fed ``bundled`` and cost what the distinct answer patterns cost.
+    A forest draws its bootstrap per fed row, so it gets every row and copy, at any size.
     """
 
     name: str
     classifier: type
     settings: Mapping[str, Any]
-    plain_rows: int = 1
+    bundled: bool = True
 
     def with_settings(self, **settings: Any) -> "Candidate":
         return replace(self, settings={**self.settings, **settings})
@@ -37,7 +36,7 @@ RANDOM_FOREST = Candidate(
     "RandomForest",
     RandomForestClassifier,
     {"numTrees": 50, "maxDepth": 5, "impurity": "gini", "seed": SEED},
-    plain_rows=250_000,
+    bundled=False,
 )
 LOGISTIC_REGRESSION = Candidate(
     "LogisticRegression",

@@ -18,9 +18,11 @@ from hearthscore.runtime import checkpoint
 LABEL = "label"
 WEIGHT = "weight"
 
-# Bounds on the training rows per task. Every tree level is one job, so tiny tasks only add delay.
+# The tasks of a fit follow from its rows alone, never from the cluster. Every tree level is one
+# job, so tiny tasks only add delay; beyond the first few, a task is added only when all are full.
 MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
+_FIRST_TASKS = 8
 _ROWS_PER_PIECE = 1_000
 # A bundle weighs at most this many average patterns. Trees take their candidate cuts from a sample
 # of the fed rows, which one very heavy row would distort.
@@ -44,7 +46,7 @@ def fit(candidate: Candidate, examples: Examples) -> PipelineModel | None:
         return None
     classifier = candidate.classifier(labelCol=LABEL, weightCol=WEIGHT, **candidate.settings)
     stages = [assembler(examples.features), classifier]
-    model = Pipeline(stages=stages).fit(training_rows(examples, candidate.plain_rows))
+    model = Pipeline(stages=stages).fit(training_rows(examples, candidate.bundled))
     _drop_training_summary(examples.patterns.sparkSession, model.stages[-1])
     return model
 
@@ -64,17 +66,17 @@ def weighted_rows(counted: DataFrame) -> DataFrame:
     return by_class(counted, LABEL).withColumnRenamed(COPIES, WEIGHT)
 
 
-def training_rows(examples: Examples, plain_rows: int) -> DataFrame:
+def training_rows(examples: Examples, bundled: bool) -> DataFrame:
     """Lay out the oversampled rows evenly over tasks, in an order that depends only on content.
 
     Spark ML seeds its draws per partition, so a fixed layout makes the fitted model repeatable.
     """
-    rows, patterns = examples.total.balanced.rows, sum(examples.distinct.values())
-    bundle = math.ceil(min(rows / plain_rows, MAX_BUNDLE_PATTERNS * rows / patterns))
+    rows = examples.total.negatives + examples.total.positives * examples.positive_copies
+    patterns = sum(examples.distinct.values())
+    bundle = math.ceil(min(rows, MAX_BUNDLE_PATTERNS * rows / patterns)) if bundled else 1
     fed_rows = min(rows, patterns + rows // bundle)
-    cores = examples.patterns.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(fed_rows / MIN_ROWS_PER_TASK)), math.ceil(fed_rows / MAX_ROWS_PER_TASK)
+    tasks = math.ceil(
+        max(min(_FIRST_TASKS, fed_rows / MIN_ROWS_PER_TASK), fed_rows / MAX_ROWS_PER_TASK)
     )
     features = [quoted(name) for name in examples.features]
     order = [*features, LABEL, "piece"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.balancing import ClassCounts
 from hearthscore.operators.columns import feature_names, prepare_numeric
-from hearthscore.operators.splits import HOLDOUT, SIDE, TRAIN, random_split
+from hearthscore.operators.splits import HOLDOUT, SIDE, TRAIN, content_split
 from hearthscore.operators.tallies import regroup, sum_counts, tally
 from hearthscore.runtime import checkpoint
 from hearthscore.studies import Study
@@ -20,13 +20,15 @@ class Examples:
     """A study's rows as a stored tally of answer patterns, divided into named sides.
 
     ``counts`` and ``distinct`` give each side's class counts and its number of distinct labelled
-    patterns. The sides are usually train and test.
+    patterns. The sides are usually train and test. Without ``balance``, positives are not repeated,
+    so a model's probabilities keep the true rate.
     """
 
     patterns: DataFrame
     features: Sequence[str]
     counts: Mapping[Any, ClassCounts]
     distinct: Mapping[Any, int]
+    balance: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, study: Study) -> "Examples":
@@ -47,9 +49,7 @@ class Examples:
         cls, master: DataFrame, study: Study, shares: Mapping[str, float] = HOLDOUT
     ) -> "Examples":
         """Make a master numeric and split it at random."""
-        # A master that came through CSV cannot tell an empty key from a null one.
-        rows = prepare_numeric(master, study).replace("", None)
-        return cls.of(random_split(rows, study.label, shares), study)
+        return cls.of(content_split(prepare_numeric(master, study), study.label, shares), study)
 
     @classmethod
     def whole(cls, master: DataFrame, study: Study) -> "Examples":
@@ -60,14 +60,18 @@ class Examples:
     def total(self) -> ClassCounts:
         return sum(self.counts.values(), ClassCounts())
 
+    @property
+    def positive_copies(self) -> int:
+        return self.total.positive_copies if self.balance else 1
+
     def on(self, *sides: Any) -> "Examples":
         """Keep the given sides."""
         kept = [side for side in sides if side in self.counts]
-        return Examples(
-            self.patterns.where(F.col(SIDE).isin(kept)),
-            self.features,
-            {side: self.counts[side] for side in kept},
-            {side: self.distinct[side] for side in kept},
+        return replace(
+            self,
+            patterns=self.patterns.where(F.col(SIDE).isin(kept)),
+            counts={side: self.counts[side] for side in kept},
+            distinct={side: self.distinct[side] for side in kept},
         )
 
     def using(self, features: Sequence[str]) -> "Examples":
@@ -76,5 +80,5 @@ class Examples:
 
     def oversampled(self) -> DataFrame:
         """Give the tally by features, with positives repeated as ``oversample_positives`` does."""
-        repeated = F.expr(f"positives * {self.total.positive_copies}L")
+        repeated = F.expr(f"positives * {self.positive_copies}L")
         return regroup(self.patterns, self.features).withColumn("positives", repeated)

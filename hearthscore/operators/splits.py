@@ -22,31 +22,46 @@ KEY_BUCKETS = 10_000
 _DRAW_STEPS = 1 << 20
 
 
-def random_split(
+def content_split(
     rows: DataFrame, label: str, shares: Mapping[str, float] = HOLDOUT, seed: int = SEED
 ) -> DataFrame:
-    """Add ``side``, drawn for every row on its own with the chances ``shares``.
+    """Add ``side``, drawn with the chances ``shares`` from each row's columns but the label.
 
-    Rows that agree in everything but the label are counted and then numbered, so that copies get
-    different draws and even a huge group of them cannot tilt the split. The label, which must be 0
-    or 1, has no part in the draw.
+    This takes no shuffle. Rows that differ at most in their label share a side, so no test label
+    can reach the training rows.
     """
-    types = dict(rows.dtypes)
-    label_type = types.pop(label)
-    counted = tally(rows, label, list(types)).withColumn(COPIES, F.expr("negatives + positives"))
     # Keys are hashed as a CSV file would hold them, so the hand-off to training moves no row.
     content = ", ".join(
         quoted(name) if kind == "double" else f"nullif(string({quoted(name)}), '')"
-        for name, kind in types.items()
+        for name, kind in rows.dtypes
+        if name != label
     )
-    draw = f"pmod(xxhash64({seed}, {content}, _copy), {_DRAW_STEPS}) / {_DRAW_STEPS}"
+    draw = f"pmod(xxhash64({seed}, {content}), {_DRAW_STEPS}) / {_DRAW_STEPS}"
     bounds = list(accumulate(shares.values()))
     choices = (f"WHEN _draw < {b / bounds[-1]!r}D THEN '{side}'" for side, b in zip(shares, bounds))
-    return (
+    return rows.selectExpr("*", f"{draw} AS _draw").selectExpr(
+        *map(quoted, rows.columns), f"CASE {' '.join(choices)} END AS {SIDE}"
+    )
+
+
+def random_split(
+    rows: DataFrame, label: str, shares: Mapping[str, float] = HOLDOUT, seed: int = SEED
+) -> DataFrame:
+    """Add ``side``, drawn for every row on its own with the chances ``shares``.
+
+    Rows that agree in everything but the label are counted and then numbered, so that copies get
+    different draws and even a huge group of them cannot tilt the split. That takes a shuffle, and
+    the label must be 0 or 1. For fitting and testing a model, use :func:`content_split`.
+    """
+    types = dict(rows.dtypes)
+    label_type = types.pop(label)
+    counted = tally(rows, label, list(types)).withColumn(COPIES, F.expr("negatives + positives"))
+    numbered = (
         replicate_rows(counted, number_as="_copy")
-        .selectExpr("*", f"{label_type}(_copy < positives) AS {quoted(label)}", f"{draw} AS _draw")
-        .selectExpr(*map(quoted, rows.columns), f"CASE {' '.join(choices)} END AS {SIDE}")
+        .selectExpr("*", f"{label_type}(_copy < positives) AS {quoted(label)}")
+        .selectExpr(*map(quoted, rows.columns), "_copy")
     )
+    return content_split(numbered, label, shares, seed).drop("_copy")
 
 
 def key_bucket(key: str, buckets: int = KEY_BUCKETS, seed: int = SEED) -> Column:

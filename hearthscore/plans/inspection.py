@@ -16,7 +16,7 @@ from hearthscore.operators.candidates import (
 from hearthscore.operators.classifiers import LABEL, fit, model_features, predict, weighted_rows
 from hearthscore.operators.columns import prepare_numeric
 from hearthscore.operators.examples import Examples
-from hearthscore.operators.splits import SIDE, TEST, TRAIN, random_split
+from hearthscore.operators.splits import SIDE, TEST, TRAIN, content_split
 from hearthscore.runtime import run_together, stage, summary_table, use_idle_cores
 from hearthscore.sources.model_store import load_model, save_model
 from hearthscore.studies import Study
@@ -24,7 +24,7 @@ from hearthscore.studies import Study
 
 def fit_and_predict(master: DataFrame, study: Study, candidate: Candidate) -> DataFrame:
     """Fit on the training side and give every master row its side, probability and class."""
-    rows = stage(random_split(prepare_numeric(master, study), study.label), "split")
+    rows = stage(content_split(prepare_numeric(master, study), study.label), "split")
     model = fit(candidate, Examples.of(rows, study).on(TRAIN))
     return predict(model, use_idle_cores(rows)).selectExpr(
         *study.keys, f"int({study.label}) AS {LABEL}", SIDE, "score AS probability", "predicted"

@@ -9,7 +9,7 @@ from hearthscore.operators.columns import FEATURE_VECTOR, clean_module, lower_ca
 from hearthscore.operators.splits import random_split, split_by_key
 from hearthscore.queries import sql_parts as sql
 from hearthscore.queries.inputs import for_each_study, master_of
-from hearthscore.runtime import summary_table
+from hearthscore.runtime import stage, summary_table
 from hearthscore.sources.tables import read_table
 from hearthscore.studies import CASE_ID, PREGNANCY, Study
 
@@ -77,7 +77,7 @@ CLASS_COUNTS_SQL = f"""
 
 def oversample_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the labelled births with each positive row repeated until the classes are about even."""
-    master = master_of(spark, data_dir, PREGNANCY)
+    master = stage(master_of(spark, data_dir, PREGNANCY), "master")
     return lower_case_names(balancing.oversample_positives(master, PREGNANCY.label))
 
 

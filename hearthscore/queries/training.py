@@ -1,5 +1,6 @@
 """Queries that fit, compare, inspect and save models."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,12 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the risk of violence for every respondent, also those who were never interviewed.
 
-    The regression sees only the answers that all respondents give.
+    The regression sees only the answers that all respondents give. It is fitted without
+    oversampling, so its estimates average to the observed rate.
     """
     respondents = clean_module(read_table(spark, data_dir, "respondents"))
     examples = Examples.whole(master_of(spark, data_dir, VIOLENCE), VIOLENCE)
-    examples = examples.using(respondents.columns)
+    examples = replace(examples.using(respondents.columns), balance=False)
     model = classifiers.fit(LOGISTIC_REGRESSION, examples)
     answers = respondents.withColumns({name: number_or_zero(name) for name in examples.features})
     scored = classifiers.predict(model, answers)

@@ -46,6 +46,12 @@ def test_only_a_positive_minority_is_repeated(spark, before, after):
     assert tuple(counts.get(label, 0) for label in range(3)) == after
 
 
+def test_oversampling_reports_the_counts_before_and_after(spark, caplog):
+    caplog.set_level("INFO", "hearthscore")
+    oversample_positives(spark.range(13).selectExpr("int(id < 3) AS label"), "label")
+    assert "positives=3) before, ClassCounts(negatives=10, positives=9) after" in caplog.text
+
+
 def test_very_many_copies_are_made_by_many_tasks(spark):
     counted = summary_table(spark, [("a", 1_000_001), ("b", 2), ("c", 0)], "k string, copies long")
     rows = replicate_rows(counted)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Observation
@@ -14,10 +15,12 @@ from hearthscore.operators.candidates import LOGISTIC_REGRESSION
 from hearthscore.operators.classifiers import fit, model_features, predict, training_rows
 from hearthscore.operators.columns import assembler, prepare_numeric
 from hearthscore.operators.examples import Examples
+from hearthscore.operators.splits import content_split
 from hearthscore.plans import experiments, inspection
 from hearthscore.plans.training import leaderboard, train_study
+from hearthscore.sources.journal import Journal
 from hearthscore.sources.layout import study_folder
-from hearthscore.sources.model_store import load_model
+from hearthscore.sources.model_store import load_model, save_model
 from hearthscore.studies import VIOLENCE
 from tests.helpers import (
     QUICK,
@@ -26,6 +29,7 @@ from tests.helpers import (
     assert_same_rows,
     largest_task_share,
     pairwise_auc,
+    physical_plan,
     rows_of,
 )
 
@@ -69,19 +73,46 @@ def test_boosting_on_bundles_equals_boosting_on_oversampled_rows(master, prepare
 
 
 def test_a_forest_is_fed_the_oversampled_rows_one_by_one(master, prepared):
-    fed = training_rows(Examples.whole(master, VIOLENCE), QUICK_FOREST.plain_rows)
+    fed = training_rows(Examples.whole(master, VIOLENCE), QUICK_FOREST.bundled)
     copies = oversample_positives(prepared, VIOLENCE.label)
     assert_same_rows(fed, copies.select(*FEATURES, VIOLENCE.label, F.lit(1.0)))
 
 
-def test_a_dominant_pattern_is_spread_and_bundling_loses_no_row(spark):
+def test_many_rows_reach_a_forest_unweighted_and_bundling_loses_none(spark):
     master = spark.range(400_000).selectExpr("int(id < 1000) AS TARGET_VIOLENCIA", "1 AS V501")
     examples = Examples.whole(master, VIOLENCE)
-    cores = spark.sparkContext.defaultParallelism
-    assert largest_task_share(training_rows(examples, 10**6)) < 1.5 / min(cores, 8)
-    bundled = training_rows(examples, 1000)
-    assert bundled.count() <= 1002
-    assert rows_of(bundled.groupBy("label").sum("weight")) == [(0, 399_000), (1, 399_000)]
+    plain, bundled = (training_rows(examples, c.bundled) for c in (QUICK_FOREST, QUICK_BOOSTING))
+    assert rows_of(plain.groupBy("label", "weight").count()) == [(0, 1, 399_000), (1, 1, 399_000)]
+    assert largest_task_share(plain) < 1.5 / 8
+    assert rows_of(bundled.select("label", "weight")) == [(0, 399_000), (1, 399_000)]
+
+
+def test_bundles_give_nearly_the_same_boosting_when_cuts_come_from_a_sample(spark):
+    master = spark.range(60_000).selectExpr(
+        "int(pmod(hash(id), 100) < 5 + id % 35 + 20 * (id % 2)) AS TARGET_VIOLENCIA",
+        "15 + id % 35 AS V501",
+        "id % 2 AS D113",
+        "id % 199 AS V190",
+    )
+    examples, rows = Examples.whole(master, VIOLENCE), prepare_numeric(master, VIOLENCE)
+    assert training_rows(examples, bundled=True).count() > 10_000
+    classifier = GBTClassifier(labelCol=VIOLENCE.label, **QUICK_BOOSTING.settings)
+    copies = oversample_positives(rows, VIOLENCE.label)
+    on_rows = Pipeline(stages=[assembler(FEATURES), classifier]).fit(copies)
+    ours, plain = (predict(m, rows).toPandas().score for m in (fit(QUICK_BOOSTING, examples), on_rows))
+    assert (ours - plain).abs().mean() < 0.01
+
+
+def test_test_labels_never_influence_the_probabilities(master):
+    twins = master.union(master.withColumn(VIOLENCE.label, F.lit(0)))
+    split = content_split(prepare_numeric(twins, VIOLENCE), VIOLENCE.label)
+    assert "Exchange" not in physical_plan(split)
+    flipped = split.withColumn(VIOLENCE.label, F.expr(f"abs({VIOLENCE.label} - int(side = 'test'))"))
+    before, after = (
+        inspection.fit_and_predict(rows.drop("side"), VIOLENCE, QUICK_BOOSTING).drop("label")
+        for rows in (split, flipped)
+    )
+    assert_same_rows(before, after)
 
 
 def test_a_rare_missing_answer_is_told_from_the_lowest_code(spark):
@@ -95,12 +126,24 @@ def test_a_rare_missing_answer_is_told_from_the_lowest_code(spark):
         assert predict(model, missing).first().score == 0
 
 
-def test_the_same_rows_in_another_layout_give_the_same_forest(master):
-    first, second = (
-        inspection.fit_and_predict(rows, VIOLENCE, QUICK_FOREST)
-        for rows in (master, master.repartition(3))
-    )
-    assert_same_rows(first, second)
+def test_the_same_rows_give_the_same_forest_in_any_layout_and_cluster(spark, monkeypatch):
+    forests = []
+    for cores in (1, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = Examples.split(make_master(spark, 60_000).repartition(cores), VIOLENCE)
+        forests.append(fit(QUICK_FOREST, examples.on("train")))
+    assert_same_rows(*(predict(forest, examples.patterns) for forest in forests))
+
+
+def test_a_stop_while_saving_leaves_the_old_model_in_service(spark, model_dir, tmp_path, monkeypatch):
+    model, folder = load_model(spark, study_folder(model_dir, VIOLENCE)).model, f"{tmp_path}/model"
+    model.save(folder)
+    assert load_model(spark, folder).version is None
+    save_model(spark, model, folder, version=1)
+    monkeypatch.setattr(Journal, "append", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        save_model(spark, model, folder, version=2)
+    assert load_model(spark, folder).version == 1
 
 
 def test_a_fitted_forest_still_scores_after_the_session_used_an_observation(master, prepared):
