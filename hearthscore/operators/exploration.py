@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthscore.functions.rules import Family
 from hearthscore.functions.text import quoted, to_number
 from hearthscore.operators.columns import clean_module, feature_names, prepare_numeric, stack
-from hearthscore.runtime import checkpoint, summary_table, use_idle_cores
+from hearthscore.runtime import checkpoint, use_idle_cores
 from hearthscore.studies import (
     CASE_ID,
     FEW_VISITS,
@@ -63,26 +63,24 @@ def prevalence(master: DataFrame, study: Study) -> DataFrame:
 
 def correlations(master: DataFrame, study: Study) -> DataFrame:
     """Give Pearson's coefficient for every two of label and features, null if one is constant."""
-    pairs = list(enumerate(combinations([study.label, *feature_names(master, study)], 2)))
-    values = ", ".join(f"struct({n} AS pair, {quoted(a)} x, {quoted(b)} y)" for n, (a, b) in pairs)
+    names = [study.label, *feature_names(master, study)]
     # corr() raises on a constant column in ANSI mode, and merging partial moments can leave such a
     # column a tiny variance, so constants are recognised by their range.
-    coefficient = """
-        CASE WHEN min(x) < max(x) AND min(y) < max(y)
-            THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))
-        END AS correlation"""
-    measured = (
-        prepare_numeric(master, study)
-        .selectExpr(f"inline(array({values}))")
-        .groupBy("pair")
-        .agg(F.expr(coefficient))
-    )
-    names = summary_table(
-        master.sparkSession,
-        [(n, *pair) for n, pair in pairs],
-        "pair int, column_a string, column_b string",
-    )
-    return names.join(measured, "pair", "left").drop("pair")
+    spreads = {
+        name: F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+        for name, column in zip(names, map(quoted, names))
+    }
+    pairs = [
+        F.struct(
+            F.lit(a),
+            F.lit(b),
+            F.try_divide(F.covar_pop(quoted(a), quoted(b)), spreads[a] * spreads[b]),
+        )
+        for a, b in combinations(names, 2)
+    ]
+    lines = "array<struct<column_a: string, column_b: string, correlation: double>>"
+    moments = prepare_numeric(master, study).agg(F.array(*pairs).cast(lines).alias("pairs"))
+    return moments.select(F.inline("pairs"))
 
 
 def risk_reasons(births: DataFrame, by: Sequence[str]) -> DataFrame:

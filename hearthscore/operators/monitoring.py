@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.columns import stack
 from hearthscore.operators.exploration import feature_histogram
-from hearthscore.operators.joins import SALTS_PER_TASK, balanced_join
+from hearthscore.operators.joins import balanced_join
 from hearthscore.operators.requests import BAD_BODY, UNKNOWN_ROUTE, request_fields
-from hearthscore.runtime import run_together, shuffle_partitions, stage
+from hearthscore.runtime import run_together, stage
 from hearthscore.studies import Study
 
 _MONTH_SQL = "trunc(date(sent_at), 'month')"
@@ -42,29 +42,15 @@ def first_rejections(validated: DataFrame) -> DataFrame:
 def top_alerts(answers: DataFrame, places: int = 10) -> DataFrame:
     """List each caller's valid requests with the highest probability, and count all of them.
 
-    One caller can send much of the traffic, so its requests are first ranked and counted in
-    slices. Only the leaders of each slice meet in the caller's final ranking.
+    One caller can send much of the traffic, so each task passes on only its own best requests per
+    caller. Spark does that for a lone ``row_number``, which is why the counts are made apart.
     """
-    order = "ORDER BY probabilidad DESC, request_id"
-    slices = SALTS_PER_TASK * shuffle_partitions(answers.sparkSession)
-    leaders = (
-        answers.where("error IS NULL")
-        .selectExpr("*", f"pmod(hash(request_id), {slices}) AS slice")
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY caller_id, slice {order}) AS slice_place",
-            "count(*) OVER (PARTITION BY caller_id, slice) AS slice_size",
-        )
-        .where(f"slice_place <= {places}")
-    )
-    return leaders.selectExpr(
-        "caller_id",
-        f"row_number() OVER (PARTITION BY caller_id {order}) AS place",
-        "request_id",
-        "probabilidad",
-        "alerta",
-        "sum(if(slice_place = 1, slice_size, 0)) OVER (PARTITION BY caller_id) AS valid_requests",
-    ).where(f"place <= {places}")
+    valid = answers.where("error IS NULL").select("caller_id", "request_id", "probabilidad", "alerta")
+    valid = stage(valid, "valid-answers")
+    place = "row_number() OVER (PARTITION BY caller_id ORDER BY probabilidad DESC, request_id)"
+    leaders = valid.selectExpr(f"{place} AS place", "*").where(f"place <= {places}")
+    counts = valid.groupBy("caller_id").agg(F.expr("count(*) AS valid_requests"))
+    return leaders.join(counts, "caller_id")
 
 
 def hourly_counts(validated: DataFrame) -> DataFrame:

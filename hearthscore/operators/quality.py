@@ -125,23 +125,30 @@ def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataF
 
 
 def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
-    """Count for each link the keys by how many weeks their match came after the base module's row.
+    """Count the keys of each link by how many weeks each side waited for the other.
 
-    First deliveries are compared. ``lag_weeks`` is 0 if the match was there by then, and null if it
-    has not come. This shows how stale a master gets between refreshes, and how long a stream must
-    keep its rows.
+    A key waits in ``waiting_module`` from its first row there until its last partner arrives.
+    ``lag_weeks`` is 0 if all partners were there by then, and null if none has come. This shows how
+    stale a master gets between refreshes, and how long a stream must keep each side's rows.
     """
     arrivals, names = _link_sides(modules, studies)
-    waited = "datediff(min(loaded_at) FILTER (WHERE NOT on_left), min(loaded_at))"
+    waits = [
+        f"datediff(max(if(on_left = {side}, NULL, loaded_at)),"
+        f" min(if(on_left = {side}, loaded_at, NULL))) AS days, bool_or(on_left = {side}) AS present"
+        for side in (True, False)
+    ]
     lags = (
         arrivals.dropna(subset=["raw_key", "idx"])
         .groupBy("link", clean_key("raw_key"), "idx")
-        .agg(F.expr(f"int(ceil({waited} / 7)) AS lag_weeks"), F.expr("bool_or(on_left) AS in_base"))
-        .where("in_base")
-        .groupBy("link", "lag_weeks")
+        .agg(F.expr(f"array(struct({waits[0]}), struct({waits[1]})) AS waits"))
+        .selectExpr("link", "posexplode(waits) AS (side, wait)")
+        .where("wait.present")
+        .groupBy("link", "side", F.expr("int(if(wait.days < 0, 0, ceil(wait.days / 7))) lag_weeks"))
         .agg(F.expr("count(*) AS key_count"))
     )
-    return names.join(lags, "link").drop("link")
+    sides = F.lit([[study.base, link.module] for study in studies for link in study.links])
+    waiting = sides[F.col("link")][F.col("side")].alias("waiting_module")
+    return names.join(lags, "link").select("join_name", waiting, "lag_weeks", "key_count")
 
 
 def module_profile(modules: Modules) -> DataFrame:

@@ -128,6 +128,15 @@ class Ranking:
             )
         )
 
+    def lower_median(self) -> DataFrame:
+        """Give each group's lowest score that has at most half of the rows above it."""
+        return (
+            self._running_totals()
+            .where("2 * (fp + tp - negatives - positives) <= all_negatives + all_positives")
+            .groupBy(*self.by)
+            .agg(F.expr("min(score) AS median"))
+        )
+
     def _running_totals(self) -> DataFrame:
         """Add ``fp`` and ``tp`` at each score, the group's totals and the next score's counts."""
         group = ", ".join(self.by)

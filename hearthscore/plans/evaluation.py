@@ -13,10 +13,11 @@ from hearthscore.operators.confusion import (
     confusion_cells,
     confusion_matrix,
 )
-from hearthscore.operators.predictions import decided_tally, scored_tally
+from hearthscore.operators.isotonic import apply_levels, isotonic_levels
+from hearthscore.operators.predictions import scored_tally
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.tallies import regroup
-from hearthscore.runtime import checkpoint, run_together, summary_table
+from hearthscore.runtime import checkpoint, run_together, stage
 
 BY_MODEL = ("model_id",)
 
@@ -35,43 +36,50 @@ def write_reports(cells: DataFrame, ranking: Ranking, report_dir: str) -> None:
     run_together(cells.sparkSession, writes)
 
 
-def evaluator_areas(models: DataFrame, predictions: DataFrame, bins: int = 1000) -> DataFrame:
-    """Give each model's area as Spark ML's evaluator reports it, for comparing with other tools.
+def evaluator_area(predictions: DataFrame, bins: int = 1000) -> float:
+    """Give one model's area as Spark ML's evaluator reports it, for comparing with other tools.
 
-    The evaluator sorts one model at a time, so this suits a catalog of some dozen models. It merges
-    scores into about ``bins`` points, or none with 0. Without both classes the area is null.
+    The evaluator merges scores into about ``bins`` points, or none with 0.
     """
-    rows = scored_tally(predictions)
-    testable = (
-        regroup(rows, BY_MODEL)
-        .where("negatives > 0 AND positives > 0")
-        .join(models, list(BY_MODEL), "left_semi")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="positives", numBins=bins
     )
+    return evaluator.evaluate(scored_tally(predictions))
+
+
+def catalog_areas(models: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Give every model of a catalog the evaluator's unbinned area, in one grouped pass for all.
+
+    Without predictions of both classes the area is null.
+    """
+    areas = Ranking.of(scored_tally(predictions), BY_MODEL).auc().select(*BY_MODEL, "auc")
+    return models.select(*BY_MODEL).join(areas, list(BY_MODEL), "left")
+
 
-    def evaluate(model_id: int) -> tuple[int, float]:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="score", labelCol="positives", numBins=bins
-        )
-        return model_id, evaluator.evaluate(rows.where(F.col("model_id") == model_id))
+def recalibrate(predictions: DataFrame, mapping_dir: str) -> DataFrame:
+    """Overwrite ``mapping_dir`` with each model's isotonic levels, and apply them as written.
 
-    jobs = [partial(evaluate, row.model_id) for row in testable.collect()]
-    areas = run_together(models.sparkSession, jobs)
-    measured = summary_table(models.sparkSession, areas, "model_id bigint, auc double")
-    return models.select(*BY_MODEL).join(measured, list(BY_MODEL), "left")
+    Returns the rows labelled 0 or 1, as a tally with ``score`` and ``calibrated``.
+    """
+    rows = scored_tally(predictions)
+    levels = isotonic_levels(Ranking.of(rows, BY_MODEL))
+    levels.write.mode("overwrite").parquet(mapping_dir)
+    return apply_levels(rows, rows.sparkSession.read.parquet(mapping_dir), BY_MODEL)
 
 
 def run_evaluation(models: DataFrame, predictions: DataFrame, report_dir: str) -> DataFrame:
     """Write the three report tables and return one summary line per row of ``models``.
 
     A model without predictions has zero counts and null measures; one that was tested on a single
-    class has no area.
+    class has no area. The predictions are read once, into a tally from which all else follows.
     """
-    decided = decided_tally(predictions)
+    counted = stage(regroup(scored_tally(predictions), [*BY_MODEL, "score", "predicted"]), "scores")
+    decided = counted.dropna(subset="predicted")
     cells, ranking = run_together(
         predictions.sparkSession,
         [
             partial(checkpoint, confusion_cells(decided, BY_MODEL)),
-            partial(Ranking.of, scored_tally(predictions), BY_MODEL),
+            partial(Ranking.of, counted, BY_MODEL),
         ],
     )
     write_reports(cells, ranking, report_dir)

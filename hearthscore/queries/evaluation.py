@@ -7,7 +7,7 @@ from hearthscore.operators.bootstrap import auc_interval
 from hearthscore.operators.predictions import decided_tally, scored_tally
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.selection import mark_winners
-from hearthscore.plans.evaluation import BY_MODEL, evaluator_areas, run_evaluation
+from hearthscore.plans.evaluation import BY_MODEL, catalog_areas, recalibrate, run_evaluation
 from hearthscore.queries import sql_parts as sql
 from hearthscore.runtime import scratch_folder
 from hearthscore.sources.tables import read_table
@@ -131,8 +131,12 @@ def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluator_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's area under ROC as Spark ML's own evaluator reports it."""
-    return evaluator_areas(_models(spark, data_dir), _predictions(spark, data_dir))
+    """Give every catalogued model the area that Spark ML's evaluator reports without bins."""
+    return catalog_areas(_models(spark, data_dir), _predictions(spark, data_dir))
+
+
+EVALUATOR_AUC_SQL = f"""
+    SELECT model_id, auc FROM past_models LEFT JOIN {sql.areas(sql.SCORED)} USING (model_id)"""
 
 
 def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +203,12 @@ SCORE_CALIBRATION_SQL = f"""
     FROM {sql.SCORED} GROUP BY model_id, bin"""
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's scores into probabilities that match the observed rates."""
+    rows = recalibrate(_predictions(spark, data_dir), scratch_folder(spark, "calibration"))
+    return rows.selectExpr("model_id", "row_id", "int(positives) AS label", "score", "calibrated")
+
+
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of each model's scores within each true class."""
     return score_summaries.score_quantiles(scored_tally(_predictions(spark, data_dir)), BY_MODEL)

@@ -63,24 +63,25 @@ JOIN_COVERAGE_SQL = " UNION ALL ".join(
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each join how many weeks rows wait for their match to be delivered."""
+    """Show for each join and side how many weeks keys wait for their last partner."""
     return quality.delivery_lag(read_tables(spark, data_dir, MODULE_KEYS))
 
 
-def _first_deliveries_sql(module: str, index: str) -> str:
+def _deliveries_sql(module: str, index: str) -> str:
     return f"""(
-        SELECT caseid, {index} AS idx, min(loaded_at)::DATE AS day FROM {sql.cleaned(module)}
-        WHERE caseid IS NOT NULL AND idx IS NOT NULL GROUP BY 1, 2)"""
+        SELECT caseid, {index} AS idx, min(loaded_at)::DATE AS first, max(loaded_at)::DATE AS last
+        FROM {sql.cleaned(module)} WHERE caseid IS NOT NULL AND idx IS NOT NULL GROUP BY 1, 2)"""
 
 
 DELIVERY_LAG_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS join_name, if(r.day < l.day, 0, ceil((r.day - l.day) / 7))::INT AS lag_weeks,
+    SELECT '{name}' AS join_name, '{own[0]}' AS waiting_module,
+        if(p.last < w.first, 0, ceil((p.last - w.first) / 7))::INT AS lag_weeks,
         count(*) AS key_count
-    FROM {_first_deliveries_sql(left, left_index)} l
-    LEFT JOIN {_first_deliveries_sql(right, right_index)} r USING (caseid, idx)
+    FROM {_deliveries_sql(*own)} w LEFT JOIN {_deliveries_sql(*other)} p USING (caseid, idx)
     GROUP BY lag_weeks"""
-    for name, left, left_index, right, right_index in sql.LINKS
+    for name, *sides in sql.LINKS
+    for own, other in ((sides[:2], sides[2:]), (sides[2:], sides[:2]))
 )
 
 

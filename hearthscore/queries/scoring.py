@@ -7,9 +7,10 @@ from hearthscore.operators import columns, monitoring, predictions, requests
 from hearthscore.operators.columns import lower_case_names
 from hearthscore.operators.masters import build_master
 from hearthscore.plans.end_to_end import run_all
+from hearthscore.plans.explanations import explain_requests
 from hearthscore.plans.scoring import score_study
 from hearthscore.queries import sql_parts as sql
-from hearthscore.queries.inputs import raw_files, trained_models
+from hearthscore.queries.inputs import master_of, raw_files, trained_models
 from hearthscore.runtime import scratch_folder
 from hearthscore.sources.tables import read_table, read_tables
 from hearthscore.studies import MODULE_KEYS, PREGNANCY, STUDIES, VIOLENCE, Study
@@ -76,6 +77,13 @@ def top_alerts_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.top_alerts(_answers(spark, data_dir, VIOLENCE))
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each field of a request moves its probability from that of a typical case."""
+    asked = _requests(spark, data_dir).select("request_id", "route", "body")
+    masters = {study: master_of(spark, data_dir, study) for study in STUDIES}
+    return explain_requests(asked, masters, trained_models(spark, data_dir, STUDIES))
+
+
 def survey_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw files of all years to answered requests, and summarise each study."""
     work_dir = scratch_folder(spark, "end-to-end")

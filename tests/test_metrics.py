@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import re
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,12 +13,13 @@ from pyspark.sql import functions as F
 
 from hearthscore.operators.bootstrap import auc_interval, poisson_draws
 from hearthscore.operators.exploration import correlations
+from hearthscore.operators.monitoring import top_alerts
 from hearthscore.operators.predictions import scored_tally, with_positive_score
-from hearthscore.operators.quality import distinct_respondents
+from hearthscore.operators.quality import delivery_lag, distinct_respondents
 from hearthscore.operators.ranking import Ranking
 from hearthscore.operators.score_summaries import binned_auc, score_quantiles
 from hearthscore.operators.selection import winning_index
-from hearthscore.plans.evaluation import evaluator_areas, run_evaluation
+from hearthscore.plans.evaluation import catalog_areas, evaluator_area, run_evaluation
 from hearthscore.queries import evaluation
 from hearthscore.runtime import summary_table
 from hearthscore.sources.tables import read_table, read_tables
@@ -23,6 +27,7 @@ from hearthscore.studies import VIOLENCE
 from tests.helpers import (
     assert_same_rows,
     duckdb_over,
+    measured,
     pair_outcomes,
     pairwise_auc,
     physical_plan,
@@ -192,15 +197,26 @@ def test_the_evaluation_job_replaces_its_three_tables(spark, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
-def test_the_evaluator_is_exact_without_bins_and_close_with_them(spark, odd_dir, medium_dir):
-    statement = f"""SELECT model_id, auc
-        FROM past_models LEFT JOIN ({evaluation.ROC_AUC_EXACT_SQL}) USING (model_id)"""
-    tables = read_tables(spark, odd_dir, ["past_models", "holdout_scores"]).values()
-    exact = duckdb_over(odd_dir).execute(statement).fetchall()
-    assert_same_rows(evaluator_areas(*tables, bins=0), exact)
-    exact = duckdb_over(medium_dir).execute(statement).fetchall()
-    binned = evaluation.evaluator_auc(spark, medium_dir).collect()
-    assert dict(binned) == pytest.approx(dict(exact), abs=0.002)
+def test_all_areas_take_as_many_stages_as_one_and_equal_the_evaluator(spark, medium_dir):
+    models, scores = read_tables(spark, medium_dir, ["past_models", "holdout_scores"]).values()
+    model_id = scores.first().model_id
+    own = scores.where(scores.model_id == model_id)
+    with measured(spark) as one:
+        catalog_areas(models, own).collect()
+    with measured(spark) as everything:
+        areas = dict(catalog_areas(models, scores).collect())
+    assert everything.stages == one.stages
+    assert evaluator_area(own, bins=0) == pytest.approx(areas[model_id])
+    assert evaluator_area(own) == pytest.approx(areas[model_id], abs=0.002)
+
+
+def test_the_evaluation_job_reads_the_predictions_once(spark, odd_dir, tmp_path):
+    predictions = spark.range(100_000).selectExpr(
+        "1L AS model_id", "id % 2 AS label", "0 AS prediction", "array(0, id % 5 / 5) AS probability"
+    )
+    with measured(spark) as work:
+        run_evaluation(read_table(spark, odd_dir, "past_models"), predictions, str(tmp_path)).first()
+    assert 100_000 <= work.read < 101_000
 
 
 def test_a_constant_feature_has_no_correlation_over_many_partitions(spark):
@@ -209,6 +225,25 @@ def test_a_constant_feature_has_no_correlation_over_many_partitions(spark):
     )
     found = [row.correlation for row in sorted(correlations(master, VIOLENCE).collect())]
     assert found == [pytest.approx(-1), None, None]
+    assert "Generate" not in physical_plan(correlations(master, VIOLENCE)).split("Exchange")[-1]
+
+
+def test_each_task_passes_on_only_its_best_alerts(spark):
+    answers = spark.range(1_000).selectExpr(
+        "id % 2 AS caller_id", "id AS request_id", "id / 1000 AS probabilidad", "'NO' AS alerta"
+    )
+    top = top_alerts(answers.selectExpr("*", "if(request_id = 999, 'body', NULL) AS error"), places=1)
+    assert rows_of(top) == [(0, 1, 998, 0.998, "NO", 500), (1, 1, 997, 0.997, "NO", 499)]
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", physical_plan(top))
+
+
+def test_a_waiting_respondent_shows_with_the_wait_for_the_last_partner(spark):
+    def deliveries(*days):
+        rows = [("1", datetime(2024, 1, day)) for day in days]
+        return summary_table(spark, rows, "caseid string, loaded_at timestamp_ntz")
+
+    lags = delivery_lag({"respondents": deliveries(1), "violence": deliveries(3, 20)}, [VIOLENCE])
+    assert rows_of(lags.drop("join_name")) == [("respondents", 3, 1), ("violence", 0, 1)]
 
 
 def test_distinct_women_are_close_and_ignore_repeats_and_padding(spark):

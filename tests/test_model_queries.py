@@ -1,11 +1,13 @@
 """The queries that fit full-size models, checked by held-out accuracy and against SQL counts."""
 
+from datetime import datetime
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from hearthscore.errors import NoWinnerError
 from hearthscore.queries import masters, raw_files, scoring, streams, training
 from hearthscore.studies import PREGNANCY, STUDIES, VIOLENCE
 from tests.helpers import duckdb_over, finish_all, pairwise_auc, rows_of
@@ -14,6 +16,7 @@ pytestmark = pytest.mark.slow
 
 QUERIES = [
     scoring.survey_to_alerts,
+    scoring.explain_alerts,
     scoring.score_pregnancy,
     scoring.score_violence,
     scoring.top_alerts_per_caller,
@@ -136,6 +139,7 @@ def test_every_respondent_gets_an_estimate_that_ranks_the_interviewed(result, ma
     assert len(rows) == len(duckdb_over(medium_dir).execute("FROM respondents").fetchall())
     interviewed = rows.merge(master[VIOLENCE], on="caseid")
     assert pairwise_auc(interviewed.label, interviewed.probability) > 0.62
+    assert rows.probability.mean() == pytest.approx(master[VIOLENCE].label.mean(), abs=0.02)
 
 
 def test_a_year_without_input_keeps_the_previous_model(result, years):
@@ -203,6 +207,10 @@ def test_requests_with_a_risk_factor_get_higher_probabilities(result, requests,
     means = answers.probabilidad.groupby(asked.eval(risky)).mean()
     assert means[True] - means[False] > 0.15
 
+    explained = by_request(result("explain_alerts").query("route == @study.route"))
+    np.testing.assert_allclose(explained.probability, answers.probabilidad.dropna(), atol=5.01e-5)
+    assert explained[f"{risky.split()[0]}_effect"][asked.eval(risky)].mean() > 0.1
+
 
 @each_study
 def test_the_stream_answers_as_the_batch_job(result, requests, study):
@@ -220,6 +228,12 @@ def test_only_later_requests_are_answered_by_the_retrained_model(result, request
     assert not swapped.probabilidad[early].equals(final.probabilidad[early])
 
 
+def test_a_version_without_a_winner_stops_the_model_swap(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(streams, "LATE_DELIVERY", datetime(2000, 1, 1))
+    with pytest.raises(NoWinnerError, match="version 1"):
+        streams.score_stream_model_swap(spark, small_dir)
+
+
 def test_top_alerts_are_the_highest_answers_of_each_caller(result, requests):
     answers = batch_answers(result, VIOLENCE).dropna(subset="probabilidad").join(requests.caller_id)
     ordered = answers.sort_values(["probabilidad", "request_id"], ascending=[False, True])
@@ -235,4 +249,7 @@ def test_the_whole_run_accounts_for_every_row_and_request(result, years, request
     assert line.master_rows == written.row_count.sum()
     assert line.master_positives == written.positives.sum()
     assert (line.requests, line.rejected) == (len(asked), asked.error.count())
-    assert 0 < line.alerts < line.requests - line.rejected and line.auc > 0.68
+    assert 0 < line.alerts < line.requests - line.rejected
+    low, high = AREA_RANGE[study]
+    # The area of a small master is noisier.
+    assert low - 0.02 * (line.master_rows < 5_000) < line.auc <= high
