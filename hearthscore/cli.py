@@ -7,16 +7,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscore.errors import HearthscoreError
+from hearthscore.errors import HearthscoreError, MissingInputError
 from hearthscore.operators.candidates import CANDIDATES, LOGISTIC_REGRESSION, Candidate
 from hearthscore.plans.end_to_end import STAGES, run_all
-from hearthscore.plans.etl import run_etl
-from hearthscore.plans.evaluation import run_evaluation
+from hearthscore.plans.etl import WRITTEN, run_etl
+from hearthscore.plans.evaluation import recalibrate, run_evaluation
+from hearthscore.plans.explanations import explain_requests
 from hearthscore.plans.retraining import retrain_by_year
 from hearthscore.plans.scoring import REQUEST_SCHEMA, describe_models, run_scoring, score_study
 from hearthscore.plans.training import run_training
 from hearthscore.queries.catalog import all_queries, purpose
 from hearthscore.runtime import SESSION_SETTINGS, summary_table
+from hearthscore.sources.master_csv import read_study_master
+from hearthscore.sources.raw_folder import find_raw_files
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
 
@@ -43,9 +46,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _etl(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build both labelled masters from each year's raw files."""
-    folders = (args.raw, args.masters)
-    return run_etl(spark, *folders, STUDIES, args.single_file, _module_of(args), args.schema)
+    """Build both labelled masters from the raw files of one survey or of several years."""
+    folders = (_raw_dir(spark, args), args.masters)
+    summary = run_etl(spark, *folders, STUDIES, args.single_file, _module_of(args), args.schema)
+    if summary.where(summary.status == WRITTEN).isEmpty():
+        raise MissingInputError(f"No year in {args.raw} has all the input that the studies need")
+    return summary
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -56,8 +62,8 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain one study year by year, testing the saved model on each new year first."""
-    study = STUDY_OF_ROUTE[args.route]
-    return retrain_by_year(spark, args.raw, args.models, study, _candidates(args), _module_of(args))
+    raw_dir, study = _raw_dir(spark, args), STUDY_OF_ROUTE[args.route]
+    return retrain_by_year(spark, raw_dir, args.models, study, _candidates(args), _module_of(args))
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -66,6 +72,18 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_evaluation(catalog, predictions, args.reports)
 
 
+def _recalibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write for each model the mapping from its scores to observed rates."""
+    recalibrate(spark.read.parquet(args.predictions), args.mapping)
+    return spark.read.parquet(args.mapping).groupBy("model_id").count().toDF("model_id", "levels")
+
+
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Write a new table of each field's effect on the probability of each valid request."""
+    masters = {study: read_study_master(spark, args.masters, study) for study in STUDIES}
+    explain_requests(_requests(spark, args), masters, args.models).write.parquet(args.output)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of requests."""
     answers = run_scoring(_requests(spark, args), args.models, args.answers)
@@ -96,7 +114,8 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run ETL, training and scoring in order."""
-    requests, folders = _requests(spark, args), (args.raw, args.work)
+    raw_dir = _raw_dir(spark, args) if args.start_at == STAGES[0] else args.raw
+    requests, folders = _requests(spark, args), (raw_dir, args.work)
     return run_all(requests, *folders, args.start_at, STUDIES, _candidates(args), _module_of(args))
 
 
@@ -109,6 +128,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _raw_dir(spark: SparkSession, args: Namespace) -> str:
+    if not find_raw_files(spark, args.raw):
+        raise MissingInputError(f"There are no raw files in {args.raw}")
+    return args.raw
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.load(args.requests, args.format, REQUEST_SCHEMA)
 
@@ -141,6 +166,8 @@ def _parser() -> ArgumentParser:
     everything = add("run-all", _run_all, "raw", "requests", "work")
     retrain = add("retrain", _retrain, "raw", "models")
     add("evaluate", _evaluate, "catalog", "predictions", "reports")
+    add("recalibrate", _recalibrate, "predictions", "mapping")
+    explain = add("explain", _explain, "requests", "masters", "models", "output")
     query = add("query", _query, "data")
 
     etl.add_argument("--single-file", action="store_true", help="write one CSV file per master")
@@ -163,7 +190,7 @@ def _parser() -> ArgumentParser:
             metavar=("MODULE", "FILE"),
             help="the name of a module's file, if it is not named after the module",
         )
-    for command in (score, stream, everything):
+    for command in (score, stream, everything, explain):
         command.add_argument("--format", choices=["parquet", "json"], default="parquet")
     for command in (ask, retrain):
         command.add_argument("--route", required=True, choices=STUDY_OF_ROUTE)

@@ -11,7 +11,7 @@ from hearthscore.plans.etl import run_etl
 from hearthscore.plans.scoring import run_scoring
 from hearthscore.plans.training import read_leaderboard, run_training
 from hearthscore.runtime import summary_table
-from hearthscore.sources.master_csv import yearly_masters
+from hearthscore.sources.master_csv import master_folders
 from hearthscore.studies import STUDIES, Study
 
 STAGES = ("etl", "training", "scoring")
@@ -38,7 +38,7 @@ def run_all(
     stages = STAGES[STAGES.index(start_at) :]
     if "etl" in stages:
         run_etl(spark, raw_dir, masters, studies, module_of=module_of)
-    years = {study: len(yearly_masters(spark, masters, study)) for study in studies}
+    years = {study: len(master_folders(spark, masters, study)) for study in studies}
     if "training" in stages:
         run_training(spark, masters, models, reports, [s for s in studies if years[s]], candidates)
     answered = run_scoring(on_routes(requests, studies), models, answers, studies)

@@ -33,7 +33,7 @@ WRITTEN, MISSING_INPUT = "written", "missing_input"
 class MasterSummary:
     """What became of one study in one year. The figures describe the folder as read back."""
 
-    survey_year: int
+    survey_year: int | None
     study: str
     status: str
     header: str | None = None
@@ -56,17 +56,23 @@ def run_etl(
     Keys start again each year, so years never mix. A year that lacks input for any of the studies
     writes nothing and is reported, while the other years go on. Returns a line per year and study.
     Column types are inferred unless ``schema`` declares them.
+
+    Files that lie directly in ``raw_dir`` are a single survey, which goes to ``master_dir/<study>``.
+    If that one lacks input, ``MissingInputError`` is raised and nothing is written.
     """
 
-    def write(year: int, study: Study, modules: Modules) -> MasterSummary:
-        folder = year_folder(study_folder(master_dir, study), year)
+    def write(year: int | None, study: Study, modules: Modules) -> MasterSummary:
+        folder = study_folder(master_dir, study)
+        folder = folder if year is None else year_folder(folder, year)
         write_master(build_master(study, modules), folder, single_file)
         return _summarize(year, study, read_master(spark, folder))
 
-    def run_year(year: int, files: Sequence[RawFile]) -> list[MasterSummary]:
+    def run_year(year: int | None, files: Sequence[RawFile]) -> list[MasterSummary]:
         try:
             modules = typed_modules(spark, open_year(spark, files, studies), studies, schema)
         except MissingInputError as error:
+            if year is None:
+                raise
             log.warning("Skipping %d: %s", year, error)
             return [MasterSummary(year, study.name, MISSING_INPUT) for study in studies]
         return run_together(spark, [partial(write, year, study, modules) for study in studies])
@@ -125,7 +131,7 @@ def typed_modules(
     return dict(zip(used, with_types(parts, schema)))
 
 
-def _summarize(year: int, study: Study, written: DataFrame) -> MasterSummary:
+def _summarize(year: int | None, study: Study, written: DataFrame) -> MasterSummary:
     figures = written.selectExpr(
         "count(*)", f"count_if({study.label} = '1')", f"count(DISTINCT {CASE_ID})"
     ).first()

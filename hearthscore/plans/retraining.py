@@ -40,7 +40,7 @@ def retrain_by_year(
         try:
             modules = open_year(spark, years[year], [*STUDIES, study])
         except MissingInputError as error:
-            log.warning("Keeping the model through %d: %s", year, error)
+            log.warning("Keeping the model through %s: %s", year, error)
             return None
         master = build_master(study, typed_modules(spark, modules, [study]))
         examples = Examples.split(master, study)

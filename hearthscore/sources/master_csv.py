@@ -8,7 +8,7 @@ from hearthscore.functions.text import WHITE_SPACE, quoted
 from hearthscore.operators.columns import normalize_column_names, select_existing, stack
 from hearthscore.sources.files import MARK_SUCCESS, exists, is_finished, list_folder
 from hearthscore.sources.layout import study_folder
-from hearthscore.studies import Study
+from hearthscore.studies import BIRTH_INDEX, Study
 
 # Text may hold line breaks, so a reader cannot split a file. This keeps each one task-sized.
 ROWS_PER_FILE = 2_000_000
@@ -20,6 +20,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WHOLE_INDEX_SQL = f"""if(
+    try_cast({BIRTH_INDEX} AS BIGINT) = {BIRTH_INDEX},
+    string(try_cast({BIRTH_INDEX} AS BIGINT)), string({BIRTH_INDEX}))"""
 
 
 def write_master(master: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -31,6 +34,9 @@ def write_master(master: DataFrame, folder: str, single_file: bool = False) -> N
     rows = normalize_column_names(master)
     text = [name for name, kind in rows.dtypes if kind == "string"]
     rows = rows.withColumns({name: F.btrim(quoted(name), F.lit(WHITE_SPACE)) for name in text})
+    if (BIRTH_INDEX, "double") in rows.dtypes:
+        # One blank or odd cell makes all indexes doubles, but a whole one is still written as 1.
+        rows = rows.withColumn(BIRTH_INDEX, F.expr(_WHOLE_INDEX_SQL))
     if single_file:
         rows = rows.repartition(1)
     (
@@ -50,14 +56,15 @@ def read_master(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True).csv(folder)
 
 
-def yearly_masters(spark: SparkSession, master_dir: str, study: Study) -> list[str]:
-    """List the folders of a study's master that is divided by year."""
-    years = list_folder(spark, study_folder(master_dir, study), "survey_year=*")
-    return [entry.path for entry in years]
+def master_folders(spark: SparkSession, master_dir: str, study: Study) -> list[str]:
+    """List the folders of a study's master: one per year, the undivided one, or none."""
+    folder = study_folder(master_dir, study)
+    years = [entry.path for entry in list_folder(spark, folder, "survey_year=*")]
+    return years or ([folder] if exists(spark, folder) else [])
 
 
 def read_study_master(spark: SparkSession, master_dir: str, study: Study) -> DataFrame:
     """Read a study's master as text, stacking its years by column name if it is divided by year."""
-    folders = yearly_masters(spark, master_dir, study) or [study_folder(master_dir, study)]
+    folders = master_folders(spark, master_dir, study) or [study_folder(master_dir, study)]
     master = stack(normalize_column_names(read_master(spark, folder)) for folder in folders)
     return select_existing(master, dict.fromkeys([*study.columns, *master.columns]))

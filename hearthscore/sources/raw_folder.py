@@ -1,11 +1,11 @@
-"""The folder of raw files: one subfolder per year, and in it one entry per module.
+"""The folder of raw files: one entry per module, directly or in a subfolder per year.
 
 A module is a file such as ``2023/births.csv``, a folder of parts that share a header, or a folder
 of ``file_id=...`` folders that each have their own. Years and modules may also be spelt as Spark
 partitions, as in ``survey_year=2023/module_name=births``.
 """
 
-import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -18,15 +18,14 @@ from hearthscore.operators.columns import stack, standard_names
 from hearthscore.runtime import run_together
 from hearthscore.sources.delimited import read_cells
 from hearthscore.sources.files import Entry, exists, list_folder
-
-log = logging.getLogger(__name__)
+from hearthscore.studies import MODULE_FILES
 
 
 @dataclass(frozen=True)
 class RawFile:
     """One header with its lines."""
 
-    year: int
+    year: int | None
     module: str
     path: str
     file_id: int | None = None
@@ -34,20 +33,21 @@ class RawFile:
 
 def find_raw_files(
     spark: SparkSession, folder: str, module_of: Mapping[str, str] | None = None
-) -> dict[int, list[RawFile]]:
-    """List the raw files by ascending year.
+) -> dict[int | None, list[RawFile]]:
+    """List the raw files by ascending year. A folder without years is one survey, listed under None.
 
-    ``module_of`` gives the module of each file that is not named after it.
+    ``module_of`` gives the module of each file that has neither its name nor its published name.
     """
     if not exists(spark, folder):
         raise UnreadableInputError(f"There is no folder of raw files at {folder}")
-    years = {int(_value(e)): e for e in list_folder(spark, folder) if _value(e).isdecimal()}
-    if not years:
-        log.warning("%s has no subfolder named after a year", folder)
-    found: dict[int, list[RawFile]] = {year: [] for year in sorted(years)}
+    entries = list_folder(spark, folder)
+    years = {int(_value(entry)): entry.path for entry in entries if _value(entry).isdecimal()}
+    if entries and not years:
+        years = {None: folder}
+    found: dict[int | None, list[RawFile]] = {year: [] for year in sorted(years)}
     for year, files in found.items():
-        for entry in list_folder(spark, years[year].path):
-            module = (module_of or {}).get(entry.name, _value(entry).partition(".")[0])
+        for entry in list_folder(spark, years[year]):
+            module = (module_of or {}).get(entry.name) or _module_by_name(entry)
             nested = list_folder(spark, entry.path, "file_id=*") if entry.is_folder else []
             files += [RawFile(year, module, file.path, int(_value(file))) for file in nested]
             if not nested:
@@ -65,5 +65,10 @@ def read_raw_modules(spark: SparkSession, files: Iterable[RawFile]) -> dict[str,
     return {module: stack(frames) for module, frames in parts.items()}
 
 
+def _module_by_name(entry: Entry) -> str:
+    stem = _value(entry).partition(".")[0]
+    return MODULE_FILES.get(re.sub(r"_\d{4}$", "", stem).upper(), stem)
+
+
 def _value(entry: Entry) -> str:
     return entry.name.rpartition("=")[2]

@@ -9,7 +9,15 @@ from hearthscore import cli
 from hearthscore.queries.catalog import all_queries
 from hearthscore.queries.inputs import raw_files
 from hearthscore.sources.tables import table_path
-from tests.helpers import QUICK, assert_same_rows
+from tests.helpers import QUICK, assert_same_rows, write_files
+
+# One survey's files under their published names. The answers are made up for the tests.
+FLAT_FILES = {
+    "REC41.csv": "caseid;midx;m14;m15\n01 1;1;2;21\n02 1; ;8;21\n",
+    "REC94.csv": "CASEID;IDX94\n011;01\n",
+    "RE516171.csv": "CASEID;V501\n011;3\n",
+    "REC84DV_2024.csv": "CASEID;D105A\n 01 1;2\n",
+}
 
 
 @pytest.fixture
@@ -44,6 +52,38 @@ def test_separate_commands_and_a_resumed_run_agree(spark, run, small_dir, tmp_pa
     assert rejected == {"error": "body"}
 
 
+def test_a_flat_folder_is_one_survey_and_whole_indexes_stay_whole(run, tmp_path):
+    raw, masters = tmp_path / "raw", tmp_path / "masters"
+    write_files(raw, FLAT_FILES)
+    written = run("etl", "--single-file", raw=raw, masters=masters)
+    assert [line["row_count"] for line in written] == [2, 1]
+    (births,) = masters.glob("RIESGO_EMBARAZO/*.csv")
+    assert sorted(births.read_text().split()[1:]) == ["011,1,1,3,2,21", "021,0,0,0,8,21"]
+    board = run("train", masters=masters, models=tmp_path / "models", reports=tmp_path / "reports")
+    assert [line["total_rows"] for line in board] == [2, 2, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "subfolder, files, message",
+    [("", 0, "no raw files"), ("", 3, "lacks module violence"), ("2024", 3, "No year")],
+)
+def test_missing_input_fails_and_writes_nothing(spark, capsys, tmp_path, subfolder, files, message):
+    write_files(tmp_path / "raw" / subfolder, dict(list(FLAT_FILES.items())[:files]))
+    assert cli.main(["etl", f"--raw={tmp_path}/raw", f"--masters={tmp_path}/masters"]) == 1
+    assert message in capsys.readouterr().err and not (tmp_path / "masters").exists()
+
+
+def test_recalibrate_and_explain_write_their_tables(spark, run, odd_dir, model_dir, tmp_path):
+    predictions, requests = (table_path(odd_dir, n) for n in ("holdout_scores", "score_requests"))
+    lines = run("recalibrate", predictions=predictions, mapping=tmp_path / "mapping")
+    assert sum(line["levels"] for line in lines) == spark.read.parquet(f"{tmp_path}/mapping").count()
+    write_files(tmp_path / "raw", FLAT_FILES)
+    masters, output = tmp_path / "masters", f"{tmp_path}/effects"
+    run("etl", raw=tmp_path / "raw", masters=masters)
+    run("explain", requests=requests, masters=masters, models=model_dir, output=output)
+    assert spark.read.parquet(output).where("m14_effect != 0").count() > 0
+
+
 def test_a_ready_made_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
     printed = run("query", f"--data={odd_dir}", "confusion_matrix")
     assert not run("query", f"--data={odd_dir}", f"--output={tmp_path}/matrix", "confusion_matrix")
