@@ -63,6 +63,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_bounds(values)[:-1]]
 
 
+def halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take apart integers that were put together as ``first << 32 | second``."""
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return one position of each different value, in value order, and every value's number."""
     order = np.argsort(values)

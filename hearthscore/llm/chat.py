@@ -42,9 +42,9 @@ def format_chats(
     ``text``, and ``loss_spans``: the half-open character ranges of the trained role's texts with
     their end marks. Start and end marks inside a role or text are broken by a space.
 
-    Rows without ``conv_id`` belong to no conversation and are left out. A null text is empty, a null
-    role is ``missing_role``, and a null turn comes last in part 0. Repeated rows count once, and
-    different rows with one number are ordered by their digests. Other columns are ignored.
+    Rows without ``conv_id`` belong to no conversation and are left out. A null text is empty, a
+    null role is ``missing_role``, and a null turn comes last in part 0. Repeated rows count once,
+    and different rows with one number are ordered by their digests. Other columns are ignored.
     """
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     place = F.struct(F.col("turn").isNull(), "turn", fingerprint(role, text).alias("digest"))

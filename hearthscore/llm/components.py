@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Add links to one task's union-find, in which ``roots[i]`` is the smallest node joined to i."""
+    """Add links to a task's union-find, where ``roots[i]`` is the smallest node joined to i."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -2,8 +2,8 @@
 
 Item-sized windows of each document are embedded by CGK walks and looked up by bit-sampling
 signatures; every collision is verified by the exact edit distance. Windows with too few of the
-benchmark's word pairs are not embedded, which loses nothing, since an edit breaks at most two pairs.
-The corpus is read once per block of the benchmark and is never shuffled.
+benchmark's word pairs are not embedded, which loses nothing, since an edit breaks at most two
+pairs. The corpus is read once per block of the benchmark and is never shuffled.
 """
 
 import math
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.llm.arrays import covered, distinct, merge_spans, ranges, run_bounds
+from hearthscore.llm.arrays import covered, distinct, halves, merge_spans, ranges, run_bounds
 from hearthscore.llm.edit_hashing import best_match, walks_for_recall
 from hearthscore.llm.words import WHITE_SPACE, Texts, Words, slices, split_words
 from hearthscore.runtime import stage
@@ -92,7 +92,7 @@ def _search(index: "_Index") -> Column:
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array([found for piece in slices(texts) for found in index.leaks(piece)], _LEAKS)
 
-    return leaks("text")
+    return leaks(F.make_valid_utf8("text"))
 
 
 def _normalized_words(texts: Texts) -> Words:
@@ -125,7 +125,7 @@ class _SizeClass:
         starts = covered((lasts[dense] - reach + 1).clip(min=0), firsts[dense] + 1)
         for offset in range(0, len(starts), _WINDOWS_AT_ONCE):
             collisions = self._collisions(words, starts[offset : offset + _WINDOWS_AT_ONCE])
-            passages, places = collisions >> 32, collisions & 2**32 - 1
+            passages, places = halves(collisions)
             bounds = run_bounds(passages)
             for first, end in zip(bounds, bounds[1:]):
                 yield from self._verify(words, places[first:end], *self.passages[passages[first]])

@@ -1,8 +1,8 @@
 """Locality-sensitive hashing for the edit distance between word sequences, and the exact distance.
 
 A CGK walk (Chakraborty, Goldenberg and Koucky, 2016) writes down the current word and moves on only
-if a random bit of that word and step says so. Walks over similar sequences fall back into step after
-an edit, so their outputs are close in Hamming distance, and agree at a few sampled positions.
+if a random bit of that word and step says so. Walks over similar sequences fall back into step
+after an edit, so their outputs are close in Hamming distance, and agree at a few sampled positions.
 """
 
 from dataclasses import dataclass

@@ -1,42 +1,46 @@
 """An exact Jaccard self-join of word shingles, by count-vector R-trees.
 
-No task can hold a tree of the whole corpus, so documents are first routed into *cells* such that
-similar ones always share a cell. With shingles ordered from rare to frequent, similar sets meet in
-their prefixes; each prefix shingle names as its cell the least unusual set that has it, the
-*leader*. Cells are packed into tiles, each tile is indexed and searched as an R-tree, and the
-surviving pairs are verified on their whole sets.
-
-A large cell is cut into chunks that each get the leader. Members that turn out to be connected to
-it need not meet each other; only the remaining *strays* visit the other chunks. A tile reports one
-link per document, enough to span its groups, so copies never expand into all their pairs.
+No task can hold a tree of the whole corpus, so documents are first routed into cells that keep
+similar ones together. Cells are packed into *tiles*. Each tile is indexed and searched as an
+R-tree, and the pairs that survive its bound are verified on their whole sets.
+
+A large cell is cut into chunks that each get the cell's leader. To find groups, members that turn
+out to be connected to the leader need not meet each other; only the remaining *strays* visit the
+other chunks. A tile then reports one link per document, so copies never expand into their pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.llm.arrays import bounds_of, distinct, factorize, mix, owners_of, ranges, sums_by
 from hearthscore.llm.components import connected_components
-from hearthscore.llm.count_tree import CountTree, is_similar
 from hearthscore.llm.frames import lookup
-from hearthscore.llm.shards import SHARD_BYTES, Inbox, Records, Shards, totals
-from hearthscore.llm.words import Texts, split_words
+from hearthscore.llm.prefix_cells import assign_cells
+from hearthscore.llm.shards import SHARD_BYTES, Shards
+from hearthscore.llm.shingle_sets import ShingleSets
 from hearthscore.runtime import stage
 
-TOKEN_GROUPS = 256
 TILE_SHINGLES = 250_000
 
-_NO_CELL = 0
-_PROFILES = (
-    "doc_id bigint, n_shingles bigint, digest struct<high: bigint, low: bigint>,"
-    " own_cell bigint, cells array<bigint>, text string"
-)
-_SEARCHED = "cell bigint, chunk bigint, doc_id bigint, root bigint, stray boolean"
+_GROUPS = "cell bigint, chunk bigint, doc_id bigint, root bigint, stray boolean"
+_PAIRS = "class_id bigint, other_class_id bigint, similarity double"
+
+
+class SimilarPairs(NamedTuple):
+    """A join's result. Documents with equal sets form a class, named by its smallest id.
+
+    ``members`` has ``doc_id`` and ``class_id``. ``pairs`` has each two similar classes once, as
+    ``class_id``, ``other_class_id`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def jaccard_components(
@@ -55,26 +59,34 @@ def jaccard_components(
     Rows that repeat an id share their component. Other columns are ignored. The two sizes only
     divide the work, and texts of any length are read whole.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    rule = shingle_words, Fraction(threshold).limit_denominator(1_000_000)
-    texts = Shards.of_texts(docs.select("doc_id", "text"), shard_bytes)
-    frequencies = texts.send(partial(_count_shingles, shingle_words)).reply(totals)
-    leaders = texts.send(partial(_offer_leaders, *rule), frequencies).reply(_elect_leaders)
-    profiles = stage(texts.apply(partial(_profile, *rule), _PROFILES, frequencies, leaders), "sets")
-
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-    summaries = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "own_cell", "cells")]
-    sets = stage(linkable.groupBy("digest").agg(*summaries), "different-sets")
-    firsts = sets.select("digest", F.col("doc_id").alias("root"))
-    copies = lookup(linkable.select("digest", "doc_id"), firsts, "digest", spread="doc_id")
-    near = _join_cells(sets, linkable, partial(_search_tile, *rule), tile_shingles)
-    components = connected_components(copies.select("doc_id", "root").union(near))
-    return profiles.join(components, F.col("doc_id") == F.col("node"), "left").select(
+    join = _Join(docs, shingle_words, threshold, shard_bytes, tile_shingles)
+    within_chunks = join.search(join.members, ["cell", "chunk"], _group_tile, _GROUPS)
+    divided = join.members.where("chunks > 1")
+    strays = divided.join(within_chunks.where("stray"), ["cell", "chunk", "doc_id"], "left_semi")
+    near = within_chunks.union(join.visit(divided, strays, _group_tile, _GROUPS))
+    components = connected_components(join.classes.union(near.select("doc_id", "root")))
+    return join.profiles.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def jaccard_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    shard_bytes: int = SHARD_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> SimilarPairs:
+    """List every link of :func:`jaccard_components` between different sets, with its similarity.
+
+    Rows without an id or a word belong to no class. A group of near copies has as many pairs as
+    the square of its size, so prefer the components where only the groups matter.
+    """
+    join = _Join(docs, shingle_words, threshold, shard_bytes, tile_shingles)
+    pairs = join.visit(join.members, join.members, _pair_tile, _PAIRS)
+    return SimilarPairs(join.classes, pairs.distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep, with all its columns, the first document of each group of :func:`jaccard_components`.
 
@@ -85,37 +97,53 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return kept.dropDuplicates(["doc_id", "text"])
 
 
-def _join_cells(sets: DataFrame, profiles: DataFrame, search_tile, tile_shingles: int) -> DataFrame:
-    """Return verified links, from ``doc_id`` to ``root``, that span the groups in every cell."""
-    texts = profiles.select("doc_id", "text").dropna()
-
-    def search(placed: DataFrame, *tile: str) -> DataFrame:
+class _Join:
+    """Documents in ``classes`` of equal sets, whose first ones are the ``members`` of cells."""
+
+    def __init__(
+        self, docs: DataFrame, width: int, threshold: float, shard_bytes: int, tile_shingles: int
+    ):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        self._rule = width, Fraction(threshold).limit_denominator(1_000_000)
+        self._tile_shingles = tile_shingles
+        self.profiles = stage(assign_cells(docs, *self._rule, shard_bytes), "sets")
+
+        linkable = self.profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+        firsts = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "own_cell", "cells")]
+        sets = stage(linkable.groupBy("digest").agg(*firsts), "different-sets")
+        names = sets.select("digest", F.col("doc_id").alias("class_id"))
+        classes = lookup(linkable.select("digest", "doc_id"), names, "digest", spread="doc_id")
+        self.classes = classes.drop("digest")
+
+        members = sets.select("doc_id", "n_shingles", "own_cell", F.explode("cells").alias("cell"))
+        members = lookup(members, self._pieces(members, "chunks"), "cell", spread="doc_id")
+        chunks = F.when(F.expr("cell = own_cell"), _all_of("chunks")).otherwise(_one_of("chunks"))
+        self.members = stage(members.withColumn("chunk", F.explode(chunks)), "cells")
+
+    def search(self, placed: DataFrame, by: list[str], task: Callable, schema: str) -> DataFrame:
+        """Fetch the texts, and run ``task`` on tiles that keep rows with equal ``by`` together."""
         placed = stage(placed, "tiles")
         shingles = placed.agg(F.sum("n_shingles")).first()[0]
         if not shingles:
-            return placed.sparkSession.createDataFrame([], _SEARCHED).limit(0)
-        tiles = Shards.by(placed.join(texts, "doc_id"), F.xxhash64(*tile), shingles / tile_shingles)
-        return stage(tiles.apply(search_tile, _SEARCHED), "verified")
-
-    def pieces(members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / tile_shingles).alias(name))
-
-    members = sets.select("doc_id", "n_shingles", "own_cell", F.explode("cells").alias("cell"))
-    members = lookup(members, pieces(members, "chunks"), "cell", spread="doc_id")
-    chunks = F.when(F.expr("cell = own_cell"), _all_of("chunks")).otherwise(_one_of("chunks"))
-    members = stage(members.withColumn("chunk", F.explode(chunks)), "cells")
-    within_chunks = search(members, "cell", "chunk")
-
-    divided = members.where("chunks > 1")
-    strays = divided.join(within_chunks.where("stray"), ["cell", "chunk", "doc_id"], "left_semi")
-    batches = pieces(strays, "batches")
-    hosts = lookup(divided, batches, "cell", spread="doc_id")
-    hosts = hosts.withColumn("batch", F.explode(_all_of("batches")))
-    guests = lookup(strays, batches, "cell", spread="doc_id")
-    guests = guests.withColumn("chunk", F.explode(_all_of("chunks")))
-    guests = guests.withColumn("batch", F.explode(_one_of("batches")))
-    across_chunks = search(hosts.unionByName(guests), "cell", "chunk", "batch")
-    return within_chunks.union(across_chunks).select("doc_id", "root")
+            return placed.sparkSession.createDataFrame([], schema).limit(0)
+        placed = placed.join(self.profiles.select("doc_id", "text").dropna(), "doc_id")
+        tiles = Shards.by(placed, F.xxhash64(*by), shingles / self._tile_shingles)
+        return stage(tiles.apply(partial(task, *self._rule), schema), "verified")
+
+    def visit(self, hosts: DataFrame, guests: DataFrame, task: Callable, schema: str) -> DataFrame:
+        """Search each chunk of a cell's hosts together with each batch of its guests."""
+        batches = self._pieces(guests, "batches")
+        hosts = lookup(hosts, batches, "cell", spread="doc_id")
+        hosts = hosts.withColumn("batch", F.explode(_all_of("batches")))
+        guests = lookup(guests, batches, "cell", spread="doc_id")
+        guests = guests.withColumn("chunk", F.explode(_all_of("chunks")))
+        guests = guests.withColumn("batch", F.explode(_one_of("batches")))
+        return self.search(hosts.unionByName(guests), ["cell", "chunk", "batch"], task, schema)
+
+    def _pieces(self, members: DataFrame, name: str) -> DataFrame:
+        count = F.ceil(F.sum("n_shingles") / self._tile_shingles)
+        return members.groupBy("cell").agg(count.alias(name))
 
 
 def _all_of(count: str) -> Column:
@@ -126,114 +154,16 @@ def _one_of(count: str) -> Column:
     return F.array(F.pmod(F.xxhash64("doc_id", F.lit(count)), count))
 
 
-class _Sets:
-    """The shingle sets of several texts, as ascending numbers into their different ``shingles``."""
-
-    def __init__(self, texts: Texts, width: int):
-        words = split_words(pc.ascii_lower(texts))
-        widths = words.counts.clip(1, width)
-        windows = words.counts - widths + 1
-        hashes = words.window_hashes(ranges(words.bounds[:-1], windows), np.repeat(widths, windows))
-        del words
-        firsts, numbers = factorize(hashes)
-        entries = distinct(owners_of(bounds_of(windows)) << 32 | numbers)
-        self.shingles, self.owners, self.numbers = hashes[firsts], entries >> 32, entries & 2**32 - 1
-        self.sizes = np.bincount(self.owners, minlength=len(texts))
-        self.bounds = bounds_of(self.sizes)
-
-    def entries(self, sets: np.ndarray) -> np.ndarray:
-        return ranges(self.bounds[sets], self.sizes[sets])
-
-    def digests(self, hashes: np.ndarray) -> np.ndarray:
-        return sums_by(self.owners, hashes[self.numbers], len(self.sizes)).view(np.int64)
-
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        own = self.numbers[self.bounds[one] : self.bounds[one + 1]]
-        theirs = self.numbers[self.entries(others)]
-        shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        return np.add.reduceat(shared, bounds_of(self.sizes[others])[:-1], dtype=np.int64)
-
-
-class _Prefixes:
-    """Those of each set's rarest shingles that another document has as well."""
-
-    def __init__(self, docs: pa.Table, width: int, threshold: Fraction, frequencies: Inbox):
-        self.sets = sets = _Sets(docs["text"], width)
-        (counts,) = frequencies.answers(Records.abridged(sets.shingles).routes)
-        counts = counts[sets.numbers]
-        unique = np.bincount(sets.owners[counts == 1], minlength=len(sets.sizes))
-        # The smaller a set's share of unique shingles, the sooner it leads a cell.
-        oddness = 1 + 126 * unique // sets.sizes.clip(min=1)
-        self.own_cells = oddness << 56 | sets.digests(sets.shingles) & 2**56 - 1
-
-        least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
-        lengths = sets.sizes - least_overlap + 1
-        entries = sets.entries(np.flatnonzero(unique < lengths))
-        owners = sets.owners[entries]
-        positions = entries - sets.bounds[owners]
-        entries = entries[np.lexsort((counts[entries], owners))]
-        shared = (positions >= unique[owners]) & (positions < lengths[owners])
-        self.owners, self.positions = owners[shared], positions[shared]
-        hashes = sets.shingles[sets.numbers[entries[shared]]]
-        firsts, self.numbers = factorize(hashes)
-        offers = self.own_cells[self.owners], sets.sizes[self.owners], np.zeros_like(self.owners)
-        self.records = Records.abridged(hashes[firsts], *_best_offers(self.numbers, *offers))
-
-
-def _best_offers(
-    shingles: np.ndarray, cells: np.ndarray, sizes: np.ndarray, contested: np.ndarray
-) -> list[np.ndarray]:
-    """Per shingle: the leader's cell, the smallest set, and whether different sets have it."""
-    best = np.full((2, shingles.max(initial=-1) + 1), np.iinfo(np.int64).max)
-    np.minimum.at(best[0], shingles, cells)
-    np.minimum.at(best[1], shingles, sizes)
-    rivals = sums_by(shingles, contested + (cells != best[0, shingles]), best.shape[1])
-    return [*best, rivals > 0]
-
-
-def _count_shingles(width: int, docs: pa.Table) -> Records:
-    sets = _Sets(docs["text"], width)
-    return Records.abridged(sets.shingles, np.bincount(sets.numbers))
-
-
-def _offer_leaders(width: int, threshold: Fraction, docs: pa.Table, frequencies: Inbox) -> Records:
-    return _Prefixes(docs, width, threshold, frequencies).records
-
-
-def _elect_leaders(received: Inbox) -> list[np.ndarray]:
-    _, shingles = factorize(received.keys)
-    cells, sizes, contested = _best_offers(shingles, *received.values)
-    return [np.where(contested, cells, _NO_CELL)[shingles], sizes[shingles]]
-
-
-def _profile(
-    width: int, threshold: Fraction, docs: pa.Table, frequencies: Inbox, leaders: Inbox
-) -> dict:
-    prefixes = _Prefixes(docs, width, threshold, frequencies)
-    sets, owners = prefixes.sets, prefixes.owners
-    cells, smallest = (a[prefixes.numbers] for a in leaders.answers(prefixes.records.routes, 2))
-    # If this is a pair's first common shingle, only the rest of the set can overlap.
-    sizes = sets.sizes[owners]
-    hopeful = is_similar(sizes - prefixes.positions, sizes, smallest, threshold)
-    joins = (cells != _NO_CELL) & (hopeful | (cells == prefixes.own_cells[owners]))
-    names, numbers = np.unique(cells[joins], return_inverse=True)
-    memberships = distinct(owners[joins] << 32 | numbers)
-    counts = np.bincount(memberships >> 32, minlength=len(sets.sizes))
-    digests = [sets.digests(sets.shingles), sets.digests(mix(sets.shingles))]
-    return {
-        "doc_id": docs["doc_id"],
-        "n_shingles": sets.sizes,
-        "digest": pa.StructArray.from_arrays(digests, ["high", "low"]),
-        "own_cell": prefixes.own_cells,
-        "cells": pa.ListArray.from_arrays(bounds_of(counts), names[memberships & 2**32 - 1]),
-        "text": pc.if_else(counts > 0, docs["text"], None),
-    }
+def _different_texts(tile: pa.Table, width: int) -> tuple[ShingleSets, np.ndarray]:
+    """Return the sets of a tile's different texts in order, and the number of each row's set."""
+    texts = tile["text"].combine_chunks().dictionary_encode()
+    return ShingleSets(texts.dictionary, width), texts.indices.to_numpy()
 
 
-def _search_tile(width: int, threshold: Fraction, tile: pa.Table) -> dict:
+def _group_tile(width: int, threshold: Fraction, tile: pa.Table) -> dict:
     tile = tile.sort_by("doc_id")
-    texts = tile["text"].combine_chunks().dictionary_encode()
-    groups = _similar_groups(_Sets(texts.dictionary, width), threshold)[texts.indices.to_numpy()]
+    sets, numbers = _different_texts(tile, width)
+    groups = sets.similar_groups(threshold)[numbers]
     _, first_rows, groups = np.unique(groups, return_index=True, return_inverse=True)
     roots, cells = tile["doc_id"].to_numpy()[first_rows[groups]], tile["cell"].to_numpy()
     leads = cells == tile["own_cell"].to_numpy()
@@ -243,22 +173,13 @@ def _search_tile(width: int, threshold: Fraction, tile: pa.Table) -> dict:
     return copied | {"root": roots, "stray": strays}
 
 
-def _similar_groups(sets: _Sets, threshold: Fraction) -> np.ndarray:
-    """Label connected sets alike, searching from each only among those not yet reached."""
-    total = len(sets.sizes)
-    token_groups = (sets.shingles % TOKEN_GROUPS).astype(np.int64)[sets.numbers]
-    counts = np.bincount(sets.owners * TOKEN_GROUPS + token_groups, minlength=total * TOKEN_GROUPS)
-    tree = CountTree(counts.reshape(total, TOKEN_GROUPS))
-    labels, unreached = np.arange(total), np.ones(total, bool)
-    for seed in range(total):
-        frontier = [seed] if unreached[seed] else []
-        unreached[seed] = False
-        while frontier:
-            one = frontier.pop()
-            others = tree.search(one, threshold, unreached)
-            if len(others):
-                overlaps = sets.overlaps(one, others)
-                others = others[is_similar(overlaps, sets.sizes[one], sets.sizes[others], threshold)]
-                labels[others], unreached[others] = seed, False
-                frontier.extend(others)
-    return labels
+def _pair_tile(width: int, threshold: Fraction, tile: pa.Table) -> dict:
+    tile = tile.sort_by("doc_id")
+    sets, numbers = _different_texts(tile, width)
+    ids = tile["doc_id"].to_numpy()[np.unique(numbers, return_index=True)[1]]
+    ones, others, similarities = zip(*sets.similar_pairs(threshold))
+    return {
+        "class_id": ids[np.repeat(ones, [len(found) for found in others])],
+        "other_class_id": ids[np.concatenate(others)],
+        "similarity": np.concatenate(similarities),
+    }

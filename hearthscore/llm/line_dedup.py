@@ -36,7 +36,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
 
     split = rows.join(firsts, "key", "left").select(
-        "row", F.coalesce("firsts", F.array()).alias("firsts"), F.split("row.text", "\n").alias("all")
+        "row",
+        F.coalesce("firsts", F.array()).alias("firsts"),
+        F.split("row.text", "\n").alias("all"),
     )
     numbers = F.array(_filled(F.col("all"))["number"])
     removed = F.transform(numbers, lambda filled: _later_lines(filled, F.col("firsts"), window))

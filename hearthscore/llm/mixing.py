@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.llm.frames import fingerprint, lookup, with_rank
@@ -22,8 +22,8 @@ def plan_mix(
 
     ``weights`` is given by source name, with 0 for the others, or as a sequence that is repeated
     over the sources in code point order, null last. The sources divide ``share`` times all words by
-    weight. None gets over ``max_repeats`` times its own words; the excess goes to the others.
-    A document has ``floor(rate)`` copies, and one more if a hash of its id falls below the fraction.
+    weight. None gets over ``max_repeats`` times its own words; the excess goes to the others. A
+    document has ``floor(rate)`` copies, and one more if a hash of its id falls below the fraction.
 
     All rows and columns are returned with ``size`` (words), ``source_size``, ``target`` and
     ``copies``, which replace columns of the same names. A null text has size 0, a null source is a
@@ -38,7 +38,9 @@ def plan_mix(
     sources = _weighted(sources, weights).withColumn("cap", F.col("source_size") * max_repeats)
     count, words = sources.agg(F.count("*"), F.sum("source_size")).first()
     target = F.least(F.col("weight") * _water_level(sources, share * (words or 0)), "cap")
-    targets = sources.select(fingerprint("source").alias("key"), "source_size", target.alias("target"))
+    targets = sources.select(
+        fingerprint("source").alias("key"), "source_size", target.alias("target")
+    )
 
     identity = F.coalesce(F.col("doc_id").cast("string"), "text")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
@@ -69,7 +71,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         named = [F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     ranked = with_rank(sources, [F.asc_nulls_last("source")])
-    in_turn: Column = F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)]
+    in_turn = F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)]
     return stage(ranked.withColumn("weight", in_turn), "weights")
 
 

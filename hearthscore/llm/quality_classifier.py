@@ -185,7 +185,7 @@ def _phrases(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
         counts = (words.counts - size + 1).clip(min=0)
         hashes = words.window_hashes(ranges(words.bounds[:-1], counts), size)
         texts = owners_of(bounds_of(counts))
-        new, _ = factorize(hashes + texts.view(np.uint64))
+        _, new = np.unique(hashes + texts.view(np.uint64), return_index=True)
         features = np.repeat(mix(np.array([size])), len(hashes))
         features[new] = hashes[new]
         found.append((features, texts))

@@ -62,7 +62,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JACCARD_JOIN_SQL = f"""
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents),
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
 words AS (SELECT doc_id AS id, {_WORDS_SQL} AS w FROM lowered),
 nodes AS (
     SELECT id, list_distinct([array_to_string(w[i:i + 3], ' ')
@@ -113,7 +114,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document go into a weighted mix of 150% of the corpus."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), **MIX)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies taken", "copies")
+    taken = F.expr("size * copies AS taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,8 @@ FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 35 words that occurs twice, and digest what each document keeps."""
     cut = remove_repeated_passages(_texts(spark, data_dir), min_words=35)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

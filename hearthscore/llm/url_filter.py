@@ -53,7 +53,7 @@ def judge_urls(
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict must be allow or block")
-    url = F.coalesce("url", F.lit(""))
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -63,7 +63,7 @@ def judge_urls(
 
     rule = _longest_rule(rules)
     by_terms = F.when(F.col("terms.weight") >= 1, "block").otherwise("allow")
-    parts = {"host": host, "path": path, "rule": F.lit(None), "terms": weigh_terms(url)}
+    parts = {"host": host, "path": path, "terms": weigh_terms(url)}
     return pages.withColumns(parts).withColumns(
         {
             "rule": rule["name"],

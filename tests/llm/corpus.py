@@ -7,7 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ÄÖ ß\u00a0x 日本語 🙂", "a\x00 a a\x00\x00", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ÄÖ ß\u00a0x 日本語 🙂", "a\x00 a a\x00\x00"]
+ODD_TEXTS.append("x" * 70_000)
 # Names that the operators use for their own columns.
 CLASHING = "key row all shard score size draw terms rule leaks digest part place copies a.b".split()
 

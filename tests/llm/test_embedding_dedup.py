@@ -25,7 +25,8 @@ def test_links_equal_those_of_all_pairs(spark, window, tile):
     expected = [(i, n - 1, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(axis=1))]
     rows = list(zip(ids.tolist(), vectors.tolist(), labels.astype(int).tolist()))
     table = spark.createDataFrame(rows, SCHEMA)
-    assert rows_of(near_duplicate_vectors(table, 0.93, window, tile_vectors=tile)) == sorted(expected)
+    found = near_duplicate_vectors(table, 0.93, window, tile_vectors=tile)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_unusable_rows_link_with_nothing(spark):

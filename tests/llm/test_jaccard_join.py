@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hearthscore.llm.count_tree import CountTree, is_similar
-from hearthscore.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from hearthscore.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.helpers import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
@@ -19,18 +19,16 @@ def all_pairs(rows, width, percent):
     for doc_id, text in rows:
         words = corpus.words_of(text, lower=True)
         sets[doc_id] = set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
-    links = [
-        (one, other)
-        for (one, a), (other, b) in combinations(sets.items(), 2)
+    return sets, {
+        (one, other): both / (len(a) + len(b) - both)
+        for (one, a), (other, b) in combinations(sorted(sets.items()), 2)
         if (both := len(a & b)) and 100 * both >= percent * (len(a) + len(b) - both)
-    ]
-    labels = corpus.components_of(sets, links)
-    return [(doc_id, len(sets[doc_id]), labels[doc_id]) for doc_id in sorted(sets)]
+    }
 
 
-@pytest.mark.parametrize("width, percent, tile", [(4, 85, 1_500), (5, 80, 250_000), (1, 50, 600)])
-def test_components_equal_those_of_all_pairs(spark, width, percent, tile):
-    rng = random.Random(width)
+def planted_rows(seed):
+    """Odd texts, a crowd of near copies, a shared passage, a drifting chain and shortened texts."""
+    rng = random.Random(seed)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\twords", "words two", "É", "é"]
     original, passage, drifting = prose(rng, 120), prose(rng, 60), prose(rng, 90)
     texts += [" ".join(edited(rng, original, rng.randrange(6))) for _ in range(150)]
@@ -39,9 +37,26 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, tile):
     for size in (*range(5, 60), 20_000):
         words = prose(rng, size)
         texts += [" ".join(words), " ".join(words[: -rng.randint(1, 1 + size // 4)])]
-    rows = list(zip(rng.sample(range(-50, 10_000), len(texts)), texts))
+    return list(zip(rng.sample(range(-50, 10_000), len(texts)), texts))
+
+
+@pytest.mark.parametrize("width, percent, tile", [(4, 85, 1_500), (5, 80, 250_000), (1, 50, 600)])
+def test_components_equal_those_of_all_pairs(spark, width, percent, tile):
+    rows = planted_rows(width)
+    sets, links = all_pairs(rows, width, percent)
+    labels = corpus.components_of(sets, links)
     found = jaccard_components(documents(spark, rows), width, percent / 100, 50_000, tile)
-    assert rows_of(found) == all_pairs(rows, width, percent)
+    assert rows_of(found) == [(doc, len(sets[doc]), labels[doc]) for doc in sorted(sets)]
+
+
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = planted_rows(0)
+    sets, links = all_pairs(rows, 3, 75)
+    classes = corpus.components_of(sets, [pair for pair in links if links[pair] == 1])
+    members, pairs = jaccard_pairs(documents(spark, rows), 3, 0.75, 50_000, 3_000)
+    assert dict(members.collect()) == {doc_id: classes[doc_id] for doc_id in sets if sets[doc_id]}
+    names = set(classes.values())
+    assert rows_of(pairs) == [(*pair, links[pair]) for pair in links if names.issuperset(pair)]
 
 
 def test_the_tree_finds_what_the_bound_admits():
@@ -54,7 +69,7 @@ def test_the_tree_finds_what_the_bound_admits():
 
 
 def test_ties_link_and_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b c d e"), (2, "a b c d e"), (3, "a b c d"), (4, "a b"), (None, "a b"), (5, None)]
+    rows = [(2, "a b c d e")] * 2 + [(3, "a b c d"), (4, "a b"), (None, "a b"), (5, None)]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs, shingle_words=1, threshold=0.8)
     assert kept.columns == docs.columns

@@ -38,7 +38,7 @@ def test_fractional_rates_are_met_by_a_repeatable_draw(docs, monkeypatch):
 
 
 def test_odd_rows_have_a_place_in_the_plan(spark):
-    rows = [(1, None, "blank"), (2, " ", "blank"), (None, "w " * 50_000, ""), (3, "a", ""), (3, "a", "")]
+    rows = [(1, None, "blank"), (2, " ", "blank"), (None, "w " * 50_000, "")] + [(3, "a", "")] * 2
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA))
     plan = plan_mix(docs, (1,), share=5, max_repeats=2).select("doc_id", "size", "copies", "key")
     expected = [(None, 50_000, 2), (1, 0, 0), (2, 0, 0), (3, 1, 2), (3, 1, 2)]

@@ -18,7 +18,8 @@ def test_junk_is_recognised_in_words_that_were_never_seen(spark, monkeypatch):
     # Every fourth text is corrupted on purpose, by symbols or by repeating each word.
     forms = ["{0}$$$", "{0}", "{0}", "{0}", "{0} " * 8, "{0}", "{0}", "{0}"] * 50
     texts = [" ".join(map(form.format, prose(rng, rng.randint(5, 200), 10**9))) for form in forms]
-    docs = with_clashes(documents(spark, [*enumerate(texts + ODD_TEXTS), (1, texts[1]), (None, "a")]))
+    rows = [*enumerate(texts + ODD_TEXTS), (1, texts[1]), (None, "a")]
+    docs = with_clashes(documents(spark, rows))
     known = [(number, int(number % 4 > 0)) for number in (*range(200), 1, 401, 406)]
     labels = spark.createDataFrame([*known, (400, 1), (None, 0), (202, None), (203, 7)], LABELS)
     model = train_quality_model(docs, labels, Training(max_examples=180))
