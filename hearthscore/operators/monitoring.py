@@ -45,8 +45,8 @@ def top_alerts(answers: DataFrame, places: int = 10) -> DataFrame:
     One caller can send much of the traffic, so each task passes on only its own best requests per
     caller. Spark does that for a lone ``row_number``, which is why the counts are made apart.
     """
-    valid = answers.where("error IS NULL").select("caller_id", "request_id", "probabilidad", "alerta")
-    valid = stage(valid, "valid-answers")
+    columns = ["caller_id", "request_id", "probabilidad", "alerta"]
+    valid = stage(answers.where("error IS NULL").select(columns), "valid-answers")
     place = "row_number() OVER (PARTITION BY caller_id ORDER BY probabilidad DESC, request_id)"
     leaders = valid.selectExpr(f"{place} AS place", "*").where(f"place <= {places}")
     counts = valid.groupBy("caller_id").agg(F.expr("count(*) AS valid_requests"))

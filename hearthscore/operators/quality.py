@@ -134,7 +134,8 @@ def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFr
     arrivals, names = _link_sides(modules, studies)
     waits = [
         f"datediff(max(if(on_left = {side}, NULL, loaded_at)),"
-        f" min(if(on_left = {side}, loaded_at, NULL))) AS days, bool_or(on_left = {side}) AS present"
+        f" min(if(on_left = {side}, loaded_at, NULL))) AS days,"
+        f" bool_or(on_left = {side}) AS present"
         for side in (True, False)
     ]
     lags = (

@@ -57,8 +57,9 @@ def run_etl(
     writes nothing and is reported, while the other years go on. Returns a line per year and study.
     Column types are inferred unless ``schema`` declares them.
 
-    Files that lie directly in ``raw_dir`` are a single survey, which goes to ``master_dir/<study>``.
-    If that one lacks input, ``MissingInputError`` is raised and nothing is written.
+    Files that lie directly in ``raw_dir`` are a single survey, which goes to
+    ``master_dir/<study>``. If that one lacks input, ``MissingInputError`` is raised and nothing is
+    written.
     """
 
     def write(year: int | None, study: Study, modules: Modules) -> MasterSummary:

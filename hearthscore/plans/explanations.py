@@ -29,8 +29,8 @@ def explain_requests(
 ) -> DataFrame:
     """Give each valid request its ``probability``, a ``baseline`` and an effect per field.
 
-    The baseline is the probability of a request with its study's typical values, and the effects add
-    up to the difference. Raises ``ModelUnavailableError`` if a study has no usable model.
+    The baseline is the probability of a request with its study's typical values, and the effects
+    add up to the difference. Raises ``ModelUnavailableError`` if a study has no usable model.
     """
     spark, studies = requests.sparkSession, list(masters)
     loaders = [partial(load_model, spark, study_folder(model_dir, study)) for study in studies]
@@ -57,7 +57,9 @@ def typical_values(master: DataFrame, study: Study) -> dict[str, float]:
     return dict.fromkeys(fields, 0.0) | dict(medians.collect())
 
 
-def shapley_effects(model: PipelineModel, rows: DataFrame, typical: Mapping[str, float]) -> DataFrame:
+def shapley_effects(
+    model: PipelineModel, rows: DataFrame, typical: Mapping[str, float]
+) -> DataFrame:
     """Give the exact Shapley values of the fields in ``typical``, once per combination of answers.
 
     A subset of the fields is worth the probability with all other fields at their typical values.

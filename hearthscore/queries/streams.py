@@ -59,7 +59,7 @@ def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     comparisons = run_together(spark, [partial(compare, known) for known in (first, modules)])
     for version, comparison in enumerate(comparisons, start=1):
         if not comparison.winner:
-            raise NoWinnerError(f"No candidate won version {version}; it needs rows of both classes")
+            raise NoWinnerError(f"No candidate won version {version}; it needs both classes")
     requests = on_routes(read_table(spark, data_dir, "score_requests"), [VIOLENCE])
     early = F.expr(f"(sent_at < TIMESTAMP_NTZ '{MODEL_SWAP}') IS TRUE")
     inbox, models = scratch_folder(spark, "requests"), scratch_folder(spark, "models")

@@ -34,7 +34,7 @@ class RawFile:
 def find_raw_files(
     spark: SparkSession, folder: str, module_of: Mapping[str, str] | None = None
 ) -> dict[int | None, list[RawFile]]:
-    """List the raw files by ascending year. A folder without years is one survey, listed under None.
+    """List the raw files by ascending year. A folder without years is one survey, under None.
 
     ``module_of`` gives the module of each file that has neither its name nor its published name.
     """

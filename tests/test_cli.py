@@ -76,7 +76,8 @@ def test_missing_input_fails_and_writes_nothing(spark, capsys, tmp_path, subfold
 def test_recalibrate_and_explain_write_their_tables(spark, run, odd_dir, model_dir, tmp_path):
     predictions, requests = (table_path(odd_dir, n) for n in ("holdout_scores", "score_requests"))
     lines = run("recalibrate", predictions=predictions, mapping=tmp_path / "mapping")
-    assert sum(line["levels"] for line in lines) == spark.read.parquet(f"{tmp_path}/mapping").count()
+    mapping = spark.read.parquet(f"{tmp_path}/mapping")
+    assert sum(line["levels"] for line in lines) == mapping.count()
     write_files(tmp_path / "raw", FLAT_FILES)
     masters, output = tmp_path / "masters", f"{tmp_path}/effects"
     run("etl", raw=tmp_path / "raw", masters=masters)

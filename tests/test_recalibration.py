@@ -27,13 +27,15 @@ def test_every_row_gets_the_isotonic_fit_of_its_model(spark, request, configure,
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     data_dir = request.getfixturevalue(folder)
     rows = recalibrate_scores(spark, data_dir).toPandas()
-    assert len(rows) == read_table(spark, data_dir, "holdout_scores").where("label IN (0, 1)").count()
+    labelled = read_table(spark, data_dir, "holdout_scores").where("label IN (0, 1)")
+    assert len(rows) == labelled.count()
     for _, own in rows.groupby("model_id"):
         np.testing.assert_array_equal(own.calibrated, min_max_fit(own))
 
 
 def test_the_written_mapping_is_replaced_and_serves_unlabelled_scores(spark, tmp_path):
-    labelled = [(1, y, 0.0, [1 - x, x]) for x, y in [(0.2, 0.0), (0.4, 1.0), (0.5, 0.0), (0.8, 1.0)]]
+    labels = {0.2: 0.0, 0.4: 1.0, 0.5: 0.0, 0.8: 1.0}
+    labelled = [(1, label, 0.0, [1 - score, score]) for score, label in labels.items()]
     predictions, folder = summary_table(spark, labelled, PREDICTIONS), str(tmp_path / "mapping")
     assert recalibrate(predictions.limit(0), folder).isEmpty()
     recalibrate(predictions, folder)

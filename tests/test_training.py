@@ -99,7 +99,8 @@ def test_bundles_give_nearly_the_same_boosting_when_cuts_come_from_a_sample(spar
     classifier = GBTClassifier(labelCol=VIOLENCE.label, **QUICK_BOOSTING.settings)
     copies = oversample_positives(rows, VIOLENCE.label)
     on_rows = Pipeline(stages=[assembler(FEATURES), classifier]).fit(copies)
-    ours, plain = (predict(m, rows).toPandas().score for m in (fit(QUICK_BOOSTING, examples), on_rows))
+    on_bundles = fit(QUICK_BOOSTING, examples)
+    ours, plain = (predict(model, rows).toPandas().score for model in (on_bundles, on_rows))
     assert (ours - plain).abs().mean() < 0.01
 
 
@@ -107,7 +108,8 @@ def test_test_labels_never_influence_the_probabilities(master):
     twins = master.union(master.withColumn(VIOLENCE.label, F.lit(0)))
     split = content_split(prepare_numeric(twins, VIOLENCE), VIOLENCE.label)
     assert "Exchange" not in physical_plan(split)
-    flipped = split.withColumn(VIOLENCE.label, F.expr(f"abs({VIOLENCE.label} - int(side = 'test'))"))
+    flip = F.expr(f"abs({VIOLENCE.label} - int(side = 'test'))")
+    flipped = split.withColumn(VIOLENCE.label, flip)
     before, after = (
         inspection.fit_and_predict(rows.drop("side"), VIOLENCE, QUICK_BOOSTING).drop("label")
         for rows in (split, flipped)
@@ -135,7 +137,7 @@ def test_the_same_rows_give_the_same_forest_in_any_layout_and_cluster(spark, mon
     assert_same_rows(*(predict(forest, examples.patterns) for forest in forests))
 
 
-def test_a_stop_while_saving_leaves_the_old_model_in_service(spark, model_dir, tmp_path, monkeypatch):
+def test_a_stop_while_saving_keeps_the_old_model(spark, model_dir, tmp_path, monkeypatch):
     model, folder = load_model(spark, study_folder(model_dir, VIOLENCE)).model, f"{tmp_path}/model"
     model.save(folder)
     assert load_model(spark, folder).version is None
