@@ -30,6 +30,8 @@ from hearthscore.runtime import shuffle_partitions
 # A task needs about 30 times this much memory. Larger shards pack and pre-aggregate better.
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
+# Smaller parcels are not worth a call to the compressor each.
+_COMPRESSED_FROM_BYTES = 512
 
 _PARCELS = "shard int, sender int, topic int, records int, widths array<tinyint>, planes binary"
 _topics = itertools.count()
@@ -159,7 +161,7 @@ def _receivers(routes: np.ndarray, shards: int) -> np.ndarray:
 def _pack(records: Records, shards: int) -> dict:
     """Make one parcel per receiver, holding the key differences and the values byte by byte.
 
-    All lowest bytes come first, then the next, so the shuffle's compression finds runs of zeros.
+    All lowest bytes come first, then the next, so that similar bytes are compressed together.
     """
     receivers = _receivers(records.routes, shards)
     order = np.argsort(receivers, kind="stable")
@@ -174,11 +176,13 @@ def _pack(records: Records, shards: int) -> dict:
         for plane in column.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
             buffers = [None, offsets, pa.py_buffer(plane.copy())]
             planes.append(pa.Array.from_buffers(pa.binary(), size, buffers))
+    codec, lengths = pa.Codec("zstd", 1), np.diff(bounds) * sum(widths)
+    planes = pc.binary_join_element_wise(*planes, b"")
     return {
         "shard": receivers[order[bounds[:-1]]],
         "records": np.diff(bounds),
         "widths": pa.FixedSizeListArray.from_arrays(np.tile(widths, size), len(widths)),
-        "planes": pc.binary_join_element_wise(*planes, b""),
+        "planes": _recode(planes, lengths, lambda data, _: codec.compress(data)),
     }
 
 
@@ -186,12 +190,14 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     if not parcels.num_rows:
         return np.zeros(0, np.uint64), []
     sizes = parcels["records"].to_numpy()
-    planes = parcels["planes"].combine_chunks()
+    all_widths = pc.list_flatten(parcels["widths"]).to_numpy().reshape(len(sizes), -1).T
+    planes = parcels["planes"].cast(pa.binary()).combine_chunks()
+    planes = _recode(planes, sizes * all_widths.sum(axis=0), pa.Codec("zstd").decompress)
     data = np.frombuffer(planes.buffers()[2], np.uint8)
     cursor = ranges(np.frombuffer(planes.buffers()[1], np.int32, len(planes)), sizes)
     stride = np.repeat(sizes, sizes)
     columns = []
-    for widths in pc.list_flatten(parcels["widths"]).to_numpy().reshape(len(sizes), -1).T:
+    for widths in all_widths:
         digits = np.zeros((len(cursor), 8), np.uint8)
         for plane in range(widths.max()):
             present = np.repeat(plane < widths, sizes)
@@ -201,3 +207,10 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     steps, firsts = columns[0].view(np.uint64), bounds_of(sizes)[:-1]
     keys = np.cumsum(steps)
     return keys - np.repeat(keys[firsts] - steps[firsts], sizes), columns[1:]
+
+
+def _recode(planes: pa.Array, lengths: np.ndarray, code: Callable[..., pa.Buffer]) -> pa.Array:
+    """Compress or decompress the parcels whose plain ``lengths`` make that worthwhile."""
+    large = lengths >= _COMPRESSED_FROM_BYTES
+    recoded = map(code, planes.filter(large).to_pylist(), lengths[large])
+    return pc.replace_with_mask(planes, large, pa.array(map(bytes, recoded), pa.binary()))
