@@ -1,8 +1,8 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model that is fitted on the corpus.
 
-Each word is the context of a Chinese restaurant, whose customers are the words that follow it. Every
-table sends one customer to the parent restaurant that all contexts share. The parent has an open
-vocabulary, so it serves each word at one table.
+Each word is the context of a Chinese restaurant, whose customers are the words that follow it.
+Every table sends one customer to the parent restaurant that all contexts share. The parent has an
+open vocabulary, so it serves each word at one table.
 
 Word pairs are sharded by their hash, so a frequent word has no task of its own. A Gibbs sweep has
 two blocks. The shards of the pairs redraw each pair's tables. The shards of the vocabulary add
@@ -10,6 +10,7 @@ those up, and redraw the parent's word probabilities and, per restaurant, the Ga
 makes its dishes independent. Only repeated pairs take part, since one customer needs one table.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,7 +37,10 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The restaurants' parameters, and how many seatings are discarded and then averaged."""
+    """The restaurants' parameters.
+
+    After ``burn_in`` sweeps, one more is run ``samples`` times, and those seatings are averaged.
+    """
 
     discount: float = 0.9
     strength: float = 100.0
@@ -61,8 +65,9 @@ def score_documents(
 
     Tokens are the words, with A-Z in lower case, and one end mark. Each input row gives ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and as log10
-    probabilities ``base_score`` (add-one unigrams) and ``score``, with its ``perplexity``. A token's
-    probability is the mean over the sampled seatings, which repeat for equal input and settings.
+    probabilities ``base_score`` (add-one unigrams) and ``score``, with its ``perplexity``. A
+    token's probability is the mean over the sampled seatings, which repeat for equal input and
+    settings.
 
     A null text is empty, and a null ``held_out`` is true. Without training rows all scores are 0.
     Ids are only copied, repeated rows count again, and other columns are ignored.
@@ -74,13 +79,14 @@ def score_documents(
     pairs = texts.send(_count_pairs, word_ids)
     repeated = pairs.send(_keep_repeated)
 
-    seatings, rates = [repeated.send(partial(_report_seating, model, 0))], []
-    for sweep in range(1, model.burn_in + model.samples):
-        rates.append(seatings[-1].reply(partial(_draw_rates, model, sweep), words))
-        seatings.append(repeated.send(partial(_report_seating, model, sweep), rates[-1]))
+    seatings = repeated.send(partial(_report_seatings, model, 0))
+    for sweep, draws in enumerate([1] * model.burn_in + [model.samples], start=1):
+        rates = seatings.reply(partial(_draw_rates, model, sweep, draws), words)
+        seatings = repeated.send(partial(_report_seatings, model, sweep), rates)
 
-    of_words = words.reply(_describe_words, words.send(_count_known), *seatings[-model.samples :])
-    of_pairs = pairs.reply(partial(_describe_pairs, model), *rates[-model.samples :])
+    known = words.send(_count_known)
+    of_words = words.reply(partial(_describe_words, model.samples), known, seatings)
+    of_pairs = pairs.reply(partial(_describe_pairs, model, sweep), rates)
     return texts.apply(partial(_score, model), _RESULT, word_ids, of_words, of_pairs)
 
 
@@ -119,11 +125,11 @@ class _Vocabulary:
         self.hashes, self.counts = hashes[order], counts[order]
         self.asked = np.argsort(order)[numbers]
 
-    def joiners(self, seating: Inbox) -> np.ndarray:
-        """Count the customers who joined a table: in each word's restaurant, and for its dish."""
-        sums = np.zeros((2, len(self.counts)), np.int64)
-        for row, values in zip(sums, seating.values):
-            np.add.at(row, seating.keys // seating.shards, values)
+    def joiners(self, seatings: Inbox, count: int) -> np.ndarray:
+        """Count per seating the customers who joined a table, by context and then by dish."""
+        sums = np.zeros((2 * count, len(self.counts)), np.int64)
+        for row, values in zip(sums, seatings.values):
+            np.add.at(row, seatings.keys // seatings.shards, values)
         return sums
 
 
@@ -142,14 +148,16 @@ class _Pairs:
         firsts, numbers = factorize(ids)
         self.words, self.total, self.roles = ids[firsts], numbers[0], numbers[1:].reshape(2, -1)
 
-    def joiners(self, model: PitmanYor, sweep: int, rates: Inbox | None) -> np.ndarray:
-        """Reseat the repeated pairs, and return by how many their customers exceed their tables."""
+    def joiners(self, model: PitmanYor, sweep: int, rates: Inbox | None) -> Iterator[np.ndarray]:
+        """Reseat the repeated pairs for each draw of the rates; yield customers minus tables."""
         if rates is None:
-            return self.customers - np.rint(self.customers**model.discount).astype(np.int64)
-        opening, serving = (_from_bits(bits) for bits in rates.answers(self.words, 2))
-        log_rates = opening[self.roles[0]] + serving[self.roles[1]] - serving[self.total]
+            yield self.customers - np.rint(self.customers**model.discount).astype(np.int64)
+            return
         random = np.random.default_rng([model.seed, sweep, self.shard, 0])
-        return self.customers - draw_tables(self.customers, log_rates, model.discount, random)
+        drawn = [_from_bits(bits) for bits in rates.answers(self.words, len(rates.values))]
+        for opening, serving in zip(drawn[::2], drawn[1::2]):
+            log_rates = opening[self.roles[0]] + serving[self.roles[1]] - serving[self.total]
+            yield self.customers - draw_tables(self.customers, log_rates, model.discount, random)
 
 
 def _count_words(docs: pa.Table) -> Records:
@@ -179,40 +187,47 @@ def _keep_repeated(received: Inbox) -> Records:
     return Records(home, pairs.contexts, [pairs.dishes, pairs.customers])
 
 
-def _report_seating(
+def _report_seatings(
     model: PitmanYor, sweep: int, received: Inbox, rates: Inbox | None = None
 ) -> Records:
-    pairs = _Pairs(received)
-    joiners = pairs.joiners(model, sweep, rates)
-    by_context, by_dish = (sums_by(role, joiners, len(pairs.words)) for role in pairs.roles)
-    by_dish[pairs.total] = joiners.sum()
-    return Records(pairs.words, pairs.words, [by_context, by_dish])
+    pairs, columns = _Pairs(received), []
+    for joiners in pairs.joiners(model, sweep, rates):
+        by_context, by_dish = (sums_by(role, joiners, len(pairs.words)) for role in pairs.roles)
+        by_dish[pairs.total] = joiners.sum()
+        columns += [by_context, by_dish]
+    return Records(pairs.words, pairs.words, columns)
 
 
-def _draw_rates(model: PitmanYor, sweep: int, seating: Inbox, words: Inbox) -> list[np.ndarray]:
+def _draw_rates(
+    model: PitmanYor, sweep: int, draws: int, seating: Inbox, words: Inbox
+) -> np.ndarray:
     """Draw how readily each restaurant opens a table, and each dish's weight in the parent."""
     vocabulary = _Vocabulary(words)
     ranks, asked = np.unique(seating.keys // seating.shards, return_inverse=True)
-    tables, parent_customers = (vocabulary.counts - vocabulary.joiners(seating))[:, ranks]
-    random = np.random.default_rng([model.seed, sweep, seating.shard, 1])
-    opening = random.gamma(model.strength / model.discount + tables, model.discount)
-    serving = random.gamma(parent_customers - model.discount)
-    return [_to_bits(np.log(weights.clip(min=1e-12)))[asked] for weights in (opening, serving)]
+    tables, parent_customers = (vocabulary.counts - vocabulary.joiners(seating, 1))[:, ranks]
+    random, weights = np.random.default_rng([model.seed, sweep, seating.shard, 1]), []
+    for _ in range(draws):
+        weights.append(random.gamma(model.strength / model.discount + tables, model.discount))
+        weights.append(random.gamma(parent_customers - model.discount))
+    return _to_bits(np.log(np.maximum(weights, 1e-12)))[:, asked]
 
 
-def _describe_words(received: Inbox, known: Inbox, *seatings: Inbox) -> np.ndarray:
+def _describe_words(samples: int, received: Inbox, known: Inbox, seatings: Inbox) -> np.ndarray:
     vocabulary = _Vocabulary(received)
     if known.values:
         vocabulary.counts[_DIFFERENT] = known.values[0].sum()
-    return np.vstack([vocabulary.counts, *map(vocabulary.joiners, seatings)])[:, vocabulary.asked]
+    columns = np.vstack([vocabulary.counts, vocabulary.joiners(seatings, samples)])
+    return columns[:, vocabulary.asked]
 
 
-def _describe_pairs(model: PitmanYor, received: Inbox, *rates: Inbox) -> list[np.ndarray]:
+def _describe_pairs(
+    model: PitmanYor, sweep: int, received: Inbox, rates: Inbox
+) -> list[np.ndarray]:
     pairs = _Pairs(received)
     joiners = np.zeros_like(pairs.counts)
-    # The same seeds give the same seatings as in the sweeps.
-    for sweep, drawn in enumerate(rates if len(pairs.repeated) else (), model.burn_in):
-        joiners[pairs.repeated] += pairs.joiners(model, sweep, drawn)
+    if len(pairs.repeated):
+        # The same seed gives the same seatings as were reported.
+        joiners[pairs.repeated] = sum(pairs.joiners(model, sweep, rates))
     return [pairs.counts[pairs.asked], joiners[pairs.asked]]
 
 
