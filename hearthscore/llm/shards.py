@@ -30,6 +30,7 @@ from hearthscore.runtime import shuffle_partitions
 # A task needs about 30 times this much memory. Larger shards pack and pre-aggregate better.
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
+_MAX_SPLIT = 8
 # Smaller parcels are not worth a call to the compressor each.
 _COMPRESSED_FROM_BYTES = 512
 
@@ -90,8 +91,13 @@ class Shards:
 
     @classmethod
     def by(cls, rows: DataFrame, key: Column, needed: float) -> "Shards":
-        """Deal rows by an integer key into ``needed`` shards, or one per shuffle partition."""
-        count = max(math.ceil(needed), shuffle_partitions(rows.sparkSession))
+        """Deal rows by an integer key into ``needed`` full shards.
+
+        Shards are made smaller to give every shuffle partition one, but not so small that the
+        parcels between them, whose number is the square of theirs, outweigh the data.
+        """
+        finest = min(shuffle_partitions(rows.sparkSession), _MAX_SPLIT * needed)
+        count = math.ceil(max(needed, finest, 1))
         return cls(rows.withColumn("shard", F.pmod(key, F.lit(count)).cast("int")), count)
 
     @classmethod
@@ -110,8 +116,10 @@ class Shards:
             if not own.num_rows:
                 return result_type.empty_table()
             shard = own["shard"][0].as_py()
-            inboxes = [Inbox(parcels.filter(pc.equal(parcels["topic"], topic)), shard, shards)
-                       for topic in topics]
+            inboxes = [
+                Inbox(parcels.filter(pc.equal(parcels["topic"], topic)), shard, shards)
+                for topic in topics
+            ]
             columns = function(Inbox(own, shard, shards) if packed else own, *inboxes)
             return pa.table(columns).select(result_type.names).cast(result_type)
 
