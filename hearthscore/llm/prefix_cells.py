@@ -46,8 +46,9 @@ class _Prefixes:
         (counts,) = frequencies.answers(Records.abridged(sets.shingles).routes)
         counts = counts[sets.numbers]
         unique = np.bincount(sets.owners[counts == 1], minlength=len(sets.sizes))
-        # The smaller a set's share of unique shingles, the sooner it leads a cell.
-        oddness = 1 + 126 * unique // sets.sizes.clip(min=1)
+        # The more frequent a set's shingles are, the sooner it leads, as an original should.
+        rarity = sums_by(sets.owners, 1 / counts, len(sets.sizes)) / sets.sizes.clip(min=1)
+        oddness = (127 + 4 * np.log2(rarity.clip(min=2.0**-31))).astype(np.int64)
         self.own_cells = oddness << 56 | sets.digests(sets.shingles) & 2**56 - 1
 
         least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
