@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
 Item-sized windows of each document are embedded by CGK walks and looked up by bit-sampling
-signatures; every collision is verified by the exact edit distance. Windows with too few of the
-benchmark's word pairs are not embedded, which loses nothing, since an edit breaks at most two
-pairs. The corpus is read once per block of the benchmark and is never shuffled.
+signatures, and collisions are verified by the exact edit distance. Two counts spare work without
+losing a match: a window is embedded only if enough of its word pairs occur in the benchmark, and a
+collision is verified only if enough of the window's words occur in the item.
 """
 
 import math
@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 
 from hearthscore.llm.arrays import covered, distinct, halves, merge_spans, ranges, run_bounds
 from hearthscore.llm.edit_hashing import best_match, walks_for_recall
+from hearthscore.llm.frames import fingerprint
 from hearthscore.llm.words import WHITE_SPACE, Texts, Words, slices, split_words
+from hearthscore.operators.columns import stack
+from hearthscore.operators.joins import balanced_join
 from hearthscore.runtime import stage
 
-# The index of a block, which every task holds, takes about 30 times its text.
+# The index of a block, which every task holds, takes about 20 times its text.
 BLOCK_BYTES = 2 << 20
 MAX_PASSAGE_WORDS = 64
 # A passage is hashed by windows of the largest of these sizes that it fills.
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 35, 40, 45, 50, 55, 60)
 
 _WINDOWS_AT_ONCE = 4_096
+_WORD_SLOTS = 256
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # The no-break space, Latin quotation and inverted marks, and Unicode's general punctuation.
 _WIDE_SEPARATORS = r"[\xA0¡«»¿\x{2000}-\x{206F}]"
@@ -69,7 +73,8 @@ def find_leaks(
 
     Words are compared without case and punctuation. An item of over 64 words is cut into even
     passages, any of which is a leak. Each leak has its ``item_id``, the ``edits`` of its best match
-    and the word position ``end_word`` where that ends; of equal matches, the first is given.
+    and the word position ``end_word`` where that ends; of equal matches, the first is given. The
+    corpus is scanned once for every ``block_bytes`` of the benchmark.
 
     Null or blank texts have no leaks, and such items match nothing. A null ``item_id`` is reported
     as null, and repeated items once. Each document row is judged on its own and keeps its columns.
@@ -77,14 +82,24 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS_DDL))
-    for block in range(blocks):
+
+    def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = _search(_Index(chosen.distinct().toArrow(), matching))
-        # Writing between blocks keeps a single index in memory at a time.
-        docs = stage(docs, "leaks") if block else docs
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return docs
+        return _search(_Index(chosen.distinct().toArrow(), matching))
+
+    if blocks == 1:
+        return docs.withColumn("leaks", F.sort_array(leaks_of(0)))
+    # Storing each block's few finds keeps a single index in memory at a time.
+    key = {half: fingerprint("text")[half].alias(half) for half in ("high", "low")}
+    found = stack(
+        stage(docs.select(*key.values(), F.explode(leaks).alias("leak")).distinct(), "leaks")
+        for leaks in map(leaks_of, range(blocks))
+    )
+    per_text = F.sort_array(F.collect_list("leak")).alias("leaks")
+    found = stage(found.groupBy(*key).agg(per_text), "leaks")
+    rows = docs.select(*key.values(), F.struct("*").alias("row"))
+    row = F.col("row").withField("leaks", F.coalesce("leaks", F.array())).alias("row")
+    return balanced_join(rows, found, list(key), "left").select(row).select("row.*")
 
 
 def _search(index: "_Index") -> Column:
@@ -115,6 +130,9 @@ class _SizeClass:
         signatures = np.concatenate([walk.signatures(windows).ravel() for walk in self.walks])
         order = np.argsort(signatures)
         self.signatures, self.owners = signatures[order], (order % len(passages)).astype(np.int32)
+        self.has_word = np.zeros((len(passages), _WORD_SLOTS), bool)
+        for slots, (_, words) in zip(self.has_word, passages):
+            slots[words % _WORD_SLOTS] = True
 
     def matches(self, words: Words, known_pairs: np.ndarray) -> Iterator[tuple]:
         """Yield the text, item id, edits and end of each verified match."""
@@ -124,14 +142,13 @@ class _SizeClass:
         dense = lasts - firsts < reach
         starts = covered((lasts[dense] - reach + 1).clip(min=0), firsts[dense] + 1)
         for offset in range(0, len(starts), _WINDOWS_AT_ONCE):
-            collisions = self._collisions(words, starts[offset : offset + _WINDOWS_AT_ONCE])
-            passages, places = halves(collisions)
+            passages, places = self._collisions(words, starts[offset : offset + _WINDOWS_AT_ONCE])
             bounds = run_bounds(passages)
             for first, end in zip(bounds, bounds[1:]):
                 yield from self._verify(words, places[first:end], *self.passages[passages[first]])
 
-    def _collisions(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        """Return each colliding passage and window start once, packed into one integer."""
+    def _collisions(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the colliding passages and window starts, each pair once and in order."""
         ends = np.minimum(starts + self.width, words.bounds[words.text_of(starts) + 1])
         positions = starts[:, None] + np.arange(self.width + 1)
         windows = words.hashes.take(positions, mode="clip") * (positions < ends[:, None])
@@ -142,9 +159,12 @@ class _SizeClass:
             hits = np.flatnonzero(self.signatures.take(lefts, mode="clip") == signatures)
             sizes = np.searchsorted(self.signatures, signatures[hits], side="right") - lefts[hits]
             passages = self.owners[ranges(lefts[hits], sizes)].astype(np.int64)
-            places = np.repeat(starts[hits % len(starts)], sizes)
-            found = distinct(np.append(found, passages << 32 | places))
-        return found
+            rows = np.repeat(hits % len(starts), sizes)
+            found = distinct(np.append(found, passages << 32 | rows))
+        passages, rows = halves(found)
+        shared = self.has_word[passages[:, None], (windows % _WORD_SLOTS).astype(np.uint8)[rows]]
+        plausible = shared.sum(axis=1) >= self.width - self.edits
+        return passages[plausible], starts[rows[plausible]]
 
     def _verify(
         self, words: Words, starts: np.ndarray, item_id: int | None, passage: np.ndarray

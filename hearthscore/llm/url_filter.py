@@ -45,7 +45,8 @@ def judge_urls(
 
     Terms are sought in the whole URL, percent-decoded and in lower case, and count only where no
     letter touches them. Without a rule, a URL is blocked if its different terms weigh 1 or more.
-    Of rules with equal length, one that blocks wins.
+    Of rules with equal length, one that blocks wins. Rules become one expression, which suits
+    up to some hundreds of them.
 
     All rows and columns are returned with ``host``, ``path``, ``rule``, ``terms``, ``term_weight``
     and ``verdict``, which replace columns of the same names. A URL that is null or has no ``://``
