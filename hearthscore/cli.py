@@ -17,12 +17,13 @@ from hearthscore.plans.retraining import retrain_by_year
 from hearthscore.plans.scoring import REQUEST_SCHEMA, describe_models, run_scoring, score_study
 from hearthscore.plans.training import run_training
 from hearthscore.queries.catalog import all_queries, purpose
-from hearthscore.runtime import SESSION_SETTINGS, summary_table
+from hearthscore.runtime import SESSION_SETTINGS, stage, summary_table
 from hearthscore.sources.master_csv import read_study_master
 from hearthscore.sources.raw_folder import find_raw_files
 from hearthscore.streaming.scoring import start_scoring
 from hearthscore.studies import STUDIES
 
+MAX_PRINTED_ROWS = 10_000
 STUDY_OF_ROUTE = {study.route: study for study in STUDIES}
 KNOWN_CANDIDATES = {candidate.name: candidate for candidate in (*CANDIDATES, LOGISTIC_REGRESSION)}
 
@@ -122,10 +123,13 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = all_queries()[args.name](spark, args.data)
-    if args.output is None:
-        return result
-    result.write.parquet(args.output)
-    return None
+    if args.output is not None:
+        result.write.parquet(args.output)
+        return None
+    result = stage(result, "result")
+    if (rows := result.count()) > MAX_PRINTED_ROWS:
+        raise HearthscoreError(f"{rows} rows are too many to print; name a folder with --output")
+    return result
 
 
 def _raw_dir(spark: SparkSession, args: Namespace) -> str:

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthscore.operators.confusion import (
     ACCURACY_SQL,

@@ -89,11 +89,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return not frame.isStreaming and estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_idle_cores(frame: DataFrame) -> DataFrame:
+def use_idle_cores(frame: DataFrame, speedup: int = WORTHWHILE_SPEEDUP) -> DataFrame:
     """Deal out a scan that is too small to be split, ahead of costly work on each row.
 
-    Input that fills the cluster by itself is returned without a shuffle. So is a stream, whose
-    batches may have any size.
+    Unless that gives ``speedup`` times the tasks, the input is returned without a shuffle. So is a
+    stream, whose batches may have any size.
     """
     if frame.isStreaming:
         return frame
@@ -101,7 +101,7 @@ def use_idle_cores(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_USEFUL_TASK_BYTES)
     splits = 1 + size // SMALLEST_SCAN_SPLIT_BYTES
-    return frame.repartition(tasks) if tasks >= WORTHWHILE_SPEEDUP * splits else frame
+    return frame.repartition(tasks) if tasks >= speedup * splits else frame
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:

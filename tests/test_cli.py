@@ -92,6 +92,12 @@ def test_a_ready_made_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
     assert_same_rows(stored, [line.values() for line in printed])
 
 
+def test_a_large_result_is_not_printed(spark, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "MAX_PRINTED_ROWS", 3)
+    assert cli.main(["query", f"--data={odd_dir}", "confusion_matrix"]) == 1
+    assert "--output" in capsys.readouterr().err
+
+
 def test_the_documentation_lists_every_query():
     page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
