@@ -24,7 +24,7 @@ from hearthscore.llm.frames import fingerprint
 from hearthscore.llm.words import WHITE_SPACE, Texts, Words, slices, split_words
 from hearthscore.operators.columns import stack
 from hearthscore.operators.joins import balanced_join
-from hearthscore.runtime import stage
+from hearthscore.runtime import stage, use_idle_cores
 
 # The index of a block, which every task holds, takes about 20 times its text.
 BLOCK_BYTES = 2 << 20
@@ -81,7 +81,7 @@ def find_leaks(
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
+    blocks, docs = math.ceil(size / block_bytes), use_idle_cores(docs, speedup=1)
 
     def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

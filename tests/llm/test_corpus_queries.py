@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline on the sample tables."""
 
+import shutil
 from itertools import cycle
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hearthscore.llm import queries
 from hearthscore.runtime import stage
-from hearthscore.sources.tables import read_table
+from hearthscore.sources.tables import read_table, table_path
 from tests.helpers import assert_same_rows, duckdb_over
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
@@ -39,6 +40,27 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium_d
     assert scores.agg(F.expr("sum(score - base_score)")).first()[0] > 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.line_dedup,
+        queries.quality_scores,
+        queries.jaccard_join,
+        queries.language_model_scores,
+        queries.source_mix,
+        queries.benchmark_leaks,
+        queries.substring_dedup,
+    ],
+)
+def test_a_corpus_without_any_word_keeps_its_rows(spark, small_dir, tmp_path, query):
+    docs = read_table(spark, small_dir, "documents")
+    blank = {"text": F.expr("if(doc_id % 2 = 0, NULL, ' ')"), "source": F.expr("string(NULL)")}
+    docs.withColumns(blank).write.parquet(table_path(tmp_path, "documents"))
+    for name in ("labels", "benchmark"):
+        shutil.copy(table_path(small_dir, name), tmp_path)
+    assert len(query(spark, str(tmp_path)).collect()) == docs.count()
+
+
 def test_each_stage_removes_what_it_is_there_for(spark, small_dir):
     sample = read_table(spark, small_dir, "documents")
     good = sample.join(read_table(spark, small_dir, "labels").where("quality = 1"), "doc_id")

@@ -9,7 +9,7 @@ import pytest
 
 from hearthscore.llm.count_tree import CountTree, is_similar
 from hearthscore.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
-from tests.helpers import rows_of
+from tests.helpers import measured, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 
@@ -59,6 +59,17 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert rows_of(pairs) == [(*pair, links[pair]) for pair in links if names.issuperset(pair)]
 
 
+def test_a_crowd_of_near_copies_costs_no_more_than_its_size(spark):
+    original = [f"w{number}" for number in range(120)]
+    # Each text lacks two words. Every gap occurs many times, so no text has a unique shingle.
+    gaps = [(), *combinations(range(0, 120, 2), 2)]
+    texts = [" ".join(word for at, word in enumerate(original) if at not in gap) for gap in gaps]
+    with measured(spark) as work:
+        found = jaccard_components(documents(spark, enumerate(texts)), tile_shingles=1_200)
+        assert {row.component_id for row in found.collect()} == {0}
+    assert work.written < 20 * len(texts)
+
+
 def test_the_tree_finds_what_the_bound_admits():
     counts = np.random.default_rng(0).poisson(np.arange(1, 601)[:, None] / 40, (600, 12)) + 1
     tree, sizes, wanted = CountTree(counts), counts.sum(axis=1), np.arange(600) % 7 > 0

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from hearthscore.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
-from tests.helpers import rows_of
+from tests.helpers import measured, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 
@@ -44,3 +44,10 @@ def test_spans_name_the_removed_words(spark):
     spans = dict(remove_repeated_passages(docs, 3).select("doc_id", "removed").collect())
     assert spans == {1: [(1, 4), (5, 8)], 2: []}
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
+
+
+def test_the_texts_are_shuffled_once_and_windows_never_become_rows(spark):
+    docs = spark.range(5_000).selectExpr("id doc_id", "repeat(concat(id % 3, ' a '), 40) text")
+    with measured(spark) as work:
+        assert remove_repeated_passages(docs).where("n_removed < 80").count() == 0
+    assert 5_000 < work.shuffled < 5_100
