@@ -69,9 +69,22 @@ def halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return one position of each different value, in value order, and every value's number."""
-    order = np.argsort(values)
-    bounds = run_bounds(values[order])
+    """Return where each different value first occurs, in value order, and every value's number.
+
+    The values are non-negative integers.
+    """
+    # Sorting leading bits and position as one integer is several times faster than an argsort.
+    positions = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = values.astype(np.uint64) << 64 - int(values.max(initial=1)).bit_length()
+    packed &= ~positions
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & positions).view(np.int64)
+    values = values[order]
+    if (values[1:] < values[:-1]).any():
+        mended = np.argsort(values, kind="stable")
+        order, values = order[mended], values[mended]
+    bounds = run_bounds(values)
     numbers = np.empty(len(values), np.int64)
     numbers[order] = owners_of(bounds)
     return order[bounds[:-1]], numbers

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.llm.arrays import bounds_of, factorize, mix, owners_of, ranges
 from hearthscore.llm.words import Texts, Words, slices, split_words
-from hearthscore.runtime import stage
+from hearthscore.runtime import stage, use_idle_cores
 
 PIECE_BYTES = 4 << 20
 # A few examples are passed over again until a round has this many steps.
@@ -121,7 +121,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         scorer = QualityModel(settings, parameters)
         return pa.array(np.concatenate([[], *map(scorer.probabilities, slices(texts))]))
 
-    return docs.withColumn("score", quality(F.make_valid_utf8("text")))
+    return use_idle_cores(docs, speedup=1).withColumn("score", quality(F.make_valid_utf8("text")))
 
 
 class _Features:
@@ -185,7 +185,7 @@ def _phrases(words: Words, sizes: Sequence[int]) -> list[np.ndarray]:
         counts = (words.counts - size + 1).clip(min=0)
         hashes = words.window_hashes(ranges(words.bounds[:-1], counts), size)
         texts = owners_of(bounds_of(counts))
-        _, new = np.unique(hashes + texts.view(np.uint64), return_index=True)
+        new, _ = factorize(hashes + texts.view(np.uint64))
         features = np.repeat(mix(np.array([size])), len(hashes))
         features[new] = hashes[new]
         found.append((features, texts))

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hearthscore.llm.arrays import factorize
 from hearthscore.llm.components import connected_components, merge_roots
 from hearthscore.llm.frames import lookup, with_rank
 from hearthscore.llm.shards import Records, Shards, totals
@@ -27,6 +28,14 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     assert len(set(words.hashes)) == len(set(expected)) == len(set(zip(expected, words.hashes)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_factorizing_equals_numpy_unique(values):
+    values = np.array(values, np.uint64)
+    expected = np.unique(values, return_index=True, return_inverse=True)[1:]
+    np.testing.assert_equal(factorize(values), expected)
+
+
 def test_window_hashes_depend_on_the_words_but_not_on_the_place():
     hashes = split_words(pa.array(["a b c a b c b a"])).window_hashes(np.arange(7), 2)
     assert hashes[0] == hashes[3] and hashes[1] == hashes[4] and len(set(hashes)) == 5
@@ -40,7 +49,7 @@ def test_slices_keep_all_texts_in_order():
 
 def test_every_record_gets_the_total_of_its_key_back(spark):
     rng = random.Random(0)
-    keys = [rng.choice([0, -1, 2**63 - 1, rng.randrange(300)]) for _ in range(2_000)]
+    keys = [rng.choice([0, -1, 2**63 - 1, rng.randrange(300)]) for _ in range(6_000)]
     rows = spark.createDataFrame(list(enumerate(keys)), "id bigint, key bigint")
 
     def records(table):
