@@ -64,16 +64,19 @@ JACCARD_JOIN_SQL = f"""
 WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
     FROM documents),
-words AS (SELECT doc_id AS id, {_WORDS_SQL} AS w FROM lowered),
-nodes AS (
-    SELECT id, list_distinct([array_to_string(w[i:i + 3], ' ')
-        FOR i IN range(1, greatest(len(w) - 2, 2)) IF len(w) > 0]) AS shingles FROM words),
-entries AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes),
+nodes AS (SELECT doc_id AS id, {_WORDS_SQL} AS w FROM lowered),
+words AS (SELECT id, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS i FROM nodes),
+shingles AS (
+    SELECT DISTINCT id, string_agg(word, ' ') OVER (
+        PARTITION BY id ORDER BY i ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words QUALIFY i = 0 OR i + 4 <= n),
+entries AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
 links AS (
     SELECT a.id, b.id AS other FROM entries a JOIN entries b USING (shingle)
     GROUP BY a.id, b.id, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),{_COMPONENTS_SQL}
-SELECT id AS doc_id, len(shingles) AS n_shingles, component_id FROM nodes JOIN components USING (id)
+SELECT id AS doc_id, (SELECT count(*) FROM shingles s WHERE s.id = c.id) AS n_shingles, component_id
+FROM components c
 """
 
 
