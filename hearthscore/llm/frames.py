@@ -9,6 +9,7 @@ from hearthscore.runtime import shuffle_partitions, stage
 
 # Spark keeps the partition number above this many bits of a monotonically increasing id.
 _ROW_BITS = 33
+_COPIES_PER_BATCH = 1_024
 
 
 def fingerprint(*columns: Column | str) -> Column:
@@ -32,6 +33,19 @@ def lookup(
     return salted.join(answers, [on, "_salt"], how).drop("_salt")
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, without bringing them into one task.
+
+    Equal rows are counted before the shuffle, and made again in batches that are dealt out.
+    """
+    piles = rows.groupBy(rows.columns).agg(F.count("*").alias("_rows"))
+    firsts = F.expr(f"explode(sequence(0, _rows - 1, {_COPIES_PER_BATCH}))")
+    batches = piles.withColumn("_first", firsts)
+    batches = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
+    copies = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_BATCH}, _rows) - 1))")
+    return batches.select(*rows.columns, copies.alias("copy"))
+
+
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank``, from 0, in a total order, without sorting in a single task."""
     numbered = stage(

@@ -29,7 +29,8 @@ _PROFILES = (
 def assign_cells(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
     """Give each document's ``n_shingles``, the ``digest`` of its set, and its ``cells``.
 
-    ``own_cell`` names the cell that it would lead. ``text`` is kept only if there are cells.
+    ``own_cell`` names the cell that it would lead. ``text`` is kept only if there are cells, and
+    only once for a row that is repeated very often.
     """
     texts = Shards.of_texts(docs.select("doc_id", "text"), shard_bytes)
     frequencies = texts.send(partial(_count_shingles, width)).reply(totals)
@@ -111,5 +112,5 @@ def _profile(
         "digest": pa.StructArray.from_arrays(digests, ["high", "low"]),
         "own_cell": prefixes.own_cells,
         "cells": pa.ListArray.from_arrays(bounds_of(counts), names[numbers]),
-        "text": pc.if_else(counts > 0, docs["text"], None),
+        "text": pc.if_else((counts > 0) & (docs["copy"].to_numpy() == 0), docs["text"], None),
     }

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthscore.llm.arrays import bounds_of, factorize, ranges, run_bounds, sums_by
+from hearthscore.llm.frames import number_copies
 from hearthscore.runtime import shuffle_partitions
 
 # A task needs about 30 times this much memory. Larger shards pack and pre-aggregate better.
@@ -102,10 +103,18 @@ class Shards:
 
     @classmethod
     def of_texts(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
-        """Deal documents by id and text, so that copies and sources spread evenly."""
+        """Deal documents by id and text, so that copies and sources spread evenly.
+
+        If the repeats of one row would overfill a shard, equal rows are told apart by their
+        ``copy`` number, which is otherwise 0.
+        """
+        key = F.xxhash64("doc_id", "text")
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 0
-        return cls.by(docs, F.xxhash64("doc_id", "text"), total / shard_bytes)
+        piles = docs.groupBy(key).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, repeats = piles.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+        overfull = (repeats or 0) > shard_bytes
+        docs = number_copies(docs) if overfull else docs.withColumn("copy", F.lit(0).cast("long"))
+        return cls.by(docs, key.bitwiseXOR(F.col("copy")), (total or 0) / shard_bytes)
 
     def apply(self, function: Callable[..., dict], schema: str, *mail: "Shards") -> DataFrame:
         """Run ``function`` on every shard that has rows. It returns its columns by name."""
