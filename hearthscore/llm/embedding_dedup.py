@@ -1,13 +1,15 @@
 """Near-duplicate embeddings, found in sorted orders of random projections (Charikar, 2002).
 
 Each pass sorts the vectors by a string of hyperplane signs, which puts similar ones close together,
-and compares every vector with a window of its successors. The verified links of all passes are
-united into components. A window can't hold all the partners in a large group, so the links within
-each component are then counted exactly, in tiles, without ever being listed.
+and compares every vector with a window of its successors. Only a short sketch of further signs goes
+through the passes; a vector is fetched for the exact cosine where its window holds a close sketch.
+The verified links of all passes are united into components. A window can't hold all the partners in
+a large group, so the links within each component are then counted exactly, in tiles, without ever
+being listed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,10 +27,14 @@ from hearthscore.runtime import stage
 TILE_VECTORS = 2_048
 
 _KEY_BITS = 64
+_SKETCH_KEYS = 4
+# The part of the allowed misses that may be due to the sketches rather than the passes.
+_SKETCH_MISSES = 0.001
 # Real embeddings crowd together, so neighbours share more sign bits than uniform vectors would.
 _CROWDING_BITS = 2
 _WINDOWS_PER_BLOCK = 8
 _TILES_PER_SHARD = 4
+_PLACES = "block bigint, pass int, space bigint, rank bigint, point bigint"
 
 
 def near_duplicate_vectors(
@@ -91,27 +97,42 @@ def passes_for_recall(vectors: int, threshold: float, window: int, recall: float
     return math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
+def sketch_distance(threshold: float, misses: float) -> int:
+    """Return the Hamming distance that only the share ``misses`` of borderline pairs exceed."""
+    bits, flip = _SKETCH_KEYS * _KEY_BITS, math.acos(threshold) / math.pi
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits, 0, -1)]
+    return int(np.count_nonzero(np.cumsum(chances) > misses))
+
+
 def _window_links(
     points: DataFrame, threshold: float, window: int, recall: float, seed: int
 ) -> DataFrame:
     """Return links that span what the windows of all passes connect."""
     total, largest = points.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
-    passes = passes_for_recall(largest or 0, threshold, window, recall)
+    sketch_misses = _SKETCH_MISSES * (1 - recall)
+    passes = passes_for_recall(largest or 0, threshold, window, recall + sketch_misses)
+    size, identity = _WINDOWS_PER_BLOCK * window, ["point", "space"]
 
     @F.arrow_udf("array<bigint>")
     def sign_keys(embeddings: pa.Array) -> pa.Array:
-        return _sign_keys(embeddings, passes, seed)
+        return _sign_keys(embeddings, passes + _SKETCH_KEYS, seed)
+
+    def by_block(rows: DataFrame, count: int) -> Shards:
+        return Shards.by(rows, F.col("block"), count / size / _TILES_PER_SHARD)
 
-    keys = stage(points.select("vec_id", "space", sign_keys("embedding").alias("keys")), "keys")
-    keys = keys.select("vec_id", "space", F.posexplode("keys").alias("pass", "key"))
-    ranked = with_rank(keys, ["pass", "space", "key", "vec_id"]).drop("key")
+    points = points.select(F.col("digest.high").alias("point"), "space", "vec_id", "embedding")
+    signs = stage(points.select(*identity, sign_keys("embedding").alias("keys")), "keys")
+    keys = signs.select(*identity, F.posexplode(F.slice("keys", 1, passes)).alias("pass", "key"))
+    sketches = signs.select(*identity, F.slice("keys", passes + 1, _SKETCH_KEYS).alias("sketch"))
+    ranked = with_rank(keys, ["pass", "space", "key", "point"]).drop("key")
     # Blocks of consecutive ranks overlap by one window, so no neighbour is lost at a cut.
-    size = _WINDOWS_PER_BLOCK * window
     blocks = F.expr(f"explode(sequence(rank DIV {size}, (rank + {window}) DIV {size}))")
-    placed = ranked.join(points.select("vec_id", "space", "embedding"), ["vec_id", "space"])
-    placed = placed.withColumn("block", blocks)
-    shards = Shards.by(placed, F.col("block"), passes * (total or 0) / size / _TILES_PER_SHARD)
-    return shards.apply(partial(_scan_windows, threshold, window), "vec_id bigint, root bigint")
+    placed = ranked.join(sketches, identity).withColumn("block", blocks)
+
+    screen = partial(_screen_windows, sketch_distance(threshold, sketch_misses), window)
+    close = stage(by_block(placed, passes * (total or 0)).apply(screen, _PLACES), "close")
+    fetched = by_block(close.join(points, identity).drop("point"), close.count())
+    return fetched.apply(partial(_scan_windows, threshold, window), "vec_id bigint, root bigint")
 
 
 def _count_partners(points: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
@@ -187,17 +208,41 @@ def _sign_keys(embeddings: pa.Array, passes: int, seed: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * passes, keys.ravel())
 
 
+def _window_pairs(
+    values: np.ndarray, window: int, is_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield in batches the positions of close values that lie at most ``window`` apart."""
+    for start in range(0, len(values), window):
+        ahead = values[start : start + 2 * window]
+        one, other = np.nonzero(is_close(ahead[:window], ahead))
+        near = (one < other) & (other - one <= window)
+        yield start + one[near], start + other[near]
+
+
+def _screen_windows(distance: int, window: int, rows: pa.Table) -> dict:
+    """Keep the rows whose sketch is within ``distance`` of a neighbour's."""
+
+    def is_close(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        flips = (np.bitwise_count(a[:, None] ^ b) for a, b in zip(ones.T, others.T.copy()))
+        return sum(flips, np.uint16(0)) <= distance
+
+    rows = rows.sort_by([("block", "ascending"), ("rank", "ascending")])
+    close = np.zeros(rows.num_rows, bool)
+    for offset, run in _runs(rows, "block", "pass", "space"):
+        sketches = pc.list_flatten(run["sketch"]).to_numpy().view(np.uint64)
+        for one, other in _window_pairs(sketches.reshape(-1, _SKETCH_KEYS), window, is_close):
+            close[offset + one] = close[offset + other] = True
+    return dict(zip(rows.column_names, rows.filter(close).columns))
+
+
 def _scan_windows(threshold: float, window: int, rows: pa.Table) -> dict:
     rows = rows.sort_by([("block", "ascending"), ("rank", "ascending")])
     ids, nodes = np.unique(rows["vec_id"].to_numpy(), return_inverse=True)
     roots = np.arange(len(ids))
     for offset, run in _runs(rows, "block", "pass", "space"):
         units = _unit_vectors(run["embedding"])
-        for start in range(0, len(units), window):
-            cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            one, other = np.nonzero(cosines >= threshold)
-            near, here = (one < other) & (other - one <= window), nodes[offset + start :]
-            merge_roots(roots, here[one[near]], here[other[near]])
+        for one, other in _window_pairs(units, window, lambda a, b: a @ b.T >= threshold):
+            merge_roots(roots, nodes[offset + one], nodes[offset + other])
     linked = ids != ids[roots]
     return {"vec_id": ids[linked], "root": ids[roots[linked]]}
 

@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from hearthscore.llm.embedding_dedup import near_duplicate_vectors, passes_for_recall
+from hearthscore.llm import embedding_dedup
+from hearthscore.llm.embedding_dedup import (
+    near_duplicate_vectors,
+    passes_for_recall,
+    sketch_distance,
+)
+from hearthscore.runtime import stage
 from tests.helpers import rows_of
 from tests.llm.corpus import components_of, with_clashes
 
@@ -44,3 +50,26 @@ def test_unusable_rows_link_with_nothing(spark):
 def test_passes_grow_with_the_table():
     small, large = (passes_for_recall(size, 0.93, 256, 0.99) for size in (10**4, 10**9))
     assert small < large < 200
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.93, 0.999])
+def test_sketches_lose_no_more_borderline_pairs_than_allowed(threshold):
+    planes = np.random.default_rng(0).normal(size=(20_000, 256, 2))
+    one, other = planes @ [1, 0], planes @ [threshold, np.sqrt(1 - threshold**2)]
+    distances, limit = ((one > 0) != (other > 0)).sum(axis=1), sketch_distance(threshold, 0.01)
+    assert (distances > limit).mean() < 0.012 < (distances > limit - 3).mean()
+
+
+def test_vectors_without_a_close_neighbour_are_not_fetched(spark, monkeypatch):
+    tables = {}
+
+    def remembering(frame, purpose):
+        tables[purpose] = stage(frame, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(embedding_dedup, "stage", remembering)
+    lone = np.random.default_rng(0).normal(size=(1_000, 64))
+    rows = [(n, vector, 0) for n, vector in enumerate([*lone.tolist(), (lone[0] + 0.1).tolist()])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert rows_of(found.where("n_links > 0")) == [(0, 1, 0, True), (1_000, 1, 0, False)]
+    assert tables["close"].select("point").distinct().count() == 2
