@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscore.llm.frames import fingerprint
+from hearthscore.operators.joins import balanced_join
 from hearthscore.runtime import stage
 
 TURNS_PER_PART = 1024
 
-_PART = ["conv_id", "part"]
+# A range of turn numbers is crowded once it has this many different rows per number.
+_CROWDING = 8
+_RANGE = ["conv_id", "range"]
+_PART = ["conv_id", "cut"]
 _HALVES = ("high", "low")
 
 
@@ -37,8 +41,9 @@ def format_chats(
     """Render the conversations whose roles and texts are not the start of a longer one.
 
     Of equal conversations, the smallest ``conv_id`` stays and counts them as ``copies``. A row
-    holds one ``part``, ``turn div turns_per_part``, so that even an endless conversation is spread
-    over tasks; usually there is only part 0. It has the conversation's ``n_turns``, the rendered
+    holds one ``part``, numbered from 0; usually there is no other. A part spans ``turns_per_part``
+    turn numbers, or less where very many rows share them, so that even an endless conversation or
+    a placeholder id is spread over tasks. It has the conversation's ``n_turns``, the rendered
     ``text``, and ``loss_spans``: the half-open character ranges of the trained role's texts with
     their end marks. Start and end marks inside a role or text are broken by a space.
 
@@ -50,13 +55,14 @@ def format_chats(
     place = F.struct(F.col("turn").isNull(), "turn", fingerprint(role, text).alias("digest"))
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.expr(f"coalesce(turn DIV {int(turns_per_part)}, 0) AS part"),
+        F.expr(f"coalesce(turn DIV {int(turns_per_part)}, 0) AS range"),
         place.alias("place"),
         role.alias("role"),
         text.alias("text"),
     )
+    turns = _with_cuts(turns, _CROWDING * turns_per_part)
     prefixes = stage(_prefix_hashes(turns), "turn-prefixes")
-    kept = prefixes.select(_PART).distinct().join(_maximal(prefixes), "conv_id")
+    kept = prefixes.select(*_PART, "part").distinct().join(_maximal(prefixes), "conv_id")
     parts = turns.groupBy(_PART).agg(
         F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("turns")
     )
@@ -65,7 +71,8 @@ def format_chats(
         parts.join(kept, _PART)
         .withColumn("pieces", pieces)
         .select(
-            *_PART,
+            "conv_id",
+            "part",
             "n_turns",
             "copies",
             F.array_join("pieces.text", "").alias("text"),
@@ -74,25 +81,42 @@ def format_chats(
     )
 
 
+def _with_cuts(turns: DataFrame, rows_per_part: int) -> DataFrame:
+    """Add ``cut``, which tells a conversation's parts apart and sorts them in order.
+
+    A crowded range is cut by turn number and by the leading bits of the digests. The estimate of
+    its size decides only where parts end, never what they hold together.
+    """
+    rows = F.approx_count_distinct("place", rsd=0.2)
+    ranges = turns.groupBy(_RANGE).agg(F.ceil(F.log2(rows / rows_per_part)).alias("bits"))
+    crowded = stage(ranges.where("bits > 0"), "crowded-turns")
+    leading = F.expr("shiftright(place.digest.high, int(64 - bits))")
+    within = F.when(F.col("bits").isNotNull(), F.col("place").withField("digest", leading))
+    cut = F.struct("range", within.alias("within"))
+    return balanced_join(turns, crowded, _RANGE, "left").withColumn("cut", cut)
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Give every turn the rolling hash of its conversation so far, and tell if it is the last.
 
     The hash is the XOR of the turns' digests, each hashed with its position. It rolls within each
     part, and one summary row per part carries positions and hashes into the later parts.
     """
-    conversation = Window.partitionBy("conv_id")
-    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-
-    places = turns.select(*_PART, "place").distinct()
-    sizes = places.groupBy(_PART).agg(
-        F.coalesce(F.sum(F.count("*")).over(earlier_parts), F.lit(0)).alias("before"),
-        F.sum(F.count("*")).over(conversation).alias("total"),
-    )
-    numbered = places.join(sizes, _PART).withColumn(
-        "n_turns", F.col("before") + F.row_number().over(so_far)
+    conversation = Window.partitionBy("conv_id").orderBy("cut")
+    earlier_parts = conversation.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(_PART).orderBy("n_turns").rowsBetween(Window.unboundedPreceding, 0)
+
+    digests = F.sort_array(F.collect_set("place"))["digest"]
+    parts = turns.groupBy(_PART).agg(digests.alias("digests"))
+    sizes = parts.select(*_PART, F.size("digests").alias("size")).select(
+        *_PART,
+        (F.row_number().over(conversation) - 1).cast("long").alias("part"),
+        F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy("conv_id")).alias("total"),
     )
-    steps = numbered.withColumn("step", fingerprint("n_turns", "place.digest"))
+    numbered = parts.join(sizes, _PART).select("*", F.posexplode("digests").alias("at", "digest"))
+    numbered = numbered.withColumn("n_turns", F.col("before") + F.col("at") + 1)
+    steps = numbered.withColumn("step", fingerprint("n_turns", "digest"))
     carried = steps.groupBy(_PART).agg(
         *(F.bit_xor(F.bit_xor(f"step.{half}")).over(earlier_parts).alias(half) for half in _HALVES)
     )
@@ -101,7 +125,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         for half in _HALVES
     ]
     is_last = F.expr("n_turns = total AS is_last")
-    return steps.join(carried, _PART).select(*_PART, "n_turns", *rolled, is_last)
+    return steps.join(carried, _PART).select(*_PART, "part", "n_turns", *rolled, is_last)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -58,3 +58,16 @@ def test_odd_turns_and_loss_spans(spark):
     assert tied.n_turns == 2 and tied.loss_spans == []
     assert "Python" not in physical_plan(chats)
     assert format_chats(turns.limit(0)).isEmpty()
+
+
+def test_rows_that_crowd_under_few_turn_numbers_are_cut_into_small_parts(spark):
+    crowd = [(1, [0, 1, None][n % 3], "user", f"message {n}") for n in range(3_000)]
+    snapshot = [(2, *row[1:]) for row in crowd if row[1] == 0]
+    repeated = [(3, 0, "user", "again"), (3, 1, "assistant", "yes")] * 1_000
+    turns = spark.createDataFrame(crowd + snapshot + repeated, SCHEMA)
+    whole, short = sorted(format_chats(turns).collect())
+    *parts, still_short = sorted(format_chats(turns, turns_per_part=16).collect())
+    assert [part[:3] for part in parts] == [(1, number, 3_000) for number in range(len(parts))]
+    assert max(part.text.count("message") for part in parts) <= 128
+    assert "".join(part.text for part in parts) == whole.text
+    assert still_short == short
