@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthscore.llm.chat import format_chats
+from hearthscore.llm.chat import TURNS_PER_PART, format_chats
 from hearthscore.llm.decontamination import find_leaks
 from hearthscore.llm.embedding_dedup import near_duplicate_vectors
 from hearthscore.llm.jaccard_join import jaccard_components
@@ -14,7 +14,7 @@ from hearthscore.llm.line_dedup import remove_repeated_lines
 from hearthscore.llm.mixing import plan_mix
 from hearthscore.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from hearthscore.llm.substring_dedup import remove_repeated_passages
-from hearthscore.llm.url_filter import Rule, judge_urls
+from hearthscore.llm.url_filter import VOCABULARY, Rule, judge_urls
 from hearthscore.llm.words import WORD_PATTERN
 from hearthscore.sources.tables import read_table
 
@@ -36,6 +36,27 @@ reached(id, other) AS (
     UNION SELECT r.id, l.other FROM reached r JOIN links l ON l.id = r.other),
 components AS (SELECT id, min(other) AS component_id FROM reached GROUP BY id)"""
 
+LINE_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS l FROM documents),
+lines AS (SELECT doc_id, unnest(l) AS line, unnest(range(len(l))) AS i FROM split),
+filled AS (
+    SELECT doc_id, i, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content
+    FROM lines WHERE content != ''),
+windows AS (
+    SELECT doc_id, i, max(i) OVER three AS stop, list(content) OVER three AS run FROM filled
+    WINDOW three AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+later AS (
+    FROM windows WHERE len(run) = 3
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, i) > 1),
+covered AS (SELECT DISTINCT doc_id, unnest(range(i, stop + 1)) AS i, true AS removed FROM later)
+SELECT doc_id,
+    coalesce(string_agg(line, chr(10) ORDER BY i) FILTER (removed IS NULL),
+        if(count(line) > 0, '', NULL)) AS text,
+    count(line) AS n_lines, coalesce(list(i ORDER BY i) FILTER (removed), []) AS removed_lines,
+    count(removed) AS n_removed
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, i) GROUP BY doc_id
+"""
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the three-line runs that occurred earlier."""
@@ -85,6 +106,27 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+URL_VERDICTS_SQL = rf"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(str(tuple(rule)) for rule in SITE_RULES)}),
+terms(term, weight) AS (VALUES {", ".join(map(str, VOCABULARY.items()))}),
+parts AS (
+    SELECT page_id, regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(url, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+            AS host,
+        regexp_extract_all(lower(url_decode(url)), '\pL+') AS words
+    FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)),
+weighed AS (
+    SELECT *, (SELECT coalesce(sum(weight), 0)::DOUBLE FROM terms WHERE list_contains(words, term))
+        AS term_weight
+    FROM parts)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule,
+    coalesce(r.verdict, if(term_weight >= 1, 'block', 'allow')) AS verdict, term_weight
+FROM weighed p
+LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by the terms in its URL."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
@@ -159,6 +201,31 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+# Holds where the turn numbers of a conversation differ and no text contains a ChatML mark.
+CHAT_TRANSCRIPTS_SQL = f"""
+WITH turns AS (
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text,
+        dense_rank() OVER (
+            PARTITION BY conv_id ORDER BY coalesce(turn // {TURNS_PER_PART}, 0)) - 1 AS part
+    FROM conversations WHERE conv_id IS NOT NULL),
+pieces AS (
+    SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS piece
+    FROM turns),
+prefixes AS (
+    SELECT *, list(piece) OVER (PARTITION BY conv_id ORDER BY turn) AS said,
+        count(*) OVER (PARTITION BY conv_id) AS total,
+        (sum(length(piece)) OVER (PARTITION BY conv_id, part ORDER BY turn) - 1)::INT AS stop
+    FROM pieces),
+kept AS (
+    SELECT min(conv_id) AS conv_id, len(said) AS n_turns, count(*) AS copies
+    FROM prefixes GROUP BY said HAVING max(total) = len(said))
+SELECT conv_id, part, n_turns, copies, string_agg(piece, '' ORDER BY turn) AS text,
+    coalesce(list(struct_pack("start" := stop - length(text || '<|im_end|>'), "end" := stop)
+        ORDER BY turn) FILTER (role = 'assistant'), []) AS loss_spans
+FROM prefixes JOIN kept USING (conv_id) GROUP BY conv_id, part, n_turns, copies
+"""
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render as ChatML every conversation that is not an earlier snapshot of another."""
     return format_chats(read_table(spark, data_dir, "conversations"))

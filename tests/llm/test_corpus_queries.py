@@ -20,13 +20,21 @@ from tests.llm.corpus import ODD_TEXTS, with_clashes
         (queries.jaccard_join, queries.JACCARD_JOIN_SQL),
         (queries.embedding_dedup, queries.EMBEDDING_DEDUP_SQL),
         (queries.substring_dedup, queries.SUBSTRING_DEDUP_SQL),
+        (queries.line_dedup, queries.LINE_DEDUP_SQL),
+        (queries.url_verdicts, queries.URL_VERDICTS_SQL),
     ],
-    ids=["jaccard_join", "embedding_dedup", "substring_dedup"],
+    ids=["jaccard_join", "embedding_dedup", "substring_dedup", "line_dedup", "url_verdicts"],
 )
 def test_a_query_equals_its_sql(spark, medium_dir, query, sql):
     assert_same_rows(query(spark, medium_dir), duckdb_over(medium_dir).execute(sql).fetchall())
 
 
+def test_the_transcripts_and_their_loss_spans_equal_their_sql(spark, medium_dir):
+    chats = queries.chat_transcripts(spark, medium_dir)
+    rows = duckdb_over(medium_dir).execute(queries.CHAT_TRANSCRIPTS_SQL).fetchall()
+    assert_same_rows(chats, [(*row, [tuple(s.values()) for s in spans]) for *row, spans in rows])
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir).where("held_out")
     judged = scores.join(read_table(spark, medium_dir, "labels"), "doc_id")
