@@ -8,6 +8,7 @@ go to every salt. The result is always that of the plain join.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from hearthscore.functions.text import quoted
 from hearthscore.operators.columns import stack
-from hearthscore.runtime import fits_broadcast, shuffle_partitions
+from hearthscore.runtime import fits_broadcast, run_together, shuffle_partitions, stage
 
 HOT_KEY_ROWS = 5_000
 PROBE_FRACTION = 0.01
@@ -60,12 +61,30 @@ def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKe
 
     The estimate only steers where rows are joined, never which rows are.
     """
-    salts = SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    return hot_keys_of_joins(left, [(right, on)])[0]
+
+
+def hot_keys_of_joins(
+    left: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]]
+) -> list[HotKeys]:
+    """Find the hot keys for each right side and its key columns, in one scan of ``left``."""
+    if not joins:
+        return []
+    names = dict.fromkeys(name for _, on in joins for name in on)
+    probe = left.sample(PROBE_FRACTION, seed=0).select(*names)
+    if len(joins) > 1:
+        probe = stage(probe, "key-probe")
+    return run_together(left.sparkSession, [partial(_largest_keys, probe, *join) for join in joins])
+
+
+def _largest_keys(left_probe: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
+    salts = SALTS_PER_TASK * shuffle_partitions(left_probe.sparkSession)
     # With no more salts than rows, copying the other side costs no more than the join's output.
     least_rows = max(HOT_KEY_ROWS, salts)
+    right_probe = right.dropna(subset=list(on)).sample(PROBE_FRACTION, seed=1)
     probes = [
-        frame.sample(PROBE_FRACTION, seed=side).select(*on, F.lit(side).alias("_side"))
-        for side, frame in enumerate((left, right.dropna(subset=list(on))))
+        probe.select(*on, F.lit(side).alias("_side"))
+        for side, probe in enumerate((left_probe, right_probe))
     ]
     largest = (
         stack(probes)

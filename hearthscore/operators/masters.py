@@ -1,7 +1,7 @@
 """Linking modules into a study's labelled master table."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthscore.errors import AmbiguousColumnError, MissingInputError
 from hearthscore.operators.columns import normalize_keys, select_existing, standard_names
-from hearthscore.operators.joins import HotKeys, balanced_join, find_hot_keys, keys_to_split
+from hearthscore.operators.joins import HotKeys, balanced_join, can_broadcast, hot_keys_of_joins
 from hearthscore.runtime import run_together, use_idle_cores
-from hearthscore.studies import CASE_ID, Study
+from hearthscore.studies import CASE_ID, Link, Study
 
 Modules = Mapping[str, DataFrame]
 
@@ -31,7 +31,8 @@ def build_master(
     stream, ``hot_keys`` must give the keys to split for each link by name.
     """
     parts = join_inputs(study, modules, carry)
-    return link_parts(study, parts, hot_keys or _probe_links(study, parts, keys_to_split), carry)
+    hot_keys = hot_keys or _probe_links(study, parts, _links_to_shuffle(study, parts))
+    return link_parts(study, parts, hot_keys, carry)
 
 
 def link_parts(
@@ -49,7 +50,7 @@ def link_parts(
 
 def master_hot_keys(study: Study, modules: Modules) -> dict[str, HotKeys]:
     """Find the keys that each link has to split if no side is broadcast, as between two streams."""
-    return _probe_links(study, join_inputs(study, modules), find_hot_keys)
+    return _probe_links(study, join_inputs(study, modules), study.links)
 
 
 def used_columns(study: Study, columns: Sequence[str], carry: Sequence[str] = ()) -> list[str]:
@@ -120,10 +121,17 @@ def _flag(module: str) -> str:
     return f"_flagged_by_{module}"
 
 
-def _probe_links(study: Study, parts: Modules, probe: Callable[..., HotKeys]) -> dict[str, HotKeys]:
-    base = parts[study.base]
-    probes = [partial(probe, base, parts[link.module], link.on) for link in study.links]
-    found = dict(zip(study.links, run_together(base.sparkSession, probes)))
+def _links_to_shuffle(study: Study, parts: Modules) -> list[Link]:
+    measures = [partial(can_broadcast, parts[link.module], link.on) for link in study.links]
+    is_small = run_together(parts[study.base].sparkSession, measures)
+    return [link for link, small in zip(study.links, is_small) if not small]
+
+
+def _probe_links(study: Study, parts: Modules, shuffled: Sequence[Link]) -> dict[str, HotKeys]:
+    """Find the keys that the ``shuffled`` links must split. The other links are broadcast."""
+    joins = [(parts[link.module], link.on) for link in shuffled]
+    found = dict.fromkeys(study.links, HotKeys(broadcast=True))
+    found.update(zip(shuffled, hot_keys_of_joins(parts[study.base], joins)))
     # A key that is hot in a linked module multiplies its base rows, and so is hot in later links.
     for earlier, later in combinations(study.links, 2):
         if set(later.on) <= set(earlier.on):

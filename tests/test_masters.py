@@ -8,8 +8,9 @@ from hearthscore.operators.masters import build_master
 from hearthscore.plans.etl import export_master
 from hearthscore.queries.inputs import master_of
 from hearthscore.runtime import summary_table
+from hearthscore.sources.tables import read_table
 from hearthscore.studies import PREGNANCY, VIOLENCE
-from tests.helpers import assert_same_rows, largest_task_share, physical_plan, rows_of
+from tests.helpers import assert_same_rows, largest_task_share, measured, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -93,6 +94,14 @@ def test_a_key_with_a_third_of_any_module_is_spread_through_both_joins(
     assert largest_task_share(master) < 0.22
 
 
+def test_one_scan_of_the_base_module_probes_all_its_links(spark, small_dir, shuffled_joins):
+    modules = {name: read_table(spark, small_dir, name) for name in PREGNANCY.modules}
+    rows = {name: module.count() for name, module in modules.items()}
+    with measured(spark) as work:
+        build_master(PREGNANCY, modules)
+    assert work.read < sum(rows.values()) + rows[PREGNANCY.base] / 2
+
+
 def test_an_export_replaces_its_folder_and_reports_the_row_count(modules, tmp_path, caplog):
     caplog.set_level("INFO", "hearthscore")
     for study in (PREGNANCY, VIOLENCE):
