@@ -91,8 +91,9 @@ def _with_cuts(turns: DataFrame, rows_per_part: int) -> DataFrame:
     ranges = turns.groupBy(_RANGE).agg(F.ceil(F.log2(rows / rows_per_part)).alias("bits"))
     crowded = stage(ranges.where("bits > 0"), "crowded-turns")
     leading = F.expr("shiftright(place.digest.high, int(64 - bits))")
-    within = F.when(F.col("bits").isNotNull(), F.col("place").withField("digest", leading))
-    cut = F.struct("range", within.alias("within"))
+    fine = F.array("range", F.expr("bigint(place.turn IS NULL)"), "place.turn", leading)
+    # Unlike a struct, this array keeps its type when stored, so joining on it needs no new shuffle.
+    cut = F.when(F.col("bits").isNull(), F.array("range")).otherwise(fine)
     return balanced_join(turns, crowded, _RANGE, "left").withColumn("cut", cut)
 
 

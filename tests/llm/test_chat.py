@@ -71,3 +71,9 @@ def test_rows_that_crowd_under_few_turn_numbers_are_cut_into_small_parts(spark):
     assert max(part.text.count("message") for part in parts) <= 128
     assert "".join(part.text for part in parts) == whole.text
     assert still_short == short
+
+
+def test_the_texts_are_not_shuffled_again_after_they_are_gathered(spark, shuffled_joins):
+    plan = physical_plan(format_chats(spark.createDataFrame([(1, 0, "user", "hi")], SCHEMA)))
+    after_gathering = plan.split("collect_set")[0]
+    assert "Join" in after_gathering and "Exchange" not in after_gathering
