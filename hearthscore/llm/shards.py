@@ -105,16 +105,18 @@ class Shards:
     def of_texts(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
         """Deal documents by id and text, so that copies and sources spread evenly.
 
-        If the repeats of one row would overfill a shard, equal rows are told apart by their
+        If that overfills a shard, as the repeats of one row can, equal rows are told apart by their
         ``copy`` number, which is otherwise 0.
         """
-        key = F.xxhash64("doc_id", "text")
+        key = F.xxhash64("doc_id", "text").bitwiseXOR(F.col("copy"))
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        piles = docs.groupBy(key).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
-        total, repeats = piles.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-        overfull = (repeats or 0) > shard_bytes
-        docs = number_copies(docs) if overfull else docs.withColumn("copy", F.lit(0).cast("long"))
-        return cls.by(docs, key.bitwiseXOR(F.col("copy")), (total or 0) / shard_bytes)
+        needed = (docs.agg(F.sum(size)).first()[0] or 0) / shard_bytes
+        shards = cls.by(docs.withColumn("copy", F.lit(0).cast("long")), key, needed)
+        # A shard's longest text is left out, because no dealing can divide it.
+        loads = shards.rows.groupBy("shard").agg((F.sum(size) - F.max(size)).alias("load"))
+        if (loads.agg(F.max("load")).first()[0] or 0) <= 2 * shard_bytes:
+            return shards
+        return cls.by(number_copies(docs), key, needed)
 
     def apply(self, function: Callable[..., dict], schema: str, *mail: "Shards") -> DataFrame:
         """Run ``function`` on every shard that has rows. It returns its columns by name."""
