@@ -3,9 +3,11 @@
 Each pass sorts the vectors by a string of hyperplane signs, which puts similar ones close together,
 and compares every vector with a window of its successors. Only a short sketch of further signs goes
 through the passes; a vector is fetched for the exact cosine where its window holds a close sketch.
-The verified links of all passes are united into components. A window can't hold all the partners in
-a large group, so the links within each component are then counted exactly, in tiles, without ever
-being listed.
+Where more vectors share their leading signs than a window holds, all their pairs are compared in
+tiles. So a pair that agrees in those signs always meets, however crowded its label is.
+
+The verified links are united into components. They only span a large group, so the links within
+each component are then counted exactly, in tiles, without ever being listed.
 """
 
 import math
@@ -30,11 +32,12 @@ _KEY_BITS = 64
 _SKETCH_KEYS = 4
 # The part of the allowed misses that may be due to the sketches rather than the passes.
 _SKETCH_MISSES = 0.001
-# Real embeddings crowd together, so neighbours share more sign bits than uniform vectors would.
+# Further bits of prefix, so that most runs fit a window and need no tiles. Recall holds without.
 _CROWDING_BITS = 2
 _WINDOWS_PER_BLOCK = 8
 _TILES_PER_SHARD = 4
 _PLACES = "block bigint, pass int, space bigint, rank bigint, point bigint"
+_LINKS = "vec_id bigint, root bigint"
 
 
 def near_duplicate_vectors(
@@ -49,7 +52,8 @@ def near_duplicate_vectors(
 
     Each input row gives ``vec_id``, ``n_links``, ``component_id`` (the smallest id that it reaches)
     and ``kept`` (it is that id). No link lies below the threshold. There are as many passes as it
-    takes to find a lone pair at the threshold with the probability ``recall``.
+    takes to find a lone pair at the threshold with the probability ``recall``, wherever the other
+    vectors lie. The work on vectors that crowd together grows with the square of their number.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths don't link. Rows that repeat an
@@ -71,7 +75,7 @@ def near_duplicate_vectors(
     points = rows.dropna(subset="digest").groupBy("digest", "space")
     firsts = [F.min(name).alias(name) for name in ("vec_id", "embedding")]
     points = stage(points.agg(*firsts, F.count("*").alias("copies")), "points")
-    components = connected_components(_window_links(points, threshold, window, recall, seed))
+    components = connected_components(_links(points, threshold, window, recall, seed, tile_vectors))
     roots = components.select("component_id", "component_id").distinct()
     linked = points.join(components.union(roots).toDF("vec_id", "component_id"), "vec_id")
     counts = _count_partners(linked, threshold, tile_vectors)
@@ -91,9 +95,8 @@ def near_duplicate_vectors(
 
 
 def passes_for_recall(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees in enough leading bits to leave only a window's worth."""
-    bits = math.log2(max(vectors / window, 1)) + _CROWDING_BITS
-    meeting = (1 - math.acos(threshold) / math.pi) ** bits
+    """A pair meets in a pass, in a window or in a tile, if it agrees in the prefix of its keys."""
+    meeting = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
@@ -104,10 +107,14 @@ def sketch_distance(threshold: float, misses: float) -> int:
     return int(np.count_nonzero(np.cumsum(chances) > misses))
 
 
-def _window_links(
-    points: DataFrame, threshold: float, window: int, recall: float, seed: int
+def _prefix_bits(vectors: int, window: int) -> float:
+    return math.log2(max(vectors / window, 1)) + _CROWDING_BITS
+
+
+def _links(
+    points: DataFrame, threshold: float, window: int, recall: float, seed: int, tile_vectors: int
 ) -> DataFrame:
-    """Return links that span what the windows of all passes connect."""
+    """Return links that span what the windows and the overfull runs of all passes connect."""
     total, largest = points.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
     sketch_misses = _SKETCH_MISSES * (1 - recall)
     passes = passes_for_recall(largest or 0, threshold, window, recall + sketch_misses)
@@ -132,7 +139,43 @@ def _window_links(
     screen = partial(_screen_windows, sketch_distance(threshold, sketch_misses), window)
     close = stage(by_block(placed, passes * (total or 0)).apply(screen, _PLACES), "close")
     fetched = by_block(close.join(points, identity).drop("point"), close.count())
-    return fetched.apply(partial(_scan_windows, threshold, window), "vec_id bigint, root bigint")
+    links = fetched.apply(partial(_scan_windows, threshold, window), _LINKS)
+
+    prefix = F.shiftright("key", _KEY_BITS - math.floor(_prefix_bits(largest or 0, window)))
+    runs = keys.select(*identity, F.xxhash64("pass", "space", prefix).alias("run"))
+    sizes = runs.groupBy("space", "run").agg(F.count("*").alias("size"))
+    overfull = stage(sizes.where(F.col("size") > window + 1), "runs")
+    if overfull.isEmpty():
+        return links
+    crowds = _crowds(runs, overfull).join(points, identity)
+    return links.union(_crowd_links(stage(crowds, "crowds"), threshold, tile_vectors))
+
+
+def _crowds(runs: DataFrame, overfull: DataFrame) -> DataFrame:
+    """Put the points of each overfull run into one ``group``, and give that group's ``size``.
+
+    A crowd fills a run in every pass. So the runs of a space are pooled where that makes fewer
+    pairs, and no space costs more than comparing its crowded points once.
+    """
+    members = stage(lookup(runs, overfull.drop("space"), "run", spread="point"), "members")
+    apart = overfull.groupBy("space").agg(F.sum(F.pow("size", 2)).alias("pairs"))
+    pools = members.groupBy("space").agg(F.count_distinct("point").alias("pool"))
+    pools = pools.join(apart, "space").where("pow(pool, 2) <= pairs")
+    members = lookup(members, pools, "space", spread="point", how="left")
+    group, size = "if(pool IS NULL, run, space) AS group", "coalesce(pool, size) AS size"
+    return members.selectExpr("point", "space", group, size).distinct()
+
+
+def _crowd_links(crowds: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Compare all pairs of each group, chunk against chunk, and span those that link."""
+    placed = (
+        crowds.withColumn("chunks", F.ceil(F.col("size") / tile_vectors))
+        .selectExpr("*", "pmod(point, chunks) AS chunk", "explode(sequence(0, chunks - 1)) other")
+        .withColumn("tile", F.expr("xxhash64(group, least(chunk, other), greatest(chunk, other))"))
+        .select("tile", "chunk", "other", "vec_id", "embedding")
+    )
+    shards = Shards.by(placed, F.col("tile"), placed.count() / tile_vectors / _TILES_PER_SHARD)
+    return shards.apply(partial(_scan_tiles, threshold), _LINKS)
 
 
 def _count_partners(points: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
@@ -247,6 +290,20 @@ def _scan_windows(threshold: float, window: int, rows: pa.Table) -> dict:
     return {"vec_id": ids[linked], "root": ids[roots[linked]]}
 
 
+def _scan_tiles(threshold: float, rows: pa.Table) -> dict:
+    rows = rows.sort_by("tile")
+    ids, nodes = np.unique(rows["vec_id"].to_numpy(), return_inverse=True)
+    roots = np.arange(len(ids))
+    for offset, tile in _runs(rows, "tile"):
+        units = _unit_vectors(tile["embedding"])
+        chunks, others = tile["chunk"].to_numpy(), tile["other"].to_numpy()
+        left, right = np.flatnonzero(chunks <= others), np.flatnonzero(chunks >= others)
+        one, other = np.nonzero(units[left] @ units[right].T >= threshold)
+        merge_roots(roots, nodes[offset + left][one], nodes[offset + right][other])
+    linked = ids != ids[roots]
+    return {"vec_id": ids[linked], "root": ids[roots[linked]]}
+
+
 def _count_in_tiles(threshold: float, rows: pa.Table) -> dict:
     rows = rows.sort_by([("tile", "ascending"), ("chunk", "ascending")])
     partners = []

@@ -35,6 +35,25 @@ def test_links_equal_those_of_all_pairs(spark, window, tile):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("crowds, window, tile", [(1, 2, 300), (40, 1, 16)])
+def test_lone_pairs_are_found_in_crowds(spark, crowds, window, tile):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    rng = np.random.default_rng(crowds)
+    centres = unit(rng.normal(size=(crowds, 128)))[np.arange(1_600) % crowds]
+    lone = unit(0.88**0.5 * centres + 0.12**0.5 * unit(rng.normal(size=centres.shape)))
+    firsts, aside = lone[:300], rng.normal(size=(300, 128))
+    aside = unit(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
+    vectors = np.vstack([lone, 0.931 * firsts + (1 - 0.931**2) ** 0.5 * aside])
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+
+    table = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    rows = rows_of(near_duplicate_vectors(table, 0.93, window, tile_vectors=tile))
+    found = np.array([n_links for _, n_links, *_ in rows])
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+
+
 def test_unusable_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
