@@ -6,11 +6,12 @@ losing a match: a window is embedded only if enough of its word pairs occur in t
 collision is verified only if enough of the window's words occur in the item.
 """
 
+import logging
 import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from hearthscore.operators.columns import stack
 from hearthscore.operators.joins import balanced_join
 from hearthscore.runtime import stage, use_idle_cores
 
+log = logging.getLogger(__name__)
+
 # The index of a block, which every task holds, takes about 20 times its text.
 BLOCK_BYTES = 2 << 20
 MAX_PASSAGE_WORDS = 64
@@ -35,8 +38,14 @@ WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 35, 40, 45, 50,
 _WINDOWS_AT_ONCE = 4_096
 _WORD_SLOTS = 256
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# The no-break space, Latin quotation and inverted marks, and Unicode's general punctuation.
-_WIDE_SEPARATORS = r"[\xA0¡«»¿\x{2000}-\x{206F}]"
+# The no-break space, Latin quotation and inverted marks, and general and East Asian punctuation.
+_WIDE_SEPARATORS = (
+    r"[\xA0¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# Scripts that are written without spaces, and the long-vowel mark that both kanas share.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}ー]"
+_SYLLABLES = r"[\p{Han}\p{Hangul}]"
 _LEAKS_DDL = "array<struct<item_id: bigint, edits: int, end_word: bigint>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int64()}))
 
@@ -47,17 +56,21 @@ class Matching:
 
     A passage may have ``max_edit_rate`` of its words inserted, deleted or replaced. At that limit
     the share ``recall`` is found, closer copies more often, and exact ones always. Items of under
-    ``min_words`` words would match by chance, and are not sought.
+    ``min_words`` words must match without edits. Those that also have under ``min_letters`` letters
+    would match by chance, and are not sought. A Han or Hangul syllable counts as three letters.
     """
 
     max_edit_rate: float = 0.2
     recall: float = 0.99
     min_words: int = 8
     seed: int = 0
+    min_letters: int = 20
 
     def __post_init__(self):
         if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.recall <= 1 and self.min_words >= 2):
             raise ValueError("Needs max_edit_rate in [0, 0.3], recall in (0, 1], min_words >= 2")
+        if self.min_letters < 1:
+            raise ValueError("min_letters must be positive")
 
     def max_edits(self, words: int) -> int:
         return math.floor(self.max_edit_rate * words + 1e-9)
@@ -76,6 +89,9 @@ def find_leaks(
     and the word position ``end_word`` where that ends; of equal matches, the first is given. The
     corpus is scanned once for every ``block_bytes`` of the benchmark.
 
+    In scripts without spaces, each character is compared as a word. A warning tells how many items
+    of a block are too short to be sought.
+
     Null or blank texts have no leaks, and such items match nothing. A null ``item_id`` is reported
     as null, and repeated items once. Each document row is judged on its own and keeps its columns.
     """
@@ -85,7 +101,10 @@ def find_leaks(
 
     def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return _search(_Index(chosen.distinct().toArrow(), matching))
+        index = _Index(chosen.distinct().toArrow(), matching)
+        if index.skipped:
+            log.warning("%d benchmark items are too short to be sought", index.skipped)
+        return _search(index)
 
     if blocks == 1:
         return docs.withColumn("leaks", F.sort_array(leaks_of(0)))
@@ -110,9 +129,23 @@ def _search(index: "_Index") -> Column:
     return leaks(F.make_valid_utf8("text"))
 
 
+def _normalized(texts: Texts) -> Texts:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
+
+
 def _normalized_words(texts: Texts) -> Words:
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
-    return split_words(texts, _SEPARATORS)
+    spaced = pc.replace_substring_regex(_normalized(texts), _UNSPACED, r" \0 ")
+    return split_words(spaced, _SEPARATORS)
+
+
+def _is_distinctive(items: Texts, matching: Matching) -> np.ndarray:
+    """Tell which items have enough separate words, or enough letters, not to match by chance."""
+    words = split_words(_normalized(items), _SEPARATORS)
+    spelled = words.spell(np.arange(len(words.hashes)))
+    joined = pc.binary_join(pa.ListArray.from_arrays(words.bounds, spelled), "")
+    syllables = pc.count_substring_regex(joined, _SYLLABLES).to_numpy()
+    letters = pc.utf8_length(joined).to_numpy() + 2 * syllables
+    return (words.counts >= matching.min_words) | (letters >= matching.min_letters)
 
 
 def _pair_slots(hashes: np.ndarray, slots: int) -> np.ndarray:
@@ -136,17 +169,23 @@ class _SizeClass:
 
     def matches(self, words: Words, known_pairs: np.ndarray) -> Iterator[tuple]:
         """Yield the text, item id, edits and end of each verified match."""
-        needed, reach = self.width - 1 - 2 * self.edits, self.width + self.edits - 1
-        lasts = known_pairs[needed - 1 :]
-        firsts = known_pairs[: len(lasts)]
-        dense = lasts - firsts < reach
-        starts = covered((lasts[dense] - reach + 1).clip(min=0), firsts[dense] + 1)
+        starts = self._starts(words, known_pairs)
         for offset in range(0, len(starts), _WINDOWS_AT_ONCE):
             passages, places = self._collisions(words, starts[offset : offset + _WINDOWS_AT_ONCE])
             bounds = run_bounds(passages)
             for first, end in zip(bounds, bounds[1:]):
                 yield from self._verify(words, places[first:end], *self.passages[passages[first]])
 
+    def _starts(self, words: Words, known_pairs: np.ndarray) -> np.ndarray:
+        """Return where the windows begin that have enough in common with the benchmark."""
+        if self.width == 1:
+            return np.flatnonzero(np.isin(words.hashes, [word for _, word in self.passages]))
+        needed, reach = self.width - 1 - 2 * self.edits, self.width + self.edits - 1
+        lasts = known_pairs[needed - 1 :]
+        firsts = known_pairs[: len(lasts)]
+        dense = lasts - firsts < reach
+        return covered((lasts[dense] - reach + 1).clip(min=0), firsts[dense] + 1)
+
     def _collisions(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the colliding passages and window starts, each pair once and in order."""
         ends = np.minimum(starts + self.width, words.bounds[words.text_of(starts) + 1])
@@ -183,16 +222,20 @@ class _Index:
     """One block of the benchmark, ready to be sought in texts."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        by_width = defaultdict(list)
+        by_class, exact = defaultdict(list), replace(matching, max_edit_rate=0)
+        self.skipped = 0
         if items.num_rows:
             words = _normalized_words(items["text"])
             sequences = np.split(words.hashes, words.bounds[1:-1])
-            for item_id, item in zip(items["item_id"].to_pylist(), sequences):
-                if len(item) >= matching.min_words:
+            sought = _is_distinctive(items["text"], matching)
+            self.skipped = np.count_nonzero(~sought)
+            for item_id, item, is_sought in zip(items["item_id"].to_pylist(), sequences, sought):
+                if is_sought:
+                    rule = matching if len(item) >= matching.min_words else exact
                     for passage in np.array_split(item, math.ceil(len(item) / MAX_PASSAGE_WORDS)):
                         width = max(size for size in WINDOW_SIZES if size <= len(passage))
-                        by_width[width].append((item_id, passage))
-        self.classes = [_SizeClass(*entry, matching) for entry in by_width.items()]
+                        by_class[width, rule].append((item_id, passage))
+        self.classes = [_SizeClass(width, own, rule) for (width, rule), own in by_class.items()]
         # For each hashed word pair, one bit for every size class that has it.
         self.pair_classes = np.zeros(2 << max(items.nbytes, 1).bit_length(), np.uint32)
         for bit, size_class in enumerate(self.classes):

@@ -56,3 +56,32 @@ def test_odd_items_and_documents(spark):
     assert "Exchange" not in physical_plan(found)
     assert find_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
+
+
+def leaks_in(spark, items, texts, matching=Matching()):
+    benchmark = spark.createDataFrame(list(enumerate(items)), SCHEMA)
+    rows = sorted(find_leaks(documents(spark, enumerate(texts)), benchmark, matching).collect())
+    return [[leak[:2] for leak in row.leaks] for row in rows]
+
+
+def test_short_items_are_found_verbatim_and_the_shortest_counted(spark, caplog):
+    # The items and texts are made up for the test.
+    items = ["Which river flows through old Marrowby?", "Flussdampfschifffahrtsamt", "yes", "A, B"]
+    texts = [
+        "Quiz: which river flows through old Marrowby",
+        "Which river runs through old Marrowby?",
+        "Das Flussdampfschifffahrtsamt ist zu.",
+        "Yes, which river flows",
+        "through old Marrowby?",
+    ]
+    assert leaks_in(spark, items, texts) == [[(0, 0)], [], [(1, 0)], [], []]
+    assert "2 benchmark items are too short" in caplog.text
+    assert leaks_in(spark, items, texts, Matching(min_letters=1))[3] == [(2, 0)]
+    assert not any(leaks_in(spark, ["", "?"], texts))
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # The items and texts are made up for the test.
+    items = ["哪一条河流经过这座古老的城市？", "แม่น้ำสายใดไหลผ่านเมืองเก่าแห่งนี้"]
+    texts = [f"请问{items[0]}答案如下", f"คำถาม{items[1]}ครับ", "请问哪一条河流穿过这座古老的城市", "这座城市"]
+    assert leaks_in(spark, items, texts) == [[(0, 0)], [(1, 0)], [(0, 1)], []]
