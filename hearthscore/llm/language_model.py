@@ -1,18 +1,21 @@
-"""Scoring documents with a hierarchical Pitman-Yor bigram model that is fitted on the corpus.
-
-Each word is the context of a Chinese restaurant, whose customers are the words that follow it.
-Every table sends one customer to the parent restaurant that all contexts share. The parent has an
-open vocabulary, so it serves each word at one table.
-
-Word pairs are sharded by their hash, so a frequent word has no task of its own. A Gibbs sweep has
-two blocks. The shards of the pairs redraw each pair's tables. The shards of the vocabulary add
-those up, and redraw the parent's word probabilities and, per restaurant, the Gamma variable that
-makes its dishes independent. Only repeated pairs take part, since one customer needs one table.
+"""Scoring documents with a hierarchical Pitman-Yor trigram model that is fitted on the corpus.
+
+Each word pair is the context of a Chinese restaurant, whose customers are the words that follow it.
+Every table sends one customer to the restaurant of the pair's last word, and every table there one
+to the root that all words share. The root has an open vocabulary, so it never draws a word twice
+and serves each at one table. A text's first word has only the end mark as its context.
+
+Pairs and triples are sharded by their hash, so a frequent context has no task of its own. A Gibbs
+sweep goes up the levels and down again. On the way up, the tables of the triples and then of the
+pairs are redrawn and added up. On the way down, each level redraws its word probabilities and, per
+restaurant below it, the Gamma variable that makes the dishes independent. Only repeated pairs and
+triples take part, since one customer needs one table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -77,17 +80,28 @@ def score_documents(
     words = texts.send(_count_words)
     word_ids = words.reply(_number_words)
     pairs = texts.send(_count_pairs, word_ids)
-    repeated = pairs.send(_keep_repeated)
+    pair_ids = pairs.reply(_number_pairs)
+    triples = texts.send(_count_triples, word_ids, pair_ids)
+    repeated_pairs, repeated_triples = pairs.send(_keep_repeated), triples.send(_keep_repeated)
 
-    seatings = repeated.send(partial(_report_seatings, model, 0))
+    # ``below`` is the seating of the triples, and ``seatings`` that of the pairs.
+    below, rates = repeated_triples.send(partial(_seat_triples, model, 0)), None
     for sweep, draws in enumerate([1] * model.burn_in + [model.samples], start=1):
-        rates = seatings.reply(partial(_draw_rates, model, sweep, draws), words)
-        seatings = repeated.send(partial(_report_seatings, model, sweep), rates)
+        seat, mail = partial(_seat_pairs, model, sweep - 1, 1), [below, rates] if rates else [below]
+        seatings, below = repeated_pairs.relay(seat, *mail, along=below)
+        rates, below = words.relay(partial(_draw_rates, model, sweep, draws), seatings, along=below)
+        draw = partial(_draw_shares, model, sweep)
+        shares, rates = repeated_pairs.relay(draw, below, rates, along=rates)
+        seat = partial(_seat_triples, model, sweep)
+        below, rates = repeated_triples.relay(seat, shares, along=rates)
+    seatings = repeated_pairs.send(partial(_seat_pairs, model, sweep, draws), below, rates)
 
     known = words.send(_count_known)
     of_words = words.reply(partial(_describe_words, model.samples), known, seatings)
-    of_pairs = pairs.reply(partial(_describe_pairs, model, sweep), rates)
-    return texts.apply(partial(_score, model), _RESULT, word_ids, of_words, of_pairs)
+    of_pairs = pairs.reply(partial(_describe_pairs, model, sweep), below, rates)
+    of_triples = triples.reply(partial(_describe_triples, model, sweep), shares)
+    mail = word_ids, pair_ids, of_words, of_pairs, of_triples
+    return texts.apply(partial(_score, model), _RESULT, *mail)
 
 
 class _Tokens:
@@ -111,6 +125,29 @@ class _Tokens:
         counts = np.bincount(numbers[self.learned], minlength=len(firsts))
         return Records(_pair_hashes(contexts, dishes), contexts, [dishes, counts]), firsts, numbers
 
+    def triples(
+        self, pairs: Records, numbers: np.ndarray, pair_ids: Inbox
+    ) -> tuple[Records, np.ndarray, np.ndarray]:
+        """Return the triples with their counts, the tokens that end one, and the triple of each.
+
+        A triple is named by its two pairs. If one of them has no id, no other shard has the triple
+        and it was learned at most once, so it need not be sent.
+        """
+        (ranks,), shards = pair_ids.answers(pairs.routes), pair_ids.shards
+        ids = (ranks - 1) * shards + (pairs.routes % shards).view(np.int64)
+        named = ranks[numbers] > 0
+        places = self.followers()
+        places = places[named[places - 1] & named[places]]
+        order = factorize(ids + shards)[1]
+        firsts, triples = factorize(order[numbers[places - 1]] * len(ids) + order[numbers[places]])
+        contexts, dishes = ids[numbers[places[firsts] - 1]], ids[numbers[places[firsts]]]
+        counts = np.bincount(triples[self.learned[places]], minlength=len(firsts))
+        return Records(_pair_hashes(contexts, dishes), contexts, [dishes, counts]), places, triples
+
+    def followers(self) -> np.ndarray:
+        """Return the places of the tokens that do not begin a text."""
+        return np.delete(np.arange(len(self.numbers)), bounds_of(self.lengths)[:-1])
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(self.lengths)[:-1])
 
@@ -125,18 +162,11 @@ class _Vocabulary:
         self.hashes, self.counts = hashes[order], counts[order]
         self.asked = np.argsort(order)[numbers]
 
-    def joiners(self, seatings: Inbox, count: int) -> np.ndarray:
-        """Count per seating the customers who joined a table, by context and then by dish."""
-        sums = np.zeros((2 * count, len(self.counts)), np.int64)
-        for row, values in zip(sums, seatings.values):
-            np.add.at(row, seatings.keys // seatings.shards, values)
-        return sums
 
+class _Dishes:
+    """The pairs or triples that one shard owns, and the ``ids`` that the repeated ones name."""
 
-class _Pairs:
-    """The word pairs that one shard owns."""
-
-    def __init__(self, received: Inbox):
+    def __init__(self, received: Inbox, *further_ids: int):
         contexts, (dishes, counts) = received.keys.view(np.int64), received.values
         firsts, self.asked = factorize(_pair_hashes(dishes, contexts))
         self.shard, self.counts = received.shard, sums_by(self.asked, counts, len(firsts))
@@ -144,22 +174,64 @@ class _Pairs:
         self.repeated = repeated[np.argsort(contexts[firsts[repeated]], kind="stable")]
         self.contexts, self.dishes = contexts[firsts[self.repeated]], dishes[firsts[self.repeated]]
         self.customers = self.counts[self.repeated]
-        ids = np.concatenate([[_ALL * received.shards], self.contexts, self.dishes])
+        ids = np.concatenate([np.array(further_ids, np.int64), self.contexts, self.dishes])
         firsts, numbers = factorize(ids)
-        self.words, self.total, self.roles = ids[firsts], numbers[0], numbers[1:].reshape(2, -1)
+        self.ids, self.roles = ids[firsts], numbers[len(further_ids) :].reshape(2, -1)
 
-    def joiners(self, model: PitmanYor, sweep: int, rates: Inbox | None) -> Iterator[np.ndarray]:
-        """Reseat the repeated pairs for each draw of the rates; yield customers minus tables."""
-        if rates is None:
-            yield self.customers - np.rint(self.customers**model.discount).astype(np.int64)
+    def by_role(self, values: np.ndarray) -> list[np.ndarray]:
+        """Add up values of the repeated dishes for each id, as a context and as a dish."""
+        return [sums_by(role, values, len(self.ids)) for role in self.roles]
+
+
+class _Triples(_Dishes):
+    """The word triples that one shard owns."""
+
+    def joiners(self, model: PitmanYor, sweep: int, shares: Inbox | None) -> Iterator[np.ndarray]:
+        """Reseat the repeated triples for each draw of the shares; yield customers minus tables."""
+        if shares is None:
+            yield self.customers - _first_tables(model, self.customers)
             return
-        random = np.random.default_rng([model.seed, sweep, self.shard, 0])
-        drawn = [_from_bits(bits) for bits in rates.answers(self.words, len(rates.values))]
+        random = np.random.default_rng([model.seed, sweep, self.shard, 3])
+        drawn = [_from_bits(bits) for bits in shares.answers(self.ids, len(shares.values))]
         for opening, serving in zip(drawn[::2], drawn[1::2]):
-            log_rates = opening[self.roles[0]] + serving[self.roles[1]] - serving[self.total]
+            log_rates = opening[self.roles[0]] + serving[self.roles[1]]
             yield self.customers - draw_tables(self.customers, log_rates, model.discount, random)
 
 
+class _Pairs(_Dishes):
+    """The word pairs that one shard owns."""
+
+    def __init__(self, received: Inbox):
+        super().__init__(received, _ALL * received.shards)
+        self.total = np.searchsorted(self.ids, _ALL * received.shards)
+
+    def read(self, rates: Inbox) -> tuple[np.ndarray, np.ndarray]:
+        """Return the customers of each repeated pair's restaurant, and its log rate per draw."""
+        crowds, *bits = rates.answers(self.ids, len(rates.values))
+        opening, serving = _from_bits(np.array(bits[::2])), _from_bits(np.array(bits[1::2]))
+        log_rates = opening[:, self.roles[0]] + serving[:, self.roles[1]] - serving[:, [self.total]]
+        return crowds[self.roles[0]], log_rates
+
+    def joiners(
+        self, model: PitmanYor, sweep: int, draws: int, below: Inbox, rates: Inbox | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Reseat the repeated pairs for each seating of the triples.
+
+        Yield how many customers joined a table: of a triple that begins with the pair, of one that
+        ends with it, and of the pair itself.
+        """
+        random = np.random.default_rng([model.seed, sweep, self.shard, 0])
+        sums = _add_up(below, 2 * draws, len(self.customers))
+        all_rates = [None] if rates is None else self.read(rates)[1]
+        for after, absorbed, log_rates in zip(sums[::2], sums[1::2], all_rates, strict=True):
+            customers = self.customers - absorbed
+            if log_rates is None:
+                tables = _first_tables(model, customers)
+            else:
+                tables = draw_tables(customers, log_rates, model.discount, random)
+            yield after, absorbed, customers - tables
+
+
 def _count_words(docs: pa.Table) -> Records:
     tokens = _Tokens(docs)
     counts = np.bincount(tokens.numbers[tokens.learned], minlength=len(tokens.words))
@@ -181,76 +253,176 @@ def _count_pairs(docs: pa.Table, word_ids: Inbox) -> Records:
     return _Tokens(docs).pairs(word_ids)[0]
 
 
+def _number_pairs(received: Inbox) -> list[np.ndarray]:
+    """Number from 1 the repeated pairs, and then the others that several shards have."""
+    pairs = _Dishes(received)
+    shared = np.flatnonzero((pairs.counts <= 1) & (np.bincount(pairs.asked) > 1))
+    named, ranks = np.append(pairs.repeated, shared), np.zeros_like(pairs.counts)
+    ranks[named] = np.arange(len(named)) + 1
+    return [ranks[pairs.asked]]
+
+
+def _count_triples(docs: pa.Table, word_ids: Inbox, pair_ids: Inbox) -> Records:
+    tokens = _Tokens(docs)
+    pairs, _, numbers = tokens.pairs(word_ids)
+    return tokens.triples(pairs, numbers, pair_ids)[0]
+
+
 def _keep_repeated(received: Inbox) -> Records:
-    pairs = _Pairs(received)
-    home = np.full(len(pairs.contexts), received.shard)
-    return Records(home, pairs.contexts, [pairs.dishes, pairs.customers])
+    owned = _Dishes(received)
+    home = np.full(len(owned.contexts), received.shard)
+    return Records(home, owned.contexts, [owned.dishes, owned.customers])
 
 
-def _report_seatings(
-    model: PitmanYor, sweep: int, received: Inbox, rates: Inbox | None = None
+def _seat_triples(
+    model: PitmanYor, sweep: int, received: Inbox, shares: Inbox | None = None
 ) -> Records:
-    pairs, columns = _Pairs(received), []
-    for joiners in pairs.joiners(model, sweep, rates):
-        by_context, by_dish = (sums_by(role, joiners, len(pairs.words)) for role in pairs.roles)
-        by_dish[pairs.total] = joiners.sum()
-        columns += [by_context, by_dish]
-    return Records(pairs.words, pairs.words, columns)
-
+    triples, columns = _Triples(received), []
+    for joiners in triples.joiners(model, sweep, shares):
+        columns += triples.by_role(joiners)
+    return Records(triples.ids, triples.ids // received.shards, columns)
+
+
+def _seat_pairs(
+    model: PitmanYor,
+    sweep: int,
+    draws: int,
+    received: Inbox,
+    below: Inbox,
+    rates: Inbox | None = None,
+) -> Records:
+    """Count for each word the tokens that stop short on their way to the root.
 
-def _draw_rates(
-    model: PitmanYor, sweep: int, draws: int, seating: Inbox, words: Inbox
-) -> np.ndarray:
-    """Draw how readily each restaurant opens a table, and each dish's weight in the parent."""
-    vocabulary = _Vocabulary(words)
-    ranks, asked = np.unique(seating.keys // seating.shards, return_inverse=True)
-    tables, parent_customers = (vocabulary.counts - vocabulary.joiners(seating, 1))[:, ranks]
+    Per seating: those that never reach the word's restaurant, those that open no table in it, and
+    the word's own tokens that open no table in any.
+    """
+    pairs, columns = _Pairs(received), []
+    for _, absorbed, joiners in pairs.joiners(model, sweep, draws, below, rates):
+        by_context, by_dish = pairs.by_role(absorbed + joiners)
+        by_dish[pairs.total] = by_context.sum()
+        columns += [pairs.by_role(absorbed)[0], by_context, by_dish]
+    return Records(pairs.ids, pairs.ids // received.shards, columns)
+
+
+def _draw_rates(model: PitmanYor, sweep: int, draws: int, words: Inbox, seating: Inbox) -> Records:
+    """Draw how readily each word's restaurant opens a table, and the word's weight in the root."""
+    counts = _Vocabulary(words).counts
+    ranks, asked = np.unique(seating.keys, return_inverse=True)
+    crowds, tables, root_customers = (counts - _add_up(seating, 3, len(counts)))[:, ranks]
     random, weights = np.random.default_rng([model.seed, sweep, seating.shard, 1]), []
     for _ in range(draws):
         weights.append(random.gamma(model.strength / model.discount + tables, model.discount))
-        weights.append(random.gamma(parent_customers - model.discount))
-    return _to_bits(np.log(np.maximum(weights, 1e-12)))[:, asked]
+        weights.append(random.gamma(root_customers - model.discount))
+    return _answer(seating, [crowds[asked], *_to_bits(weights)[:, asked]])
+
+
+def _draw_shares(
+    model: PitmanYor, sweep: int, received: Inbox, below: Inbox, rates: Inbox
+) -> Records:
+    """Draw how readily each pair's restaurant opens a table, and the pair's bigram probability.
+
+    That is the pair's share of its restaurant: the weight of its own tables and of those yet to be
+    opened for it, against all others. The last two are Gamma approximations, drawn pair by pair.
+    """
+    pairs, discount = _Pairs(received), model.discount
+    ranks, asked = np.unique(below.keys, return_inverse=True)
+    tables_after, customers = (pairs.customers - _add_up(below, 2, len(pairs.customers)))[:, ranks]
+    crowds, all_rates = (values[..., ranks] for values in pairs.read(rates))
+    random, weights = np.random.default_rng([model.seed, sweep, pairs.shard, 2]), []
+    for log_rates in all_rates:
+        seated = customers - discount * draw_tables(customers, log_rates, discount, random)
+        unopened = np.exp(log_rates)
+        own = random.gamma(seated) + random.gamma(unopened / (1 - discount), 1 - discount)
+        others = random.gamma((model.strength + crowds - seated - unopened).clip(min=1 - discount))
+        weights.append(random.gamma(model.strength / discount + tables_after, discount))
+        weights.append(own / (own + others))
+    return _answer(below, _to_bits(weights)[:, asked])
 
 
 def _describe_words(samples: int, received: Inbox, known: Inbox, seatings: Inbox) -> np.ndarray:
     vocabulary = _Vocabulary(received)
     if known.values:
         vocabulary.counts[_DIFFERENT] = known.values[0].sum()
-    columns = np.vstack([vocabulary.counts, vocabulary.joiners(seatings, samples)])
-    return columns[:, vocabulary.asked]
+    joiners = _add_up(seatings, 3 * samples, len(vocabulary.counts))
+    return np.vstack([vocabulary.counts, joiners])[:, vocabulary.asked]
 
 
 def _describe_pairs(
-    model: PitmanYor, sweep: int, received: Inbox, rates: Inbox
+    model: PitmanYor, sweep: int, received: Inbox, below: Inbox, rates: Inbox
 ) -> list[np.ndarray]:
     pairs = _Pairs(received)
-    joiners = np.zeros_like(pairs.counts)
+    narrow = np.min_scalar_type(pairs.counts.max())
+    joiners = np.zeros((3 * model.samples, len(pairs.counts)), narrow)
     if len(pairs.repeated):
         # The same seed gives the same seatings as were reported.
-        joiners[pairs.repeated] = sum(pairs.joiners(model, sweep, rates))
-    return [pairs.counts[pairs.asked], joiners[pairs.asked]]
+        seatings = pairs.joiners(model, sweep, model.samples, below, rates)
+        joiners[:, pairs.repeated] = np.vstack(list(seatings))
+    return [pairs.counts[pairs.asked], *(column[pairs.asked] for column in joiners)]
+
+
+def _describe_triples(
+    model: PitmanYor, sweep: int, received: Inbox, shares: Inbox
+) -> list[np.ndarray]:
+    triples = _Triples(received)
+    joiners = np.zeros_like(triples.counts)
+    if len(triples.repeated):
+        joiners[triples.repeated] = sum(triples.joiners(model, sweep, shares))
+    return [triples.counts[triples.asked], joiners[triples.asked]]
+
+
+def _triple_weights(
+    model: PitmanYor,
+    tokens: _Tokens,
+    pairs: Records,
+    numbers: np.ndarray,
+    pair_ids: Inbox,
+    of_triples: Inbox,
+) -> np.ndarray:
+    """Return for each follower its triple's customers, less the discount on their mean tables."""
+    followers, weights = tokens.followers(), np.zeros(len(numbers))
+    firsts, local = factorize(numbers[followers - 1] * len(pairs.keys) + numbers[followers])
+    seen = np.bincount(local[tokens.learned[followers]], minlength=len(firsts))
+    weights[followers] = (1 - model.discount) * seen[local]
+    sent, places, triples = tokens.triples(pairs, numbers, pair_ids)
+    customers, joiners = of_triples.answers(sent.routes, 2)
+    weights[places] = (customers - model.discount * (customers - joiners / model.samples))[triples]
+    return weights[followers]
 
 
 def _score(
-    model: PitmanYor, docs: pa.Table, word_ids: Inbox, of_words: Inbox, of_pairs: Inbox
+    model: PitmanYor,
+    docs: pa.Table,
+    word_ids: Inbox,
+    pair_ids: Inbox,
+    of_words: Inbox,
+    of_pairs: Inbox,
+    of_triples: Inbox,
 ) -> dict:
-    discount, strength = model.discount, model.strength
+    discount, strength, columns = model.discount, model.strength, 1 + 3 * model.samples
     tokens = _Tokens(docs)
-    asked, firsts, pair_numbers = tokens.pairs(word_ids)
+    pairs, firsts, numbers = tokens.pairs(word_ids)
+    weights = _triple_weights(model, tokens, pairs, numbers, pair_ids, of_triples)
     contexts, dishes = tokens.numbers[firsts - 1], tokens.numbers[firsts]
-    counts, *word_joiners = of_words.answers(tokens.routes, 1 + 2 * model.samples)
-    customers, joiners = of_pairs.answers(asked.routes, 2)
+    counts, *word_joiners = of_words.answers(tokens.routes, columns)
+    pair_counts, *pair_joiners = of_pairs.answers(pairs.routes, columns)
     total, different = counts[_ALL], counts[_DIFFERENT]
 
-    weights = customers - discount * (customers - joiners / model.samples)
-    # The parent's mass for new tables goes evenly to the known words and one unknown word.
+    followers, mean_bigrams = tokens.followers(), np.zeros(len(firsts))
+    before, own = numbers[followers - 1], numbers[followers]
+    # The root's mass for new tables goes evenly to the known words and one unknown word.
     novelty = (strength + discount * different) / (different + 1)
-    for by_context, by_dish in zip(word_joiners[::2], word_joiners[1::2]):
-        seated = counts - by_dish
-        parent = ((seated - discount).clip(min=0) + novelty) / (strength + seated[_ALL])
+    for of_word, of_pair in zip(batched(word_joiners, 3), batched(pair_joiners, 3)):
+        (absent, by_context, by_dish), (after, absorbed, joiners) = of_word, of_pair
+        seated, customers = counts - by_dish, pair_counts - absorbed
+        root = ((seated - discount).clip(min=0) + novelty) / (strength + seated[_ALL])
         opening = strength + discount * (counts - by_context)
-        weights += opening[contexts] * parent[dishes] / model.samples
-    scores = tokens.per_text(np.log10(weights / (strength + counts[contexts]))[pair_numbers])
+        bigrams = customers - discount * (customers - joiners) + opening[contexts] * root[dishes]
+        bigrams /= model.samples * (strength + counts - absent)[contexts]
+        weights += (strength + discount * (pair_counts - after))[before] * bigrams[own]
+        mean_bigrams += bigrams
+    probabilities = mean_bigrams[numbers]
+    probabilities[followers] = weights / (strength + pair_counts[before])
+    scores = tokens.per_text(np.log10(probabilities))
     unigrams = np.log10((counts + 1) / (total + different + 1))
     return {
         "doc_id": docs["doc_id"],
@@ -268,8 +440,25 @@ def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) + second.view(np.uint64))
 
 
-def _to_bits(logarithms: np.ndarray) -> np.ndarray:
-    return logarithms.astype(np.float16).view(np.uint16)
+def _first_tables(model: PitmanYor, customers: np.ndarray) -> np.ndarray:
+    return np.rint(customers**model.discount).astype(np.int64)
+
+
+def _add_up(reports: Inbox, columns: int, size: int) -> np.ndarray:
+    """Add up each column of the reports by their keys, which are ranks below ``size``."""
+    sums = np.zeros((columns, size), np.int64)
+    for row, values in zip(sums, reports.values):
+        np.add.at(row, reports.keys.view(np.int64), values)
+    return sums
+
+
+def _answer(asked: Inbox, columns: Sequence[np.ndarray]) -> Records:
+    return Records(asked.senders, np.zeros_like(asked.keys), columns)
+
+
+def _to_bits(weights: Sequence[np.ndarray]) -> np.ndarray:
+    """Return the logarithms in half precision, as integers."""
+    return np.log(np.maximum(weights, 1e-12)).astype(np.float16).view(np.uint16)
 
 
 def _from_bits(bits: np.ndarray) -> np.ndarray:

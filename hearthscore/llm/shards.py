@@ -118,8 +118,17 @@ class Shards:
             return shards
         return cls.by(number_copies(docs), key, needed)
 
-    def apply(self, function: Callable[..., dict], schema: str, *mail: "Shards") -> DataFrame:
-        """Run ``function`` on every shard that has rows. It returns its columns by name."""
+    def apply(
+        self,
+        function: Callable[..., dict],
+        schema: str,
+        *mail: "Shards",
+        along: "Shards | None" = None,
+    ) -> DataFrame:
+        """Run ``function`` on every shard that has rows. It returns its columns by name.
+
+        The parcels of ``along`` are added to the result unread.
+        """
         shards, packed, topics = self.count, self.topic is not None, [m.topic for m in mail]
         result_type = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -137,12 +146,20 @@ class Shards:
         def alone(own: pa.Table) -> pa.Table:
             return with_mail(own, None)
 
-        if not mail:
+        def passing_on(own: pa.Table, parcels: pa.Table) -> pa.Table:
+            unread = parcels.filter(pc.equal(parcels["topic"], passed)).select(result_type.names)
+            return pa.concat_tables([with_mail(own, parcels), unread.cast(result_type)])
+
+        sources = {id(m.rows): m.rows for m in (*mail, along) if m}
+        if not sources:
             return self._grouped(self.rows).applyInArrow(alone, schema)
-        parcels = self._grouped(reduce(DataFrame.union, [m.rows for m in mail]))
-        return self._grouped(self.rows).cogroup(parcels).applyInArrow(with_mail, schema)
+        task, passed = (passing_on, along.topic) if along else (with_mail, None)
+        parcels = self._grouped(reduce(DataFrame.union, sources.values()))
+        return self._grouped(self.rows).cogroup(parcels).applyInArrow(task, schema)
 
-    def send(self, function: Callable[..., Records], *mail: "Shards") -> "Shards":
+    def send(
+        self, function: Callable[..., Records], *mail: "Shards", along: "Shards | None" = None
+    ) -> "Shards":
         """Deliver the records that ``function`` makes of each shard."""
         shards, topic = self.count, next(_topics)
 
@@ -152,7 +169,17 @@ class Shards:
             size = len(parcels["shard"])
             return parcels | {"sender": np.full(size, sender), "topic": np.full(size, topic)}
 
-        return Shards(self.apply(post, _PARCELS, *mail), shards, topic)
+        return Shards(self.apply(post, _PARCELS, *mail, along=along), shards, topic)
+
+    def relay(
+        self, function: Callable[..., Records], *mail: "Shards", along: "Shards"
+    ) -> tuple["Shards", "Shards"]:
+        """Send records, and hand ``along`` on in the same rows.
+
+        A loop whose steps read only the step before has a plan that does not double every turn.
+        """
+        sent = self.send(function, *mail, along=along)
+        return sent, Shards(sent.rows, self.count, along.topic)
 
     def reply(self, function: Callable[..., Sequence[np.ndarray]], *mail: "Shards") -> "Shards":
         """Return to the senders the columns that ``function`` gives for the received records."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthscore.llm.language_model import score_documents
+from hearthscore.llm.language_model import PitmanYor, score_documents
 from hearthscore.llm.seating import draw_tables, log_stirling
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -65,6 +65,46 @@ def test_the_model_learns_word_order(spark):
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 8))
 
 
+def test_the_model_looks_two_words_back(spark):
+    probes = [(-2, "a x b c x d"), (-1, "a x d c x b")]
+    texts = ["a x b c x d", "c x d a x b", "a x b a x b", "c x d c x d"] * 200
+    docs = documents(spark, [*probes, *enumerate(texts)])
+    seen, crossed = sorted(score_documents(docs, F.expr("doc_id < 0")).where("held_out").collect())
+    assert seen.score > crossed.score + 1
+
+
+def test_scores_equal_the_closed_form_where_no_pair_repeats(spark):
+    def grams(words, size):
+        tokens = [None, *words, None]
+        return [tuple(tokens[at : at + size]) for at in range(len(tokens) - size + 1)]
+
+    # With no pair learned twice, every customer has a table alone and nothing is left to chance.
+    rng, training, pairs = random.Random(2), [], Counter()
+    for words in (prose(rng, 6) for _ in range(600)):
+        if max((pairs + Counter(grams(words, 2))).values()) == 1:
+            training.append(words)
+            pairs.update(grams(words, 2))
+    triples = Counter(triple for words in training for triple in grams(words, 3))
+    counts, model = Counter(word for _, word in pairs), PitmanYor()
+
+    def smoothed(count, customers, tables, parent):
+        opening = model.strength + model.discount * tables
+        return (max(count - model.discount, 0) + opening * parent) / (model.strength + customers)
+
+    def log_chance(*gram):
+        chance = smoothed(counts[gram[-1]], counts.total(), len(counts), 1 / (len(counts) + 1))
+        chance = smoothed(pairs[gram[-2:]], counts[gram[-2]], counts[gram[-2]], chance)
+        if len(gram) == 3:
+            chance = smoothed(triples[gram], pairs[gram[:2]], pairs[gram[:2]], chance)
+        return math.log10(chance)
+
+    texts = training + [words[:4] + prose(rng, 3) for words in training]
+    expected = [sum(log_chance(*g) for g in grams(t, 2)[:1] + grams(t, 3)) for t in texts]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    scores = score_documents(docs, F.col("doc_id") >= len(training), shard_bytes=5_000)
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     training = [(-1, "")] * 900 + [(-2, "a")] * 40 + [(-3, "a a")] * 3
     texts = [[]]
