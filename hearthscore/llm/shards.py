@@ -1,9 +1,10 @@
 """Corpus-wide group-by and join-back for keys that are as many as the words.
 
 A row per word would shuffle many times the corpus. Instead the texts are dealt into shards of
-bounded size. Each shard aggregates its own keys and *sends* them, packed into one row per receiver,
-to the shards that own them. The owners *reply* in the order of the questions, so no key travels
-back and no document id travels at all. However frequent a key is, a shard sends it once.
+bounded size. Each shard aggregates its own keys and *sends* them to the shards that own them, as
+one row of integer arrays per receiver, which Spark encodes, compresses and groups. The owners
+*reply* in the order of the questions, so no key travels back and no document id travels at all.
+However frequent a key is, a shard sends it once.
 
 All steps are grouped Arrow functions in one lazy plan, in which Spark reuses the shuffle of the
 texts. A shard's content depends on the data alone, so any task can be run again.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthscore.llm.arrays import bounds_of, factorize, ranges, run_bounds, sums_by
+from hearthscore.llm.arrays import factorize, run_bounds, sums_by
 from hearthscore.llm.frames import number_copies
 from hearthscore.runtime import shuffle_partitions
 
@@ -32,10 +33,8 @@ from hearthscore.runtime import shuffle_partitions
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
 _MAX_SPLIT = 8
-# Smaller parcels are not worth a call to the compressor each.
-_COMPRESSED_FROM_BYTES = 512
 
-_PARCELS = "shard int, sender int, topic int, records int, widths array<tinyint>, planes binary"
+_PARCELS = "shard int, sender int, topic int, keys array<bigint>, values array<array<bigint>>"
 _topics = itertools.count()
 
 
@@ -64,8 +63,11 @@ class Inbox:
     def __init__(self, parcels: pa.Table, shard: int, shards: int):
         parcels = parcels.sort_by("sender")
         self.shard, self.shards = shard, shards
-        self.senders = np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
-        self.keys, self.values = _unpack(parcels)
+        sizes = pc.list_value_length(parcels["keys"]).to_numpy()
+        self.senders = np.repeat(parcels["sender"].to_numpy(), sizes)
+        self.keys = _flat(parcels["keys"]).view(np.uint64)
+        columns = len(parcels["values"][0]) if parcels.num_rows else 0
+        self.values = [_flat(pc.list_element(parcels["values"], n)) for n in range(columns)]
 
     def answers(self, routes: np.ndarray, columns: int = 1) -> list[np.ndarray]:
         """Line up the replies with the records that this shard sent along ``routes``."""
@@ -165,7 +167,7 @@ class Shards:
 
         def post(own: pa.Table | Inbox, *inboxes: Inbox) -> dict:
             sender = own.shard if isinstance(own, Inbox) else own["shard"][0].as_py()
-            parcels = _pack(function(own, *inboxes), shards)
+            parcels = _parcels(function(own, *inboxes), shards)
             size = len(parcels["shard"])
             return parcels | {"sender": np.full(size, sender), "topic": np.full(size, topic)}
 
@@ -204,59 +206,24 @@ def _receivers(routes: np.ndarray, shards: int) -> np.ndarray:
     return (routes % shards).astype(np.min_scalar_type(shards))
 
 
-def _pack(records: Records, shards: int) -> dict:
-    """Make one parcel per receiver, holding the key differences and the values byte by byte.
-
-    All lowest bytes come first, then the next, so that similar bytes are compressed together.
-    """
+def _parcels(records: Records, shards: int) -> dict:
+    """Make one row per receiver, with an array of its keys and one for each column of values."""
     receivers = _receivers(records.routes, shards)
     order = np.argsort(receivers, kind="stable")
     bounds = run_bounds(receivers[order])
-    keys = records.keys[order].astype(np.uint64)
-    steps = np.diff(keys, prepend=np.uint64(0))
-    steps[bounds[:-1]] = keys[bounds[:-1]]
-    offsets, size = pa.py_buffer(bounds.astype(np.int32)), len(bounds) - 1
-    widths, planes = [], []
-    for column in (steps, *(values[order].astype("<u8") for values in records.values)):
-        widths.append(max(1, (int(column.max(initial=0)).bit_length() + 7) // 8))
-        for plane in column.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
-            buffers = [None, offsets, pa.py_buffer(plane.copy())]
-            planes.append(pa.Array.from_buffers(pa.binary(), size, buffers))
-    codec, lengths = pa.Codec("zstd", 1), np.diff(bounds) * sum(widths)
-    planes = pc.binary_join_element_wise(*planes, b"")
+    keys, *values = (
+        pa.ListArray.from_arrays(bounds, column[order].astype(np.int64, copy=False))
+        for column in (records.keys, *records.values)
+    )
+    by_receiver = np.arange(len(values) * len(keys)).reshape(len(values), -1).T.ravel()
+    offsets = np.arange(len(keys) + 1) * len(values)
+    values = pa.concat_arrays(values)
     return {
         "shard": receivers[order[bounds[:-1]]],
-        "records": np.diff(bounds),
-        "widths": pa.FixedSizeListArray.from_arrays(np.tile(widths, size), len(widths)),
-        "planes": _recode(planes, lengths, lambda data, _: codec.compress(data)),
+        "keys": keys,
+        "values": pa.ListArray.from_arrays(offsets, values.take(by_receiver)),
     }
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    if not parcels.num_rows:
-        return np.zeros(0, np.uint64), []
-    sizes = parcels["records"].to_numpy()
-    all_widths = pc.list_flatten(parcels["widths"]).to_numpy().reshape(len(sizes), -1).T
-    planes = parcels["planes"].cast(pa.binary()).combine_chunks()
-    planes = _recode(planes, sizes * all_widths.sum(axis=0), pa.Codec("zstd").decompress)
-    data = np.frombuffer(planes.buffers()[2], np.uint8)
-    cursor = ranges(np.frombuffer(planes.buffers()[1], np.int32, len(planes)), sizes)
-    stride = np.repeat(sizes, sizes)
-    columns = []
-    for widths in all_widths:
-        digits = np.zeros((len(cursor), 8), np.uint8)
-        for plane in range(widths.max()):
-            present = np.repeat(plane < widths, sizes)
-            digits[:, plane] = data.take(cursor, mode="clip") * present
-            cursor += stride * present
-        columns.append(digits.view("<i8").ravel())
-    steps, firsts = columns[0].view(np.uint64), bounds_of(sizes)[:-1]
-    keys = np.cumsum(steps)
-    return keys - np.repeat(keys[firsts] - steps[firsts], sizes), columns[1:]
-
-
-def _recode(planes: pa.Array, lengths: np.ndarray, code: Callable[..., pa.Buffer]) -> pa.Array:
-    """Compress or decompress the parcels whose plain ``lengths`` make that worthwhile."""
-    large = lengths >= _COMPRESSED_FROM_BYTES
-    recoded = map(code, planes.filter(large).to_pylist(), lengths[large])
-    return pc.replace_with_mask(planes, large, pa.array(map(bytes, recoded), pa.binary()))
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -67,6 +67,17 @@ def test_every_record_gets_the_total_of_its_key_back(spark):
     assert rows_of(result) == [(number, expected[key]) for number, key in enumerate(keys)]
 
 
+def test_sent_records_can_be_aggregated_in_spark_sql(spark):
+    def records(table):
+        keys, counts = np.unique(table["id"].to_numpy() % 7, return_counts=True)
+        return Records(keys, keys, [counts, counts * keys])
+
+    sent = Shards.by(spark.range(700), F.col("id"), 5).send(records).rows
+    rows = sent.selectExpr("inline(arrays_zip(keys, values[0], values[1])) AS (key, count, mass)")
+    summed = rows.groupBy("key").sum("count", "mass")
+    assert rows_of(summed) == [(key, 100, 100 * key) for key in range(7)]
+
+
 def test_a_lookup_spreads_a_hot_key(spark, shuffled_joins):
     rows = spark.range(20_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 500)"))
     table = spark.range(400).selectExpr("id AS key", "-id AS value")
