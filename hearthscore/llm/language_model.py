@@ -10,10 +10,13 @@ sweep goes up the levels and down again. On the way up, the tables of the triple
 pairs are redrawn and added up. On the way down, each level redraws its word probabilities and, per
 restaurant below it, the Gamma variable that makes the dishes independent. Only repeated pairs and
 triples take part, since one customer needs one table.
+
+Each count and each sweep is a job of its own, so disk holds one job's shuffles and what later jobs
+need, however many sweeps there are.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthscore.llm.arrays import bounds_of, factorize, mix, sums_by
+from hearthscore.llm.phases import Phases
 from hearthscore.llm.seating import draw_tables
 from hearthscore.llm.shards import SHARD_BYTES, Inbox, Records, Shards
 from hearthscore.llm.words import split_words
@@ -77,31 +81,41 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = Shards.of_texts(docs.select("doc_id", "text", held_out), shard_bytes)
+    texts, phases = replace(texts, compressed=True), Phases(docs.sparkSession)
     words = texts.send(_count_words)
     word_ids = words.reply(_number_words)
-    pairs = texts.send(_count_pairs, word_ids)
-    pair_ids = pairs.reply(_number_pairs)
-    triples = texts.send(_count_triples, word_ids, pair_ids)
-    repeated_pairs, repeated_triples = pairs.send(_keep_repeated), triples.send(_keep_repeated)
+    asked = texts.send(_count_pairs, word_ids)
+    pair_ids, pairs = asked.reply(_number_pairs), asked.send(_keep_repeated)
+    words, word_ids, vocabulary, pair_ids, pairs = phases.keep(
+        words, word_ids, words.send(_keep_vocabulary), pair_ids, pairs
+    )
+    asked = texts.send(_count_triples, word_ids, pair_ids)
+    triple_ids, triples = phases.keep(asked.reply(_number_triples), asked.send(_keep_repeated))
 
     # ``below`` is the seating of the triples, and ``seatings`` that of the pairs.
-    below, rates = repeated_triples.send(partial(_seat_triples, model, 0)), None
+    below, state = triples.send(partial(_seat_triples, model, 0)), []
     for sweep, draws in enumerate([1] * model.burn_in + [model.samples], start=1):
-        seat, mail = partial(_seat_pairs, model, sweep - 1, 1), [below, rates] if rates else [below]
-        seatings, below = repeated_pairs.relay(seat, *mail, along=below)
-        rates, below = words.relay(partial(_draw_rates, model, sweep, draws), seatings, along=below)
-        draw = partial(_draw_shares, model, sweep)
-        shares, rates = repeated_pairs.relay(draw, below, rates, along=rates)
-        seat = partial(_seat_triples, model, sweep)
-        below, rates = repeated_triples.relay(seat, shares, along=rates)
-    seatings = repeated_pairs.send(partial(_seat_pairs, model, sweep, draws), below, rates)
-
-    known = words.send(_count_known)
-    of_words = words.reply(partial(_describe_words, model.samples), known, seatings)
-    of_pairs = pairs.reply(partial(_describe_pairs, model, sweep), below, rates)
-    of_triples = triples.reply(partial(_describe_triples, model, sweep), shares)
-    mail = word_ids, pair_ids, of_words, of_pairs, of_triples
-    return texts.apply(partial(_score, model), _RESULT, *mail)
+        seatings = pairs.send(partial(_seat_pairs, model, sweep - 1, 1), *(state or [below]))
+        rates = vocabulary.send(partial(_draw_rates, model, sweep, draws), seatings)
+        shares = pairs.send(partial(_draw_shares, model, sweep), below, rates)
+        drawn = [triples.send(partial(_seat_triples, model, sweep), shares), rates]
+        if sweep > model.burn_in:
+            describe = partial(_describe_triples, model, sweep)
+            drawn.append(triple_ids.returned().reply(describe, triples, shares))
+        below, rates, *of_triples = phases.keep(*drawn)
+        phases.release(*state)
+        state = [below, rates]
+    phases.release(vocabulary, triple_ids, triples)
+
+    seatings = pairs.send(partial(_seat_pairs, model, sweep, draws), *state)
+    describe = partial(_describe_words, model.samples)
+    (of_words,) = phases.keep(words.reply(describe, words.send(_count_known), seatings))
+    phases.release(words)
+    describe = partial(_describe_pairs, model, sweep)
+    (of_pairs,) = phases.keep(pair_ids.returned().reply(describe, pairs, *state))
+    phases.release(pairs, *state)
+    mail = word_ids, pair_ids, of_words, of_pairs, *of_triples
+    return phases.finish(texts, partial(_score, model), _RESULT, *mail)
 
 
 class _Tokens:
@@ -178,6 +192,12 @@ class _Dishes:
         firsts, numbers = factorize(ids)
         self.ids, self.roles = ids[firsts], numbers[len(further_ids) :].reshape(2, -1)
 
+    def ranked(self, named: np.ndarray) -> list[np.ndarray]:
+        """Give each record its rank from 1 in ``named`` or 0, and whether it was learned once."""
+        ranks = np.zeros_like(self.counts)
+        ranks[named] = np.arange(len(named)) + 1
+        return [ranks[self.asked], (self.counts == 1)[self.asked]]
+
     def by_role(self, values: np.ndarray) -> list[np.ndarray]:
         """Add up values of the repeated dishes for each id, as a context and as a dish."""
         return [sums_by(role, values, len(self.ids)) for role in self.roles]
@@ -243,6 +263,11 @@ def _number_words(received: Inbox) -> list[np.ndarray]:
     return [_Vocabulary(received).asked * received.shards + received.shard]
 
 
+def _keep_vocabulary(received: Inbox) -> Records:
+    counts = _Vocabulary(received).counts
+    return Records(np.full(len(counts), received.shard), np.arange(len(counts)), [counts])
+
+
 def _count_known(received: Inbox) -> Records:
     vocabulary = _Vocabulary(received)
     known = np.count_nonzero(vocabulary.counts[vocabulary.hashes != _ALL])
@@ -257,9 +282,12 @@ def _number_pairs(received: Inbox) -> list[np.ndarray]:
     """Number from 1 the repeated pairs, and then the others that several shards have."""
     pairs = _Dishes(received)
     shared = np.flatnonzero((pairs.counts <= 1) & (np.bincount(pairs.asked) > 1))
-    named, ranks = np.append(pairs.repeated, shared), np.zeros_like(pairs.counts)
-    ranks[named] = np.arange(len(named)) + 1
-    return [ranks[pairs.asked]]
+    return pairs.ranked(np.append(pairs.repeated, shared))
+
+
+def _number_triples(received: Inbox) -> list[np.ndarray]:
+    triples = _Dishes(received)
+    return triples.ranked(triples.repeated)
 
 
 def _count_triples(docs: pa.Table, word_ids: Inbox, pair_ids: Inbox) -> Records:
@@ -306,7 +334,7 @@ def _seat_pairs(
 
 def _draw_rates(model: PitmanYor, sweep: int, draws: int, words: Inbox, seating: Inbox) -> Records:
     """Draw how readily each word's restaurant opens a table, and the word's weight in the root."""
-    counts = _Vocabulary(words).counts
+    (counts,) = words.values
     ranks, asked = np.unique(seating.keys, return_inverse=True)
     crowds, tables, root_customers = (counts - _add_up(seating, 3, len(counts)))[:, ranks]
     random, weights = np.random.default_rng([model.seed, sweep, seating.shard, 1]), []
@@ -348,26 +376,32 @@ def _describe_words(samples: int, received: Inbox, known: Inbox, seatings: Inbox
 
 
 def _describe_pairs(
-    model: PitmanYor, sweep: int, received: Inbox, below: Inbox, rates: Inbox
+    model: PitmanYor, sweep: int, ranked: Inbox, repeated: Inbox, below: Inbox, rates: Inbox
 ) -> list[np.ndarray]:
-    pairs = _Pairs(received)
-    narrow = np.min_scalar_type(pairs.counts.max())
-    joiners = np.zeros((3 * model.samples, len(pairs.counts)), narrow)
-    if len(pairs.repeated):
-        # The same seed gives the same seatings as were reported.
-        seatings = pairs.joiners(model, sweep, model.samples, below, rates)
-        joiners[:, pairs.repeated] = np.vstack(list(seatings))
-    return [pairs.counts[pairs.asked], *(column[pairs.asked] for column in joiners)]
+    if not repeated.values:
+        return _by_rank(ranked, np.zeros((1 + 3 * model.samples, 0), np.int64))
+    pairs = _Pairs(repeated)
+    # The same seed gives the same seatings as were reported.
+    seatings = pairs.joiners(model, sweep, model.samples, below, rates)
+    return _by_rank(ranked, np.vstack([pairs.customers, *seatings]))
 
 
 def _describe_triples(
-    model: PitmanYor, sweep: int, received: Inbox, shares: Inbox
+    model: PitmanYor, sweep: int, ranked: Inbox, repeated: Inbox, shares: Inbox
 ) -> list[np.ndarray]:
-    triples = _Triples(received)
-    joiners = np.zeros_like(triples.counts)
-    if len(triples.repeated):
-        joiners[triples.repeated] = sum(triples.joiners(model, sweep, shares))
-    return [triples.counts[triples.asked], joiners[triples.asked]]
+    if not repeated.values:
+        return _by_rank(ranked, np.zeros((2, 0), np.int64))
+    triples = _Triples(repeated)
+    joiners = sum(triples.joiners(model, sweep, shares))
+    return _by_rank(ranked, np.vstack([triples.customers, joiners]))
+
+
+def _by_rank(ranked: Inbox, of_repeated: np.ndarray) -> list[np.ndarray]:
+    """Look up each record's count and joiners. A dish that does not repeat has no joiners."""
+    ranks, once = ranked.values
+    narrow = of_repeated.astype(np.min_scalar_type(of_repeated.max(initial=0)))
+    counts, *joiners = np.pad(narrow, ((0, 0), (1, 1))).take(ranks, axis=1, mode="clip")
+    return [counts.astype(np.int64) + once, *joiners]
 
 
 def _triple_weights(

@@ -7,13 +7,14 @@ one row of integer arrays per receiver, which Spark encodes, compresses and grou
 However frequent a key is, a shard sends it once.
 
 All steps are grouped Arrow functions in one lazy plan, in which Spark reuses the shuffle of the
-texts. A shard's content depends on the data alone, so any task can be run again.
+texts. A shard's content depends on the data alone, so any task can be run again. An exchange of
+very many steps can compress its arrays, and be cut into several jobs by ``phases.Phases``.
 """
 
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthscore.llm.arrays import factorize, run_bounds, sums_by
+from hearthscore.llm.compression import COMPRESSED, compress, decompress
 from hearthscore.llm.frames import number_copies
 from hearthscore.runtime import shuffle_partitions
 
@@ -34,7 +36,8 @@ SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
 _MAX_SPLIT = 8
 
-_PARCELS = "shard int, sender int, topic int, keys array<bigint>, values array<array<bigint>>"
+_ADDRESS = "shard int, sender int, topic int"
+_ARRAYS = "keys array<bigint>, values array<array<bigint>>"
 _topics = itertools.count()
 
 
@@ -63,11 +66,14 @@ class Inbox:
     def __init__(self, parcels: pa.Table, shard: int, shards: int):
         parcels = parcels.sort_by("sender")
         self.shard, self.shards = shard, shards
-        sizes = pc.list_value_length(parcels["keys"]).to_numpy()
-        self.senders = np.repeat(parcels["sender"].to_numpy(), sizes)
-        self.keys = _flat(parcels["keys"]).view(np.uint64)
-        columns = len(parcels["values"][0]) if parcels.num_rows else 0
-        self.values = [_flat(pc.list_element(parcels["values"], n)) for n in range(columns)]
+        if "keys" in parcels.column_names:
+            sizes = pc.list_value_length(parcels["keys"])
+            self.keys = _flat(parcels["keys"]).view(np.uint64)
+            columns = len(parcels["values"][0]) if parcels.num_rows else 0
+            self.values = [_flat(pc.list_element(parcels["values"], n)) for n in range(columns)]
+        else:
+            sizes, (self.keys, self.values) = parcels["records"], decompress(parcels)
+        self.senders = np.repeat(parcels["sender"].to_numpy(), sizes.to_numpy())
 
     def answers(self, routes: np.ndarray, columns: int = 1) -> list[np.ndarray]:
         """Line up the replies with the records that this shard sent along ``routes``."""
@@ -85,12 +91,14 @@ class Shards:
     """Rows in ``count`` groups by their ``shard`` column. Parcels of records have a ``topic``.
 
     Task functions get the shard's own rows as a table, or its own records as an :class:`Inbox`,
-    followed by an :class:`Inbox` for each further argument.
+    followed by an :class:`Inbox` for each further argument. ``compressed`` shards send their
+    arrays as binaries, which are smaller but opaque to SQL.
     """
 
     rows: DataFrame
     count: int
     topic: int | None = None
+    compressed: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, key: Column, needed: float) -> "Shards":
@@ -120,17 +128,8 @@ class Shards:
             return shards
         return cls.by(number_copies(docs), key, needed)
 
-    def apply(
-        self,
-        function: Callable[..., dict],
-        schema: str,
-        *mail: "Shards",
-        along: "Shards | None" = None,
-    ) -> DataFrame:
-        """Run ``function`` on every shard that has rows. It returns its columns by name.
-
-        The parcels of ``along`` are added to the result unread.
-        """
+    def apply(self, function: Callable[..., dict], schema: str, *mail: "Shards") -> DataFrame:
+        """Run ``function`` on every shard that has rows. It returns its columns by name."""
         shards, packed, topics = self.count, self.topic is not None, [m.topic for m in mail]
         result_type = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -148,40 +147,28 @@ class Shards:
         def alone(own: pa.Table) -> pa.Table:
             return with_mail(own, None)
 
-        def passing_on(own: pa.Table, parcels: pa.Table) -> pa.Table:
-            unread = parcels.filter(pc.equal(parcels["topic"], passed)).select(result_type.names)
-            return pa.concat_tables([with_mail(own, parcels), unread.cast(result_type)])
-
-        sources = {id(m.rows): m.rows for m in (*mail, along) if m}
-        if not sources:
+        if not mail:
             return self._grouped(self.rows).applyInArrow(alone, schema)
-        task, passed = (passing_on, along.topic) if along else (with_mail, None)
-        parcels = self._grouped(reduce(DataFrame.union, sources.values()))
-        return self._grouped(self.rows).cogroup(parcels).applyInArrow(task, schema)
+        parcels = self._grouped(reduce(DataFrame.union, (m.rows for m in mail)))
+        return self._grouped(self.rows).cogroup(parcels).applyInArrow(with_mail, schema)
 
-    def send(
-        self, function: Callable[..., Records], *mail: "Shards", along: "Shards | None" = None
-    ) -> "Shards":
+    def send(self, function: Callable[..., Records], *mail: "Shards") -> "Shards":
         """Deliver the records that ``function`` makes of each shard."""
-        shards, topic = self.count, next(_topics)
+        shards, topic, compressed = self.count, next(_topics), self.compressed
 
         def post(own: pa.Table | Inbox, *inboxes: Inbox) -> dict:
             sender = own.shard if isinstance(own, Inbox) else own["shard"][0].as_py()
-            parcels = _parcels(function(own, *inboxes), shards)
+            parcels = _parcels(function(own, *inboxes), shards, compressed)
             size = len(parcels["shard"])
             return parcels | {"sender": np.full(size, sender), "topic": np.full(size, topic)}
 
-        return Shards(self.apply(post, _PARCELS, *mail, along=along), shards, topic)
+        schema = f"{_ADDRESS}, {COMPRESSED if compressed else _ARRAYS}"
+        return Shards(self.apply(post, schema, *mail), shards, topic, compressed)
 
-    def relay(
-        self, function: Callable[..., Records], *mail: "Shards", along: "Shards"
-    ) -> tuple["Shards", "Shards"]:
-        """Send records, and hand ``along`` on in the same rows.
-
-        A loop whose steps read only the step before has a plan that does not double every turn.
-        """
-        sent = self.send(function, *mail, along=along)
-        return sent, Shards(sent.rows, self.count, along.topic)
+    def returned(self) -> "Shards":
+        """Address parcels to their senders, so that a shard can follow up on its own replies."""
+        swapped = self.rows.withColumns({"shard": F.col("sender"), "sender": F.col("shard")})
+        return replace(self, rows=swapped)
 
     def reply(self, function: Callable[..., Sequence[np.ndarray]], *mail: "Shards") -> "Shards":
         """Return to the senders the columns that ``function`` gives for the received records."""
@@ -206,11 +193,14 @@ def _receivers(routes: np.ndarray, shards: int) -> np.ndarray:
     return (routes % shards).astype(np.min_scalar_type(shards))
 
 
-def _parcels(records: Records, shards: int) -> dict:
+def _parcels(records: Records, shards: int, compressed: bool) -> dict:
     """Make one row per receiver, with an array of its keys and one for each column of values."""
     receivers = _receivers(records.routes, shards)
     order = np.argsort(receivers, kind="stable")
     bounds = run_bounds(receivers[order])
+    address = {"shard": receivers[order[bounds[:-1]]]}
+    if compressed:
+        return address | compress(records.keys[order], [v[order] for v in records.values], bounds)
     keys, *values = (
         pa.ListArray.from_arrays(bounds, column[order].astype(np.int64, copy=False))
         for column in (records.keys, *records.values)
@@ -218,8 +208,7 @@ def _parcels(records: Records, shards: int) -> dict:
     by_receiver = np.arange(len(values) * len(keys)).reshape(len(values), -1).T.ravel()
     offsets = np.arange(len(keys) + 1) * len(values)
     values = pa.concat_arrays(values)
-    return {
-        "shard": receivers[order[bounds[:-1]]],
+    return address | {
         "keys": keys,
         "values": pa.ListArray.from_arrays(offsets, values.take(by_receiver)),
     }

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from hearthscore.runtime import scratch_folder
+
 # The write option that makes Spark mark a finished folder, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -18,6 +20,27 @@ class Entry:
     is_folder: bool
 
 
+class OwnFolders:
+    """New scratch folders, whose entries their maker may remove again. Nothing else can be."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, {}
+
+    def create(self, purpose: str) -> str:
+        """Make an empty folder in the shared folder and return its path."""
+        folder = scratch_folder(self._spark, purpose)
+        system, location = self._made[folder] = _locate(self._spark, folder)
+        system.mkdirs(location)
+        return folder
+
+    def remove(self, folder: str, name: str) -> None:
+        """Remove the entry ``name``, if there is one, from a folder that :meth:`create` made."""
+        system, location = self._made[folder]
+        for status in system.listStatus(location):
+            if status.getPath().getName() == name:
+                system.delete(status.getPath(), True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether anything is stored at ``path``."""
     system, location = _locate(spark, path)
