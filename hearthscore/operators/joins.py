@@ -24,7 +24,8 @@ PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1_000
 SALTS_PER_TASK = 4
 # The most that a broadcast side may take once it is decompressed, and a row's fixed part of that.
-MAX_BROADCAST_BYTES = 128 << 20
+# Its hash table is larger still, and one process builds those of all joins that run together.
+MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES, _FIELD_BYTES = 48, 8
 
 _SALT = "_salt"
@@ -150,7 +151,8 @@ def balanced_join(
     hot_right = () if how in _FILTERING_JOINS else hot.right
     if not hot.left and not hot_right:
         # The hint keeps Spark from broadcasting a side that is small only when compressed.
-        return left.join(right.hint("merge") if fits_broadcast(right) else right, list(on), how)
+        looks_small = fits_broadcast(right) or (how == "inner" and fits_broadcast(left))
+        return left.join(right.hint("merge") if looks_small else right, list(on), how)
 
     key_type = _common_key_type(left, right, on)
     right = right.dropna(subset=list(on)).withColumn(_MATCHED, F.lit(True))

@@ -76,3 +76,12 @@ def test_millions_of_rows_in_a_tiny_file_are_not_broadcast(spark, tmp_path, key,
     hot = keys_to_split(left, right, ["k"])
     assert hot.right == hot_keys
     assert "Broadcast" not in physical_plan(balanced_join(left, right, ["k"], hot=hot))
+
+
+def test_a_million_rows_are_not_broadcast_though_their_file_is_small(spark, tmp_path):
+    spark.range(1_000_000).selectExpr("string(id) AS k").write.parquet(str(tmp_path / "small"))
+    small = spark.read.parquet(str(tmp_path / "small"))
+    large = spark.range(5_000_000).selectExpr("string(id) AS k")
+    assert estimated_bytes(small) < 10 << 20
+    assert "Broadcast" not in physical_plan(balanced_join(large, small, ["k"]))
+    assert "Broadcast" not in physical_plan(balanced_join(small, large, ["k"]))
