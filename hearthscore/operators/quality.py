@@ -1,6 +1,6 @@
 """Checks on delivered modules: will their keys join, and what will the zero fill hide?
 
-Every check counts before it shuffles and none joins rows, so a hot key costs one row per task.
+Every check counts a hot key before it shuffles and none joins rows, so it costs one row per task.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.text import clean_key, is_blank, quoted, to_number
 from hearthscore.operators.columns import clean_module, stack, standard_names
+from hearthscore.operators.grouping import summarize_keys
 from hearthscore.operators.masters import Modules
 from hearthscore.runtime import for_sketching, summary_table, use_idle_cores
 from hearthscore.studies import BIRTH_INDEX, CASE_ID, MODULE_KEYS, STUDIES, Study
@@ -79,7 +80,7 @@ def _index_sql(keys: Sequence[str]) -> str:
 
 
 def _link_sides(modules: Modules, studies: Sequence[Study]) -> tuple[DataFrame, DataFrame]:
-    """Stack the uncleaned keys of both sides of every ``link``, and name the links by number."""
+    """Stack the raw and cleaned keys of both sides of every ``link``; name the links by number."""
     links = [(study.base, link) for study in studies for link in study.links]
     keys = stack(
         standard_names(modules[module]).selectExpr(
@@ -91,27 +92,31 @@ def _link_sides(modules: Modules, studies: Sequence[Study]) -> tuple[DataFrame,
         )
         for number, (base, link) in enumerate(links)
         for module, on_left in ((base, True), (link.module, False))
-    )
+    ).withColumn("key", clean_key("raw_key"))
     names = [(number, link.name) for number, (_, link) in enumerate(links)]
     return keys, summary_table(keys.sparkSession, names, "link int, join_name string")
 
 
-def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
-    """Count for each link the left rows that match, match without cleaning, or would multiply."""
-    keys, names = _link_sides(modules, studies)
-    per_key = (
-        keys.groupBy("link", "raw_key", "idx")
+def _matches_per_key(keys: DataFrame) -> DataFrame:
+    return (
+        keys.groupBy("link", "key", "raw_key", "idx")
         .agg(
             F.expr("count_if(on_left) AS lefts"),
             F.expr("count_if(NOT on_left AND raw_key IS NOT NULL AND idx IS NOT NULL) AS rights"),
         )
-        .groupBy("link", clean_key("raw_key").alias("key"), "idx")
+        .groupBy("link", "key", "idx")
         .agg(
             F.expr("sum(if(rights > 0, lefts, 0)) AS raw_matched"),
             F.expr("sum(lefts) AS lefts"),
             F.expr("sum(rights) AS rights"),
         )
     )
+
+
+def join_coverage(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFrame:
+    """Count for each link the left rows that match, match without cleaning, or would multiply."""
+    keys, names = _link_sides(modules, studies)
+    per_key = summarize_keys(keys, "key", _matches_per_key)
     measures = {
         "left_rows": "lefts",
         "null_key_rows": "if(key IS NULL OR idx IS NULL, lefts, 0)",
@@ -138,10 +143,10 @@ def delivery_lag(modules: Modules, studies: Sequence[Study] = STUDIES) -> DataFr
         f" bool_or(on_left = {side}) AS present"
         for side in (True, False)
     ]
+    both = F.expr(f"array(struct({waits[0]}), struct({waits[1]})) AS waits")
+    keyed = arrivals.dropna(subset=["raw_key", "idx"])
     lags = (
-        arrivals.dropna(subset=["raw_key", "idx"])
-        .groupBy("link", clean_key("raw_key"), "idx")
-        .agg(F.expr(f"array(struct({waits[0]}), struct({waits[1]})) AS waits"))
+        summarize_keys(keyed, "key", lambda rows: rows.groupBy("link", "key", "idx").agg(both))
         .selectExpr("link", "posexplode(waits) AS (side, wait)")
         .where("wait.present")
         .groupBy("link", "side", F.expr("int(if(wait.days < 0, 0, ceil(wait.days / 7))) lag_weeks"))
