@@ -1,17 +1,20 @@
 """Queries that validate, answer and monitor scoring requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthscore.operators import columns, monitoring, predictions, requests
-from hearthscore.operators.columns import lower_case_names
+from hearthscore.operators.columns import lower_case_names, prepare_numeric
 from hearthscore.operators.masters import build_master
 from hearthscore.plans.end_to_end import run_all
 from hearthscore.plans.explanations import explain_requests
 from hearthscore.plans.scoring import score_study
+from hearthscore.plans.training import train_study
 from hearthscore.queries import sql_parts as sql
 from hearthscore.queries.inputs import master_of, raw_files, trained_models
-from hearthscore.runtime import scratch_folder
+from hearthscore.runtime import run_together, scratch_folder, stage
 from hearthscore.sources.tables import read_table, read_tables
 from hearthscore.studies import MODULE_KEYS, PREGNANCY, STUDIES, VIOLENCE, Study
 
@@ -80,8 +83,16 @@ def top_alerts_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each field of a request moves its probability from that of a typical case."""
     asked = _requests(spark, data_dir).select("request_id", "route", "body")
-    masters = {study: master_of(spark, data_dir, study) for study in STUDIES}
-    return explain_requests(asked, masters, trained_models(spark, data_dir, STUDIES))
+    model_dir = scratch_folder(spark, "models")
+
+    def train(study: Study) -> DataFrame:
+        # Training and the typical values both read the master, so it is joined and parsed once.
+        master = stage(prepare_numeric(master_of(spark, data_dir, study), study), "master")
+        train_study(master, study, model_dir)
+        return master
+
+    masters = run_together(spark, [partial(train, study) for study in STUDIES])
+    return explain_requests(asked, dict(zip(STUDIES, masters)), model_dir)
 
 
 def survey_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ import pytest
 from hearthscore.errors import ModelUnavailableError
 from hearthscore.operators.classifiers import with_score
 from hearthscore.operators.columns import prepare_numeric
+from hearthscore.operators.examples import Examples
 from hearthscore.operators.requests import validate_requests
 from hearthscore.plans.explanations import explain_requests, typical_values
+from hearthscore.queries import scoring
 from hearthscore.queries.inputs import master_of
 from hearthscore.runtime import summary_table
 from hearthscore.sources.layout import study_folder
 from hearthscore.sources.model_store import load_model
 from hearthscore.sources.tables import read_table
 from hearthscore.studies import STUDIES, VIOLENCE
+from tests.helpers import physical_plan, rows_of
 
 
 def test_effects_are_the_mean_contributions_over_all_orders(spark, small_dir, model_dir, caplog):
@@ -56,3 +59,14 @@ def test_without_a_model_nothing_is_explained(spark, small_dir, tmp_path):
     requests = read_table(spark, small_dir, "score_requests")
     with pytest.raises(ModelUnavailableError, match="missing"):
         explain_requests(requests, {VIOLENCE: spark.range(0)}, str(tmp_path))
+
+
+def test_training_and_explaining_share_one_stored_master(spark, small_dir, monkeypatch):
+    trained = {}
+    monkeypatch.setattr(scoring, "train_study", lambda rows, key, _: trained.update({key: rows}))
+    monkeypatch.setattr(scoring, "explain_requests", lambda _, masters, __: masters)
+    explained = scoring.explain_alerts(spark, small_dir)
+    for study in STUDIES:
+        assert explained[study] is trained[study] and "Join" not in physical_plan(trained[study])
+        plain = Examples.split(master_of(spark, small_dir, study), study)
+        assert rows_of(Examples.split(trained[study], study).patterns) == rows_of(plain.patterns)
