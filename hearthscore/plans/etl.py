@@ -15,6 +15,7 @@ from hearthscore.operators.masters import (
     build_master,
     check_complete,
     check_unambiguous,
+    master_hot_keys,
     used_columns,
 )
 from hearthscore.runtime import fits_broadcast, run_together, stage, summary_table
@@ -65,7 +66,9 @@ def run_etl(
     def write(year: int | None, study: Study, modules: Modules) -> MasterSummary:
         folder = study_folder(master_dir, study)
         folder = folder if year is None else year_folder(folder, year)
-        write_master(build_master(study, modules), folder, single_file)
+        # One year's modules may be small, but the broadcasts of all years would add up.
+        master = build_master(study, modules, hot_keys=master_hot_keys(study, modules))
+        write_master(master, folder, single_file)
         return _summarize(year, study, read_master(spark, folder))
 
     def run_year(year: int | None, files: Sequence[RawFile]) -> list[MasterSummary]:

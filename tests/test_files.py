@@ -11,7 +11,7 @@ from hearthscore.sources.delimited import read_cells, read_delimited
 from hearthscore.sources.line_archive import restore_files
 from hearthscore.sources.master_csv import read_master, read_study_master, write_master
 from hearthscore.studies import PREGNANCY, VIOLENCE
-from tests.helpers import rows_of, write_files
+from tests.helpers import physical_plan, rows_of, write_files
 
 CATALOG = "file_id bigint, survey_year int, module_name string, header_line string"
 LINES = "line_id bigint, file_id bigint, line_text string"
@@ -163,3 +163,17 @@ def test_bad_lines_are_kept_whole_and_counted(spark, tmp_path):
     assert dict(stored.collect()) == dict(zip(texts[3:], ["short", "no_key", "long"]))
     report = spark.read.parquet(str(tmp_path / "line_report"))
     assert rows_of(report) == [(1, 2, 3, 1), (2, 0, 0, 0)]
+
+
+def test_the_modules_of_a_year_are_never_broadcast(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(master, *arguments):
+        plans.append(physical_plan(master))
+        write_master(master, *arguments)
+
+    monkeypatch.setattr("hearthscore.plans.etl.write_master", write)
+    write_files(tmp_path / "raw" / "2023", YEAR)
+    summary = run_etl(spark, str(tmp_path / "raw"), str(tmp_path / "masters"))
+    assert rows_of(summary.select("row_count")) == [(1,), (4,)]
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
