@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +45,10 @@ def fit(candidate: Candidate, examples: Examples) -> PipelineModel | None:
     if not examples.total.rows:
         return None
     classifier = candidate.classifier(labelCol=LABEL, weightCol=WEIGHT, **candidate.settings)
-    stages = [assembler(examples.features), classifier]
-    model = Pipeline(stages=stages).fit(training_rows(examples, candidate.bundled))
-    _drop_training_summary(examples.patterns.sparkSession, model.stages[-1])
-    return model
+    packer = assembler(examples.features)
+    fitted = classifier.fit(training_rows(examples, candidate.bundled, packer))
+    _drop_training_summary(examples.patterns.sparkSession, fitted)
+    return PipelineModel([packer, fitted])
 
 
 def _drop_training_summary(spark: SparkSession, classifier: Model) -> None:
@@ -66,10 +66,13 @@ def weighted_rows(counted: DataFrame) -> DataFrame:
     return by_class(counted, LABEL).withColumnRenamed(COPIES, WEIGHT)
 
 
-def training_rows(examples: Examples, bundled: bool) -> DataFrame:
+def training_rows(
+    examples: Examples, bundled: bool, packer: Transformer | None = None
+) -> DataFrame:
     """Lay out the oversampled rows evenly over tasks, in an order that depends only on content.
 
     Spark ML seeds its draws per partition, so a fixed layout makes the fitted model repeatable.
+    ``packer`` adds the feature vector, before rows are copied and not once for every copy.
     """
     rows = examples.total.negatives + examples.total.positives * examples.positive_copies
     patterns = sum(examples.distinct.values())
@@ -82,11 +85,13 @@ def training_rows(examples: Examples, bundled: bool) -> DataFrame:
     order = [*features, LABEL, "piece"]
     pieces = cut_copies(by_class(examples.oversampled(), LABEL), bundle * _ROWS_PER_PIECE)
     placed = checkpoint(pieces.repartition(tasks, *order).sortWithinPartitions(*order))
-    return cut_copies(placed, bundle).select(
+    encoded = placed.select(
         *(F.expr(f"if({name} = 0, {_VISIBLE_ZERO}, {name}) AS {name}") for name in features),
         F.expr(f"double({LABEL})").alias(LABEL, metadata=_BINARY),
-        F.expr(f"double({COPIES}) AS {WEIGHT}"),
+        COPIES,
     )
+    copied = cut_copies(packer.transform(encoded) if packer else encoded, bundle)
+    return copied.withColumn(WEIGHT, F.expr(f"double({COPIES})")).drop(COPIES, "piece")
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -94,6 +99,15 @@ def model_features(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def for_complete_rows(model: PipelineModel) -> PipelineModel:
+    """Return the model without its filter on missing features, for rows that have them all.
+
+    Spark pushes that filter down with a copy of each feature's whole expression. The generated code
+    can then be too long for the JVM to compile, and runs several times slower.
+    """
+    return PipelineModel([model.stages[0].copy().setHandleInvalid("keep"), *model.stages[1:]])
+
+
 def with_score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
     """Add the probability of class 1. Features that ``rows`` lacks count as 0."""
     probabilities = vector_to_array(F.col(model.stages[-1].getProbabilityCol()))

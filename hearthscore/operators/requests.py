@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.functions.scores import predicted_class
 from hearthscore.functions.text import quoted
-from hearthscore.operators.classifiers import with_score
+from hearthscore.operators.classifiers import for_complete_rows, with_score
 from hearthscore.operators.json_numbers import parse_bodies
 from hearthscore.operators.predictions import with_alert
 from hearthscore.studies import STUDIES, Study
@@ -68,7 +68,7 @@ def answer_requests(requests: DataFrame, models: Mapping[Study, PipelineModel |
     a study whose model is None gets the error ``model``.
     """
     fields = request_fields(list(models))
-    # A model skips rows with nulls, so all rows get numbers; only valid ones are then evaluated.
+    # A model needs numbers in all rows, though only the valid ones are evaluated.
     answered = validate_requests(requests, list(models)).fillna(0.0, fields)
     answered = answered.withColumn("score", F.expr("double(NULL)"))
     for study, model in models.items():
@@ -76,7 +76,7 @@ def answer_requests(requests: DataFrame, models: Mapping[Study, PipelineModel |
         if model is None:
             answered = answered.withColumn("error", F.expr(f"if({valid}, '{NO_MODEL}', error)"))
         else:
-            answered = with_score(model, answered, "own_score")
+            answered = with_score(for_complete_rows(model), answered, "own_score")
             answered = answered.withColumn("score", F.expr(f"if({valid}, own_score, score)"))
             answered = answered.drop("own_score")
     answered = with_alert(answered.withColumn("predicted", predicted_class("score")))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import shutil
 
 import pytest
@@ -118,6 +119,15 @@ def test_answers_equal_the_model_applied_to_one_request_at_a_time(spark, request
     assert {row[3] for row in expected} == {"SI", "NO", None}
 
 
+def test_the_scoring_code_is_short_enough_for_the_jvm_to_compile(
+    requests, model_dir, configure, capsys
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    score_all(requests, model_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8_000
+
+
 @pytest.mark.parametrize("status", ["missing", "broken"])
 def test_one_unusable_model_disables_only_its_study(spark, requests, model_dir, tmp_path, status):
     shutil.copytree(f"{model_dir}/{PREGNANCY.name}", tmp_path / PREGNANCY.name)

@@ -78,6 +78,15 @@ def test_a_forest_is_fed_the_oversampled_rows_one_by_one(master, prepared):
     assert_same_rows(fed, copies.select(*FEATURES, VIOLENCE.label, F.lit(1.0)))
 
 
+def test_packing_features_before_copying_rows_gives_the_same_forest(master, prepared):
+    examples = Examples.whole(master, VIOLENCE)
+    packed = training_rows(examples, False, assembler(FEATURES))
+    assert "UDF" not in physical_plan(packed).split("Generate")[0]
+    forest = QUICK_FOREST.classifier(weightCol="weight", **QUICK_FOREST.settings)
+    plain = Pipeline(stages=[assembler(FEATURES), forest]).fit(training_rows(examples, False))
+    assert_same_rows(predict(fit(QUICK_FOREST, examples), prepared), predict(plain, prepared))
+
+
 def test_many_rows_reach_a_forest_unweighted_and_bundling_loses_none(spark):
     master = spark.range(400_000).selectExpr("int(id < 1000) AS TARGET_VIOLENCIA", "1 AS V501")
     examples = Examples.whole(master, VIOLENCE)
