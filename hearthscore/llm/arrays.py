@@ -68,26 +68,38 @@ def halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def sort_stably(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return non-negative integers in order, and the position that each came from."""
+    # Sorting leading bits and position as one integer is several times faster than an argsort.
+    low = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + low - 64)
+    packed, order = values.astype(np.uint64), np.arange(len(values))
+    if dropped:
+        packed >>= dropped
+    packed <<= low
+    packed |= order.view(np.uint64)
+    packed.sort()
+    np.bitwise_and(packed.view(np.int64), (1 << low) - 1, out=order)
+    if not dropped:
+        return np.right_shift(packed, low, out=packed), order
+    values = values.take(order)
+    if (values[1:] < values[:-1]).any():
+        mended = np.argsort(values, kind="stable")
+        return values[mended], order[mended]
+    return values, order
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return where each different value first occurs, in value order, and every value's number.
 
     The values are non-negative integers.
     """
-    # Sorting leading bits and position as one integer is several times faster than an argsort.
-    positions = np.uint64((1 << len(values).bit_length()) - 1)
-    packed = values.astype(np.uint64) << 64 - int(values.max(initial=1)).bit_length()
-    packed &= ~positions
-    packed |= np.arange(len(values), dtype=np.uint64)
-    packed.sort()
-    order = (packed & positions).view(np.int64)
-    values = values[order]
-    if (values[1:] < values[:-1]).any():
-        mended = np.argsort(values, kind="stable")
-        order, values = order[mended], values[mended]
-    bounds = run_bounds(values)
-    numbers = np.empty(len(values), np.int64)
-    numbers[order] = owners_of(bounds)
-    return order[bounds[:-1]], numbers
+    values, order = sort_stably(values)
+    firsts = run_bounds(values)[:-1]
+    ranks, numbers = np.zeros(len(values), np.int64), np.empty(len(values), np.int64)
+    ranks[firsts[1:]] = 1
+    numbers[order] = np.cumsum(ranks, out=ranks)
+    return order.take(firsts), numbers
 
 
 def sums_by(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

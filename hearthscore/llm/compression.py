@@ -10,61 +10,89 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthscore.llm.arrays import bounds_of, ranges
+from hearthscore.llm.arrays import bounds_of
 
 COMPRESSED = "records int, widths array<tinyint>, data binary"
 
 _SMALLEST_COMPRESSED_BYTES = 256
+_TYPES = {0: np.uint8, 1: np.uint8, 2: np.uint16, 3: np.uint32, 4: np.uint32}
 
 
 def compress(keys: np.ndarray, values: Sequence[np.ndarray], bounds: np.ndarray) -> dict:
     """Give the ``COMPRESSED`` columns, with a row per slice. Ascending keys take the least room."""
-    keys, sizes = keys.astype("<u8"), np.diff(bounds)
-    steps = np.diff(keys, prepend=np.uint64(0))
-    steps[bounds[:-1]] = keys[bounds[:-1]]
-    offsets, widths, digits = pa.py_buffer(bounds.astype(np.int32)), [], []
-    for column in (steps, *values):
-        column = column.astype("<u8", copy=False)
-        widths.append(max(1, (int(column.max(initial=0)).bit_length() + 7) // 8))
-        for digit in column.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
-            buffers = [None, offsets, pa.py_buffer(digit.copy())]
+    keys, sizes = _unsigned(keys), np.diff(bounds)
+    steps = keys
+    if keys.any():
+        steps = np.diff(keys.astype(np.uint64, copy=False), prepend=np.uint64(0))
+        steps[bounds[:-1]] = keys[bounds[:-1]]
+    offsets, widths = pa.py_buffer(bounds.astype(np.int32)), []
+    digits = [pa.repeat(b"", len(sizes))]
+    for column in map(_unsigned, (steps, *values)):
+        largest = int(column.max(initial=0))
+        column = column.astype(np.min_scalar_type(largest), copy=False)
+        widths.append((largest.bit_length() + 7) // 8)
+        for rank in range(widths[-1]):
+            column = column >> 8 if rank else column
+            buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(column, np.uint8))]
             digits.append(pa.Array.from_buffers(pa.binary(), len(sizes), buffers))
     codec, data = pa.Codec("zstd", 1), pc.binary_join_element_wise(*digits, b"")
+    all_widths = pa.FixedSizeListArray.from_arrays(np.tile(widths, len(sizes)), len(widths))
     return {
         "records": sizes,
-        "widths": pa.FixedSizeListArray.from_arrays(np.tile(widths, len(sizes)), len(widths)),
+        "widths": all_widths.cast(pa.list_(pa.int8())),
         "data": _recode(data, sizes * sum(widths), lambda plain, _: codec.compress(plain)),
     }
 
 
 def decompress(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Return the keys and values of all rows, one slice after the other."""
+    """Return the keys and values of all rows, one slice after the other.
+
+    Each column of values has the narrowest type that holds it.
+    """
     if not rows.num_rows:
         return np.zeros(0, np.uint64), []
     sizes = rows["records"].to_numpy()
     all_widths = pc.list_flatten(rows["widths"]).to_numpy().reshape(len(sizes), -1).T
+    record_bytes = all_widths.sum(axis=0)
     slices = rows["data"].cast(pa.binary()).combine_chunks()
-    slices = _recode(slices, sizes * all_widths.sum(axis=0), pa.Codec("zstd").decompress)
-    data = np.frombuffer(slices.buffers()[2], np.uint8)
-    cursor = ranges(np.frombuffer(slices.buffers()[1], np.int32, len(slices)), sizes)
-    stride, columns = np.repeat(sizes.astype(np.int64), sizes), []
+    data = _recode(slices, sizes * record_bytes, pa.Codec("zstd").decompress).buffers()[2]
+    # A slice has a piece for each byte of its records. Zeros fill in where others are wider.
+    pieces = _pieces(data, np.repeat(sizes, record_bytes))
+    blanks = len(pieces) + np.arange(len(sizes))
+    if np.ptp(all_widths, axis=1).any():
+        pieces = pa.concat_arrays([pieces, _pieces(bytes(sizes.sum()), sizes)])
+    cursor, columns = bounds_of(record_bytes)[:-1], []
     for widths in all_widths:
-        digits = np.zeros((len(cursor), 8), np.uint8)
-        for rank in range(widths.min()):
-            digits[:, rank] = data.take(cursor, mode="clip")
-            cursor += stride
-        for rank in range(widths.min(), widths.max()):
-            present = np.repeat(rank < widths, sizes)
-            digits[:, rank] = data.take(cursor, mode="clip") * present
-            cursor += stride * present
-        columns.append(digits.view("<i8").ravel())
-    steps, firsts = columns[0].view(np.uint64), bounds_of(sizes)[:-1]
-    keys = np.cumsum(steps)
-    return keys - np.repeat(keys[firsts] - steps[firsts], sizes), columns[1:]
+        column = np.zeros(sizes.sum(), _TYPES.get(widths.max(), np.int64))
+        for rank in reversed(range(widths.max())):
+            digits = pieces.take(np.where(rank < widths, cursor + rank, blanks)).buffers()[2]
+            column |= np.frombuffer(digits, np.uint8, len(column))
+            if rank:
+                column <<= 8
+        columns.append(column)
+        cursor += widths
+    if not all_widths[0].any():
+        return np.broadcast_to(np.uint64(0), sizes.sum()), columns[1:]
+    steps, firsts = columns[0].astype(np.uint64), bounds_of(sizes)[:-1]
+    steps[firsts[1:]] -= np.add.reduceat(steps, firsts)[:-1]
+    return np.cumsum(steps, out=steps), columns[1:]
+
+
+def _unsigned(column: np.ndarray) -> np.ndarray:
+    if column.dtype.kind == "u":
+        return column
+    return column.astype(np.int64, copy=False).view(np.uint64)
+
+
+def _pieces(data: pa.Buffer | bytes, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
 def _recode(slices: pa.Array, lengths: np.ndarray, code: Callable[..., pa.Buffer]) -> pa.Array:
     """Compress or decompress the slices whose plain ``lengths`` make that worthwhile."""
     large = lengths >= _SMALLEST_COMPRESSED_BYTES
-    recoded = map(code, slices.filter(large).to_pylist(), lengths[large])
-    return pc.replace_with_mask(slices, large, pa.array(map(bytes, recoded), pa.binary()))
+    recoded = [code(slices[row].as_buffer(), lengths[row]) for row in np.flatnonzero(large)]
+    sizes = np.array([len(piece) for piece in recoded], np.int64)
+    recoded = _pieces(b"".join(recoded), sizes).cast(pa.binary())
+    return recoded if large.all() else pc.replace_with_mask(slices, large, recoded)

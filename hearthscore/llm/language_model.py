@@ -12,13 +12,13 @@ restaurant below it, the Gamma variable that makes the dishes independent. Only
 triples take part, since one customer needs one table.
 
 Each count and each sweep is a job of its own, so disk holds one job's shuffles and what later jobs
-need, however many sweeps there are.
+need, however many sweeps there are. The texts are split once; later jobs read their token numbers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthscore.llm.arrays import bounds_of, factorize, mix, sums_by
+from hearthscore.llm.arrays import bounds_of, factorize, mix, run_bounds, sort_stably, sums_by
 from hearthscore.llm.phases import Phases
 from hearthscore.llm.seating import draw_tables
-from hearthscore.llm.shards import SHARD_BYTES, Inbox, Records, Shards
-from hearthscore.llm.words import split_words
+from hearthscore.llm.shards import SHARD_BYTES, Inbox, Records, Shards, reply_places
+from hearthscore.llm.words import slices, split_words
 
 # Reserved word hashes, all owned by shard 0. The end of a text is also the context of the next
 # text's first word. The other two carry the numbers of all and of different training tokens.
 _END, _ALL, _DIFFERENT = _RESERVED = (0, 1, 2)
+# A shard first learns only whether a pair or triple was counted never, once or repeatedly.
+_REPEATED = 2
+
+# Splitting, hashing and scoring go a block at a time, so that their temporary arrays stay small.
+_BLOCK_BYTES = 256 << 10
+_BLOCK_TOKENS = 16 << 10
 
 _RESULT = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
@@ -82,122 +88,124 @@ def score_documents(
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = Shards.of_texts(docs.select("doc_id", "text", held_out), shard_bytes)
     texts, phases = replace(texts, compressed=True), Phases(docs.sparkSession)
-    words = texts.send(_count_words)
-    word_ids = words.reply(_number_words)
-    asked = texts.send(_count_pairs, word_ids)
-    pair_ids, pairs = asked.reply(_number_pairs), asked.send(_keep_repeated)
-    words, word_ids, vocabulary, pair_ids, pairs = phases.keep(
-        words, word_ids, words.send(_keep_vocabulary), pair_ids, pairs
-    )
-    asked = texts.send(_count_triples, word_ids, pair_ids)
-    triple_ids, triples = phases.keep(asked.reply(_number_triples), asked.send(_keep_repeated))
+    words, tokens, rows = phases.keep(texts.send_several(partial(_split_texts, texts.count), 3))
+    word_ids, vocabulary, known = phases.keep(words.send_several(_number_words, 3))
+    phases.release(words)
+    asked = tokens.send(_count_pairs, rows, word_ids)
+    pair_ids, pairs = phases.keep(asked.send_several(partial(_number_dishes, shared=True), 2))
+    asked = tokens.send(_count_triples, rows, word_ids, pair_ids)
+    triple_ids, triples = phases.keep(asked.send_several(_number_dishes, 2))
 
     # ``below`` is the seating of the triples, and ``seatings`` that of the pairs.
     below, state = triples.send(partial(_seat_triples, model, 0)), []
     for sweep, draws in enumerate([1] * model.burn_in + [model.samples], start=1):
-        seatings = pairs.send(partial(_seat_pairs, model, sweep - 1, 1), *(state or [below]))
+        seatings = pairs.send(partial(_seat_pairs, model, sweep - 1), *(state or [below]))
         rates = vocabulary.send(partial(_draw_rates, model, sweep, draws), seatings)
         shares = pairs.send(partial(_draw_shares, model, sweep), below, rates)
-        drawn = [triples.send(partial(_seat_triples, model, sweep), shares), rates]
         if sweep > model.burn_in:
             describe = partial(_describe_triples, model, sweep)
-            drawn.append(triple_ids.returned().reply(describe, triples, shares))
-        below, rates, *of_triples = phases.keep(*drawn)
+            drawn = triple_ids.returned().send_several(describe, 2, triples, shares)
+        else:
+            drawn = triples.send(partial(_seat_triples, model, sweep), shares)
+        rates, below, *of_triples = phases.keep(rates, drawn)
         phases.release(*state)
         state = [below, rates]
-    phases.release(vocabulary, triple_ids, triples)
+    phases.release(triple_ids, triples)
 
-    seatings = pairs.send(partial(_seat_pairs, model, sweep, draws), *state)
-    describe = partial(_describe_words, model.samples)
-    (of_words,) = phases.keep(words.reply(describe, words.send(_count_known), seatings))
-    phases.release(words)
     describe = partial(_describe_pairs, model, sweep)
-    (of_pairs,) = phases.keep(pair_ids.returned().reply(describe, pairs, *state))
+    seatings, of_pairs = phases.keep(pairs.send_several(describe, 2, *state, pair_ids.returned()))
     phases.release(pairs, *state)
-    mail = word_ids, pair_ids, of_words, of_pairs, *of_triples
-    return phases.finish(texts, partial(_score, model), _RESULT, *mail)
+    describe = partial(_describe_words, model.samples)
+    (of_words,) = phases.keep(word_ids.returned().reply(describe, vocabulary, known, seatings))
+    phases.release(vocabulary, known, seatings)
+    mail = rows, word_ids, pair_ids, of_words, of_pairs, *of_triples
+    scores = phases.finish(tokens, partial(_score, model), _RESULT, *mail)
+    phases.release(tokens)
+    return scores
+
+
+class _Grams:
+    """A sequence of pairs or triples, as contexts and dishes that index ascending ``ids``."""
+
+    def __init__(self, ids: np.ndarray, contexts: np.ndarray, dishes: np.ndarray):
+        self._ids, self._bits, self._keys = ids, len(ids).bit_length(), contexts.astype(np.int64)
+        self._keys <<= self._bits
+        self._keys |= dishes
+
+    def counted(self, learned: np.ndarray) -> Records:
+        """Return the different ones in order, with the number of times that each is learned."""
+        keys = self._keys << 1
+        keys |= learned
+        keys.sort()
+        running = bounds_of(keys & 1)
+        keys >>= 1
+        bounds = run_bounds(keys)
+        keys, counts = keys.take(bounds[:-1]), np.diff(running.take(bounds))
+        contexts, dishes = self._parts(keys)
+        return Records(_pair_hashes(contexts, dishes), contexts, [dishes, counts])
+
+    def places_in(self, replies: Inbox) -> np.ndarray:
+        """Return for each one where it lies among the ``replies`` to :meth:`counted`."""
+        keys, order = sort_stably(self._keys)
+        bounds, places = run_bounds(keys), np.empty(len(keys), np.uint32)
+        keys = keys.take(bounds[:-1]).view(np.int64)
+        routes = _in_blocks(lambda block: _pair_hashes(*self._parts(block)), keys)
+        places[order] = np.repeat(replies.places(routes), np.diff(bounds))
+        return places
+
+    def _parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._ids.take(keys >> self._bits), self._ids.take(keys & (1 << self._bits) - 1)
 
 
 class _Tokens:
-    """The tokens of one shard of texts, as numbers into its different ``words``."""
-
-    def __init__(self, docs: pa.Table):
-        words = split_words(pc.ascii_lower(docs["text"]))
-        self.lengths = words.counts + 1
-        self.learned = np.repeat(~docs["held_out"].to_numpy(), self.lengths)
-        hashes = np.append(np.uint64(_RESERVED), np.insert(words.hashes, words.bounds[1:], _END))
-        firsts, numbers = factorize(hashes)
-        self.words, self.numbers = hashes[firsts], numbers[len(_RESERVED) :]
-        self.routes = self.words // len(_RESERVED)
-
-    def pairs(self, word_ids: Inbox) -> tuple[Records, np.ndarray, np.ndarray]:
-        """Return the different pairs with their counts, a token of each, and each token's pair."""
-        (ids,) = word_ids.answers(self.routes)
-        ranks = factorize(ids)[1][self.numbers]
-        firsts, numbers = factorize(np.roll(ranks, 1) * len(ids) + ranks)
-        contexts, dishes = ids[self.numbers[firsts - 1]], ids[self.numbers[firsts]]
-        counts = np.bincount(numbers[self.learned], minlength=len(firsts))
-        return Records(_pair_hashes(contexts, dishes), contexts, [dishes, counts]), firsts, numbers
-
-    def triples(
-        self, pairs: Records, numbers: np.ndarray, pair_ids: Inbox
-    ) -> tuple[Records, np.ndarray, np.ndarray]:
-        """Return the triples with their counts, the tokens that end one, and the triple of each.
+    """The tokens of one shard of texts. ``words`` tells where the reply on each one's word lies."""
+
+    def __init__(self, tokens: Inbox, rows: Inbox):
+        (self.words,), (self.lengths, held_out, nameless) = tokens.columns, rows.values
+        self.doc_ids = pa.array(rows.keys.view(np.int64), mask=nameless > 0)
+        self.held_out, self.starts = held_out > 0, bounds_of(self.lengths)[:-1]
+        self.learned = np.repeat(~self.held_out, self.lengths)
+        # Followers are the tokens that do not begin a text.
+        self.followers = np.ones(len(self.words), bool)
+        self.followers[self.starts] = False
+
+    def pairs(self, word_ids: Inbox) -> _Grams:
+        """Return the pair that each token ends."""
+        (ids,) = word_ids.values
+        firsts, ranks = factorize(ids)
+        ranks = ranks.astype(np.int32).take(self.words)
+        return _Grams(ids[firsts], np.roll(ranks, 1), ranks)
+
+    def triples(self, pairs: np.ndarray, pair_ids: Inbox) -> tuple[_Grams, np.ndarray]:
+        """Return the triples and the tokens that end them. ``pairs`` are places in ``pair_ids``.
 
         A triple is named by its two pairs. If one of them has no id, no other shard has the triple
         and it was learned at most once, so it need not be sent.
         """
-        (ranks,), shards = pair_ids.answers(pairs.routes), pair_ids.shards
-        ids = (ranks - 1) * shards + (pairs.routes % shards).view(np.int64)
-        named = ranks[numbers] > 0
-        places = self.followers()
-        places = places[named[places - 1] & named[places]]
-        order = factorize(ids + shards)[1]
-        firsts, triples = factorize(order[numbers[places - 1]] * len(ids) + order[numbers[places]])
-        contexts, dishes = ids[numbers[places[firsts] - 1]], ids[numbers[places[firsts]]]
-        counts = np.bincount(triples[self.learned[places]], minlength=len(firsts))
-        return Records(_pair_hashes(contexts, dishes), contexts, [dishes, counts]), places, triples
-
-    def followers(self) -> np.ndarray:
-        """Return the places of the tokens that do not begin a text."""
-        return np.delete(np.arange(len(self.numbers)), bounds_of(self.lengths)[:-1])
+        at_owner, _ = pair_ids.columns
+        named = np.flatnonzero(at_owner > 0)
+        ids = (at_owner[named].astype(np.int64) - 1) * pair_ids.shards + pair_ids.senders[named]
+        ranks = np.full(len(at_owner), -1, np.int32)
+        firsts, ranks[named] = factorize(ids)
+        ranks = ranks.take(pairs)
+        places = np.flatnonzero(self.followers & (ranks >= 0) & np.roll(ranks >= 0, 1))
+        return _Grams(ids[firsts], ranks[places - 1], ranks[places]), places
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, bounds_of(self.lengths)[:-1])
-
-
-class _Vocabulary:
-    """The words that one shard owns, by rank. Frequent words come first and get short ids."""
-
-    def __init__(self, received: Inbox):
-        firsts, numbers = factorize(received.keys)
-        hashes, counts = received.keys[firsts], sums_by(numbers, received.values[0], len(firsts))
-        order = np.lexsort((-counts, hashes.clip(max=len(_RESERVED))))
-        self.hashes, self.counts = hashes[order], counts[order]
-        self.asked = np.argsort(order)[numbers]
+        return np.add.reduceat(values, self.starts)
 
 
 class _Dishes:
-    """The pairs or triples that one shard owns, and the ``ids`` that the repeated ones name."""
-
-    def __init__(self, received: Inbox, *further_ids: int):
-        contexts, (dishes, counts) = received.keys.view(np.int64), received.values
-        firsts, self.asked = factorize(_pair_hashes(dishes, contexts))
-        self.shard, self.counts = received.shard, sums_by(self.asked, counts, len(firsts))
-        repeated = np.flatnonzero(self.counts > 1)
-        self.repeated = repeated[np.argsort(contexts[firsts[repeated]], kind="stable")]
-        self.contexts, self.dishes = contexts[firsts[self.repeated]], dishes[firsts[self.repeated]]
-        self.customers = self.counts[self.repeated]
-        ids = np.concatenate([np.array(further_ids, np.int64), self.contexts, self.dishes])
+    """The repeated pairs or triples that one shard owns, and the ``ids`` that they name."""
+
+    def __init__(self, repeated: Inbox, *further_ids: int):
+        self.shard, self.shards = repeated.shard, repeated.shards
+        dishes, self.customers = repeated.values or np.zeros((2, 0), np.int64)
+        contexts = repeated.keys.view(np.int64)
+        ids = np.concatenate([np.array(further_ids, np.int64), contexts, dishes])
         firsts, numbers = factorize(ids)
         self.ids, self.roles = ids[firsts], numbers[len(further_ids) :].reshape(2, -1)
 
-    def ranked(self, named: np.ndarray) -> list[np.ndarray]:
-        """Give each record its rank from 1 in ``named`` or 0, and whether it was learned once."""
-        ranks = np.zeros_like(self.counts)
-        ranks[named] = np.arange(len(named)) + 1
-        return [ranks[self.asked], (self.counts == 1)[self.asked]]
-
     def by_role(self, values: np.ndarray) -> list[np.ndarray]:
         """Add up values of the repeated dishes for each id, as a context and as a dish."""
         return [sums_by(role, values, len(self.ids)) for role in self.roles]
@@ -217,6 +225,11 @@ class _Triples(_Dishes):
             log_rates = opening[self.roles[0]] + serving[self.roles[1]]
             yield self.customers - draw_tables(self.customers, log_rates, model.discount, random)
 
+    def report(self, seatings: Iterable[np.ndarray]) -> Records:
+        """Count for each pair the joiners of the triples that begin and that end with it."""
+        columns = [sums for joiners in seatings for sums in self.by_role(joiners)]
+        return Records(self.ids, self.ids // self.shards, columns)
+
 
 class _Pairs(_Dishes):
     """The word pairs that one shard owns."""
@@ -229,8 +242,8 @@ class _Pairs(_Dishes):
         """Return the customers of each repeated pair's restaurant, and its log rate per draw."""
         crowds, *bits = rates.answers(self.ids, len(rates.values))
         opening, serving = _from_bits(np.array(bits[::2])), _from_bits(np.array(bits[1::2]))
-        log_rates = opening[:, self.roles[0]] + serving[:, self.roles[1]] - serving[:, [self.total]]
-        return crowds[self.roles[0]], log_rates
+        log_rates = opening.take(self.roles[0], axis=1) + serving.take(self.roles[1], axis=1)
+        return crowds[self.roles[0]], log_rates - serving[:, [self.total]]
 
     def joiners(
         self, model: PitmanYor, sweep: int, draws: int, below: Inbox, rates: Inbox | None
@@ -251,97 +264,113 @@ class _Pairs(_Dishes):
                 tables = draw_tables(customers, log_rates, model.discount, random)
             yield after, absorbed, customers - tables
 
+    def report(self, seatings: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Records:
+        """Count for each word the tokens that stop short on their way to the root.
 
-def _count_words(docs: pa.Table) -> Records:
-    tokens = _Tokens(docs)
-    counts = np.bincount(tokens.numbers[tokens.learned], minlength=len(tokens.words))
+        Per seating: those that never reach the word's restaurant, those that open no table in it,
+        and the word's own tokens that open no table in any.
+        """
+        columns = []
+        for _, absorbed, joiners in seatings:
+            by_context, by_dish = self.by_role(absorbed + joiners)
+            by_dish[self.total] = by_context.sum()
+            columns += [self.by_role(absorbed)[0], by_context, by_dish]
+        return Records(self.ids, self.ids // self.shards, columns)
+
+
+def _split_texts(shards: int, docs: pa.Table) -> list[Records]:
+    """Send the words with their counts, and keep the tokens and the rest of each row at home."""
+    hashes, lengths = [np.uint64(_RESERVED)], []
+    for block in slices(docs["text"], _BLOCK_BYTES):
+        split = split_words(pc.ascii_lower(block))
+        hashes.append(np.insert(split.hashes, split.bounds[1:], _END))
+        lengths.append(split.counts + 1)
+    hashes, lengths = np.concatenate(hashes), np.concatenate(lengths)
+    firsts, numbers = factorize(hashes)
+    words, numbers = hashes[firsts], numbers[len(_RESERVED) :]
+    routes, held_out = words // len(_RESERVED), docs["held_out"].to_numpy()
+    counts = np.bincount(numbers[np.repeat(~held_out, lengths)], minlength=len(words))
     counts[_ALL] = counts.sum()
-    return Records(tokens.routes, tokens.words, [counts])
-
-
-def _number_words(received: Inbox) -> list[np.ndarray]:
-    return [_Vocabulary(received).asked * received.shards + received.shard]
-
-
-def _keep_vocabulary(received: Inbox) -> Records:
-    counts = _Vocabulary(received).counts
-    return Records(np.full(len(counts), received.shard), np.arange(len(counts)), [counts])
-
+    shard, ids = docs["shard"][0].as_py(), docs["doc_id"].cast(pa.int64())
+    return [
+        Records(routes, words, [counts]),
+        _at_home(shard, np.zeros(len(numbers), np.uint8), reply_places(routes, shards)[numbers]),
+        _at_home(shard, ids.fill_null(0).to_numpy(), lengths, held_out, ids.is_null().to_numpy()),
+    ]
 
-def _count_known(received: Inbox) -> Records:
-    vocabulary = _Vocabulary(received)
-    known = np.count_nonzero(vocabulary.counts[vocabulary.hashes != _ALL])
-    return Records(np.array([0]), np.array([_DIFFERENT]), [np.array([known])])
 
+def _number_words(received: Inbox) -> list[Records]:
+    """Reply with ids, keep the counts by rank, and report the number of known words.
 
-def _count_pairs(docs: pa.Table, word_ids: Inbox) -> Records:
-    return _Tokens(docs).pairs(word_ids)[0]
-
+    Frequent words come first and get short ids.
+    """
+    firsts, asked = factorize(received.keys)
+    hashes, counts = received.keys[firsts], sums_by(asked, received.values[0], len(firsts))
+    order = np.lexsort((-counts, hashes.clip(max=len(_RESERVED))))
+    known = np.count_nonzero(counts[hashes != _ALL])
+    return [
+        _answer(received.senders, [np.argsort(order)[asked] * received.shards + received.shard]),
+        _at_home(received.shard, np.arange(len(counts)), counts[order]),
+        Records(np.array([0]), np.array([_DIFFERENT]), [np.array([known])]),
+    ]
 
-def _number_pairs(received: Inbox) -> list[np.ndarray]:
-    """Number from 1 the repeated pairs, and then the others that several shards have."""
-    pairs = _Dishes(received)
-    shared = np.flatnonzero((pairs.counts <= 1) & (np.bincount(pairs.asked) > 1))
-    return pairs.ranked(np.append(pairs.repeated, shared))
 
+def _count_pairs(stored: Inbox, rows: Inbox, word_ids: Inbox) -> Records:
+    tokens = _Tokens(stored, rows)
+    return tokens.pairs(word_ids).counted(tokens.learned)
 
-def _number_triples(received: Inbox) -> list[np.ndarray]:
-    triples = _Dishes(received)
-    return triples.ranked(triples.repeated)
 
+def _count_triples(stored: Inbox, rows: Inbox, word_ids: Inbox, pair_ids: Inbox) -> Records:
+    tokens = _Tokens(stored, rows)
+    triples, places = tokens.triples(tokens.pairs(word_ids).places_in(pair_ids), pair_ids)
+    return triples.counted(tokens.learned[places])
 
-def _count_triples(docs: pa.Table, word_ids: Inbox, pair_ids: Inbox) -> Records:
-    tokens = _Tokens(docs)
-    pairs, _, numbers = tokens.pairs(word_ids)
-    return tokens.triples(pairs, numbers, pair_ids)[0]
 
+def _number_dishes(received: Inbox, shared: bool = False) -> list[Records]:
+    """Reply with each dish's rank and its count up to ``_REPEATED``, and keep the repeated dishes.
 
-def _keep_repeated(received: Inbox) -> Records:
-    owned = _Dishes(received)
-    home = np.full(len(owned.contexts), received.shard)
-    return Records(home, owned.contexts, [owned.dishes, owned.customers])
+    These are ranked from 1, and then, if ``shared``, the others that several shards have.
+    """
+    contexts, (dishes, counts) = received.keys.view(np.int64), received.values
+    firsts, asked = factorize(_pair_hashes(dishes, contexts))
+    counts = sums_by(asked, counts, len(firsts))
+    repeated = np.flatnonzero(counts > 1)
+    named = repeated = repeated[np.argsort(contexts[firsts[repeated]], kind="stable")]
+    if shared:
+        named = np.append(repeated, np.flatnonzero((counts <= 1) & (np.bincount(asked) > 1)))
+    ranks, kept = np.zeros(len(counts), np.uint32), firsts[repeated]
+    ranks[named] = np.arange(len(named)) + 1
+    seen = counts.clip(max=_REPEATED).astype(np.uint8)
+    return [
+        _answer(received.senders, [ranks.take(asked), seen.take(asked)]),
+        _at_home(received.shard, contexts[kept], dishes[kept], counts[repeated]),
+    ]
 
 
 def _seat_triples(
     model: PitmanYor, sweep: int, received: Inbox, shares: Inbox | None = None
 ) -> Records:
-    triples, columns = _Triples(received), []
-    for joiners in triples.joiners(model, sweep, shares):
-        columns += triples.by_role(joiners)
-    return Records(triples.ids, triples.ids // received.shards, columns)
+    triples = _Triples(received)
+    return triples.report(triples.joiners(model, sweep, shares))
 
 
 def _seat_pairs(
-    model: PitmanYor,
-    sweep: int,
-    draws: int,
-    received: Inbox,
-    below: Inbox,
-    rates: Inbox | None = None,
+    model: PitmanYor, sweep: int, received: Inbox, below: Inbox, rates: Inbox | None = None
 ) -> Records:
-    """Count for each word the tokens that stop short on their way to the root.
-
-    Per seating: those that never reach the word's restaurant, those that open no table in it, and
-    the word's own tokens that open no table in any.
-    """
-    pairs, columns = _Pairs(received), []
-    for _, absorbed, joiners in pairs.joiners(model, sweep, draws, below, rates):
-        by_context, by_dish = pairs.by_role(absorbed + joiners)
-        by_dish[pairs.total] = by_context.sum()
-        columns += [pairs.by_role(absorbed)[0], by_context, by_dish]
-    return Records(pairs.ids, pairs.ids // received.shards, columns)
+    pairs = _Pairs(received)
+    return pairs.report(pairs.joiners(model, sweep, 1, below, rates))
 
 
 def _draw_rates(model: PitmanYor, sweep: int, draws: int, words: Inbox, seating: Inbox) -> Records:
     """Draw how readily each word's restaurant opens a table, and the word's weight in the root."""
     (counts,) = words.values
-    ranks, asked = np.unique(seating.keys, return_inverse=True)
+    ranks, asked = _asked_ranks(seating, len(counts))
     crowds, tables, root_customers = (counts - _add_up(seating, 3, len(counts)))[:, ranks]
     random, weights = np.random.default_rng([model.seed, sweep, seating.shard, 1]), []
     for _ in range(draws):
         weights.append(random.gamma(model.strength / model.discount + tables, model.discount))
         weights.append(random.gamma(root_customers - model.discount))
-    return _answer(seating, [crowds[asked], *_to_bits(weights)[:, asked]])
+    return _answer(seating.senders, _look_up([crowds, *_to_bits(weights)], asked))
 
 
 def _draw_shares(
@@ -353,7 +382,7 @@ def _draw_shares(
     opened for it, against all others. The last two are Gamma approximations, drawn pair by pair.
     """
     pairs, discount = _Pairs(received), model.discount
-    ranks, asked = np.unique(below.keys, return_inverse=True)
+    ranks, asked = _asked_ranks(below, len(pairs.customers))
     tables_after, customers = (pairs.customers - _add_up(below, 2, len(pairs.customers)))[:, ranks]
     crowds, all_rates = (values[..., ranks] for values in pairs.read(rates))
     random, weights = np.random.default_rng([model.seed, sweep, pairs.shard, 2]), []
@@ -364,114 +393,154 @@ def _draw_shares(
         others = random.gamma((model.strength + crowds - seated - unopened).clip(min=1 - discount))
         weights.append(random.gamma(model.strength / discount + tables_after, discount))
         weights.append(own / (own + others))
-    return _answer(below, _to_bits(weights)[:, asked])
+    return _answer(below.senders, _look_up(_to_bits(weights), asked))
 
 
-def _describe_words(samples: int, received: Inbox, known: Inbox, seatings: Inbox) -> np.ndarray:
-    vocabulary = _Vocabulary(received)
+def _describe_words(
+    samples: int, word_ids: Inbox, vocabulary: Inbox, known: Inbox, seatings: Inbox
+) -> list[np.ndarray]:
+    (counts,), (ids,) = vocabulary.values, word_ids.values
     if known.values:
-        vocabulary.counts[_DIFFERENT] = known.values[0].sum()
-    joiners = _add_up(seatings, 3 * samples, len(vocabulary.counts))
-    return np.vstack([vocabulary.counts, joiners])[:, vocabulary.asked]
+        counts[_DIFFERENT] = known.values[0].sum()
+    return _look_up([counts, *_add_up(seatings, 3 * samples, len(counts))], ids // word_ids.shards)
 
 
 def _describe_pairs(
-    model: PitmanYor, sweep: int, ranked: Inbox, repeated: Inbox, below: Inbox, rates: Inbox
-) -> list[np.ndarray]:
-    if not repeated.values:
-        return _by_rank(ranked, np.zeros((1 + 3 * model.samples, 0), np.int64))
-    pairs = _Pairs(repeated)
-    # The same seed gives the same seatings as were reported.
-    seatings = pairs.joiners(model, sweep, model.samples, below, rates)
-    return _by_rank(ranked, np.vstack([pairs.customers, *seatings]))
+    model: PitmanYor, sweep: int, repeated: Inbox, below: Inbox, rates: Inbox, ranked: Inbox
+) -> list[Records]:
+    """Report the last seatings, and reply with count and joiners on the repeated pairs only."""
+    pairs, (ranks, seen) = _Pairs(repeated), ranked.columns
+    seatings = list(pairs.joiners(model, sweep, model.samples, below, rates))
+    asked = np.flatnonzero(seen == _REPEATED)
+    columns = _look_up(chain([pairs.customers], *seatings), ranks[asked].astype(np.int64) - 1)
+    return [pairs.report(seatings), _answer(ranked.senders[asked], columns)]
 
 
 def _describe_triples(
     model: PitmanYor, sweep: int, ranked: Inbox, repeated: Inbox, shares: Inbox
-) -> list[np.ndarray]:
-    if not repeated.values:
-        return _by_rank(ranked, np.zeros((2, 0), np.int64))
-    triples = _Triples(repeated)
-    joiners = sum(triples.joiners(model, sweep, shares))
-    return _by_rank(ranked, np.vstack([triples.customers, joiners]))
+) -> list[Records]:
+    """Report the last seatings, and reply with each triple's count and its joiners in them all."""
+    triples, (ranks, seen) = _Triples(repeated), ranked.columns
+    seatings = list(triples.joiners(model, sweep, shares))
+    sums = triples.customers, sum(seatings, np.zeros_like(triples.customers))
+    counts, joiners = _look_up([np.append(0, column) for column in sums], ranks)
+    return [triples.report(seatings), _answer(ranked.senders, [np.maximum(counts, seen), joiners])]
 
 
-def _by_rank(ranked: Inbox, of_repeated: np.ndarray) -> list[np.ndarray]:
-    """Look up each record's count and joiners. A dish that does not repeat has no joiners."""
-    ranks, once = ranked.values
-    narrow = of_repeated.astype(np.min_scalar_type(of_repeated.max(initial=0)))
-    counts, *joiners = np.pad(narrow, ((0, 0), (1, 1))).take(ranks, axis=1, mode="clip")
-    return [counts.astype(np.int64) + once, *joiners]
+def _triple_weights(
+    model: PitmanYor, tokens: _Tokens, pairs: np.ndarray, pair_ids: Inbox, of_triples: Inbox
+) -> np.ndarray:
+    """Return for each token its triple's customers, less the discount on their mean tables."""
+    sent, places = tokens.triples(pairs, pair_ids)
+    answers = sent.places_in(of_triples)
+    customers, joiners = of_triples.columns or np.zeros((2, 0))
+    weights = (1 - model.discount) * tokens.learned
+    weights[places] = (customers - model.discount * (customers - joiners / model.samples))[answers]
+
+    # A held-out triple that was not sent may still have been learned, once and in this shard.
+    held_out = np.zeros(len(pair_ids.keys), bool)
+    held_out[pairs[~tokens.learned]] = True
+    held_out = held_out.take(pairs)
+    unsent = tokens.followers & held_out & np.roll(held_out, 1)
+    unsent[places] = False
+    unsent = np.flatnonzero(unsent)
+    firsts, local = factorize(pairs[unsent - 1].astype(np.int64) * len(pairs) + pairs[unsent])
+    weights[unsent] = sums_by(local, weights[unsent], len(firsts))[local]
+    return weights
+
+
+def _word_weights(model: PitmanYor, of_words: Inbox) -> np.ndarray:
+    """Return per word and seating: its chance in the root, its restaurant's opening and crowd."""
+    discount, strength = model.discount, model.strength
+    counts = of_words.columns[0].astype(np.int64)
+    # The root's mass for new tables goes evenly to the known words and one unknown word.
+    novelty = (strength + discount * counts[_DIFFERENT]) / (counts[_DIFFERENT] + 1)
+    weights = np.empty((len(counts), 3, model.samples))
+    for sample, (absent, by_context, by_dish) in zip(weights.T, batched(of_words.columns[1:], 3)):
+        seated = counts - by_dish
+        sample[0] = ((seated - discount).clip(min=0) + novelty) / (strength + seated[_ALL])
+        sample[1] = strength + discount * (counts - by_context)
+        sample[2] = model.samples * (strength + counts - absent)
+    return weights
 
 
-def _triple_weights(
+def _log_chances(
     model: PitmanYor,
     tokens: _Tokens,
-    pairs: Records,
-    numbers: np.ndarray,
+    word_ids: Inbox,
     pair_ids: Inbox,
+    of_words: Inbox,
+    of_pairs: Inbox,
     of_triples: Inbox,
 ) -> np.ndarray:
-    """Return for each follower its triple's customers, less the discount on their mean tables."""
-    followers, weights = tokens.followers(), np.zeros(len(numbers))
-    firsts, local = factorize(numbers[followers - 1] * len(pairs.keys) + numbers[followers])
-    seen = np.bincount(local[tokens.learned[followers]], minlength=len(firsts))
-    weights[followers] = (1 - model.discount) * seen[local]
-    sent, places, triples = tokens.triples(pairs, numbers, pair_ids)
-    customers, joiners = of_triples.answers(sent.routes, 2)
-    weights[places] = (customers - model.discount * (customers - joiners / model.samples))[triples]
-    return weights[followers]
+    """Return the log10 probability of each token."""
+    discount, strength = model.discount, model.strength
+    pairs = tokens.pairs(word_ids).places_in(pair_ids)
+    chances = _triple_weights(model, tokens, pairs, pair_ids, of_triples)
+    word_weights = _word_weights(model, of_words)
+
+    # The pairs that were learned never or once have no joiners, and share the first two rows.
+    _, seen = pair_ids.columns
+    rows, size = seen.astype(np.int32), _REPEATED + len(of_pairs.keys)
+    rows[np.flatnonzero(seen == _REPEATED)] = np.arange(_REPEATED, size)
+    tallies = np.zeros((size, 1 + 3 * model.samples), np.result_type(np.uint8, *of_pairs.columns))
+    tallies[1, 0] = 1
+    for tally, column in zip(tallies.T, of_pairs.columns):
+        tally[_REPEATED:] = column
+
+    for start in range(0, len(pairs), _BLOCK_TOKENS):
+        block = slice(start, min(start + _BLOCK_TOKENS, len(pairs)))
+        # The token before the block is read too, as the first context.
+        places = np.arange(start - 1, block.stop)
+        by_word = word_weights.take(tokens.words[places], axis=0).T
+        counts, *by_pair = tallies.take(rows.take(pairs[places]), axis=0).T.astype(float, "C")
+        weights, mean_bigrams = chances[block], 0
+        for (root, opening, crowd), (after, absorbed, joiners) in zip(by_word, batched(by_pair, 3)):
+            customers = counts - absorbed
+            seated = customers - discount * (customers - joiners)
+            bigrams = (seated[1:] + opening[:-1] * root[1:]) / crowd[:-1]
+            weights += (strength + discount * (counts - after))[:-1] * bigrams
+            mean_bigrams += bigrams
+        weights /= strength + counts[:-1]
+        chances[block] = np.log10(np.where(tokens.followers[block], weights, mean_bigrams))
+    return chances
 
 
 def _score(
     model: PitmanYor,
-    docs: pa.Table,
+    stored: Inbox,
+    rows: Inbox,
     word_ids: Inbox,
     pair_ids: Inbox,
     of_words: Inbox,
-    of_pairs: Inbox,
-    of_triples: Inbox,
+    *of_dishes: Inbox,
 ) -> dict:
-    discount, strength, columns = model.discount, model.strength, 1 + 3 * model.samples
-    tokens = _Tokens(docs)
-    pairs, firsts, numbers = tokens.pairs(word_ids)
-    weights = _triple_weights(model, tokens, pairs, numbers, pair_ids, of_triples)
-    contexts, dishes = tokens.numbers[firsts - 1], tokens.numbers[firsts]
-    counts, *word_joiners = of_words.answers(tokens.routes, columns)
-    pair_counts, *pair_joiners = of_pairs.answers(pairs.routes, columns)
+    tokens, counts = _Tokens(stored, rows), of_words.columns[0].astype(np.int64)
+    scores = tokens.per_text(_log_chances(model, tokens, word_ids, pair_ids, of_words, *of_dishes))
     total, different = counts[_ALL], counts[_DIFFERENT]
-
-    followers, mean_bigrams = tokens.followers(), np.zeros(len(firsts))
-    before, own = numbers[followers - 1], numbers[followers]
-    # The root's mass for new tables goes evenly to the known words and one unknown word.
-    novelty = (strength + discount * different) / (different + 1)
-    for of_word, of_pair in zip(batched(word_joiners, 3), batched(pair_joiners, 3)):
-        (absent, by_context, by_dish), (after, absorbed, joiners) = of_word, of_pair
-        seated, customers = counts - by_dish, pair_counts - absorbed
-        root = ((seated - discount).clip(min=0) + novelty) / (strength + seated[_ALL])
-        opening = strength + discount * (counts - by_context)
-        bigrams = customers - discount * (customers - joiners) + opening[contexts] * root[dishes]
-        bigrams /= model.samples * (strength + counts - absent)[contexts]
-        weights += (strength + discount * (pair_counts - after))[before] * bigrams[own]
-        mean_bigrams += bigrams
-    probabilities = mean_bigrams[numbers]
-    probabilities[followers] = weights / (strength + pair_counts[before])
-    scores = tokens.per_text(np.log10(probabilities))
     unigrams = np.log10((counts + 1) / (total + different + 1))
     return {
-        "doc_id": docs["doc_id"],
-        "held_out": docs["held_out"],
+        "doc_id": tokens.doc_ids,
+        "held_out": tokens.held_out,
         "n_tokens": tokens.lengths,
-        "n_known": tokens.per_text(counts.clip(max=1)[tokens.numbers]),
+        "n_known": tokens.per_text(counts.clip(max=1).take(tokens.words)),
         "train_tokens": np.full(len(scores), total),
-        "base_score": tokens.per_text(unigrams[tokens.numbers]),
+        "base_score": tokens.per_text(unigrams.take(tokens.words)),
         "score": scores,
         "perplexity": 10 ** (-scores / tokens.lengths),
     }
 
 
 def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first) + second.view(np.uint64))
+    return _in_blocks(lambda one, other: mix(mix(one) + other.view(np.uint64)), first, second)
+
+
+def _in_blocks(hash_of: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _BLOCK_TOKENS):
+        block = slice(start, start + _BLOCK_TOKENS)
+        hashes[block] = hash_of(*(column[block] for column in columns))
+    return hashes
 
 
 def _first_tables(model: PitmanYor, customers: np.ndarray) -> np.ndarray:
@@ -486,8 +555,24 @@ def _add_up(reports: Inbox, columns: int, size: int) -> np.ndarray:
     return sums
 
 
-def _answer(asked: Inbox, columns: Sequence[np.ndarray]) -> Records:
-    return Records(asked.senders, np.zeros_like(asked.keys), columns)
+def _asked_ranks(reports: Inbox, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different keys of the reports, which lie below ``size``, and each one's number."""
+    keys, present = reports.keys.view(np.int64), np.zeros(size, bool)
+    present[keys] = True
+    return np.flatnonzero(present), (np.cumsum(present) - 1).take(keys)
+
+
+def _look_up(columns: Iterable[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
+    """Read columns of counts at the given places, each in the narrowest type that holds it."""
+    return [c.astype(np.min_scalar_type(c.max(initial=0))).take(places) for c in columns]
+
+
+def _answer(senders: np.ndarray, columns: Sequence[np.ndarray]) -> Records:
+    return Records(senders, np.zeros(len(senders), np.uint8), columns)
+
+
+def _at_home(shard: int, keys: np.ndarray, *columns: np.ndarray) -> Records:
+    return Records(np.full(len(keys), shard, np.int32), keys, columns)
 
 
 def _to_bits(weights: Sequence[np.ndarray]) -> np.ndarray:

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthscore.llm.shards import Shards
+from hearthscore.llm.shards import Bundle, Shards
 from hearthscore.runtime import stage
 from hearthscore.sources.files import OwnFolders
 
@@ -26,9 +26,10 @@ class Phases:
     def __init__(self, spark: SparkSession):
         self._spark, self._folders, self._paths = spark, OwnFolders(spark), {}
 
-    def keep(self, *mail: Shards) -> list[Shards]:
+    def keep(self, *mail: Shards | Bundle) -> list[Shards]:
         """Compute compressed parcels in one job, and return them as stored in the shared folder."""
         rows = reduce(DataFrame.union, (sent.rows for sent in mail))
+        mail = [sent for m in mail for sent in (m.parts if isinstance(m, Bundle) else [m])]
         folder = self._folders.create("parcels")
         with _shuffles_freed(self._spark):
             rows.write.options(**_ALREADY_COMPRESSED).parquet(folder, "append", "topic")

@@ -6,6 +6,8 @@ new tables, ``c`` customers occupy ``t`` tables with a probability proportional
 seatings (Teh, 2006). So a dish's customers are reseated in one draw, not one after another.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 from hearthscore.llm.arrays import run_bounds
@@ -24,15 +26,19 @@ def draw_tables(
     tables = np.empty_like(customers)
     crowded = customers > TABULATED_CUSTOMERS
     tables[crowded] = _draw_for_crowds(customers[crowded], log_rates[crowded], discount, random)
-    order = np.argsort(customers, kind="stable")[: np.count_nonzero(~crowded)]
-    seatings = log_stirling(customers[order].max(initial=0), discount)
-    bounds = run_bounds(customers[order])
+    sizes = customers.clip(max=TABULATED_CUSTOMERS + 1).astype(np.uint16)
+    order = np.argsort(sizes, kind="stable")[: np.count_nonzero(~crowded)]
+    sizes, log_rates, seatings = sizes[order], log_rates[order], _tabulated(discount)
+    # Dishes of about one size are drawn together. More tables than customers have no weight.
+    bounds = run_bounds(np.floor(4 * np.log2(sizes))).tolist()
     for start, end in zip(bounds, bounds[1:]):
-        dishes = order[start:end]
-        options = np.arange(1, customers[dishes[0]] + 1)[:, None]
-        log_weights = seatings[len(options), options] + options * log_rates[dishes]
-        mass = np.cumsum(np.exp(log_weights - log_weights.max(axis=0)), axis=0)
-        tables[dishes] = 1 + (mass < mass[-1] * random.random(len(dishes))).sum(axis=0)
+        dishes, most = order[start:end], sizes[end - 1]
+        mass = np.arange(1.0, most + 1)[:, None] * log_rates[start:end]
+        mass += seatings[1 : most + 1].take(sizes[start:end], axis=1)
+        mass -= mass.max(axis=0)
+        np.cumsum(np.exp(mass, out=mass), axis=0, out=mass)
+        passed = mass[:-1] < mass[-1] * random.random(len(dishes))
+        tables[dishes] = 1 + passed.sum(axis=0, dtype=np.uint16)
     return tables
 
 
@@ -47,6 +53,12 @@ def log_stirling(customers: int, discount: float) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=4)
+def _tabulated(discount: float) -> np.ndarray:
+    """Return ``log S(c, t)`` with a row for each ``t``."""
+    return log_stirling(TABULATED_CUSTOMERS, discount).T.copy()
+
+
 def _draw_for_crowds(
     customers: np.ndarray, log_rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:

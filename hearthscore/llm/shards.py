@@ -15,7 +15,7 @@ import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,7 @@ from hearthscore.runtime import shuffle_partitions
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
 _MAX_SPLIT = 8
+_SHARDS_PER_TASK = 6
 
 _ADDRESS = "shard int, sender int, topic int"
 _ARRAYS = "keys array<bigint>, values array<array<bigint>>"
@@ -61,7 +62,10 @@ class Records(NamedTuple):
 
 
 class Inbox:
-    """The ``keys`` and ``values`` that one shard has received, ordered by sender."""
+    """The ``keys`` and ``values`` that one shard has received, ordered by sender.
+
+    ``columns`` holds the values in the types they came in, which may be too narrow for arithmetic.
+    """
 
     def __init__(self, parcels: pa.Table, shard: int, shards: int):
         parcels = parcels.sort_by("sender")
@@ -70,19 +74,30 @@ class Inbox:
             sizes = pc.list_value_length(parcels["keys"])
             self.keys = _flat(parcels["keys"]).view(np.uint64)
             columns = len(parcels["values"][0]) if parcels.num_rows else 0
-            self.values = [_flat(pc.list_element(parcels["values"], n)) for n in range(columns)]
+            self.columns = [_flat(pc.list_element(parcels["values"], n)) for n in range(columns)]
         else:
-            sizes, (self.keys, self.values) = parcels["records"], decompress(parcels)
-        self.senders = np.repeat(parcels["sender"].to_numpy(), sizes.to_numpy())
+            sizes, (self.keys, self.columns) = parcels["records"], decompress(parcels)
+        self._senders, self._sizes = parcels["sender"].to_numpy(), sizes.to_numpy()
 
-    def answers(self, routes: np.ndarray, columns: int = 1) -> list[np.ndarray]:
-        """Line up the replies with the records that this shard sent along ``routes``."""
+    @cached_property
+    def values(self) -> list[np.ndarray]:
+        return [column.astype(np.int64, copy=False) for column in self.columns]
+
+    @property
+    def senders(self) -> np.ndarray:
+        return np.repeat(self._senders, self._sizes)
+
+    def places(self, routes: np.ndarray) -> np.ndarray:
+        """Return where the reply lies to each record that this shard sent along ``routes``."""
         if len(routes) != len(self.keys):
             raise RuntimeError("The input changed while it was read; write it to a table first")
-        order = np.argsort(_receivers(routes, self.shards), kind="stable")
-        answers = np.empty((columns, len(routes)), np.int64)
-        for answer, values in zip(answers, self.values):
-            answer[order] = values
+        return reply_places(routes, self.shards)
+
+    def answers(self, routes: np.ndarray, columns: int = 1) -> list[np.ndarray]:
+        """Line up the replies with the records that this shard sent along ``routes``."""
+        places, answers = self.places(routes), np.empty((columns, len(routes)), np.int64)
+        for answer, column in zip(answers, self.columns):
+            answer[:] = column.take(places)
         return list(answers)
 
 
@@ -128,7 +143,9 @@ class Shards:
             return shards
         return cls.by(number_copies(docs), key, needed)
 
-    def apply(self, function: Callable[..., dict], schema: str, *mail: "Shards") -> DataFrame:
+    def apply(
+        self, function: Callable[..., dict | pa.Table], schema: str, *mail: "Shards"
+    ) -> DataFrame:
         """Run ``function`` on every shard that has rows. It returns its columns by name."""
         shards, packed, topics = self.count, self.topic is not None, [m.topic for m in mail]
         result_type = to_arrow_schema(StructType.fromDDL(schema))
@@ -147,23 +164,36 @@ class Shards:
         def alone(own: pa.Table) -> pa.Table:
             return with_mail(own, None)
 
+        tasks = self._tasks()
         if not mail:
-            return self._grouped(self.rows).applyInArrow(alone, schema)
-        parcels = self._grouped(reduce(DataFrame.union, (m.rows for m in mail)))
-        return self._grouped(self.rows).cogroup(parcels).applyInArrow(with_mail, schema)
+            return _grouped(self.rows, tasks).applyInArrow(alone, schema)
+        parcels = _grouped(reduce(DataFrame.union, (m.rows for m in mail)), tasks)
+        return _grouped(self.rows, tasks).cogroup(parcels).applyInArrow(with_mail, schema)
 
     def send(self, function: Callable[..., Records], *mail: "Shards") -> "Shards":
         """Deliver the records that ``function`` makes of each shard."""
-        shards, topic, compressed = self.count, next(_topics), self.compressed
-
-        def post(own: pa.Table | Inbox, *inboxes: Inbox) -> dict:
-            sender = own.shard if isinstance(own, Inbox) else own["shard"][0].as_py()
-            parcels = _parcels(function(own, *inboxes), shards, compressed)
-            size = len(parcels["shard"])
-            return parcels | {"sender": np.full(size, sender), "topic": np.full(size, topic)}
-
-        schema = f"{_ADDRESS}, {COMPRESSED if compressed else _ARRAYS}"
-        return Shards(self.apply(post, schema, *mail), shards, topic, compressed)
+        rows, (sent,) = self.send_several(lambda *inputs: [function(*inputs)], 1, *mail)
+        return replace(sent, rows=rows)
+
+    def send_several(
+        self, function: Callable[..., Sequence[Records]], kinds: int, *mail: "Shards"
+    ) -> "Bundle":
+        """Deliver several ``kinds`` of records that ``function`` makes in one pass over a shard."""
+        shards, compressed = self.count, self.compressed
+        topics = list(itertools.islice(_topics, kinds))
+
+        def post(own: pa.Table | Inbox, *inboxes: Inbox) -> pa.Table:
+            sender, sent = own.shard if isinstance(own, Inbox) else own["shard"][0].as_py(), []
+            for topic, records in zip(topics, function(own, *inboxes), strict=True):
+                parcels = _parcels(records, shards, compressed)
+                size = len(parcels["shard"])
+                origin = {"sender": np.full(size, sender), "topic": np.full(size, topic)}
+                sent.append(pa.table(parcels | origin))
+            return pa.concat_tables(sent)
+
+        rows = self.apply(post, f"{_ADDRESS}, {COMPRESSED if compressed else _ARRAYS}", *mail)
+        parts = [replace(self, rows=rows.where(F.col("topic") == t), topic=t) for t in topics]
+        return Bundle(rows, parts)
 
     def returned(self) -> "Shards":
         """Address parcels to their senders, so that a shard can follow up on its own replies."""
@@ -178,9 +208,29 @@ class Shards:
 
         return self.send(answer, *mail)
 
-    def _grouped(self, rows: DataFrame):
-        tasks = max(shuffle_partitions(rows.sparkSession), self.count // 16)
-        return rows.repartitionById(tasks, "shard").groupBy("shard")
+    def _tasks(self) -> int:
+        spark = self.rows.sparkSession
+        wanted = shuffle_partitions(spark)
+        if self.compressed and self.topic is not None:
+            # A step on one shard's compressed parcels costs little more than starting a task.
+            cores = spark.sparkContext.defaultParallelism
+            wanted = min(wanted, cores * math.ceil(self.count / cores / _SHARDS_PER_TASK))
+        return max(wanted, self.count // 16)
+
+
+class Bundle(NamedTuple):
+    """The ``rows`` of one pass that sends several kinds of records, and its ``parts`` by kind."""
+
+    rows: DataFrame
+    parts: list[Shards]
+
+
+def reply_places(routes: np.ndarray, shards: int) -> np.ndarray:
+    """Return for each record that is sent along ``routes`` its place among the replies."""
+    places = np.empty(len(routes), np.uint32)
+    order = np.argsort(_receivers(routes, shards), kind="stable")
+    places[order] = np.arange(len(routes), dtype=np.uint32)
+    return places
 
 
 def totals(received: Inbox) -> list[np.ndarray]:
@@ -189,16 +239,25 @@ def totals(received: Inbox) -> list[np.ndarray]:
     return [sums_by(numbers, values, len(firsts))[numbers] for values in received.values]
 
 
+def _grouped(rows: DataFrame, tasks: int):
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
+
+
 def _receivers(routes: np.ndarray, shards: int) -> np.ndarray:
-    return (routes % shards).astype(np.min_scalar_type(shards))
+    # NumPy divides by a constant several times faster than it takes a remainder.
+    whole = routes // shards
+    whole *= shards
+    return np.subtract(routes, whole, out=whole).astype(np.min_scalar_type(shards))
 
 
 def _parcels(records: Records, shards: int, compressed: bool) -> dict:
     """Make one row per receiver, with an array of its keys and one for each column of values."""
     receivers = _receivers(records.routes, shards)
-    order = np.argsort(receivers, kind="stable")
-    bounds = run_bounds(receivers[order])
-    address = {"shard": receivers[order[bounds[:-1]]]}
+    in_order = (receivers[:-1] <= receivers[1:]).all()
+    order = slice(None) if in_order else np.argsort(receivers, kind="stable")
+    receivers = receivers[order]
+    bounds = run_bounds(receivers)
+    address = {"shard": receivers[bounds[:-1]]}
     if compressed:
         return address | compress(records.keys[order], [v[order] for v in records.values], bounds)
     keys, *values = (

@@ -78,6 +78,19 @@ def test_sent_records_can_be_aggregated_in_spark_sql(spark):
     assert rows_of(summed) == [(key, 100, 100 * key) for key in range(7)]
 
 
+def test_kinds_of_records_from_one_pass_arrive_apart(spark):
+    def kinds(table):
+        ids = table["id"].to_numpy()
+        return [Records(ids % 3, ids, [ids]), Records(ids % 3, ids, [-2 * ids])]
+
+    def sums(own, *inboxes):
+        return {name: [box.values[0].sum()] for name, box in zip("abc", (own, *inboxes))}
+
+    first, second = Shards.by(spark.range(6), F.col("id"), 4).send_several(kinds, 2).parts
+    result = first.apply(sums, "a bigint, b bigint, c bigint", first, second)
+    assert rows_of(result) == [(3, 3, -6), (5, 5, -10), (7, 7, -14)]
+
+
 def test_a_lookup_spreads_a_hot_key(spark, shuffled_joins):
     rows = spark.range(20_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 500)"))
     table = spark.range(400).selectExpr("id AS key", "-id AS value")

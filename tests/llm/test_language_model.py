@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthscore.llm.language_model import PitmanYor, score_documents
 from hearthscore.llm.seating import draw_tables, log_stirling
+from hearthscore.llm.shards import Shards
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -115,6 +117,36 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert scores.agg(F.sum(F.pow(10, "score"))).first()[0] == pytest.approx(1, abs=1e-4)
 
 
+def test_no_task_needs_much_more_memory_than_its_tokens(spark, monkeypatch, tmp_path):
+    apply, peaks = Shards.apply, tmp_path / "peaks"
+
+    def measured_apply(shards, function, *rest):
+        def measured(*inputs):
+            tracemalloc.start()
+            try:
+                return function(*inputs)
+            finally:
+                with peaks.open("a") as file:
+                    file.write(f"{tracemalloc.get_traced_memory()[1]}\n")
+                tracemalloc.stop()
+
+        return apply(shards, measured, *rest)
+
+    monkeypatch.setattr(Shards, "apply", measured_apply)
+    tokens = 600_000
+    docs = documents(spark, [(1, " ".join(prose(random.Random(3), tokens - 1, 50_000)))])
+    assert score_documents(docs, F.lit(False), PitmanYor(burn_in=1)).first().n_tokens == tokens
+    assert max(map(int, peaks.read_text().split())) < 100 * tokens
+
+
+def test_a_long_text_scores_the_same_wherever_it_lies(spark):
+    text = " ".join(prose(random.Random(4), 30_000))
+    docs = documents(spark, [(1, text), (None, text), (-(2**63), text), (2**63 - 1, text)])
+    scores = score_documents(docs, F.expr("doc_id < 0"), PitmanYor(burn_in=1)).collect()
+    assert {row.doc_id for row in scores} == {1, None, -(2**63), 2**63 - 1}
+    assert [row.score for row in scores] == pytest.approx([scores[0].score] * 4, rel=1e-12)
+
+
 def test_without_training_rows_scores_are_zero(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     scores = score_documents(docs, F.lit(True)).select("n_tokens", "base_score", "score")
