op6_language_model_scores: read stored counts without a shuffle

Symptom: Scoring 0.51 GB of documents shuffled 9.79 times the input.
Evidence: Every job shuffled the stored state again: 283 MB of tokens three times, pair ids three times, word ids four times, and the pair and triple counts in every sweep.
Fix: Store that state in tables bucketed evenly by shard, so that a shard reads its own in place and each message is shuffled once. The tables are dropped when the run ends; scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1201 -> 1026 s, shuffle 6.26 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.82 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9984 -> 9947 s, shuffle 73.04 -> 46.46 GB, spill 0.00 -> 0.00 GB, read 85.16 -> 90.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 879 -> 788 s, shuffle 1.90 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,8 @@ triples take part, since one customer needs one table.
 
 Each count and each sweep is a job of its own, so disk holds one job's shuffles and what later jobs
 need, however many sweeps there are. The texts are split once; later jobs read their token numbers.
+What a shard keeps for itself is read from its own bucket, and mail that several steps need is
+delivered there once, so nothing is shuffled twice.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -87,37 +89,46 @@ def score_documents(
     """
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = Shards.of_texts(docs.select("doc_id", "text", held_out), shard_bytes)
-    texts, phases = replace(texts, compressed=True), Phases(docs.sparkSession)
+    with Phases(docs.sparkSession) as phases:
+        return _fit_and_score(replace(texts, compressed=True), model, phases)
+
+
+def _fit_and_score(texts: Shards, model: PitmanYor, phases: Phases) -> DataFrame:
     words, tokens, rows = phases.keep(texts.send_several(partial(_split_texts, texts.count), 3))
-    word_ids, vocabulary, known = phases.keep(words.send_several(_number_words, 3))
+    tokens, rows = tokens.returned(), rows.returned()
+    word_replies, vocabulary, known = phases.keep(words.send_several(_number_words, 3))
     phases.release(words)
+    (word_ids,) = phases.keep(word_replies.delivered())
     asked = tokens.send(_count_pairs, rows, word_ids)
-    pair_ids, pairs = phases.keep(asked.send_several(partial(_number_dishes, shared=True), 2))
+    pair_replies, pairs = phases.keep(asked.send_several(partial(_number_dishes, shared=True), 2))
+    (pair_ids,) = phases.keep(pair_replies.delivered())
     asked = tokens.send(_count_triples, rows, word_ids, pair_ids)
     triple_ids, triples = phases.keep(asked.send_several(_number_dishes, 2))
+    vocabulary, pairs, triples = vocabulary.returned(), pairs.returned(), triples.returned()
 
     # ``below`` is the seating of the triples, and ``seatings`` that of the pairs.
-    below, state = triples.send(partial(_seat_triples, model, 0)), []
+    below, state = triples.send(partial(_seat_triples, model, 0)).delivered(), []
     for sweep, draws in enumerate([1] * model.burn_in + [model.samples], start=1):
         seatings = pairs.send(partial(_seat_pairs, model, sweep - 1), *(state or [below]))
-        rates = vocabulary.send(partial(_draw_rates, model, sweep, draws), seatings)
+        rates = vocabulary.send(partial(_draw_rates, model, sweep, draws), seatings).delivered()
         shares = pairs.send(partial(_draw_shares, model, sweep), below, rates)
         if sweep > model.burn_in:
             describe = partial(_describe_triples, model, sweep)
             drawn = triple_ids.returned().send_several(describe, 2, triples, shares)
         else:
-            drawn = triples.send(partial(_seat_triples, model, sweep), shares)
+            drawn = triples.send(partial(_seat_triples, model, sweep), shares).delivered()
         rates, below, *of_triples = phases.keep(rates, drawn)
         phases.release(*state)
         state = [below, rates]
     phases.release(triple_ids, triples)
 
     describe = partial(_describe_pairs, model, sweep)
-    seatings, of_pairs = phases.keep(pairs.send_several(describe, 2, *state, pair_ids.returned()))
-    phases.release(pairs, *state)
+    described = pairs.send_several(describe, 2, *state, pair_replies.returned())
+    seatings, of_pairs = phases.keep(described)
+    phases.release(pairs, pair_replies, *state)
     describe = partial(_describe_words, model.samples)
-    (of_words,) = phases.keep(word_ids.returned().reply(describe, vocabulary, known, seatings))
-    phases.release(vocabulary, known, seatings)
+    (of_words,) = phases.keep(word_replies.returned().reply(describe, vocabulary, known, seatings))
+    phases.release(word_replies, vocabulary, known, seatings)
     mail = rows, word_ids, pair_ids, of_words, of_pairs, *of_triples
     scores = phases.finish(tokens, partial(_score, model), _RESULT, *mail)
     phases.release(tokens)

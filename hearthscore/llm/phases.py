@@ -1,5 +1,6 @@
 """Running a long exchange between shards as several jobs, so that its shuffles do not pile up."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -9,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscore.llm.buckets import BUCKET_KEY, Buckets
 from hearthscore.llm.shards import Bundle, Shards
 from hearthscore.runtime import stage
 from hearthscore.sources.files import OwnFolders
@@ -21,30 +23,53 @@ _LAST_PARTS = 2
 
 
 class Phases:
-    """Stores what one job hands to the next, and frees each job's shuffle files when it ends."""
+    """Stores what one job hands to the next, and frees each job's shuffle files when it ends.
+
+    Spark reads buckets in place only from a table, so each job's folder is entered in the session's
+    catalog as an external table until the ``with`` block ends.
+    """
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folders, self._paths = spark, OwnFolders(spark), {}
+        self._spark, self._folders = spark, OwnFolders(spark)
+        self._buckets, self._tables = None, []
+
+    def __enter__(self) -> "Phases":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._tables.pop()}")
 
     def keep(self, *mail: Shards | Bundle) -> list[Shards]:
-        """Compute compressed parcels in one job, and return them as stored in the shared folder."""
-        rows = reduce(DataFrame.union, (sent.rows for sent in mail))
-        mail = [sent for m in mail for sent in (m.parts if isinstance(m, Bundle) else [m])]
-        folder = self._folders.create("parcels")
+        """Compute compressed parcels in one job, and return them as stored in the shared folder.
+
+        Each is stored where it lies: in its sender's bucket, or if delivered in its receiver's.
+        """
+        bundles = [m if isinstance(m, Bundle) else Bundle(m.rows, [m]) for m in mail]
+        mail = [sent for bundle in bundles for sent in bundle.parts]
+        self._buckets = self._buckets or Buckets(self._spark, mail[0].count, mail[0].tasks())
+        keyed = (self._buckets.keyed(rows, _holder(parts[0])) for rows, parts in bundles)
+        rows = reduce(DataFrame.union, keyed)
+        folder, table = self._folders.create("parcels"), f"hearthscore_parcels_{uuid.uuid4().hex}"
+        self._tables.append(table)
+        writer = rows.write.partitionBy("topic").bucketBy(self._buckets.count, BUCKET_KEY)
         with _shuffles_freed(self._spark):
-            rows.write.options(**_ALREADY_COMPRESSED).parquet(folder, "append", "topic")
-        self._paths |= {sent.topic: (folder, f"topic={sent.topic}") for sent in mail}
+            writer.saveAsTable(table, "parquet", path=folder, **_ALREADY_COMPRESSED)
 
         def stored(sent: Shards) -> Shards:
-            table = self._spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
-            return replace(sent, rows=table.where(F.col("topic") == sent.topic))
+            # Without aliases Spark confuses two reads of one table, and a union loses its buckets.
+            columns = [F.col(name).alias(name) for name in rows.columns]
+            kept = self._spark.table(table).where(F.col("topic") == sent.topic).select(columns)
+            return replace(
+                sent, rows=kept, folder=folder, buckets=self._buckets, held_by=_holder(sent)
+            )
 
         return [stored(sent) for sent in mail]
 
     def release(self, *mail: Shards) -> None:
         """Remove parcels that :meth:`keep` has stored and that no later job reads."""
         for sent in mail:
-            self._folders.remove(*self._paths.pop(sent.topic))
+            self._folders.remove(sent.folder, f"topic={sent.topic}")
 
     def finish(
         self, shards: Shards, function: Callable[..., dict], schema: str, *mail: Shards
@@ -60,6 +85,10 @@ class Phases:
         return reduce(DataFrame.union, results)
 
 
+def _holder(parcels: Shards) -> str:
+    return parcels.held_by or "sender"
+
+
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     with _SETTINGS_LOCK:

@@ -15,18 +15,19 @@ import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthscore.llm.arrays import factorize, run_bounds, sums_by
+from hearthscore.llm.buckets import BUCKET_KEY, Buckets
 from hearthscore.llm.compression import COMPRESSED, compress, decompress
 from hearthscore.llm.frames import number_copies
 from hearthscore.runtime import shuffle_partitions
@@ -108,12 +109,18 @@ class Shards:
     Task functions get the shard's own rows as a table, or its own records as an :class:`Inbox`,
     followed by an :class:`Inbox` for each further argument. ``compressed`` shards send their
     arrays as binaries, which are smaller but opaque to SQL.
+
+    Parcels that are stored in a ``folder`` lie in ``buckets``, ``held_by`` either their ``sender``
+    or the receiving ``shard``. Those that their receiver holds reach its task without a shuffle.
     """
 
     rows: DataFrame
     count: int
     topic: int | None = None
     compressed: bool = False
+    folder: str | None = None
+    buckets: Buckets | None = None
+    held_by: str | None = None
 
     @classmethod
     def by(cls, rows: DataFrame, key: Column, needed: float) -> "Shards":
@@ -164,11 +171,10 @@ class Shards:
         def alone(own: pa.Table) -> pa.Table:
             return with_mail(own, None)
 
-        tasks = self._tasks()
+        group = _in_buckets if self.held_by == "shard" else partial(_grouped, tasks=self.tasks())
         if not mail:
-            return _grouped(self.rows, tasks).applyInArrow(alone, schema)
-        parcels = _grouped(reduce(DataFrame.union, (m.rows for m in mail)), tasks)
-        return _grouped(self.rows, tasks).cogroup(parcels).applyInArrow(with_mail, schema)
+            return group([self]).applyInArrow(alone, schema)
+        return group([self]).cogroup(group(mail)).applyInArrow(with_mail, schema)
 
     def send(self, function: Callable[..., Records], *mail: "Shards") -> "Shards":
         """Deliver the records that ``function`` makes of each shard."""
@@ -192,13 +198,21 @@ class Shards:
             return pa.concat_tables(sent)
 
         rows = self.apply(post, f"{_ADDRESS}, {COMPRESSED if compressed else _ARRAYS}", *mail)
-        parts = [replace(self, rows=rows.where(F.col("topic") == t), topic=t) for t in topics]
+        sent = replace(self, folder=None, held_by=None)
+        parts = [replace(sent, rows=rows.where(F.col("topic") == t), topic=t) for t in topics]
         return Bundle(rows, parts)
 
     def returned(self) -> "Shards":
-        """Address parcels to their senders, so that a shard can follow up on its own replies."""
+        """Address parcels to their senders, so that a shard can go on with what it has made."""
         swapped = self.rows.withColumns({"shard": F.col("sender"), "sender": F.col("shard")})
-        return replace(self, rows=swapped)
+        held_by = {"sender": "shard", "shard": "sender"}.get(self.held_by)
+        return replace(self, rows=swapped, held_by=held_by)
+
+    def delivered(self) -> "Shards":
+        """Move parcels into their receivers' buckets, unless they lie there already."""
+        if self.held_by == "shard":
+            return self
+        return replace(self, rows=self.buckets.deal(self.rows, "shard"), held_by="shard")
 
     def reply(self, function: Callable[..., Sequence[np.ndarray]], *mail: "Shards") -> "Shards":
         """Return to the senders the columns that ``function`` gives for the received records."""
@@ -208,7 +222,8 @@ class Shards:
 
         return self.send(answer, *mail)
 
-    def _tasks(self) -> int:
+    def tasks(self) -> int:
+        """Return the number of tasks that share a step on these shards."""
         spark = self.rows.sparkSession
         wanted = shuffle_partitions(spark)
         if self.compressed and self.topic is not None:
@@ -239,10 +254,16 @@ def totals(received: Inbox) -> list[np.ndarray]:
     return [sums_by(numbers, values, len(firsts))[numbers] for values in received.values]
 
 
-def _grouped(rows: DataFrame, tasks: int):
+def _grouped(parts: Sequence[Shards], tasks: int) -> GroupedData:
+    rows = reduce(DataFrame.union, (part.rows for part in parts))
     return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
+def _in_buckets(parts: Sequence[Shards]) -> GroupedData:
+    # A union keeps the partitioning that all its inputs share, so grouping adds no shuffle.
+    return reduce(DataFrame.union, (part.delivered().rows for part in parts)).groupBy(BUCKET_KEY)
+
+
 def _receivers(routes: np.ndarray, shards: int) -> np.ndarray:
     # NumPy divides by a constant several times faster than it takes a remainder.
     whole = routes // shards

@@ -147,6 +147,21 @@ def test_a_long_text_scores_the_same_wherever_it_lies(spark):
     assert [row.score for row in scores] == pytest.approx([scores[0].score] * 4, rel=1e-12)
 
 
+def test_sampled_scores_of_null_empty_and_repeated_rows_are_stable(spark):
+    copies = [(1, "a b c " * 90)] * 2
+    docs = documents(spark, [*copies, (1, "b c a b"), (2, None), (3, ""), (None, "c a d")])
+    scores = score_documents(docs, F.expr("doc_id = 3"), shard_bytes=2_000)
+    expected = [
+        (None, 4, -3.6865066808237446),
+        (1, 5, -2.7581227673357676),
+        (1, 271, -54.28880161087979),
+        (1, 271, -54.28880161087979),
+        (2, 1, -1.0766871347707587),
+        (3, 1, -1.0766871347707587),
+    ]
+    assert_same_rows(scores.select("doc_id", "n_tokens", "score"), expected)
+
+
 def test_without_training_rows_scores_are_zero(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     scores = score_documents(docs, F.lit(True)).select("n_tokens", "base_score", "score")

@@ -1,4 +1,4 @@
-"""Compressed parcels, and the disk that a long exchange leaves behind."""
+"""Compressed parcels, how often they are shuffled, and what a long exchange leaves behind."""
 
 import random
 from pathlib import Path
@@ -9,10 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hearthscore.llm.buckets import Buckets
 from hearthscore.llm.compression import compress, decompress
 from hearthscore.llm.language_model import PitmanYor, score_documents
+from hearthscore.llm.phases import Phases
+from hearthscore.llm.shards import Records, Shards
 from hearthscore.runtime import shared_folder
 from hearthscore.sources.files import OwnFolders
+from tests.helpers import measured, rows_of
 from tests.llm.corpus import documents, prose
 
 
@@ -41,6 +45,35 @@ def test_scoring_leaves_neither_its_shuffles_nor_its_parcels_on_disk(spark):
     assert all(value == settings.get(key, "false") for key, value in spark.conf.getAll.items())
 
 
+def test_a_sweep_shuffles_its_four_messages_once_and_no_stored_counts(spark):
+    rng = random.Random(0)
+    docs = documents(spark, [(number, " ".join(prose(rng, 200))) for number in range(100)])
+    shards, shuffled = Shards.of_texts(docs, 150_000).count, []
+    for sweeps in (1, 2):
+        with measured(spark) as work:
+            score_documents(docs, F.lit(False), PitmanYor(burn_in=sweeps), 150_000)
+        shuffled.append(work.shuffled)
+    assert 0 < shuffled[1] - shuffled[0] <= 4 * shards**2
+
+
+@pytest.mark.parametrize("shards, count", [(1, 8), (104, 18)])
+def test_shards_take_turns_in_the_buckets(spark, shards, count):
+    dealt = Buckets(spark, shards, count).deal(spark.range(shards), "id")
+    places = dealt.select("id", F.spark_partition_id())
+    assert rows_of(places) == [(shard, shard % count) for shard in range(shards)]
+    assert dealt.drop("id").distinct().count() == shards
+
+
+def test_a_failed_exchange_leaves_no_table_in_the_catalog(spark):
+    shards = Shards(spark.range(3).selectExpr("int(id) AS shard"), 3, compressed=True)
+    before = spark.catalog.listTables()
+    with pytest.raises(InterruptedError), Phases(spark) as phases:
+        phases.keep(shards.send(lambda _: Records(np.arange(3), np.arange(3), [])))
+        assert spark.catalog.listTables() != before
+        raise InterruptedError
+    assert spark.catalog.listTables() == before
+
+
 def test_a_folder_made_elsewhere_is_never_emptied(spark, tmp_path):
     (tmp_path / "data").mkdir()
     with pytest.raises(KeyError):
