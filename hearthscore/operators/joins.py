@@ -66,23 +66,28 @@ def find_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKe
 
 
 def hot_keys_of_joins(
-    left: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]]
+    left: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]], probed: bool = False
 ) -> list[HotKeys]:
-    """Find the hot keys for each right side and its key columns, in one scan of ``left``."""
+    """Find the hot keys for each right side and its key columns, in one scan of ``left``.
+
+    ``probed`` says that each side is already a random ``PROBE_FRACTION`` of its table.
+    """
     if not joins:
         return []
-    names = dict.fromkeys(name for _, on in joins for name in on)
-    probe = left.sample(PROBE_FRACTION, seed=0).select(*names)
-    if len(joins) > 1:
-        probe = stage(probe, "key-probe")
-    return run_together(left.sparkSession, [partial(_largest_keys, probe, *join) for join in joins])
+    joins = [(right.dropna(subset=list(on)), on) for right, on in joins]
+    if not probed:
+        joins = [(right.sample(PROBE_FRACTION, seed=1), on) for right, on in joins]
+        names = dict.fromkeys(name for _, on in joins for name in on)
+        left = left.sample(PROBE_FRACTION, seed=0).select(*names)
+        if len(joins) > 1:
+            left = stage(left, "key-probe")
+    return run_together(left.sparkSession, [partial(_largest_keys, left, *join) for join in joins])
 
 
-def _largest_keys(left_probe: DataFrame, right: DataFrame, on: Sequence[str]) -> HotKeys:
+def _largest_keys(left_probe: DataFrame, right_probe: DataFrame, on: Sequence[str]) -> HotKeys:
     salts = SALTS_PER_TASK * shuffle_partitions(left_probe.sparkSession)
     # With no more salts than rows, copying the other side costs no more than the join's output.
     least_rows = max(HOT_KEY_ROWS, salts)
-    right_probe = right.dropna(subset=list(on)).sample(PROBE_FRACTION, seed=1)
     probes = [
         probe.select(*on, F.lit(side).alias("_side"))
         for side, probe in enumerate((left_probe, right_probe))

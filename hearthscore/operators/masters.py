@@ -48,9 +48,17 @@ def link_parts(
     return select_existing(labelled, [*study.columns, *carry]).fillna(0)
 
 
-def master_hot_keys(study: Study, modules: Modules) -> dict[str, HotKeys]:
-    """Find the keys that each link has to split if no side is broadcast, as between two streams."""
-    return _probe_links(study, join_inputs(study, modules), study.links)
+def master_hot_keys(
+    study: Study, modules: Modules, probes: Modules | None = None
+) -> dict[str, HotKeys]:
+    """Find the keys that each link has to split if no side is broadcast, as between two streams.
+
+    The modules are not read if ``probes`` holds a random ``PROBE_FRACTION`` of each one's keys.
+    """
+    if probes is None:
+        return _probe_links(study, join_inputs(study, modules), study.links)
+    keys = {name: normalize_keys(probes[name]) for name in study.modules}
+    return _probe_links(study, keys, study.links, probed=True)
 
 
 def used_columns(study: Study, columns: Sequence[str], carry: Sequence[str] = ()) -> list[str]:
@@ -127,11 +135,13 @@ def _links_to_shuffle(study: Study, parts: Modules) -> list[Link]:
     return [link for link, small in zip(study.links, is_small) if not small]
 
 
-def _probe_links(study: Study, parts: Modules, shuffled: Sequence[Link]) -> dict[str, HotKeys]:
+def _probe_links(
+    study: Study, parts: Modules, shuffled: Sequence[Link], probed: bool = False
+) -> dict[str, HotKeys]:
     """Find the keys that the ``shuffled`` links must split. The other links are broadcast."""
     joins = [(parts[link.module], link.on) for link in shuffled]
     found = dict.fromkeys(study.links, HotKeys(broadcast=True))
-    found.update(zip(shuffled, hot_keys_of_joins(parts[study.base], joins)))
+    found.update(zip(shuffled, hot_keys_of_joins(parts[study.base], joins, probed)))
     # A key that is hot in a linked module multiplies its base rows, and so is hot in later links.
     for earlier, later in combinations(study.links, 2):
         if set(later.on) <= set(earlier.on):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthscore.errors import MissingInputError
 from hearthscore.operators.columns import select_existing
+from hearthscore.operators.joins import PROBE_FRACTION
 from hearthscore.operators.masters import (
     Modules,
     build_master,
@@ -19,7 +20,7 @@ from hearthscore.operators.masters import (
     used_columns,
 )
 from hearthscore.runtime import fits_broadcast, run_together, stage, summary_table
-from hearthscore.sources.delimited import with_types
+from hearthscore.sources.delimited import probed_keys, tally_cells, with_types
 from hearthscore.sources.layout import study_folder, year_folder
 from hearthscore.sources.master_csv import read_master, write_master
 from hearthscore.sources.raw_folder import RawFile, find_raw_files, read_raw_modules
@@ -63,23 +64,26 @@ def run_etl(
     written.
     """
 
-    def write(year: int | None, study: Study, modules: Modules) -> MasterSummary:
+    def write(
+        year: int | None, study: Study, modules: Modules, probes: Modules | None
+    ) -> MasterSummary:
         folder = study_folder(master_dir, study)
         folder = folder if year is None else year_folder(folder, year)
         # One year's modules may be small, but the broadcasts of all years would add up.
-        master = build_master(study, modules, hot_keys=master_hot_keys(study, modules))
+        master = build_master(study, modules, hot_keys=master_hot_keys(study, modules, probes))
         write_master(master, folder, single_file)
         return _summarize(year, study, read_master(spark, folder))
 
     def run_year(year: int | None, files: Sequence[RawFile]) -> list[MasterSummary]:
         try:
-            modules = typed_modules(spark, open_year(spark, files, studies), studies, schema)
+            cells = used_cells(spark, open_year(spark, files, studies), studies)
         except MissingInputError as error:
             if year is None:
                 raise
             log.warning("Skipping %d: %s", year, error)
             return [MasterSummary(year, study.name, MISSING_INPUT) for study in studies]
-        return run_together(spark, [partial(write, year, study, modules) for study in studies])
+        inputs = _typed_and_probed(cells, schema)
+        return run_together(spark, [partial(write, year, study, *inputs) for study in studies])
 
     jobs = [partial(run_year, *year) for year in find_raw_files(spark, raw_dir, module_of).items()]
     return summary_table(
@@ -117,10 +121,10 @@ def open_year(
     return modules
 
 
-def typed_modules(
-    spark: SparkSession, modules: Modules, studies: Sequence[Study], schema: str | None = None
+def used_cells(
+    spark: SparkSession, modules: Modules, studies: Sequence[Study]
 ) -> dict[str, DataFrame]:
-    """Keep the modules and columns that the studies use, with inferred or declared types."""
+    """Keep the modules and columns that the studies use, still as text."""
     used = defaultdict(set)
     for study in studies:
         for name in study.modules:
@@ -128,11 +132,26 @@ def typed_modules(
 
     def used_part(name: str) -> DataFrame:
         cells = select_existing(modules[name], sorted(used[name]))
-        # Typing, probing and joining each read the module, so a large one is parsed only once.
+        # Typing and joining each read the module, so a large one is parsed only once.
         return cells if fits_broadcast(cells) else stage(cells, name)
 
-    parts = run_together(spark, [partial(used_part, name) for name in used])
-    return dict(zip(used, with_types(parts, schema)))
+    return dict(zip(used, run_together(spark, [partial(used_part, name) for name in used])))
+
+
+def typed_modules(
+    cells: Modules, schema: str | None = None, tally: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Give text modules their inferred or declared types, as :func:`with_types` does."""
+    return dict(zip(cells, with_types(list(cells.values()), schema, tally)))
+
+
+def _typed_and_probed(cells: Modules, schema: str | None) -> tuple[Modules, Modules | None]:
+    """Type the modules. The pass that infers the types also draws the probes for hot keys."""
+    if schema is not None:
+        return typed_modules(cells, schema), None
+    tally = stage(tally_cells(dict(enumerate(cells.values())), PROBE_FRACTION), "cell-tally")
+    modules = typed_modules(cells, tally=tally)
+    return modules, {name: probed_keys(tally, n, modules[name]) for n, name in enumerate(modules)}
 
 
 def _summarize(year: int | None, study: Study, written: DataFrame) -> MasterSummary:

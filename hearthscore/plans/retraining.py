@@ -10,7 +10,7 @@ from hearthscore.errors import MissingInputError
 from hearthscore.operators.candidates import CANDIDATES, Candidate
 from hearthscore.operators.examples import Examples
 from hearthscore.operators.masters import build_master
-from hearthscore.plans.etl import open_year, typed_modules
+from hearthscore.plans.etl import open_year, typed_modules, used_cells
 from hearthscore.plans.training import Assessment, Comparison
 from hearthscore.runtime import run_together, summary_table
 from hearthscore.sources.layout import study_folder
@@ -42,7 +42,7 @@ def retrain_by_year(
         except MissingInputError as error:
             log.warning("Keeping the model through %s: %s", year, error)
             return None
-        master = build_master(study, typed_modules(spark, modules, [study]))
+        master = build_master(study, typed_modules(used_cells(spark, modules, [study])))
         examples = Examples.split(master, study)
         return examples, Comparison.on_holdout(examples, candidates)
 

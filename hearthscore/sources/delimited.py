@@ -13,26 +13,14 @@ from hearthscore.errors import UnreadableInputError
 from hearthscore.functions.text import DECIMAL_PATTERN, is_blank
 from hearthscore.operators.columns import normalize_column_names, stack
 from hearthscore.runtime import summary_table
-from hearthscore.studies import CASE_ID
+from hearthscore.studies import BIRTH_INDEX, CASE_ID
 
 SEPARATOR = ";"
 
 # Column types from the narrowest to the widest. A column takes the widest that any cell needs.
 TYPES = ("int", "bigint", "double", "string")
 
-_CELL_WIDTH_SQL = rf"""
-    CASE
-        WHEN cell IS NULL THEN NULL
-        WHEN octet_length(cell) = 1 THEN if(cell BETWEEN '0' AND '9', 0, 3)
-        WHEN cell RLIKE r'^[+-]?\d++\z' THEN
-            CASE
-                WHEN try_cast(cell AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
-                WHEN try_cast(cell AS BIGINT) IS NOT NULL THEN 1
-                ELSE 2
-            END
-        WHEN cell RLIKE r'{DECIMAL_PATTERN}|^\s*NaN\s*\z' THEN 2
-        ELSE 3
-    END"""
+_KEYS = (CASE_ID, BIRTH_INDEX)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -61,28 +49,74 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return normalize_column_names(cells.toDF(*header))
 
 
-def profile_columns(spark: SparkSession, files: Mapping[int, DataFrame]) -> DataFrame:
+def tally_cells(files: Mapping[int, DataFrame], probe_fraction: float) -> DataFrame:
+    """Measure every cell of text tables, given by id, and in that pass draw a probe of their keys.
+
+    Each probed row stays a row of its own, with its keys. A table's other rows add up to one row.
+    :func:`profile_columns` and :func:`probed_keys` read the result instead of the tables.
+    """
+
+    def marked(file_id: int, frame: DataFrame) -> DataFrame:
+        names = _positions(frame.columns)
+        position = dict(zip(frame.columns, names))
+        probe_id = F.when(F.rand(file_id) < probe_fraction, F.monotonically_increasing_id())
+        keys = (
+            f"if(probe_id IS NULL, NULL, string({position.get(key, 'NULL')})) AS {key}"
+            for key in _KEYS
+        )
+        # The case key stays text anyway, so it is only counted and need not pass the patterns.
+        cells = (f"left({n}, 1) AS {n}" if n == position.get(CASE_ID) else n for n in names)
+        rows = frame.toDF(*names).withColumn("probe_id", probe_id)
+        return rows.selectExpr(f"{file_id}L AS file_id", "probe_id", *keys, *cells)
+
+    columns = _positions(max((frame.columns for frame in files.values()), key=len))
+    return (
+        stack(marked(*file) for file in files.items())
+        .groupBy("file_id", "probe_id", *_KEYS)
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.array(*map(F.count, columns)).alias("filled"),
+            F.array(*(F.expr(f"max({_width_sql(name)})") for name in columns)).alias("widths"),
+        )
+    )
+
+
+def probed_keys(tally: DataFrame, file_id: int, typed: DataFrame) -> DataFrame:
+    """Return the keys that :func:`tally_cells` drew from a table, in the types of ``typed``."""
+    keys = (F.col(name).try_cast(kind) for name, kind in typed.dtypes if name in _KEYS)
+    return tally.where(f"file_id = {file_id} AND probe_id IS NOT NULL").select(*keys)
+
+
+def profile_columns(
+    spark: SparkSession, files: Mapping[int, DataFrame], tally: DataFrame | None = None
+) -> DataFrame:
     """Describe every column of text tables, given by id, in one pass over all their cells.
 
     The result has ``file_id``, ``ordinal``, ``column_name``, ``inferred_type``, ``row_count`` and
-    ``filled``. The case key stays text, or it would lose its leading zeros.
+    ``filled``. The case key stays text, or it would lose its leading zeros. With the ``tally`` that
+    :func:`tally_cells` has made of them, the tables are not read again.
     """
     headers = summary_table(
         spark,
         [(key, *column) for key, frame in files.items() for column in enumerate(frame.columns)],
         "file_id bigint, place int, column_name string",
     )
-    parts = [
-        frame.selectExpr(f"{key}L AS file_id", "posexplode(array(*)) AS (place, cell)")
-        for key, frame in files.items()
-    ]
-    cells = stack(parts) if parts else headers.withColumnRenamed("column_name", "cell")
+    if tally is None:
+        parts = [
+            frame.selectExpr(f"{key}L AS file_id", "posexplode(array(*)) AS (place, cell)")
+            for key, frame in files.items()
+        ]
+        cells = stack(parts) if parts else headers.withColumnRenamed("column_name", "cell")
+        rows, filled, width = "count(*)", "count(cell)", _width_sql("cell")
+    else:
+        cells = tally.selectExpr("*", "posexplode(widths) AS (place, width)")
+        rows, filled, width = "sum(row_count)", "sum(filled[place])", "width"
     measured = cells.groupBy("file_id", "place").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(cell) AS filled"),
-        F.expr(f"max({_CELL_WIDTH_SQL}) AS width"),
+        F.expr(f"{rows} AS row_count"),
+        F.expr(f"{filled} AS filled"),
+        F.expr(f"max({width}) AS width"),
     )
-    return headers.join(measured, ["file_id", "place"], "left").selectExpr(
+    return headers.join(F.broadcast(measured), ["file_id", "place"], "left").selectExpr(
         "file_id",
         "place + 1 AS ordinal",
         "column_name",
@@ -93,15 +127,17 @@ def profile_columns(spark: SparkSession, files: Mapping[int, DataFrame]) -> Data
     )
 
 
-def with_types(files: Sequence[DataFrame], schema: str | None = None) -> list[DataFrame]:
+def with_types(
+    files: Sequence[DataFrame], schema: str | None = None, tally: DataFrame | None = None
+) -> list[DataFrame]:
     """Cast the columns of text tables to the types that :func:`profile_columns` finds.
 
     That takes a pass over all cells, which a declared ``schema`` such as ``"MIDX int, M15 int"``
     spares. Its columns are found by name, a cell that doesn't fit becomes null, and the columns
-    that it doesn't name stay text.
+    that it doesn't name stay text. A ``tally`` of the tables, numbered from 0, also spares it.
     """
     if schema is None:
-        profile = profile_columns(files[0].sparkSession, dict(enumerate(files))).collect()
+        profile = profile_columns(files[0].sparkSession, dict(enumerate(files)), tally).collect()
         kinds = {(column.file_id, column.ordinal): column.inferred_type for column in profile}
     else:
         declared = {f.name.upper(): f.dataType.simpleString() for f in StructType.fromDDL(schema)}
@@ -118,6 +154,23 @@ def with_types(files: Sequence[DataFrame], schema: str | None = None) -> list[Da
     return typed
 
 
+def _width_sql(cell: str) -> str:
+    """SQL for the place in ``TYPES`` of the narrowest type that holds a cell."""
+    return rf"""
+        CASE
+            WHEN {cell} IS NULL THEN NULL
+            WHEN octet_length({cell}) = 1 THEN if({cell} BETWEEN '0' AND '9', 0, 3)
+            WHEN {cell} RLIKE r'^[+-]?\d++\z' THEN
+                CASE
+                    WHEN try_cast({cell} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
+                    WHEN try_cast({cell} AS BIGINT) IS NOT NULL THEN 1
+                    ELSE 2
+                END
+            WHEN {cell} RLIKE r'{DECIMAL_PATTERN}|^\s*NaN\s*\z' THEN 2
+            ELSE 3
+        END"""
+
+
 def _positions(header: Sequence[str]) -> list[str]:
     """Name columns by position, for headers that may repeat a name or leave one out."""
     return [f"_c{place}" for place in range(len(header))]

@@ -4,14 +4,15 @@ import pytest
 
 from hearthscore.errors import AmbiguousColumnError, UnreadableInputError
 from hearthscore.functions.text import WHITE_SPACE
+from hearthscore.operators.masters import build_master
 from hearthscore.plans.etl import run_etl
 from hearthscore.plans.intake import pool_module, profile_raw_files, quarantine_bad_lines
 from hearthscore.runtime import summary_table
-from hearthscore.sources.delimited import read_cells, read_delimited
+from hearthscore.sources.delimited import profile_columns, read_cells, read_delimited, tally_cells
 from hearthscore.sources.line_archive import restore_files
 from hearthscore.sources.master_csv import read_master, read_study_master, write_master
 from hearthscore.studies import PREGNANCY, VIOLENCE
-from tests.helpers import physical_plan, rows_of, write_files
+from tests.helpers import measured, physical_plan, rows_of, write_files
 
 CATALOG = "file_id bigint, survey_year int, module_name string, header_line string"
 LINES = "line_id bigint, file_id bigint, line_text string"
@@ -38,6 +39,16 @@ def test_types_are_inferred_from_every_cell(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("probe_fraction", [0, 0.5, 1])
+def test_a_tally_gives_the_profile_of_all_cells_whichever_are_probed(spark, probe_fraction):
+    rows = [("01", "1", "1", "1", None)] * 3 + [(None, None, None, None, None)]
+    rows += [("", "3000000000", "NaN", " ", None), ("0 2", "-2", "2.5", "12", None)]
+    odd = summary_table(spark, rows, "CASEID string, A string, MIDX string, B string, C string")
+    files = {0: odd, 1: odd.select("B", "CASEID", "B"), 5: odd.limit(0)}
+    from_tally = profile_columns(spark, files, tally_cells(files, probe_fraction))
+    assert rows_of(from_tally) == rows_of(profile_columns(spark, files))
+
+
 def test_a_declared_schema_replaces_inference(spark, tmp_path):
     write_files(tmp_path, YEAR)
     births = read_delimited(spark, str(tmp_path / "births.csv"), "m14 int, V012 int, MIDX double")
@@ -107,6 +118,49 @@ def test_etl_gives_the_same_counts_for_modules_too_large_to_broadcast(
     assert [line[-3:] for line in rows_of(summary)] == [(4, 3, 2), (1, 1, 1)]
 
 
+def test_etl_keeps_null_and_repeated_keys_beside_an_empty_module(spark, tmp_path, shuffled_joins):
+    write_files(tmp_path / "raw", {**YEAR, "violence.csv": "CASEID;D105A\n"})
+    masters = str(tmp_path / "masters")
+    run_etl(spark, str(tmp_path / "raw"), masters)
+    assert rows_of(read_study_master(spark, masters, PREGNANCY)) == [
+        (None, "0", "1", "0", "8", "96"),
+        ("011", "1", "1", "3", "2", "21"),
+        ("011", "1", "1", "3", "2", "21"),
+        ("021", "1", "0", "0", None, "21"),
+    ]
+    assert read_study_master(spark, masters, VIOLENCE).isEmpty()
+
+
+def test_etl_finds_hot_keys_in_the_pass_that_infers_types(
+    spark, tmp_path, shuffled_joins, monkeypatch
+):
+    size, found = 30_000, {}
+
+    def module(header: str, answers: str, crowded: bool = False) -> str:
+        keys = ("0 " if crowded and n % 3 == 0 else n for n in range(size))
+        return "\n".join([header, *(f"{key};{answers}" for key in keys)])
+
+    def build(study, modules, hot_keys):
+        found.update(hot_keys)
+        return build_master(study, modules, hot_keys=hot_keys)
+
+    files = {
+        "births.csv": module("CASEID;MIDX;M14;M15", "1;5;21"),
+        "birth_extra.csv": module("CASEID;IDX94", "01", crowded=True),
+        "respondents.csv": module("CASEID;V501", "1"),
+        "violence.csv": module("CASEID;D105A", "2", crowded=True),
+    }
+    write_files(tmp_path / "raw", files)
+    monkeypatch.setattr("hearthscore.plans.etl.build_master", build)
+    with measured(spark) as work:
+        summary = run_etl(spark, str(tmp_path / "raw"), str(tmp_path / "masters"))
+    assert rows_of(summary.select("row_count")) == [(30_000,), (39_999,)]
+    assert found["births_extra"].right == [("0", 1)]
+    assert found["births_respondents"].left == found["violence_respondents"].left == [("0",)]
+    parsed, tallied, joined, read_back = 4 * size, 4 * size, 5 * size, 69_999
+    assert work.read < parsed + tallied + joined + read_back + size / 2
+
+
 def test_etl_writes_nothing_for_a_year_with_an_ambiguous_column(spark, tmp_path):
     write_files(tmp_path / "raw/2020", {**YEAR, "violence.csv": "CASEID;V501\n"})
     with pytest.raises(AmbiguousColumnError, match="V501"):
