repeated_keys: shuffle answers only for keys that repeat

Symptom: Listing 52,995 repeated keys in 32 MB of modules shuffled 193 MB.
Evidence: All 4.1 million rows were grouped with every answer and then again by key, though nearly all keys occur once and were dropped only at the end.
Fix: Count the keys alone first, then group only the rows that pass a Bloom filter of the repeated ones. The filter has a fixed upper size, and the rows that pass are still counted exactly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 485 -> 436 s, shuffle 2.16 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2055 -> 1559 s, shuffle 13.16 -> 3.23 GB, spill 2.16 -> 0.00 GB, read 1.93 -> 3.18 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 496 -> 449 s, shuffle 2.16 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -19,22 +19,23 @@ class KeyFilter:
 
     words: DataFrame
     on: Sequence[str]
+    size: int = FILTER_WORDS
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str]) -> "KeyFilter":
-        """Record the keys of ``rows``."""
-        word, bits = _place(on)
+    def of(cls, rows: DataFrame, on: Sequence[str], size: int = FILTER_WORDS) -> "KeyFilter":
+        """Record the keys of ``rows`` in at most ``size`` words."""
+        word, bits = _place(on, size)
         words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return cls(stage(words, "key-filter"), on)
+        return cls(stage(words, "key-filter"), on, size)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Keep all rows of the recorded keys and of a few others. Key types must be the same."""
-        word, bits = _place(self.on)
+        word, bits = _place(self.on, self.size)
         is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(self.words), is_set, "left_semi")
 
 
-def _place(on: Sequence[str]) -> tuple[Column, Column]:
+def _place(on: Sequence[str], size: int) -> tuple[Column, Column]:
     digest = f"xxhash64({', '.join(map(quoted, on))})"
     bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52))
-    return F.expr(f"pmod({digest}, {FILTER_WORDS})"), F.expr(" | ".join(bits))
+    return F.expr(f"pmod({digest}, {size})"), F.expr(" | ".join(bits))

@@ -1,9 +1,10 @@
 """Checks on delivered modules: will their keys join, and what will the zero fill hide?
 
-Every check counts a hot key before it shuffles and none joins rows, so it costs one row per task.
+Every check counts a hot key before it shuffles and none pairs rows, so it costs one row per task.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from hearthscore.functions.text import clean_key, is_blank, quoted, to_number
 from hearthscore.operators.columns import clean_module, stack, standard_names
 from hearthscore.operators.grouping import summarize_keys
+from hearthscore.operators.key_filter import KeyFilter
 from hearthscore.operators.masters import Modules
-from hearthscore.runtime import for_sketching, summary_table, use_idle_cores
+from hearthscore.runtime import for_sketching, run_together, summary_table, use_idle_cores
 from hearthscore.studies import BIRTH_INDEX, CASE_ID, MODULE_KEYS, STUDIES, Study
 
 # Columns that hold no answer: the key, the interviewer's remark and the delivery time.
@@ -21,6 +23,9 @@ NON_ANSWERS = ("caseid", "obs", "loaded_at")
 # Distinct counts are exact up to 2 ** SKETCH_BITS keys, and beyond that typically 0.8% off.
 SKETCH_BITS = 14
 
+# A module's filter of repeated keys is broadcast. At 64 bytes a word, this keeps it within 32 MB.
+REPEAT_FILTER_WORDS = 1 << 19
+
 
 def key_collisions(modules: Modules) -> DataFrame:
     """Find cleaned keys that stand for several women, such as ``1 12`` and ``11 2``.
@@ -46,15 +51,24 @@ def key_collisions(modules: Modules) -> DataFrame:
 
 
 def repeated_keys(modules: Modules) -> DataFrame:
-    """List the keys that occur more than once in a module, and in how many different versions."""
-    return stack(_repeats(name, clean_module(module)) for name, module in modules.items())
+    """List the keys that occur more than once in a module, and in how many different versions.
+
+    The keys alone are counted first. Answers are then shuffled only for the rows that pass a Bloom
+    filter of the repeated keys, and those rows are counted exactly.
+    """
+    spark = next(iter(modules.values())).sparkSession
+    checks = [partial(_repeats, name, clean_module(module)) for name, module in modules.items()]
+    return stack(run_together(spark, checks))
 
 
 def _repeats(name: str, module: DataFrame) -> DataFrame:
     keys = list(MODULE_KEYS[name])
     content = [quoted(column) for column in module.columns if column != "LOADED_AT"]
+    keyed = module.dropna(subset=keys)
+    repeated = keyed.groupBy(*keys).count().where("count > 1")
     return (
-        module.dropna(subset=keys)
+        KeyFilter.of(repeated, keys, REPEAT_FILTER_WORDS)
+        .narrow(keyed)
         .groupBy(*content)
         .agg(F.expr("count(*) AS copies"), F.expr("max(loaded_at) AS loaded_at"))
         .groupBy(*keys)
